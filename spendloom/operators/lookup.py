@@ -1,0 +1,41 @@
+"""Joins from many rows to one row per key, in which a frequent key does not end up in a single task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# This many of the most frequent keys are broadcast, so that no other key holds over a 2,000th of the rows.
+HOT_KEYS = 2_000
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+    """Left-join ``table``, which has one row per key, to ``rows``. Null keys are alike.
+
+    ``weight`` is the column of ``table`` that says how many rows a key has. Rows of the heaviest keys take their
+    values from a broadcast of fixed size and are scattered in the shuffle join that serves all the other keys.
+    """
+    names = [name for name in table.columns if name not in keys]
+    key = F.struct(*keys)
+
+    def salted(salt: Column) -> Column:
+        return F.struct(*keys, salt.cast("bigint").alias("_salt"))
+
+    heaviest = table.orderBy(F.desc(weight)).limit(hot_keys).select(key.alias("_key"), F.struct(*names).alias("_hot"))
+    entries = table.select(salted(F.lit(0)).alias("_salted"), F.struct(*names).alias("_cold"))
+    salt = F.when(F.col("_hot").isNull(), 0).otherwise(F.xxhash64(*rows.columns))
+    return (
+        rows.join(F.broadcast(heaviest), key == F.col("_key"), "left")
+        .join(entries, salted(salt) == F.col("_salted"), "left")
+        .withColumn("_values", F.coalesce("_hot", "_cold"))
+        .select(*rows.columns, "_values.*")
+    )
+
+
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], size_as: str, **aggregates: Column) -> DataFrame:
+    """Add to each row its group's size and ``aggregates``, as a window would if a group always fitted one task.
+
+    ``rows`` is read twice, so it should be cheap to compute or checkpointed.
+    """
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return lookup(rows, rows.groupBy(*keys).agg(F.count("*").alias(size_as), *named), keys, weight=size_as)
