@@ -1,10 +1,10 @@
 """Strict JSON parsing. On its own, ``from_json`` ignores trailing text and returns what it could salvage."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendloom.functions.once import only_if
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rejected"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -13,11 +13,6 @@ _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^":]++|:\s*+(?![-0-9]))*+:\s*+)({_NUMBE
 _RESPELLED_NUMBER = r":\s*+(?:-0|-?[0-9]++[.eE])"
 
 
-def only_if(value: Column, holds: Callable[[Column], Column]) -> Column:
-    """``value`` where the condition holds for it and null elsewhere, evaluating ``value`` a single time."""
-    return F.get(F.filter(F.array(value), holds), 0)
-
-
 def parse_whole(text: Column, schema: str) -> Column:
     """``text`` as a value of the DDL type ``schema``; null unless all of the text is one JSON value of that type.
 

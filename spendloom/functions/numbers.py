@@ -43,6 +43,11 @@ def total(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values)
 
 
+def array_total(values: Column | str) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def magnitude_band(value: Column) -> Column:
     """One of ``MAGNITUDE_BANDS`` for a finite float, shared by values within a factor of about a million.
 

@@ -7,12 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.object_keys import named_start
 from spendloom.operators.ranges import consecutive_runs, cut
 from spendloom.plans.landing import extract_names, named_ranges, resume_point
 from spendloom.sources.landing import RECEIPT_SCHEMA, ExtractJournal, LandingArea
 from spendloom.sources.paged import PAGE_SIZE, PagedSource, TableSource
-from spendloom.sources.pages import count_records, page_files, parse_pages, wide_records
+from spendloom.sources.pages import count_records, page_files, wide_records, with_named_start
 from spendloom.sources.reports import output_folder
 from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint, no_rows
@@ -66,15 +65,14 @@ def land_outstanding(source: PagedSource, landing: LandingArea, run_date: dt.dat
 
 def landed_records(landing: LandingArea) -> DataFrame:
     """The cells of every record that the readable pages of a landing area hold."""
-    pages = landing.read(page_files(landing.listing(), landing.folder))
-    return wide_records(parse_pages(pages)).drop("record_index")
+    return wide_records(landing.read(page_files(landing.listing(), landing.folder)))
 
 
 def delivered_offsets(pages: DataFrame) -> DataFrame:
-    """The distinct offsets for which a readable page with a named range really holds a record."""
-    ranged = pages.withColumn("start", named_start(F.col("object_key"))).where("start IS NOT NULL")
-    longest = count_records(ranged).where("record_count > 0").groupBy("start").agg(F.max("record_count").alias("records"))
-    return longest.selectExpr("explode(sequence(start, start + records - 1)) AS row_offset")
+    """The offsets for which a readable page with a named range really holds a record. Overlaps repeat some."""
+    with_records = count_records(with_named_start(pages)).where("record_count > 0")
+    longest = with_records.groupBy("start_offset").agg(F.max("record_count").alias("records"))
+    return longest.selectExpr("explode(sequence(start_offset, start_offset + records - 1)) AS row_offset")
 
 
 def backfill_gaps(source: PagedSource, landing: LandingArea, run_date: dt.date, archived: DataFrame | None = None) -> ExtractReport:

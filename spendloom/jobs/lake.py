@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.object_keys import PAGE_FOLDER
 from spendloom.jobs.manifest import add_to_manifest
@@ -13,6 +13,7 @@ from spendloom.sources.reports import output_folder
 from spendloom.sources.storage import qualify
 from spendloom.sources.tables import read_table, table_path
 from spendloom.sources.versioned import VersionedTable
+from spendloom.workspace import unique_name
 
 
 @dataclass(frozen=True)
@@ -36,13 +37,23 @@ class Lake:
         )
 
     @classmethod
-    def restored(cls, spark: SparkSession, tables_dir: str, root: str | None = None, *, pages_only: bool = False) -> "Lake":
-        """A new lake in the state that a tables folder records: its landed files, published table and saved manifests."""
+    def restored(cls, spark: SparkSession, tables_dir: str, root: str | None = None) -> "Lake":
+        """A lake in the state that a tables folder records: its landed files, published table and saved manifests.
+
+        A lake that was restored at ``root`` before is left as its runs have made it since.
+        """
         lake = cls.at(spark, output_folder(spark, root, "lake"))
-        lake.landing.put(read_table(spark, tables_dir, "landed_files"))
-        if not pages_only:
-            saved = read_table(spark, tables_dir, "manifest_versions")
-            report_unreadable_manifests(saved, lake.reports)
-            add_to_manifest(lake.manifest, listed_files(saved))
-            lake.snapshot.adopt(table_path(tables_dir, "published_spending"))
+        if not lake.snapshot.latest().number:
+            lake.landing.put(read_table(spark, tables_dir, "landed_files"))
+            saved_manifests = read_table(spark, tables_dir, "manifest_versions")
+            lake.take_over(table_path(tables_dir, "published_spending"), saved_manifests)
         return lake
+
+    def take_over(self, published_path: str, saved_manifests: DataFrame) -> None:
+        """Carry on from an existing Parquet table, and from the JSON manifests of the files that went into it."""
+        report_unreadable_manifests(saved_manifests, self.new_report_folder("take-over"))
+        add_to_manifest(self.manifest, listed_files(saved_manifests))
+        self.snapshot.adopt(published_path)
+
+    def new_report_folder(self, label: str) -> str:
+        return f"{self.reports}/{unique_name(label)}"

@@ -5,7 +5,6 @@ went into it, so a load that finds an unmarked version completes the marking and
 """
 
 import logging
-import uuid
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,8 +17,9 @@ from spendloom.operators.reshape import typed_yearly_rows
 from spendloom.plans.landing import unprocessed
 from spendloom.schema import YEARS
 from spendloom.sources.manifests import MANIFEST_SCHEMA
-from spendloom.sources.pages import page_files, parse_pages, wide_records
-from spendloom.sources.reports import store, write_json_array
+from spendloom.sources.pages import count_records, page_files, wide_records
+from spendloom.sources.reports import output_folder, store, write_json_array
+from spendloom.sources.tables import read_table
 from spendloom.sources.versioned import Version, read_parts
 from spendloom.workspace import cached, no_rows
 
@@ -82,14 +82,14 @@ def load_new_files(
     if processed is not None:
         pending = unprocessed(pending, processed)
 
-    folder = f"{lake.reports}/load-{uuid.uuid4().hex}"
+    folder = lake.new_report_folder("load")
     version = lake.snapshot.latest()
-    with cached(parse_pages(lake.landing.read(pending)).drop("body")) as pages:
+    with cached(count_records(lake.landing.read(pending))) as pages:
         files = store(_file_report(pages), f"{folder}/files")
         loaded, unreadable, long_rows = files.selectExpr(
             "count_if(status = 'loaded')", "count_if(status = 'unreadable')", "zeroifnull(sum(long_rows))"
         ).first()
-        rows = typed_yearly_rows(wide_records(pages).drop("record_index"))
+        rows = typed_yearly_rows(wide_records(pages))
         notes |= {"files": f"{folder}/files", "long_rows": long_rows}
         if append and loaded:
             version = lake.snapshot.append(rows, version, **notes)
@@ -112,7 +112,8 @@ def spending_incremental_load(spark: SparkSession, tables_dir: str, out: str | N
 
 def spending_first_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Build the snapshot from every landed page, as when there is neither a manifest nor a published table."""
-    lake = Lake.restored(spark, tables_dir, out, pages_only=True)
+    lake = Lake.at(spark, output_folder(spark, out, "lake"))
+    lake.landing.put(read_table(spark, tables_dir, "landed_files"))
     return lake.snapshot.read(load_new_files(lake).version)
 
 

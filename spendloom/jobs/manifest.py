@@ -7,7 +7,7 @@ from spendloom.sources.manifests import listed_files, manifest_table, report_unr
 from spendloom.sources.reports import output_folder, store
 from spendloom.sources.tables import read_table
 from spendloom.sources.versioned import VersionedTable
-from spendloom.workspace import checkpoint
+from spendloom.workspace import checkpoint, unique_name
 
 
 def add_to_manifest(manifest: VersionedTable, files: DataFrame) -> None:
@@ -44,7 +44,7 @@ def manifest_update(spark: SparkSession, tables_dir: str, out: str | None = None
     """Bring the manifest up to date: unite the files that it has listed with those that runs reported as processed."""
     out = output_folder(spark, out, "manifest")
     saved = read_table(spark, tables_dir, "manifest_versions")
-    report_unreadable_manifests(saved, f"{out}/reports")
+    report_unreadable_manifests(saved, f"{out}/{unique_name('reports')}")
     files = checkpoint(known_files(saved, read_table(spark, tables_dir, "run_outputs")))
     add_to_manifest(manifest_table(spark, f"{out}/manifest"), files)
     return files
@@ -54,5 +54,5 @@ def manifest_import(spark: SparkSession, tables_dir: str, out: str | None = None
     """Import the saved JSON manifests into a ledger table of processed files."""
     out = output_folder(spark, out, "ledger")
     saved = read_table(spark, tables_dir, "manifest_versions")
-    report_unreadable_manifests(saved, f"{out}/reports")
+    report_unreadable_manifests(saved, f"{out}/{unique_name('reports')}")
     return store(file_ledger(saved, read_table(spark, tables_dir, "landed_files")), f"{out}/ledger")

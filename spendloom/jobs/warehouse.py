@@ -1,7 +1,6 @@
 """The warehouse job: a star schema and analytics marts, checked and then published together."""
 
 import math
-import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -23,7 +22,7 @@ from spendloom.schema import DRUG, PRODUCT_YEAR
 from spendloom.sources.reports import output_folder, store
 from spendloom.sources.tables import read_table
 from spendloom.sources.versioned import Version, VersionedTable
-from spendloom.workspace import checkpoint
+from spendloom.workspace import checkpoint, unique_name
 
 BUILD_REPORT_SCHEMA = "model string, layer string, key_columns string, row_count bigint"
 _MARTS_AT_ONCE = 4
@@ -89,7 +88,7 @@ def read_model(warehouse: VersionedTable, name: str) -> DataFrame:
 def build_warehouse(published: DataFrame, warehouse: VersionedTable, marts: dict[str, Mart] = MARTS) -> Version:
     """Build all models in a new folder and publish them in one step, unless a check fails."""
     spark, current = warehouse.spark, warehouse.latest()
-    folder = f"{warehouse.root}/builds/{uuid.uuid4().hex}"
+    folder = f"{warehouse.root}/models/{unique_name('build')}"
     figures = published.where(is_finite(F.col("total_spending")))
     staged = store(figures.select(*PRODUCT_YEAR, "total_spending", "total_dosage_units", "total_claims").distinct(), f"{folder}/staged")
 

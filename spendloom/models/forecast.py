@@ -12,47 +12,57 @@ from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint
 
 _KNOWN_YEARS = YEARS[:-1]
-_TRENDING = ("total_spending", "avg_spend_per_dosage_unit", "total_claims")
-# A yearly change beyond this, as a logarithm, is a one-off or an error and says no more about the trend.
+_METRICS = {"spending": "total_spending", "price": "avg_spend_per_dosage_unit", "claims": "total_claims"}
+# A change beyond this, as a logarithm, is a one-off or an error and no part of a trend.
 _LARGEST_TREND = 0.7
 
 
-def _trends(steps: Column | int) -> dict[str, Column]:
-    """Each metric's typical change over the record's first ``steps`` yearly changes.
+def _histories(records: DataFrame) -> DataFrame:
+    """Each record's last two spending figures, and for each metric the series of its logarithm's earlier changes."""
+    logs = records.select(
+        "row_offset",
+        to_float(F.col(f"tot_spndng_{YEARS[-2]}")).alias("last_spending"),
+        to_float(F.col(f"tot_spndng_{YEARS[-1]}")).alias("actual_spending"),
+        *(log_series(metric, _KNOWN_YEARS).alias(name) for name, metric in _METRICS.items()),
+    )
+    return logs.withColumns({name: changes(name) for name in _METRICS})
+
 
-    Spending is about price times volume, so where one of the three is unknown the others stand in.
+def _with_trends(histories: DataFrame, steps: Column | int) -> DataFrame:
+    """Replace each series by its typical change over the first ``steps`` changes.
+
+    Spending is about price times claims, so where one of the three is unknown the others stand in.
     """
-    spending, price, claims = (middle(F.slice(metric, 1, steps)) for metric in _TRENDING)
-    trends = {
-        "spending_trend": F.coalesce(spending, price + claims),
-        "price_trend": F.coalesce(price, spending - claims),
-        "claims_trend": F.coalesce(claims, spending - F.zeroifnull(price)),
-    }
-    return {name: F.least(F.greatest(F.zeroifnull(trend), F.lit(-_LARGEST_TREND)), F.lit(_LARGEST_TREND)) for name, trend in trends.items()}
+
+    def trend(name: str) -> Column:
+        return middle(F.filter(F.slice(name, 1, steps), lambda change: F.abs(change) <= _LARGEST_TREND))
+
+    return histories.withColumns({name: trend(name) for name in _METRICS}).withColumns(
+        {
+            "spending": F.expr("coalesce(spending, price + claims, claims, price, 0)"),
+            "price": F.expr("coalesce(price, spending - claims, 0)"),
+            "claims": F.expr("coalesce(claims, spending - price, spending, 0)"),
+        }
+    )
 
 
 def forecast_latest_year(records: DataFrame) -> DataFrame:
-    """Predict the latest year's spending from the years before it, for each record that had spending in the last of them.
+    """Predict the latest year's spending for each record that had spending in the year before.
 
     The model learns how growth in the earlier years followed from the trends up to then. The latest year's spending
     is returned for comparison and used for nothing else.
     """
-    histories = checkpoint(
-        records.select(
-            "row_offset",
-            to_float(F.col(f"tot_spndng_{YEARS[-2]}")).alias("last_spending"),
-            to_float(F.col(f"tot_spndng_{YEARS[-1]}")).alias("actual_spending"),
-            *(log_series(metric, _KNOWN_YEARS).alias(metric) for metric in _TRENDING),
-        ).withColumns({metric: changes(metric) for metric in _TRENDING})
-    )
-    past = histories.select("*", F.posexplode("total_spending").alias("steps", "growth")).where("steps > 0 AND growth IS NOT NULL")
-    features = _trends(F.col("steps"))
-    growth = fit_median_regression(past.withColumns(features), list(features), "growth")
+    histories = checkpoint(_histories(records))
+    past = histories.select("*", F.posexplode("spending").alias("steps", "growth"))
+    examples = _with_trends(past.where("steps > 0 AND growth IS NOT NULL"), F.col("steps"))
+    growth = clamp(fit_median_regression(examples, list(_METRICS), "growth"), -2 * _LARGEST_TREND, 2 * _LARGEST_TREND)
 
-    current = histories.where(is_positive(F.col("last_spending"))).withColumns(_trends(len(_KNOWN_YEARS) - 1))
-    forecast = F.col("last_spending") * F.exp(clamp(growth, -2 * _LARGEST_TREND, 2 * _LARGEST_TREND))
+    current = _with_trends(histories.where(is_positive(F.col("last_spending"))), len(_KNOWN_YEARS) - 1)
     return current.select(
-        "row_offset", "last_spending", positive(F.col("actual_spending")).alias("actual_spending"), forecast.alias("forecast_spending")
+        "row_offset",
+        "last_spending",
+        positive(F.col("actual_spending")).alias("actual_spending"),
+        (F.col("last_spending") * F.exp(growth)).alias("forecast_spending"),
     )
 
 

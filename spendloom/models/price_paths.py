@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import clamp, total
+from spendloom.functions.once import computed_once
 from spendloom.models.series import log_series
 from spendloom.schema import YEARS
 from spendloom.sources.tables import read_table
@@ -24,7 +25,7 @@ _STEPS = tuple(f"move_{year}" for year in YEARS[1:])
 
 def price_paths(records: DataFrame) -> DataFrame:
     """For records priced in every year, each later year's log price relative to the first, within ``LARGEST_MOVE``."""
-    prices = records.select("row_offset", F.explode(F.array(log_series("avg_spend_per_dosage_unit"))).alias("prices"))
+    prices = records.select("row_offset", computed_once(log_series("avg_spend_per_dosage_unit")).alias("prices"))
     moves = (F.col("prices")[index] - F.col("prices")[0] for index in range(1, len(YEARS)))
     limited = (clamp(move, -LARGEST_MOVE, LARGEST_MOVE).alias(step) for move, step in zip(moves, _STEPS))
     return prices.where(F.forall("prices", F.isnotnull)).select("row_offset", *limited)

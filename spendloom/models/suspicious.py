@@ -6,12 +6,14 @@ for each signal; see Li et al., "ECOD: Unsupervised Outlier Detection Using Empi
 Functions" (2022).
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.casts import is_blank
-from spendloom.functions.numbers import clamp, positive
+from spendloom.functions.numbers import array_total, clamp, positive
 from spendloom.models.series import changes, largest_size, middle, minus, series
 from spendloom.operators.lookup import with_group_aggregates
 from spendloom.schema import BASE_FIELDS, METRICS, PRODUCT, YEARS
@@ -71,25 +73,29 @@ def _surprise_table(binned: DataFrame, signal_count: int) -> np.ndarray:
     return np.log(at_least[:, :1] / at_least)
 
 
-def score_records(records: DataFrame) -> DataFrame:
-    """Each record's ``score``, from 0 upward, and its ``main_reason``.
+def _with_wins_merge(binned: DataFrame) -> DataFrame:
+    """Add whether a record has its product's highest spending in a year for which another record states less."""
+    years = range(len(YEARS))
+    winning = ", ".join(f"nullif(max(spending[{year}]), min(spending[{year}]))" for year in years)
+    compared = with_group_aggregates(binned, PRODUCT, "records", winning=F.expr(f"array({winning})"))
+    wins = " OR ".join(f"spending[{year}] = winning[{year}]" for year in years)
+    return compared.withColumn("wins_merge", F.expr(f"({wins}) IS TRUE"))
 
-    ``wins_merge`` is true if the record has its product's highest spending in some year, and so would be published.
-    """
+
+def score_records(records: DataFrame) -> DataFrame:
+    """Each record's ``score``, from 0 upward, its ``main_reason``, and whether it ``wins_merge`` over lower figures."""
     signals = _signals()
     binned = checkpoint(_binned_signals(records, signals))
-    table = F.from_json(F.lit(str(_surprise_table(binned, len(signals)).tolist())), "array<array<double>>")
-    highest = F.array(*(F.max(F.col("spending")[index]) for index in range(len(YEARS))))
-    compared = with_group_aggregates(binned, PRODUCT, "records", highest=highest)
-    scored = compared.withColumn("surprises", F.zip_with(table, "bins", lambda by_bin, bin_: by_bin[bin_]))
+    table = F.from_json(F.lit(json.dumps(_surprise_table(binned, len(signals)).tolist())), "array<array<double>>")
+    scored = _with_wins_merge(binned).withColumn("surprises", F.zip_with(table, "bins", F.get))
     worst = F.array_max("surprises")
     reason = F.element_at(F.lit(list(signals)), F.array_position("surprises", worst).cast("int"))
     return scored.select(
         "row_offset",
         *PRODUCT,
-        F.aggregate("surprises", F.lit(0.0), lambda so_far, surprise: so_far + surprise).alias("score"),
+        array_total("surprises").alias("score"),
         F.when(worst > 0, reason).alias("main_reason"),
-        F.exists(F.zip_with("spending", "highest", lambda own, best: own.isNotNull() & (own == best)), lambda wins: wins).alias("wins_merge"),
+        "wins_merge",
     )
 
 

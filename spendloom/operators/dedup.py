@@ -2,13 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # The largest batch whose key hashes, of eight bytes each, are broadcast during a merge.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def group_by_hash_first(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The groups of ``keys``, with an extra leading ``_key_hash`` column.
+
+    An aggregate over structs sorts its input, and a sort compares the first eight bytes of the first column before
+    anything else. A hash tells nearly all keys apart there, where the start of a name does not.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
+
+
 def _zero_signs(rows: DataFrame) -> Column:
     """Tells rows apart that differ only in 0.0 against -0.0, which Spark orders as equal."""
     floats = [name for name, type_ in rows.dtypes if type_ in ("float", "double")]
@@ -24,7 +33,7 @@ def keep_highest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cou
     """
     ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     counts = [count_as] if count_as else []
-    best = rows.groupBy(*keys).agg(
+    best = group_by_hash_first(rows, keys).agg(
         F.max(F.struct(*ranked, _zero_signs(rows))).alias("_best"), *(F.count("*").alias(name) for name in counts)
     )
     return best.select(*(name if name in keys else f"_best.`{name}`" for name in rows.columns), *counts)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.casts import convert
+from spendloom.operators.dedup import group_by_hash_first
 from spendloom.schema import BASE_FIELDS, CELLS, GROWTH_FIELDS, METRICS, YEARS
 
 
@@ -23,8 +24,8 @@ def highest_by_year(long: DataFrame, keys: Sequence[str], figures: Sequence[str]
 
     Figures compare from left to right. Deduplicating and pivoting in one aggregation takes a single shuffle.
     """
-    figure = F.struct(*figures)
-    return long.groupBy(*keys).agg(*(F.max(F.when(F.col("year") == year, figure)).alias(year) for year in years))
+    highest = [F.max(F.when(F.col("year") == year, F.struct(*figures))).alias(year) for year in years]
+    return group_by_hash_first(long, keys).agg(*highest).select(*keys, *years)
 
 
 def typed_yearly_rows(records: DataFrame) -> DataFrame:

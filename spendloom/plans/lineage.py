@@ -7,7 +7,7 @@ from spendloom.operators.reshape import typed_yearly_rows
 from spendloom.operators.split_window import SplitWindow, max_before, next_value, sum_before
 from spendloom.schema import PRODUCT_YEAR
 from spendloom.sources.manifests import is_readable, keys_in_manifest, reported_files
-from spendloom.sources.pages import parse_pages, read_page_files, wide_records
+from spendloom.sources.pages import read_page_files, wide_records
 from spendloom.sources.tables import read_table
 
 
@@ -57,7 +57,7 @@ def figure_versions(pages: DataFrame) -> DataFrame:
     One product can be in every file, so its offers are scanned in slices and not by an ordinary window.
     """
     arrival = ["landed_at", "object_key"]
-    rows = typed_yearly_rows(wide_records(parse_pages(pages), *arrival))
+    rows = typed_yearly_rows(wide_records(pages, *arrival))
     offers = rows.groupBy(*PRODUCT_YEAR, *arrival).agg(F.max("total_spending").alias("total_spending"))
 
     window = SplitWindow(PRODUCT_YEAR, arrival)

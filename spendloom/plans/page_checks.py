@@ -7,13 +7,12 @@ from spendloom.functions.object_keys import named_end, named_start
 from spendloom.operators.lookup import with_group_aggregates
 from spendloom.schema import CELLS, SOURCE_FIELD_NAMES
 from spendloom.sources.pages import (
-    FIELD_TEXTS,
-    FIELD_VALUES,
     count_records,
-    parse_pages,
+    field_names,
+    field_values,
+    indexed_records,
     read_page_files,
     records_at_offsets,
-    wide_records,
 )
 from spendloom.sources.reports import output_folder, set_aside
 from spendloom.sources.tables import read_table
@@ -24,8 +23,9 @@ _EXPECTED_FIELDS = "array(" + ", ".join(f"'{name}'" for name in SOURCE_FIELD_NAM
 
 def page_verdicts(pages: DataFrame) -> DataFrame:
     """Each page's ``record_count`` and the first fault found in it, or the ``verdict`` 'ok'."""
-    key, count = F.col("object_key"), F.col("record_count")
-    lacks_field = F.expr(f"exists(records, record -> size(array_except({_EXPECTED_FIELDS}, map_keys(record))) > 0)")
+    records = pages.select("object_key", field_names(F.col("body")).alias("records"))
+    key, count = F.col("object_key"), F.array_size("records").cast("bigint")
+    lacks_field = F.expr(f"exists(records, fields -> size(array_except({_EXPECTED_FIELDS}, fields)) > 0)")
     verdict = (
         F.when(count.isNull(), "unreadable")
         .when(named_start(key).isNull(), "no_range")
@@ -34,7 +34,7 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
         .when(lacks_field, "missing_fields")
         .otherwise("ok")
     )
-    return parse_pages(pages, FIELD_TEXTS).select(key, count, verdict.alias("verdict"))
+    return records.select(key, count.alias("record_count"), verdict.alias("verdict"))
 
 
 def repeated_pages(pages: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def repeated_pages(pages: DataFrame) -> DataFrame:
 
 def field_usage(pages: DataFrame) -> DataFrame:
     """For each field that is expected or occurs: in how many files and records, how often not as a string, and when."""
-    records = parse_pages(pages, FIELD_VALUES).select("object_key", "landed_at", F.explode("records").alias("record"))
+    records = pages.select("object_key", "landed_at", F.explode(field_values(F.col("body"))).alias("record"))
     # The records of a page nearly all have the same shape, so shapes are counted before their fields are spread out.
     shapes = records.groupBy(
         "object_key",
@@ -102,7 +102,7 @@ def landed_page_scan(spark: SparkSession, tables_dir: str, out: str | None = Non
     pages = read_page_files(spark, tables_dir)
     unreadable = count_records(pages).where("record_count IS NULL").select("object_key", "body")
     set_aside(unreadable, output_folder(spark, out, "scan"), "unreadable_pages")
-    return wide_records(parse_pages(pages), "object_key")
+    return indexed_records(pages, "object_key")
 
 
 def landed_page_validation(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from spendloom.functions.casts import to_decimal
 from spendloom.operators.dedup import keep_highest
 from spendloom.operators.reshape import highest_by_year, typed_yearly_rows, wide_to_long
 from spendloom.schema import BASE_FIELDS, METRICS, PRODUCT, PRODUCT_YEAR, YEARS
-from spendloom.sources.pages import FIELD_TEXTS, parse_pages, read_page_files
+from spendloom.sources.pages import field_texts, read_page_files
 from spendloom.sources.tables import read_table
 
 _NAME_FIELDS = tuple(field for field in BASE_FIELDS if field.published in PRODUCT)
@@ -15,7 +15,7 @@ _NAME_FIELDS = tuple(field for field in BASE_FIELDS if field.published in PRODUC
 
 def rows_for_named_years(pages: DataFrame) -> DataFrame:
     """One row of raw text per record and year that any of the record's own metric fields names."""
-    records = parse_pages(pages, FIELD_TEXTS).select("object_key", F.posexplode("records").alias("record_index", "record"))
+    records = pages.select("object_key", F.posexplode(field_texts(F.col("body"))).alias("record_index", "record"))
     record = F.col("record")
     yearly_field = rf"\A(?:{'|'.join(metric.source for metric in METRICS)})_[0-9]{{4}}\z"
     yearly_fields = F.filter(F.map_keys(record), lambda name: name.rlike(yearly_field))

@@ -6,36 +6,26 @@ ever collected.
 
 import datetime as dt
 import math
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from spendloom.functions.object_keys import PAGE_FOLDER, file_name, page_name
+from spendloom.functions.object_keys import PAGE_FOLDER, page_name
 from spendloom.sources.storage import Folder, qualify
 from spendloom.workspace import checkpoint
 
-LISTING_SCHEMA = "object_key string, landed_at timestamp_ntz, size_bytes bigint, path string"
 RECEIPT_SCHEMA = "file_name string, start_offset bigint, end_offset bigint, record_count bigint"
 
+_FILE_SCHEMA = "landed_at timestamp_ntz, size_bytes bigint, stored_name string"
+_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", "\0": "%00"}
 _BYTES_PER_TASK = 128 * 2**20
-_FILES_PER_READ_BATCH = 32
-_NAMES_PER_LISTING_BATCH = 10_000
-_AWKWARD_IN_FILE_NAME = re.compile(r"\A[._]|[%/:\x00]")
-_ESCAPE = re.compile("%(2E|5F|25|2F|3A|00)")
-
-
-def _escape(name: str) -> str:
-    """An object's name as one file name that every file system takes and that Spark does not treat as hidden."""
-    return _AWKWARD_IN_FILE_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
-
-
-def _unescape(name: str) -> str:
-    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), name)
+_BODIES_PER_BATCH = 32
+_NAMES_PER_BATCH = 10_000
 
 
 class LandingArea:
@@ -46,23 +36,37 @@ class LandingArea:
         self.folder = f"{folder.strip('/')}/"
         self.uri = f"{qualify(spark, root)}/{folder.strip('/')}"
 
+    def stored_name(self, key: Column) -> Column:
+        """The file for a key: one name that every file system takes and that Spark does not treat as hidden."""
+        name = F.substr(key, F.lit(len(self.folder) + 1))
+        for character, escape in _ESCAPES.items():
+            name = F.replace(name, F.lit(character), F.lit(escape))
+        return F.regexp_replace(name, r"\A(?=[._])", "%")
+
+    def object_key(self, stored_name: Column) -> Column:
+        """The inverse of ``stored_name``."""
+        name = F.regexp_replace(stored_name, r"\A%(?=[._])", "")
+        for character, escape in reversed(_ESCAPES.items()):
+            name = F.replace(name, F.lit(escape), F.lit(character))
+        return F.concat(F.lit(self.folder), name)
+
     def listing(self) -> DataFrame:
-        """Every object as in ``LISTING_SCHEMA``, without reading any."""
-        uri, folder = self.uri, self.folder
+        """Each object's ``object_key``, ``landed_at``, ``size_bytes`` and ``stored_name``, without reading any."""
+        uri = self.uri
 
-        def list_objects(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for files in batched(Folder(uri).files(), _NAMES_PER_LISTING_BATCH):
+        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for files in batched(Folder(uri).files(), _NAMES_PER_BATCH):
                 yield pa.record_batch(
                     {
-                        "object_key": [folder + _unescape(name) for name, _ in files],
                         "landed_at": [info.mtime.astimezone(dt.UTC).replace(tzinfo=None) for _, info in files],
                         "size_bytes": [info.size for _, info in files],
-                        "path": [f"{uri}/{name}" for name, _ in files],
+                        "stored_name": [name for name, _ in files],
                     }
                 )
 
         # The shuffle spreads the names, and shows Spark how many there are before it plans a join with them.
-        return self.spark.range(0, 1, 1, 1).mapInArrow(list_objects, LISTING_SCHEMA).repartition("object_key")
+        files = self.spark.range(0, 1, 1, 1).mapInArrow(list_files, _FILE_SCHEMA).repartition("stored_name")
+        return files.select(self.object_key(F.col("stored_name")).alias("object_key"), "*")
 
     def read(self, files: DataFrame) -> DataFrame:
         """Add the ``body`` to rows of a listing, opening no other file. It is null if the file is not UTF-8."""
@@ -71,41 +75,42 @@ class LandingArea:
         def read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store = Folder(uri)
             for batch in batches:
-                for first in range(0, len(batch), _FILES_PER_READ_BATCH):
-                    some = batch.slice(first, _FILES_PER_READ_BATCH)
-                    bodies = [store.read(path.removeprefix(f"{uri}/")) for path in some["path"].to_pylist()]
+                for first in range(0, len(batch), _BODIES_PER_BATCH):
+                    some = batch.slice(first, _BODIES_PER_BATCH)
+                    bodies = [store.read(name) for name in some["stored_name"].to_pylist()]
                     yield some.append_column("body", pa.array(bodies, pa.binary()))
 
-        files = checkpoint(files.select("object_key", "landed_at", "size_bytes", "path"))
-        count, size = files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
-        tasks = min(max(self.spark.sparkContext.defaultParallelism, math.ceil(size / _BYTES_PER_TASK)), max(count, 1))
-        contents = files.repartition(tasks, "object_key").mapInArrow(read_bodies, f"{LISTING_SCHEMA}, body binary")
+        files = checkpoint(files)
+        count, size = files.selectExpr("count(*)", "zeroifnull(sum(size_bytes))").first()
+        tasks = max(math.ceil(size / _BYTES_PER_TASK), min(self.spark.sparkContext.defaultParallelism, count), 1)
+        spread = files.repartition(tasks, "stored_name")
+        contents = spread.mapInArrow(read_bodies, StructType([*files.schema, StructField("body", BinaryType())]))
         return contents.withColumn("body", F.try_validate_utf8(F.col("body").cast("string")))
 
     def put(self, objects: DataFrame) -> DataFrame:
-        """Store each row's ``body`` under its ``object_key``, and return the rows with a ``path`` in place of the body.
+        """Store each row's ``body`` under its ``object_key``; returns the rows with ``stored_name`` for the body.
 
         Keys outside this area are left out. A key that is taken by other content is an error.
         """
-        uri, folder = self.uri, self.folder
+        uri = self.uri
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store = Folder(uri)
             for batch in batches:
-                names = [_escape(key.removeprefix(folder)) for key in batch["object_key"].to_pylist()]
-                for name, body in zip(names, batch["body"]):
+                for name, body in zip(batch["stored_name"].to_pylist(), batch["body"]):
                     store.create_or_confirm(name, body.as_buffer().to_pybytes())
-                yield batch.drop_columns("body").append_column("path", pa.array([f"{uri}/{name}" for name in names], pa.string()))
+                yield batch.drop_columns("body")
 
         key = F.col("object_key")
-        inside = objects.where(key.startswith(folder) & (key != folder))
-        return checkpoint(inside.mapInArrow(write_files, f"{inside.drop('body').schema.toDDL()}, path string"))
+        inside = objects.where(key.startswith(self.folder) & (key != self.folder))
+        named = inside.withColumn("stored_name", self.stored_name(key))
+        return checkpoint(named.mapInArrow(write_files, named.drop("body").schema))
 
     def land(self, pages: DataFrame, run_date: dt.date) -> DataFrame:
         """Store each page of a source as a file named by its range and ``run_date``; returns ``RECEIPT_SCHEMA``."""
         name = page_name(F.col("start_offset"), F.col("end_offset"), run_date)
-        stored = self.put(pages.withColumn("object_key", F.concat(F.lit(self.folder), name)))
-        return stored.select(file_name(F.col("object_key")).alias("file_name"), "start_offset", "end_offset", "record_count")
+        stored = self.put(pages.withColumns({"file_name": name, "object_key": F.concat(F.lit(self.folder), name)}))
+        return stored.select("file_name", "start_offset", "end_offset", "record_count")
 
 
 class ExtractJournal:

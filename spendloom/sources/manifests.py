@@ -17,6 +17,14 @@ def manifest_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, root, MANIFEST_SCHEMA)
 
 
+def read_saved_manifests(spark: SparkSession, path: str) -> DataFrame:
+    """JSON manifest files, each as a row of ``path``, ``written_at`` and ``body``."""
+    files = spark.read.text(path, wholetext=True)
+    return files.selectExpr(
+        "_metadata.file_path AS path", "to_timestamp_ntz(_metadata.file_modification_time) AS written_at", "value AS body"
+    )
+
+
 def _distinct_keys(entries: Column) -> Column:
     return F.array_distinct(F.transform(strings_among(entries), key_of_path))
 

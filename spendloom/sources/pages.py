@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.json_text import parse_objects, quote_numbers
 from spendloom.functions.object_keys import PAGE_FOLDER, is_page_file, named_start
+from spendloom.functions.once import computed_once
 from spendloom.schema import CELLS, SOURCE_FIELD_NAMES
 from spendloom.sources.tables import read_table
 
-# Ways to read a record: its declared cells, every field as text, every field with its JSON type, or not at all.
-DECLARED_CELLS = "struct<" + ",".join(f"{name}:string" for name in SOURCE_FIELD_NAMES) + ">"
-FIELD_TEXTS = "map<string,string>"
-FIELD_VALUES = "map<string,variant>"
-NO_FIELDS = "struct<>"
+_DECLARED_RECORD = "struct<" + ",".join(f"{name}:string" for name in SOURCE_FIELD_NAMES) + ">"
+_DECLARED_CELLS = _DECLARED_RECORD.lower()
 
 
 def page_files(objects: DataFrame, folder: str = PAGE_FOLDER) -> DataFrame:
@@ -29,34 +27,55 @@ def read_page_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_files(read_table(spark, tables_dir, "landed_files"))
 
 
-def parse_pages(pages: DataFrame, record: str = DECLARED_CELLS) -> DataFrame:
-    """Add each body's ``records`` and their ``record_count``; both are null if the page is unreadable."""
-    body = quote_numbers(F.col("body")) if record in (DECLARED_CELLS, FIELD_TEXTS) else F.col("body")
-    # Filters are not pushed through a generator. Through a projection they would be, each with its own copy of the parse.
-    parsed = pages.select("*", F.explode(F.array(parse_objects(body, record))).alias("records"))
-    return parsed.withColumn("record_count", F.array_size("records").cast("bigint"))
+def field_texts(body: Column) -> Column:
+    """A page's records as maps from every field, declared or not, to its text; null if the page is unreadable."""
+    return parse_objects(quote_numbers(body), "map<string,string>")
+
+
+def field_names(body: Column) -> Column:
+    """The names of the fields in each of a page's records; null if the page is unreadable."""
+    return F.transform(parse_objects(body, "map<string,string>"), F.map_keys)
+
+
+def field_values(body: Column) -> Column:
+    """Like ``field_texts``, but with variants, which keep each value's JSON type."""
+    return parse_objects(body, "map<string,variant>")
 
 
 def count_records(pages: DataFrame) -> DataFrame:
-    """Add ``record_count`` alone, which checks a body's syntax without decoding its cells."""
-    return parse_pages(pages, NO_FIELDS).drop("records")
+    """Add each page's ``record_count``, null if it is unreadable. This checks the syntax without decoding any cell."""
+    count = F.array_size(parse_objects(F.col("body"), "struct<>"))
+    return pages.withColumn("record_count", computed_once(count.cast("bigint")))
+
+
+def indexed_records(pages: DataFrame, *kept: str) -> DataFrame:
+    """One row per record of the readable pages: the page's ``kept`` columns, ``record_index`` and the cells.
+
+    Field names must match exactly. A missing field is a null cell, and fields that are not declared are dropped.
+    """
+    records = parse_objects(quote_numbers(F.col("body")), _DECLARED_RECORD)
+    rows = pages.select(*kept, F.posexplode(records).alias("record_index", "record"))
+    return rows.withColumn("record", F.col("record").cast(_DECLARED_CELLS)).select(*kept, "record_index", "record.*")
+
+
+def wide_records(pages: DataFrame, *kept: str) -> DataFrame:
+    """``indexed_records`` without the index."""
+    return indexed_records(pages, *kept).drop("record_index")
 
 
-def wide_records(parsed: DataFrame, *kept: str) -> DataFrame:
-    """One row per record of parsed pages: the page's ``kept`` columns, ``record_index`` and the cells."""
-    records = parsed.select(*kept, F.posexplode("records").alias("record_index", "record"))
-    return records.select(*kept, "record_index", "record.*").toDF(*kept, "record_index", *CELLS)
+def with_named_start(pages: DataFrame) -> DataFrame:
+    """The pages whose name states a range, with its ``start_offset``."""
+    return pages.withColumn("start_offset", named_start(F.col("object_key"))).where("start_offset IS NOT NULL")
 
 
 def records_at_offsets(pages: DataFrame, *kept: str) -> DataFrame:
     """The records of readable pages with a named range: ``row_offset``, the page's ``kept`` columns and the cells."""
-    ranged = pages.withColumn("start_offset", named_start(F.col("object_key"))).where("start_offset IS NOT NULL")
-    records = wide_records(parse_pages(ranged), "start_offset", *kept)
-    return records.selectExpr("start_offset + record_index AS row_offset", *kept, *CELLS)
+    records = indexed_records(with_named_start(pages), "start_offset", *kept)
+    return records.selectExpr("start_offset + record_index AS row_offset", "* EXCEPT (start_offset, record_index)")
 
 
 def page_body() -> Column:
-    """An aggregate over one page's rows: their cells in offset order, as a line of JSON with the source's field names."""
+    """An aggregate over a page's rows: their cells in offset order, as a line of JSON with the source's field names."""
     record = "struct(" + ", ".join(f"{cell} AS {name}" for cell, name in zip(CELLS, SOURCE_FIELD_NAMES)) + ")"
     in_order = F.expr(f"sort_array(collect_list(struct(row_offset, {record} AS record)))")
     return F.to_json(in_order["record"], {"ignoreNullFields": "false"})

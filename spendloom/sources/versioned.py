@@ -5,7 +5,6 @@ overwritten or deleted, so a failed write harms no reader and every earlier vers
 """
 
 import json
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -13,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.sources.storage import Folder, qualify
-from spendloom.workspace import no_rows
+from spendloom.workspace import no_rows, unique_name
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -61,8 +60,9 @@ class VersionedTable:
         return read_parts(self.spark, self.schema, (version or self.latest()).parts)
 
     def adopt(self, path: str) -> Version:
-        """Make existing Parquet data the first version, without copying or changing it."""
-        return self.commit([qualify(self.spark, path)], Version())
+        """Make existing Parquet data the first version, without copying or changing it. Doing so twice is harmless."""
+        first = Version(1, [qualify(self.spark, path)])
+        return first if first in self.versions() else self.commit(first.parts, Version())
 
     def replace(self, rows: DataFrame, after: Version, **notes: Any) -> Version:
         """Publish ``rows`` as the whole table."""
@@ -74,7 +74,7 @@ class VersionedTable:
 
     def write_part(self, rows: DataFrame) -> str:
         """Write a folder that no reader sees until a version names it."""
-        part = f"{self.root}/data/{uuid.uuid4().hex}"
+        part = f"{self.root}/data/{unique_name('part')}"
         rows.write.parquet(part)
         return part
 

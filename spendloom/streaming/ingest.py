@@ -1,8 +1,6 @@
 """The spending job as a stream. The stream's checkpoint takes the place of the manifest."""
 
-import logging
 import math
-import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +13,13 @@ from spendloom.jobs.snapshot import compact, merge
 from spendloom.operators.reshape import typed_yearly_rows
 from spendloom.schema import YEARS
 from spendloom.sources.landing import LandingArea
-from spendloom.sources.pages import page_files, parse_pages, wide_records
+from spendloom.sources.pages import count_records, page_files, wide_records
 from spendloom.sources.reports import output_folder, set_aside
 from spendloom.sources.tables import read_table, table_path
 from spendloom.sources.versioned import Version
 from spendloom.streaming.running import REPLAY_BATCHES, start_into
 from spendloom.workspace import cached
 
-log = logging.getLogger(__name__)
-
 FILES_PER_BATCH = 100_000
 
 
@@ -35,12 +31,13 @@ def page_stream(landing: LandingArea, files_per_batch: int = FILES_PER_BATCH) ->
         .options(pathGlobFilter="*.json", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .load(landing.uri)
     )
-    return files.select(
-        F.concat(F.lit(landing.folder), file_name(F.col("path"))).alias("object_key"),
+    objects = files.select(
+        landing.object_key(file_name(F.col("path"))).alias("object_key"),
         F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("landed_at"),
         F.col("length").alias("size_bytes"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
+    return page_files(objects, landing.folder)
 
 
 def start_ingest(lake: Lake, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
@@ -51,18 +48,18 @@ def start_ingest(lake: Lake, files_per_batch: int = FILES_PER_BATCH, every: str
             records, unreadable = pages.selectExpr("zeroifnull(sum(record_count))", "count_if(record_count IS NULL)").first()
             if unreadable:
                 rejected = pages.where("record_count IS NULL").select("object_key", "size_bytes")
-                set_aside(rejected, f"{lake.reports}/ingest-{uuid.uuid4().hex}", "unreadable_pages")
-            rows = typed_yearly_rows(wide_records(pages).drop("record_index"))
+                set_aside(rejected, lake.new_report_folder("ingest"), "unreadable_pages")
+            rows = typed_yearly_rows(wide_records(pages))
             merge(lake.snapshot, rows, current, records * len(YEARS), **notes)
 
-    pages = parse_pages(page_stream(lake.landing, files_per_batch)).drop("body")
+    pages = count_records(page_stream(lake.landing, files_per_batch))
     return start_into(pages, lake.snapshot, merge_batch, every=every)
 
 
 def report_empty_pages(lake: Lake) -> int:
     """Set aside the page files of no length, which are unreadable too but never show up in a file stream."""
     empty = page_files(lake.landing.listing(), lake.landing.folder).where("size_bytes = 0").select("object_key", "size_bytes")
-    return set_aside(empty, f"{lake.reports}/ingest-{uuid.uuid4().hex}", "unreadable_pages")
+    return set_aside(empty, lake.new_report_folder("ingest"), "unreadable_pages")
 
 
 def stream_file_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -17,8 +17,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# A file stream looks up each batch's files in a job that otherwise gets a task per file.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_into(
@@ -44,11 +42,10 @@ def start_into(
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start with defaults for what the session leaves open. A query copies its settings, so they are unset again."""
-    defaults = _STATE_SETTINGS | {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            spark.conf.set(key, defaults[key])
+            spark.conf.set(key, _STATE_SETTINGS[key])
         return writer.start()
     finally:
         for key in unset:

@@ -1,5 +1,6 @@
 """Intermediate results, kept where they outlive an executor: in the shared folder named by ``spark.checkpoint.dir``."""
 
+import datetime as dt
 import re
 import tempfile
 import uuid
@@ -23,9 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def unique_name(label: str) -> str:
+    """A folder name that no other run has, and that sorts by time."""
+    return f"{label}-{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ from spendloom.sources.tables import SCHEMAS, table_path
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+@cache
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with the tables loaded. Parquet statistics leave NaN out, so views would misjudge it."""
     connection = duckdb.connect()
@@ -46,9 +48,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, connection: duckdb.DuckDBPyConnection) -> None:
-    """The same column names, types and rows as the SQL gives."""
+def assert_matches_sql(actual: DataFrame, sql: str, connection: duckdb.DuckDBPyConnection) -> int:
+    """The same column names, types and rows as the SQL gives. Returns the number of rows."""
     expected = connection.sql(sql)
     types = [_SPARK_TYPES.get(str(type_), str(type_).lower()) for type_ in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(actual, expected.fetchall())
+    rows = expected.fetchall()
+    assert_same_rows(actual, rows)
+    return len(rows)
