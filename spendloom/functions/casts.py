@@ -44,9 +44,10 @@ def to_boolean(cell: Column) -> Column:
 def to_decimal(cell: Column, precision: int, scale: int) -> Column:
     """Decimal or exponent notation, read exactly and rounded half away from zero; null if too large."""
     decimal = f"decimal({precision},{scale})"
-    # Sizing the number up as a double first keeps extreme exponents, as in 0e99 or 1e-999999999, from the decimal parser.
+    # Sizing the number up as a double keeps extreme exponents, as in 0e99 or 1e-999999999, from the decimal parser.
     size = F.abs(F.when(_holds(cell, f"[+-]?{_UNSIGNED_NUMBER}"), cell.try_cast("double")))
-    return F.when(size < 0.1 ** (scale + 1), F.lit(0).cast(decimal)).when(size < 10.0**precision, cell.try_cast(decimal))
+    rounds_to_zero, may_fit = size < 0.1 ** (scale + 1), size < 10.0**precision
+    return F.when(rounds_to_zero, F.lit(0).cast(decimal)).when(may_fit, cell.try_cast(decimal))
 
 
 _CONVERSIONS = {"string": lambda cell: cell, "float": to_float, "int": to_int, "boolean": to_boolean}

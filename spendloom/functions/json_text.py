@@ -1,11 +1,14 @@
 """Strict JSON parsing. On its own, ``from_json`` ignores trailing text and returns what it could salvage."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendloom.functions.once import only_if
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rejected"}
+_END_MARK = uuid.uuid4().hex
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -16,14 +19,13 @@ _RESPELLED_NUMBER = r":\s*+(?:-0|-?[0-9]++[.eE])"
 def parse_whole(text: Column, schema: str) -> Column:
     """``text`` as a value of the DDL type ``schema``; null unless all of the text is one JSON value of that type.
 
-    The text is parsed as the first of two entries in an object. The second is named by the text's hash, so it is
-    reached, and is the only other entry, exactly when the text ends where its value does.
+    The text is parsed as the first of two entries in an object. The second has a name that no text can foresee, so
+    it is reached, and is the only other entry, exactly when the text ends where its value does.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"entries":{"value":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+    wrapped = F.concat(F.lit('{"entries":{"value":'), text, F.lit(',"' + _END_MARK + '":null}}'))
     parsed = only_if(
-        F.from_json(sealed, f"entries map<string,{schema}>, rejected string", _STRICT),
-        lambda result: result["rejected"].isNull() & (F.map_keys(result["entries"]) == F.array(F.lit("value"), seal)),
+        F.from_json(wrapped, f"entries map<string,{schema}>, rejected string", _STRICT),
+        lambda result: result["rejected"].isNull() & (F.map_keys(result["entries"]) == F.lit(["value", _END_MARK])),
     )
     return parsed["entries"]["value"]
 

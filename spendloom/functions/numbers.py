@@ -1,7 +1,7 @@
 """Arithmetic that tolerates the nulls, NaNs and infinities in the figures."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -43,9 +43,18 @@ def total(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values)
 
 
-def array_total(values: Column | str) -> Column:
-    """The sum of an array of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+def total_of_known(values: Sequence[Column | str]) -> Column:
+    """Like ``total``, but skipping nulls as the aggregate ``sum`` does: it is null only if all values are."""
+    return F.when(F.coalesce(*values).isNotNull(), total(map(F.zeroifnull, values)))
+
+
+def float_then_count(value: Column, count: Column) -> Column:
+    """A bigint that sorts as the pair of a positive 32-bit float and a positive int does.
+
+    Spark has to sort its input to find the highest struct, but finds the highest bigint by hashing. Neighbouring
+    floats differ by at least one part in 2^24, so their scaled logarithms never fall on the same integer.
+    """
+    return F.floor(F.log2(value) * 2**24) * 2**31 + count
 
 
 def magnitude_band(value: Column) -> Column:

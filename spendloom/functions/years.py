@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def year_runs(holds: Mapping[str, Column]) -> Column:
-    """The maximal runs of years whose condition is true, oldest first, as structs of ``first_year`` and ``last_year``."""
+    """The maximal runs of years whose condition is true, oldest first, each a ``first_year`` and ``last_year``."""
     years = F.array_compact(F.array(*(F.when(condition, int(year)) for year, condition in sorted(holds.items()))))
     firsts = F.filter(years, lambda year: ~F.array_contains(years, year - 1))
     lasts = F.filter(years, lambda year: ~F.array_contains(years, year + 1))

@@ -8,7 +8,7 @@ from spendloom.jobs.lake import Lake
 from spendloom.jobs.load import LoadReport, load_new_files
 from spendloom.plans.landing import unprocessed
 from spendloom.sources.pages import page_files
-from spendloom.sources.versioned import VersionedTable
+from spendloom.sources.snapshot import Snapshot
 from spendloom.workspace import checkpoint, no_rows
 
 
@@ -18,14 +18,20 @@ def catch_up(lake: Lake, listing: DataFrame | None = None) -> list[LoadReport]:
     landing_month = F.format_string("%04d-%02d", F.year("landed_at"), F.month("landed_at"))
     backlog = checkpoint(unprocessed(pages, lake.manifest.read()).withColumn("month", landing_month))
     months = sorted(row["month"] for row in backlog.select("month").distinct().collect())
-    return [load_new_files(lake, listing=backlog.where(F.col("month") == month), landing_month=month) for month in months]
+    return [
+        load_new_files(lake, listing=backlog.where(F.col("month") == month), landing_month=month) for month in months
+    ]
 
 
-def monthly_versions(snapshot: VersionedTable) -> DataFrame:
+def monthly_versions(snapshot: Snapshot) -> DataFrame:
     """Rows and finite spending by year in the version that each month's load published, if it brought any record."""
-    loads = [version for version in snapshot.versions() if "landing_month" in version.notes and version.notes["long_rows"]]
+    by_month = {
+        version.notes["landing_month"]: version
+        for version in snapshot.versions()
+        if "landing_month" in version.notes and version.notes["long_rows"]
+    }
     rows = no_rows(snapshot.spark, "landing_month string, year string, total_spending float")
-    for month, version in {version.notes["landing_month"]: version for version in loads}.items():
+    for month, version in by_month.items():
         rows = rows.union(snapshot.read(version).select(F.lit(month), "year", "total_spending"))
     spending = F.zeroifnull(F.sum(finite(F.col("total_spending"))))
     return rows.groupBy("landing_month", "year").agg(F.count("*").alias("snapshot_rows"), spending.alias("spending"))

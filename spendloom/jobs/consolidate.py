@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.operators.dedup import keep_highest
 from spendloom.schema import CELLS
 from spendloom.sources.pages import read_page_files, records_at_offsets
-from spendloom.sources.reports import output_folder, store
+from spendloom.sources.reports import output_folder
+from spendloom.sources.tables import store
 
 
 def latest_records(pages: DataFrame) -> DataFrame:
-    """For each source offset, its record from the file that landed last, and in how many files it has ``copies``."""
+    """For each source offset, its record from the file that landed last, and its number of ``copies``."""
     arrival = ["landed_at", "object_key"]
     latest = keep_highest(records_at_offsets(pages, *arrival), ["row_offset"], arrival, count_as="copies")
     return latest.selectExpr("row_offset", "object_key", "copies", *CELLS)
@@ -17,4 +18,5 @@ def latest_records(pages: DataFrame) -> DataFrame:
 
 def landing_zone_compaction(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write one wide table with the latest landed record for each source offset. The pages stay as they are."""
-    return store(latest_records(read_page_files(spark, tables_dir)), f"{output_folder(spark, out, 'consolidated')}/records")
+    out = output_folder(spark, out, "consolidated")
+    return store(latest_records(read_page_files(spark, tables_dir)), f"{out}/records")

@@ -20,8 +20,10 @@ def run_daily(source: PagedSource, lake: Lake, run_date: dt.date) -> tuple[Extra
     return land_outstanding(source, lake.landing, run_date), load_new_files(lake)
 
 
-def daily_spending_run(spark: SparkSession, tables_dir: str, out: str | None = None, run_date: dt.date = TABLES_RUN_DATE) -> DataFrame:
-    """Run the daily job on the state that a tables folder records, and return the snapshot as published."""
-    lake = Lake.restored(spark, tables_dir, out)
+def daily_spending_run(
+    spark: SparkSession, tables_dir: str, out: str | None = None, run_date: dt.date = TABLES_RUN_DATE
+) -> DataFrame:
+    """Land the outstanding source pages, load every unprocessed file, and return the snapshot as published."""
+    lake = Lake.over_tables(spark, tables_dir, out)
     _, load = run_daily(TableSource(read_table(spark, tables_dir, "source_records")), lake, run_date)
     return lake.snapshot.read(load.version)

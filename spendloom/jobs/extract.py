@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.jobs.lake import Lake
 from spendloom.operators.ranges import consecutive_runs, cut
 from spendloom.plans.landing import extract_names, named_ranges, resume_point
 from spendloom.sources.landing import RECEIPT_SCHEMA, ExtractJournal, LandingArea
 from spendloom.sources.paged import PAGE_SIZE, PagedSource, TableSource
-from spendloom.sources.pages import count_records, page_files, wide_records, with_named_start
-from spendloom.sources.reports import output_folder
+from spendloom.sources.pages import count_records, page_files, with_named_start
 from spendloom.sources.tables import read_table
-from spendloom.workspace import checkpoint, no_rows
+from spendloom.workspace import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -30,78 +30,70 @@ class ExtractReport:
     pages: DataFrame
 
 
-def find_resume_offset(objects: DataFrame, folder: str) -> int:
-    """The offset after everything that the names of ``objects`` say was fetched."""
-    point = resume_point(extract_names(objects, folder)).first()
+def find_resume_offset(landing: LandingArea) -> int:
+    """The offset after everything that the names in the landing area say was fetched."""
+    point = resume_point(extract_names(landing.listing(), landing.folder)).first()
     if point["files_skipped"]:
         log.warning("%d of %d landed names are malformed and were skipped", point["files_skipped"], point["files_seen"])
     return point["resume_offset"]
 
 
-def land_outstanding(source: PagedSource, landing: LandingArea, run_date: dt.date, archived: DataFrame | None = None) -> ExtractReport:
+def land_span(source: PagedSource, landing: LandingArea, start: int, stop: int, run_date: dt.date) -> DataFrame:
+    """Land the pages from offset ``start`` to ``stop``, but for those that an earlier attempt at this span landed."""
+    journal, already_landed = ExtractJournal(landing), None
+    if (start, stop) in journal.started():
+        ranges = named_ranges(page_files(landing.listing(), landing.folder))
+        already_landed = ranges.select("start_offset").where(F.col("start_offset").between(start, stop - 1))
+    with journal.extracting(start, stop):
+        return landing.land(source.pages(start, stop, skip=already_landed), run_date)
+
+
+def land_outstanding(source: PagedSource, landing: LandingArea, run_date: dt.date) -> ExtractReport:
     """Land every page past the resume offset, after completing any extract that was stopped.
 
-    ``archived`` lists objects that belong to the landing area but are kept elsewhere; their names count as well. A
-    failed request stops the run with an error. Pages that had landed by then stay, and are not fetched again.
+    A failed request stops the run with an error. Pages that had landed by then stay, and are not fetched again.
     """
-    names = checkpoint(landing.listing().select("object_key"))
-    if archived is not None:
-        names = names.union(archived.select("object_key"))
-
-    journal = ExtractJournal(landing)
-    spans = [(start, stop, named_ranges(names).select("start_offset").distinct()) for start, stop in journal.unfinished()]
-    offset = max([find_resume_offset(names, landing.folder), *(stop for _, stop, _ in spans)])
-    end = source.end_offset()
+    spans = ExtractJournal(landing).unfinished()
+    offset = max([find_resume_offset(landing), *(stop for _, stop in spans)])
+    end = max(offset, source.end_offset())
     if end > offset:
-        spans.append((offset, end, None))
+        spans.append((offset, end))
 
     landed = no_rows(landing.spark, RECEIPT_SCHEMA)
-    for start, stop, already_landed in spans:
-        with journal.extracting(start, stop):
-            landed = landed.union(landing.land(source.pages(start, stop, skip=already_landed), run_date))
-    log.info("the next extract resumes at offset %d", max(offset, end))
-    return ExtractReport(max(offset, end), landed)
-
-
-def landed_records(landing: LandingArea) -> DataFrame:
-    """The cells of every record that the readable pages of a landing area hold."""
-    return wide_records(landing.read(page_files(landing.listing(), landing.folder)))
+    for start, stop in spans:
+        landed = landed.union(land_span(source, landing, start, stop, run_date))
+    log.info("the next extract resumes at offset %d", end)
+    return ExtractReport(end, landed)
 
 
 def delivered_offsets(pages: DataFrame) -> DataFrame:
     """The offsets for which a readable page with a named range really holds a record. Overlaps repeat some."""
     with_records = count_records(with_named_start(pages)).where("record_count > 0")
     longest = with_records.groupBy("start_offset").agg(F.max("record_count").alias("records"))
-    return longest.selectExpr("explode(sequence(start_offset, start_offset + records - 1)) AS row_offset")
-
+    # Spark sizes tasks by the pages, each of which is about to become up to a thousand rows.
+    spread = longest.repartition(pages.sparkSession.sparkContext.defaultParallelism, "start_offset")
+    return spread.selectExpr("explode(sequence(start_offset, start_offset + records - 1)) AS row_offset")
 
-def backfill_gaps(source: PagedSource, landing: LandingArea, run_date: dt.date, archived: DataFrame | None = None) -> ExtractReport:
-    """Land the records below the resume offset that never arrived, as their pages were lost, cut short or unreadable.
 
-    ``archived`` has the ``object_key`` and ``body`` of objects that belong to the landing area but are kept elsewhere.
-    """
-    names = checkpoint(landing.listing())
-    pages = landing.read(page_files(names, landing.folder)).select("object_key", "body")
-    if archived is not None:
-        names = names.select("object_key").union(archived.select("object_key"))
-        pages = pages.union(page_files(archived, landing.folder).select("object_key", "body"))
-
-    offset = find_resume_offset(names, landing.folder)
-    # Spark's size estimate counts the pages and not their offsets, and could have those broadcast.
-    delivered = delivered_offsets(pages).hint("merge")
-    missing = source.offsets().where(F.col("row_offset") < offset).join(delivered, "row_offset", "left_anti")
+def backfill_gaps(source: PagedSource, landing: LandingArea, run_date: dt.date) -> ExtractReport:
+    """Land the records below the resume offset that never arrived, as their pages were lost, short or unreadable."""
+    offset = find_resume_offset(landing)
+    expected = source.offsets().where(F.col("row_offset") < offset)
+    missing = expected.join(delivered_offsets(landing.pages()).hint("merge"), "row_offset", "left_anti")
     return ExtractReport(offset, landing.land(source.fetch(cut(consecutive_runs(missing), PAGE_SIZE)), run_date))
 
 
-def land_new_pages(spark: SparkSession, tables_dir: str, out: str | None = None, run_date: dt.date = TABLES_RUN_DATE) -> DataFrame:
+def land_new_pages(
+    spark: SparkSession, tables_dir: str, out: str | None = None, run_date: dt.date = TABLES_RUN_DATE
+) -> DataFrame:
     """Resume where the landed file names end, and store each outstanding page of the source as a JSON file."""
     source = TableSource(read_table(spark, tables_dir, "source_records"))
-    landing = LandingArea(spark, output_folder(spark, out, "landing"))
-    return land_outstanding(source, landing, run_date, archived=read_table(spark, tables_dir, "landed_files")).pages
+    return land_outstanding(source, Lake.over_landed_files(spark, tables_dir, out).landing, run_date).pages
 
 
-def landing_gap_backfill(spark: SparkSession, tables_dir: str, out: str | None = None, run_date: dt.date = TABLES_RUN_DATE) -> DataFrame:
+def landing_gap_backfill(
+    spark: SparkSession, tables_dir: str, out: str | None = None, run_date: dt.date = TABLES_RUN_DATE
+) -> DataFrame:
     """Fetch and land the source records that resuming by offset would skip for good."""
     source = TableSource(read_table(spark, tables_dir, "source_records"))
-    landing = LandingArea(spark, output_folder(spark, out, "landing"))
-    return backfill_gaps(source, landing, run_date, archived=read_table(spark, tables_dir, "landed_files")).pages
+    return backfill_gaps(source, Lake.over_landed_files(spark, tables_dir, out).landing, run_date).pages

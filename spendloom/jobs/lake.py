@@ -1,15 +1,17 @@
 """The locations that the jobs work on."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.object_keys import PAGE_FOLDER
 from spendloom.jobs.manifest import add_to_manifest
-from spendloom.jobs.snapshot import snapshot_table
+from spendloom.sources.archive import Archive
 from spendloom.sources.landing import LandingArea
 from spendloom.sources.manifests import listed_files, manifest_table, report_unreadable_manifests
 from spendloom.sources.reports import output_folder
+from spendloom.sources.snapshot import Snapshot
 from spendloom.sources.storage import qualify
 from spendloom.sources.tables import read_table, table_path
 from spendloom.sources.versioned import VersionedTable
@@ -21,36 +23,40 @@ class Lake:
     """Landed pages, the published snapshot, the manifest of processed files, and a folder for each run's reports."""
 
     landing: LandingArea
-    snapshot: VersionedTable
+    snapshot: Snapshot
     manifest: VersionedTable
     reports: str
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, page_folder: str = PAGE_FOLDER) -> "Lake":
+    def at(cls, spark: SparkSession, root: str, page_folder: str = PAGE_FOLDER, archive: Archive | None = None) -> Self:
         """The usual layout under one root, such as a bucket. None of it has to exist yet."""
         root = qualify(spark, root)
         return cls(
-            LandingArea(spark, root, page_folder),
-            snapshot_table(spark, f"{root}/snapshot"),
+            LandingArea(spark, root, page_folder, archive),
+            Snapshot(spark, f"{root}/snapshot"),
             manifest_table(spark, f"{root}/manifest"),
             f"{root}/reports",
         )
 
     @classmethod
-    def restored(cls, spark: SparkSession, tables_dir: str, root: str | None = None) -> "Lake":
-        """A lake in the state that a tables folder records: its landed files, published table and saved manifests.
+    def over_landed_files(cls, spark: SparkSession, tables_dir: str, root: str | None = None) -> Self:
+        """A lake that has the ``landed_files`` of a tables folder as its archive, and writes under ``root``."""
+        archive = Archive(read_table(spark, tables_dir, "landed_files"))
+        return cls.at(spark, output_folder(spark, root, "lake"), archive=archive)
 
-        A lake that was restored at ``root`` before is left as its runs have made it since.
-        """
-        lake = cls.at(spark, output_folder(spark, root, "lake"))
+    @classmethod
+    def over_tables(cls, spark: SparkSession, tables_dir: str, root: str | None = None) -> Self:
+        """Like ``over_landed_files``, and a new lake also takes over the folder's published table and manifests."""
+        lake = cls.over_landed_files(spark, tables_dir, root)
         if not lake.snapshot.latest().number:
-            lake.landing.put(read_table(spark, tables_dir, "landed_files"))
             saved_manifests = read_table(spark, tables_dir, "manifest_versions")
             lake.take_over(table_path(tables_dir, "published_spending"), saved_manifests)
         return lake
 
     def take_over(self, published_path: str, saved_manifests: DataFrame) -> None:
         """Carry on from an existing Parquet table, and from the JSON manifests of the files that went into it."""
+        if self.snapshot.latest().number:
+            raise ValueError(f"{self.snapshot.root} has been published to already and cannot take over another table")
         report_unreadable_manifests(saved_manifests, self.new_report_folder("take-over"))
         add_to_manifest(self.manifest, listed_files(saved_manifests))
         self.snapshot.adopt(published_path)

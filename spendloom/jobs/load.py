@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.jobs.lake import Lake
-from spendloom.jobs.snapshot import is_deduplicated, merge
 from spendloom.operators.reshape import typed_yearly_rows
 from spendloom.plans.landing import unprocessed
 from spendloom.schema import YEARS
 from spendloom.sources.manifests import MANIFEST_SCHEMA
 from spendloom.sources.pages import count_records, page_files, wide_records
-from spendloom.sources.reports import output_folder, store, write_json_array
-from spendloom.sources.tables import read_table
+from spendloom.sources.reports import write_json_array
+from spendloom.sources.snapshot import is_deduplicated
+from spendloom.sources.tables import write_and_measure
 from spendloom.sources.versioned import Version, read_parts
-from spendloom.workspace import cached, no_rows
+from spendloom.workspace import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -29,47 +29,65 @@ FILE_REPORT_SCHEMA = "object_key string, size_bytes bigint, status string, long_
 
 
 @dataclass(frozen=True)
-class LoadReport:
-    """What a load did. Per-file details are in its ``folder``, since there is no bound on the number of files."""
+class FileReport:
+    """The files that a load opened: a Parquet table of ``FILE_REPORT_SCHEMA`` at ``path``, and its totals."""
 
-    version: Version
-    loaded_files: int
-    unreadable_files: int
+    path: str
+    loaded: int
+    unreadable: int
     long_rows: int
-    folder: str
-
-    @property
-    def files(self) -> str:
-        """A Parquet table, as in ``FILE_REPORT_SCHEMA``, of the files that the load opened."""
-        return f"{self.folder}/files"
 
-    @property
-    def processed_paths(self) -> str:
-        """The newly processed paths as a JSON array; see ``read_json_array``."""
-        return f"{self.folder}/processed_paths"
 
+@dataclass(frozen=True)
+class LoadReport:
+    """What a load did. ``processed_paths`` is where ``read_json_array`` finds the newly processed paths."""
 
-def _file_report(pages: DataFrame) -> DataFrame:
-    status = F.when(F.isnull("record_count"), "unreadable").otherwise("loaded")
-    long_rows = F.zeroifnull("record_count") * len(YEARS)
-    return pages.select("object_key", "size_bytes", status.alias("status"), long_rows.alias("long_rows"))
+    version: Version
+    files: FileReport
+    processed_paths: str
+
+
+def report_files(pages: DataFrame, path: str) -> FileReport:
+    """Check each page's syntax, and write down whether it can be loaded and how many rows it brings."""
+    files = count_records(pages).selectExpr(
+        "object_key",
+        "size_bytes",
+        "if(record_count IS NULL, 'unreadable', 'loaded') AS status",
+        f"zeroifnull(record_count) * {len(YEARS)} AS long_rows",
+    )
+    totals = write_and_measure(
+        files.hint("rebalance"),
+        path,
+        loaded=F.count_if(F.col("status") == "loaded"),
+        long_rows=F.zeroifnull(F.sum("long_rows")),
+    )
+    report = FileReport(path, totals["loaded"], totals["row_count"] - totals["loaded"], totals["long_rows"])
+    if report.unreadable:
+        log.warning("%d unreadable files are not loaded; see %s", report.unreadable, path)
+    return report
 
 
 def mark_published_files(lake: Lake) -> DataFrame:
     """Add to the manifest the files of every published version that it does not cover yet, and return them."""
     spark, current = lake.manifest.spark, lake.manifest.latest()
-    versions = [version for version in lake.snapshot.versions(after=current.notes.get("covers", 0)) if "files" in version.notes]
+    uncovered = lake.snapshot.versions(after=current.notes.get("covers", 0))
+    loads = [version for version in uncovered if "files" in version.notes]
     marked = no_rows(spark, MANIFEST_SCHEMA)
-    for version in versions:
+    for version in loads:
         loaded = read_parts(spark, FILE_REPORT_SCHEMA, [version.notes["files"]]).where("status = 'loaded'")
         marked = marked.union(loaded.select("object_key", F.lit(version.number)))
-    if versions:
-        lake.manifest.append(marked, current, covers=versions[-1].number)
+    if loads:
+        lake.manifest.append(marked, current, covers=loads[-1].number)
     return marked
 
 
 def load_new_files(
-    lake: Lake, *, append: bool = False, listing: DataFrame | None = None, processed: DataFrame | None = None, **notes: Any
+    lake: Lake,
+    *,
+    append: bool = False,
+    listing: DataFrame | None = None,
+    processed: DataFrame | None = None,
+    **notes: Any,
 ) -> LoadReport:
     """Read the page files that neither the manifest nor ``processed`` has, and publish their rows.
 
@@ -78,46 +96,39 @@ def load_new_files(
     Unreadable files are reported and stay unprocessed. With nothing new, snapshot and manifest are left alone.
     """
     recovered = mark_published_files(lake)
-    pending = unprocessed(page_files(lake.landing.listing() if listing is None else listing, lake.landing.folder), lake.manifest.read())
-    if processed is not None:
-        pending = unprocessed(pending, processed)
+    listing = lake.landing.listing() if listing is None else listing
+    pending = page_files(listing, lake.landing.folder).join(lake.manifest.read(), "object_key", "left_anti")
+    pages = lake.landing.read(pending if processed is None else unprocessed(pending, processed))
 
     folder = lake.new_report_folder("load")
+    files = report_files(pages, f"{folder}/files")
+    rows = typed_yearly_rows(wide_records(pages))
+    notes |= {"files": files.path, "long_rows": files.long_rows}
     version = lake.snapshot.latest()
-    with cached(count_records(lake.landing.read(pending))) as pages:
-        files = store(_file_report(pages), f"{folder}/files")
-        loaded, unreadable, long_rows = files.selectExpr(
-            "count_if(status = 'loaded')", "count_if(status = 'unreadable')", "zeroifnull(sum(long_rows))"
-        ).first()
-        rows = typed_yearly_rows(wide_records(pages))
-        notes |= {"files": f"{folder}/files", "long_rows": long_rows}
-        if append and loaded:
-            version = lake.snapshot.append(rows, version, **notes)
-        elif not append and (loaded or not is_deduplicated(version)):
-            version = merge(lake.snapshot, rows, version, long_rows, **notes)
-
-    report = LoadReport(version, loaded, unreadable, long_rows, folder)
-    write_json_array(recovered.union(mark_published_files(lake)).select("object_key"), report.processed_paths)
-    if unreadable:
-        log.warning("%d unreadable files were not loaded; see %s", unreadable, report.files)
-    log.info("loaded %d files with %d rows; the snapshot is at version %d", loaded, long_rows, version.number)
-    return report
+    if append and files.loaded:
+        version = lake.snapshot.append(rows, version, **notes)
+    elif not append and (files.loaded or not is_deduplicated(version)):
+        version = lake.snapshot.merge(rows, files.long_rows, version, **notes)
+
+    newly_processed = recovered.union(mark_published_files(lake)).select("object_key")
+    write_json_array(newly_processed, f"{folder}/processed_paths")
+    log.info("loaded %d files with %d rows; the snapshot is version %d", files.loaded, files.long_rows, version.number)
+    return LoadReport(version, files, f"{folder}/processed_paths")
 
 
 def spending_incremental_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the unprocessed landed files into the published table, keeping the highest spending per product and year."""
-    lake = Lake.restored(spark, tables_dir, out)
+    """Merge the unprocessed landed files into the published table, keeping each product's highest yearly spending."""
+    lake = Lake.over_tables(spark, tables_dir, out)
     return lake.snapshot.read(load_new_files(lake).version)
 
 
 def spending_first_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Build the snapshot from every landed page, as when there is neither a manifest nor a published table."""
-    lake = Lake.at(spark, output_folder(spark, out, "lake"))
-    lake.landing.put(read_table(spark, tables_dir, "landed_files"))
+    lake = Lake.over_landed_files(spark, tables_dir, out)
     return lake.snapshot.read(load_new_files(lake).version)
 
 
 def spending_append_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Add the rows of the unprocessed landed files to the published table, without rewriting or deduplicating it."""
-    lake = Lake.restored(spark, tables_dir, out)
+    lake = Lake.over_tables(spark, tables_dir, out)
     return lake.snapshot.read(load_new_files(lake, append=True).version)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.sources.manifests import listed_files, manifest_table, report_unreadable_manifests, reported_files
-from spendloom.sources.reports import output_folder, store
-from spendloom.sources.tables import read_table
+from spendloom.sources.reports import output_folder
+from spendloom.sources.tables import read_table, store
 from spendloom.sources.versioned import VersionedTable
 from spendloom.workspace import checkpoint, unique_name
 

@@ -1,81 +1,48 @@
-"""Writing the published snapshot: one row per product and year, the one with the highest spending."""
-
-from typing import Any
+"""Jobs on the published snapshot itself: compacting it, and merging a whole release into it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.operators.dedup import keep_highest, merge_highest
-from spendloom.operators.reshape import typed_yearly_rows
-from spendloom.schema import PRODUCT_YEAR, PUBLISHED_SCHEMA
+from spendloom.operators.reshape import long_to_wide, typed_yearly_rows, wide_to_long
+from spendloom.schema import CELLS, PRODUCT, PRODUCT_YEAR, SPENDING_FIELDS, YEARS
 from spendloom.sources.reports import output_folder
+from spendloom.sources.snapshot import Snapshot
 from spendloom.sources.tables import read_table, table_path
-from spendloom.sources.versioned import Version, VersionedTable
-
-BY_SPENDING = ("total_spending",)
-
-
-def snapshot_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, PUBLISHED_SCHEMA)
-
-
-def is_deduplicated(version: Version) -> bool:
-    """False for a version that was adopted or appended to, and may hold a key several times."""
-    return not version.parts or version.notes.get("deduplicated", False)
-
 
-def merge(snapshot: VersionedTable, rows: DataFrame, after: Version, row_count: int | None = None, **notes: Any) -> Version:
-    """Publish the version ``after`` merged with typed yearly ``rows``.
 
-    If their ``row_count`` is known and small, the bulk of the snapshot is copied without being shuffled.
-    """
-    old = snapshot.read(after)
-    if row_count == 0 and is_deduplicated(after):
-        return snapshot.commit(after.parts, after, deduplicated=True, **notes)
-    if row_count is not None and after.parts and is_deduplicated(after):
-        merged = merge_highest(old, rows, row_count, PRODUCT_YEAR, BY_SPENDING)
-    else:
-        merged = keep_highest(old.unionByName(rows), PRODUCT_YEAR, BY_SPENDING)
-    return snapshot.replace(merged, after, deduplicated=True, **notes)
-
-
-def compact(snapshot: VersionedTable) -> Version:
-    """Publish the snapshot with one row per key, unless it has that already."""
-    current = snapshot.latest()
-    if is_deduplicated(current):
-        return current
-    return snapshot.replace(keep_highest(snapshot.read(current), PRODUCT_YEAR, BY_SPENDING), current, deduplicated=True)
-
-
-def merge_outcomes(old: DataFrame, batch: DataFrame) -> DataFrame:
-    """What a merge does to each key of the batch, including the lower figures that it rejects."""
-    tagged = [rows.select(*PRODUCT_YEAR, "total_spending", F.lit(is_new).alias("is_new")) for rows, is_new in ((old, False), (batch, True))]
-    keys = tagged[0].union(tagged[1]).groupBy(*PRODUCT_YEAR).agg(
-        F.expr("max(total_spending) FILTER (WHERE NOT is_new) AS old_spending"),
-        F.expr("max(total_spending) FILTER (WHERE is_new) AS batch_spending"),
-        F.max("total_spending").alias("new_spending"),
-        F.bool_or("is_new").alias("in_batch"),
-        F.bool_and("is_new").alias("only_in_batch"),
-    )
+def merge_outcomes(old: DataFrame, records: DataFrame) -> DataFrame:
+    """What merging wide ``records`` does to each of their keys, including the lower figures that it rejects."""
+    columns = [*PRODUCT_YEAR, "total_spending"]
+    batch = typed_yearly_rows(records, SPENDING_FIELDS).selectExpr(*columns, "true AS is_new")
+    sides = {
+        "old_spending": "max(if(is_new, NULL, total_spending))",
+        "batch_spending": "max(if(is_new, total_spending, NULL))",
+        "in_batch": "bool_or(is_new)",
+        "only_in_batch": "bool_and(is_new)",
+    }
+    products = long_to_wide(batch.union(old.selectExpr(*columns, "false")), PRODUCT, **sides)
+    new_spending = F.greatest("old_spending", "batch_spending")
     outcome = (
         F.when(F.col("only_in_batch"), "inserted")
         .when(F.equal_null("batch_spending", "old_spending"), "unchanged")
-        .when(F.equal_null("batch_spending", "new_spending"), "raised")
+        .when(F.equal_null("batch_spending", new_spending), "raised")
         .otherwise("lower_rejected")
     )
-    return keys.where("in_batch").withColumn("outcome", outcome).drop("in_batch", "only_in_batch")
+    keys = wide_to_long(products, PRODUCT, list(sides)).where("in_batch")
+    return keys.select(
+        *PRODUCT_YEAR, "old_spending", "batch_spending", new_spending.alias("new_spending"), outcome.alias("outcome")
+    )
 
 
-def upsert(snapshot: VersionedTable, records: DataFrame) -> DataFrame:
+def upsert(snapshot: Snapshot, records: DataFrame) -> DataFrame:
     """Merge a release of wide records into the snapshot, and return its ``merge_outcomes``."""
-    before = snapshot.latest()
-    batch = typed_yearly_rows(records.drop("row_offset"))
-    merge(snapshot, batch, before)
-    return merge_outcomes(snapshot.read(before), batch)
+    before, records = snapshot.latest(), records.selectExpr(*CELLS)
+    snapshot.merge(typed_yearly_rows(records), records.count() * len(YEARS), before)
+    return merge_outcomes(snapshot.read(before), records)
 
 
-def _adopted(spark: SparkSession, tables_dir: str, out: str | None) -> VersionedTable:
-    snapshot = snapshot_table(spark, output_folder(spark, out, "snapshot"))
+def _adopted(spark: SparkSession, tables_dir: str, out: str | None) -> Snapshot:
+    snapshot = Snapshot(spark, output_folder(spark, out, "snapshot"))
     snapshot.adopt(table_path(tables_dir, "published_spending"))
     return snapshot
 
@@ -83,7 +50,7 @@ def _adopted(spark: SparkSession, tables_dir: str, out: str | None) -> Versioned
 def published_compaction(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Compact the append-only published table to one row per product and year, keeping the highest spending."""
     snapshot = _adopted(spark, tables_dir, out)
-    return snapshot.read(compact(snapshot))
+    return snapshot.read(snapshot.compact())
 
 
 def snapshot_upsert_changes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.operators.lookup import with_group_aggregates
+from spendloom.operators.groups import with_group_aggregates
 from spendloom.workspace import checkpoint
 
 # Arrow batches, of 10,000 edges by default, that a task holds in memory at a time.
@@ -56,7 +56,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _with_lowest_neighbour(arcs: DataFrame) -> DataFrame:
-    return with_group_aggregates(arcs, ["node"], "degree", lowest=F.min(F.least("node", "neighbour")))
+    return with_group_aggregates(arcs, ["node"], lowest=F.min(F.least("node", "neighbour")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -2,56 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The largest batch whose key hashes, of eight bytes each, are broadcast during a merge.
-BROADCAST_ROW_LIMIT = 2_000_000
+from spendloom.operators.groups import group_by_hash_first
 
 
-def group_by_hash_first(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """The groups of ``keys``, with an extra leading ``_key_hash`` column.
+def ranked_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A struct of all columns but the keys, which sorts by ``order`` first and ties only with an identical row.
 
-    An aggregate over structs sorts its input, and a sort compares the first eight bytes of the first column before
-    anything else. A hash tells nearly all keys apart there, where the start of a name does not.
+    Spark orders 0.0 and -0.0 as equal, so a last field tells apart the rows that differ in nothing else.
     """
-    return rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
-
-
-def _zero_signs(rows: DataFrame) -> Column:
-    """Tells rows apart that differ only in 0.0 against -0.0, which Spark orders as equal."""
+    others = [name for name in rows.columns if name not in (*keys, *order)]
     floats = [name for name, type_ in rows.dtypes if type_ in ("float", "double")]
     bits = [f"if(`{name}` = 0 AND string(`{name}`) = '-0.0', {2**bit}, 0)" for bit, name in enumerate(floats)]
-    return F.expr(" + ".join(["0", *bits]))
+    return F.struct(*order, *others, F.expr(" + ".join(["0", *bits])).alias("_negative_zeros"))
 
 
 def keep_highest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Each key's row that is highest in the ``order`` columns: NaN above every number, null below.
 
     Null keys are alike, and the remaining columns break ties. ``count_as`` names an extra column that counts the
-    key's rows. This is an aggregation, so it also runs on streams, and a hot key shrinks before the shuffle.
+    key's rows. This is an aggregation and not a window, so a hot key shrinks to a row per task before the shuffle.
     """
-    ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     counts = [count_as] if count_as else []
-    best = group_by_hash_first(rows, keys).agg(
-        F.max(F.struct(*ranked, _zero_signs(rows))).alias("_best"), *(F.count("*").alias(name) for name in counts)
+    ranked = rows.select(*keys, ranked_row(rows, keys, order).alias("_row"))
+    best = group_by_hash_first(ranked, keys).agg(
+        F.max("_row").alias("_row"), *(F.count("*").alias(name) for name in counts)
     )
-    return best.select(*(name if name in keys else f"_best.`{name}`" for name in rows.columns), *counts)
-
-
-def split_by_batch(table: DataFrame, batch: DataFrame, batch_rows: int, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The table's rows that may share their key with a batch of ``batch_rows`` rows, and those that cannot.
-
-    The table is not shuffled. If the batch is too large for its key hashes to be broadcast, every row may.
-    """
-    if batch_rows > BROADCAST_ROW_LIMIT:
-        return table, table.limit(0)
-    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_key_hash")).distinct())
-    matches = F.xxhash64(*keys) == F.col("_key_hash")
-    return table.join(hashes, matches, "left_semi"), table.join(hashes, matches, "left_anti")
-
-
-def merge_highest(table: DataFrame, batch: DataFrame, batch_rows: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``keep_highest`` over a batch and a table that has one row per key already, shuffling only what may change."""
-    contested, untouched = split_by_batch(table, batch, batch_rows, keys)
-    return untouched.unionByName(keep_highest(contested.unionByName(batch), keys, order))
+    return best.selectExpr(*(f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns), *counts)

@@ -5,15 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.operators.split_window import SplitWindow, group_sum, sum_before
+from spendloom.operators.split_window import AddMeasures, group_sum, over_groups, sum_before
 
 
-def group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group, with the ``size`` and the ``median`` of its non-null values.
+def with_group_median(rows: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:
+    """Add to each row its group's ``size`` and the ``median`` of ``value``, which must not be null.
 
-    The median of an even number of values is the mean of the middle two.
+    The median of an even number of values is the mean of the middle two. ``row_id`` tells the rows of a group apart,
+    so that even a great many equal values can be spread over tasks.
     """
-    levels = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    placed = SplitWindow(keys, [value]).apply(levels, _below=sum_before(F.col("_copies")), size=group_sum(F.col("_copies")))
-    middle = placed.where("2 * _below <= size AND 2 * (_below + _copies) >= size")
-    return middle.groupBy(*keys).agg(F.max("size").alias("size"), F.avg(value).alias("median"))
+
+    def compute(ordered: DataFrame, add_measures: AddMeasures) -> DataFrame:
+        placed = add_measures(ordered, _below=sum_before(F.lit(1)), size=group_sum(F.lit(1)))
+        middle = F.when(F.expr("abs(2 * _below + 1 - size) <= 1"), F.col(value))
+        summed = add_measures(placed, _middle=group_sum(middle))
+        return summed.withColumn("median", F.expr("_middle / (2 - size % 2)")).drop("_below", "_middle")
+
+    return over_groups(rows, keys, [value, row_id], compute)

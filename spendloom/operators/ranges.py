@@ -13,7 +13,8 @@ def coverage(ranges: DataFrame) -> DataFrame:
 
     The work depends on the number of ranges and not on their lengths: it is a running sum over their bounds.
     """
-    bounds = ranges.where("start_offset < end_offset").selectExpr("stack(2, start_offset, 1, end_offset, -1) AS (bound, step)")
+    claims = ranges.where("start_offset < end_offset")
+    bounds = claims.selectExpr("stack(2, start_offset, 1, end_offset, -1) AS (bound, step)")
     steps = bounds.groupBy("bound").agg(F.sum("step").alias("step")).where("step != 0")
     runs = SplitWindow([], ["bound"]).apply(
         steps, claim_count=sum_before(F.col("step")), previous_bound=max_before(F.col("bound"))
@@ -29,14 +30,15 @@ def consecutive_runs(offsets: DataFrame) -> DataFrame:
     return coverage(singles).where("claim_count > 0").drop("claim_count")
 
 
+def _pieces(ranges: DataFrame, size: int) -> DataFrame:
+    starts = ranges.withColumn("start_offset", F.expr(f"explode(sequence(start_offset, end_offset - 1, {size}))"))
+    return starts.withColumn("end_offset", F.expr(f"start_offset + least(end_offset - start_offset, {size})"))
+
+
 def cut(ranges: DataFrame, size: int) -> DataFrame:
     """Cut each range, from its start, into pieces of at most ``size`` offsets.
 
     It goes in two steps with a shuffle between, so that the pieces of one huge range spread over many tasks.
     """
-
-    def pieces(whole: DataFrame, length: int) -> DataFrame:
-        starts = whole.selectExpr(f"explode(sequence(start_offset, end_offset - 1, {length})) AS start_offset", "end_offset")
-        return starts.selectExpr("start_offset", f"start_offset + least(end_offset - start_offset, {length}) AS end_offset")
-
-    return pieces(pieces(ranges, size * _PIECES_PER_STEP).repartition("start_offset"), size)
+    tasks = ranges.sparkSession.sparkContext.defaultParallelism
+    return _pieces(_pieces(ranges, size * _PIECES_PER_STEP).repartition(tasks, "start_offset"), size)

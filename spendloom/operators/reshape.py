@@ -1,16 +1,31 @@
-"""Between wide records, with a column for each metric and year, and long rows, with a row for each year."""
+"""Between wide rows, with a column ``{metric}_{year}`` for each metric and year, and long rows, one for each year."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.casts import convert
-from spendloom.operators.dedup import group_by_hash_first
-from spendloom.schema import BASE_FIELDS, CELLS, GROWTH_FIELDS, METRICS, YEARS
+from spendloom.operators.groups import KEY_HASH, group_by_hash_first
+from spendloom.schema import BASE_FIELDS, CELLS, METRICS, YEARS, Field
 
 
-def wide_to_long(wide: DataFrame, kept: Sequence[str], metrics: Sequence[str], years: Sequence[str] = YEARS) -> DataFrame:
+def yearly(metric: str, years: Sequence[str] = YEARS) -> list[str]:
+    """The names of a metric's columns in wide rows."""
+    return [f"{metric}_{year}" for year in years]
+
+
+def for_each_year(years: Sequence[str] = YEARS, **templates: str) -> list[Column]:
+    """The wide columns of each named SQL expression, in which ``{year}`` stands for the year.
+
+    ``for_each_year(total="sum(spending_{year})")`` gives ``sum(spending_2018) AS total_2018`` and so on.
+    """
+    return [F.expr(f"{sql.format(year=year)} AS {name}_{year}") for year in years for name, sql in templates.items()]
+
+
+def wide_to_long(
+    wide: DataFrame, kept: Sequence[str], metrics: Sequence[str], years: Sequence[str] = YEARS
+) -> DataFrame:
     """One row per input row and year: the ``kept`` columns, each metric from ``{metric}_{year}``, and ``year``.
 
     The input is scanned once and not shuffled. Rows whose metrics are all null stay.
@@ -19,23 +34,25 @@ def wide_to_long(wide: DataFrame, kept: Sequence[str], metrics: Sequence[str], y
     return wide.select(*kept, F.expr(f"stack({len(years)}, {cells})").alias(*metrics, "year"))
 
 
-def highest_by_year(long: DataFrame, keys: Sequence[str], figures: Sequence[str], years: Sequence[str] = YEARS) -> DataFrame:
-    """One row per key, with a column for each year: the struct of that year's highest ``figures``, or null.
+def long_to_wide(long: DataFrame, keys: Sequence[str], years: Sequence[str] = YEARS, **aggregates: str) -> DataFrame:
+    """One row per key, in which ``{name}_{year}`` is the named SQL aggregate over the key's rows of that year.
 
-    Figures compare from left to right. Deduplicating and pivoting in one aggregation takes a single shuffle.
+    Unlike ``pivot`` this takes a single shuffle, which a key crosses once and not once a year.
     """
-    highest = [F.max(F.when(F.col("year") == year, F.struct(*figures))).alias(year) for year in years]
-    return group_by_hash_first(long, keys).agg(*highest).select(*keys, *years)
+    filtered = {name: aggregate + " FILTER (WHERE year = '{year}')" for name, aggregate in aggregates.items()}
+    return group_by_hash_first(long, keys).agg(*for_each_year(years, **filtered)).drop(KEY_HASH)
 
 
-def typed_yearly_rows(records: DataFrame) -> DataFrame:
-    """Wide text records as rows of the published table, after any other columns that the records have."""
+def typed_yearly_rows(
+    records: DataFrame, fields: Sequence[Field] = BASE_FIELDS + METRICS, years: Sequence[str] = YEARS
+) -> DataFrame:
+    """Wide text records as rows of the published table, after any other columns that the records have.
+
+    Spark does not prune the columns that go into a reshape, so a caller that needs only some ``fields`` names them.
+    """
     others = [name for name in records.columns if name not in CELLS]
-    records = records.withColumns({field.cell: convert(F.col(field.cell), field.type) for field in GROWTH_FIELDS})
-    long = wide_to_long(records, others + [field.cell for field in BASE_FIELDS], [metric.cell for metric in METRICS])
-    return long.select(
-        *others,
-        *(F.col(field.cell).alias(field.published) for field in BASE_FIELDS),
-        *(convert(F.col(metric.cell), metric.type).alias(metric.published) for metric in METRICS),
-        "year",
-    )
+    base = {field.published: convert(F.col(field.cell), field.type) for field in fields if field in BASE_FIELDS}
+    metrics = [field for field in fields if field in METRICS]
+    long = wide_to_long(records.withColumns(base), [*others, *base], [metric.cell for metric in metrics], years)
+    converted = [convert(F.col(metric.cell), metric.type).alias(metric.published) for metric in metrics]
+    return long.select(*others, *base, *converted, "year")

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.operators.lookup import lookup, with_group_aggregates
+from spendloom.operators.groups import with_group_aggregates
+from spendloom.operators.joins import JoinSide, lookup
 from spendloom.workspace import checkpoint
 
 _LONGEST_PLAIN_TOKEN = 64
@@ -25,11 +26,11 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     """
     texts = texts.toDF("text").withColumn("node", token(F.col("text")))
     positions = texts.where("text != ''").selectExpr("*", "explode(sequence(1, length(text))) AS position")
-    rests = checkpoint(positions.select("node", "position", token(F.expr("overlay(text, '', position, 1)")).alias("rest")))
-    shared = rests.groupBy("rest", "position").agg(F.count("*").alias("size"), F.min("node").alias("lowest"))
-    replaced = lookup(rests, shared.where("size > 1"), ["rest", "position"], weight="size").where("node > lowest")
-    deleted = shared.join(texts.select(F.col("node").alias("rest")), "rest", "left_semi")
-    return replaced.select("node", "lowest").union(deleted.select("lowest", "rest"))
+    rest = token(F.expr("overlay(text, '', position, 1)"))
+    rests = checkpoint(positions.select("node", "position", rest.alias("rest")))
+    replaced = with_group_aggregates(rests, ["rest", "position"], lowest=F.min("node")).where("node > lowest")
+    deleted = rests.join(texts.select(F.col("node").alias("rest")), "rest", "left_semi")
+    return replaced.select("node", "lowest").union(deleted.select("node", "rest"))
 
 
 def overlapping_sets(members: DataFrame, least_shared: int, owners_per_block: int = OWNERS_PER_BLOCK) -> DataFrame:
@@ -42,26 +43,28 @@ def overlapping_sets(members: DataFrame, least_shared: int, owners_per_block: in
     that nearly everyone has brings no pairs by itself. Held-back items are looked up for the pairs that did meet.
     """
     members = checkpoint(members.toDF("owner", "item").distinct())
-    members = checkpoint(with_group_aggregates(members, ["item"], "owners"))
-    owners = checkpoint(_owner_summaries(members, least_shared))
-
-    place = F.struct("owners", "item")
-    prefixes = lookup(members.where("owners > 1"), owners.drop("held_back"), ["owner"], weight="size")
-    met = _meetings(checkpoint(prefixes.where(place <= F.col("prefix_end")).select("owner", "item", "owners")), owners_per_block)
+    members = JoinSide.of(with_group_aggregates(members, ["item"], owners=F.count("*")))
+    owners = JoinSide.of(_owner_summaries(members.rows, least_shared))
 
+    prefixes = lookup(members.rows.where("owners > 1"), owners.rows.select("owner", "prefix_end"), ["owner"])
+    prefixes = prefixes.where(F.struct("owners", "item") <= F.col("prefix_end")).drop("prefix_end")
+    met = _meetings(checkpoint(prefixes), owners_per_block)
     for side in "ab":
-        met = met.join(owners.toDF(*(f"{name}_{side}" for name in owners.columns)), f"owner_{side}")
-    # Up to the earlier prefix end the meetings count every shared item. Past it, that owner has only what it held back.
-    a_ends_first = F.col("prefix_end_a") <= F.col("prefix_end_b")
+        met = met.join(owners.hinted().toDF(*(f"{name}_{side}" for name in owners.rows.columns)), f"owner_{side}")
+
+    # Up to the earlier prefix end the meetings count every shared item. Past it, its owner has only what it held back.
     pair = ["owner_a", "owner_b", "size_a", "size_b"]
-    probes = met.select(
+    probes = met.selectExpr(
         *pair,
         "meetings",
-        F.when(a_ends_first, F.col("owner_b")).otherwise(F.col("owner_a")).alias("owner"),
-        F.explode_outer(F.when(a_ends_first, F.col("held_back_a")).otherwise(F.col("held_back_b"))).alias("item"),
+        "if(prefix_end_a <= prefix_end_b, owner_b, owner_a) AS owner",
+        "posexplode_outer(if(prefix_end_a <= prefix_end_b, held_back_a, held_back_b)) AS (probe, item)",
     )
-    counted = probes.join(members, ["owner", "item"], "left").groupBy(*pair)
-    return counted.agg((F.max("meetings") + F.count("owners")).alias("shared")).where(F.col("shared") >= least_shared)
+    # A probe that misses matters only if it has to stand for a pair that its meetings alone qualify.
+    probed = probes.join(members.hinted(), ["owner", "item"], "left")
+    telling = probed.where(f"owners IS NOT NULL OR (zeroifnull(probe) = 0 AND meetings >= {least_shared})")
+    counted = telling.groupBy(*pair).agg((F.max("meetings") + F.count("owners")).alias("shared"))
+    return counted.where(F.col("shared") >= least_shared)
 
 
 def _owner_summaries(members: DataFrame, least_shared: int) -> DataFrame:
@@ -81,9 +84,9 @@ def _owner_summaries(members: DataFrame, least_shared: int) -> DataFrame:
 def _meetings(prefixes: DataFrame, owners_per_block: int) -> DataFrame:
     """How many prefix items each two owners share, for those that share any."""
     blocks = F.ceil(F.col("owners") / owners_per_block)
-    blocked = prefixes.select("owner", "item", blocks.alias("blocks"), F.pmod(F.xxhash64("owner"), blocks).alias("block"))
+    blocked = prefixes.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("owner"), blocks)})
     lower = blocked.selectExpr("owner AS one", "item", "block AS low", "explode(sequence(block, blocks - 1)) AS high")
     upper = blocked.selectExpr("owner AS other", "item", "explode(sequence(0, block)) AS low", "block AS high")
-    pairs = lower.join(upper, ["item", "low", "high"]).where("low < high OR one < other")
+    pairs = lower.join(upper.hint("merge"), ["item", "low", "high"]).where("low < high OR one < other")
     ordered = pairs.groupBy(F.least("one", "other").alias("owner_a"), F.greatest("one", "other").alias("owner_b"))
     return ordered.agg(F.count("*").alias("meetings"))

@@ -6,10 +6,12 @@ runs within each slice, and a summary of the group's other slices is carried in.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spendloom.operators.groups import KEY_HASH, Groups
 from spendloom.workspace import checkpoint
 
 _SLICE = "_slice"
@@ -26,6 +28,9 @@ class Measure:
     frame: tuple[int, int]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec, value: Column | None = None) -> Column:
+        return self.aggregate(self.value if value is None else value).over(window.rowsBetween(*self.frame))
+
 
 def sum_before(value: Column) -> Measure:
     """The sum over the group's earlier rows, 0 for its first row."""
@@ -47,6 +52,11 @@ def group_sum(value: Column) -> Measure:
     return Measure(value, F.sum, _WHOLE, lambda own, every_slice: F.coalesce(every_slice, own))
 
 
+class AddMeasures(Protocol):
+    def __call__(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
+        """Add a column for each measure."""
+
+
 @dataclass(frozen=True)
 class SplitWindow:
     """A window over ``keys`` in ``order``. Rows that tie in both stay in one slice, so ties should be few."""
@@ -58,18 +68,19 @@ class SplitWindow:
         """Cut ``rows`` into slices. They are checkpointed, as sampled bounds could differ if computed again."""
         return checkpoint(rows.repartitionByRange(*self.keys, *self.order).withColumn(_SLICE, F.spark_partition_id()))
 
-    def measure(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
+    def measure(self, sliced: DataFrame, /, **measures: Measure) -> DataFrame:
         """Add a column for each measure to rows from ``slice``, which may have been filtered or measured since."""
         within = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
-        own = {name: m.aggregate(m.value).over(within.rowsBetween(*m.frame)) for name, m in measures.items()}
+        own = {name: measure.over(within) for name, measure in measures.items()}
+        combined = {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
         return (
             sliced.withColumns(own | {"_group": self._group()})
             .join(F.broadcast(self._carried(sliced, measures)), [_SLICE, "_group"], "left")
-            .withColumns({name: m.combine(F.col(name), F.col("_carried")[name]) for name, m in measures.items()})
+            .withColumns(combined)
             .select(*sliced.columns, *measures)
         )
 
-    def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+    def apply(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         """Slice and measure in one step."""
         return self.measure(self.slice(rows), **measures).drop(_SLICE)
 
@@ -82,7 +93,34 @@ class SplitWindow:
         if self.keys:
             last_groups = rows.groupBy(_SLICE).agg(F.max("_group").alias("_group")).select("_group")
             rows = rows.join(F.broadcast(last_groups), "_group", "left_semi")
-        pieces = rows.groupBy(_SLICE, "_group").agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
+        pieces = rows.groupBy(_SLICE, "_group").agg(
+            *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+        )
         across = Window.partitionBy("_group").orderBy(_SLICE)
-        carried = [m.aggregate(F.col(name)).over(across.rowsBetween(*m.frame)).alias(name) for name, m in measures.items()]
+        carried = [measure.over(across, F.col(name)).alias(name) for name, measure in measures.items()]
         return pieces.select(_SLICE, "_group", F.struct(*carried).alias("_carried"))
+
+
+def over_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    compute: Callable[[DataFrame, AddMeasures], DataFrame],
+) -> DataFrame:
+    """Run ``compute(rows, add_measures)`` with a plain window for ordinary groups and a split one for hot groups.
+
+    ``rows`` are read several times, so they should be stored or checkpointed.
+    """
+    plain = Window.partitionBy(KEY_HASH, *keys).orderBy(*order)
+    split = SplitWindow(keys, order)
+
+    def measure_plainly(ordinary: DataFrame, /, **measures: Measure) -> DataFrame:
+        own = ordinary.withColumns({name: measure.over(plain) for name, measure in measures.items()})
+        return own.withColumns({name: measure.combine(F.col(name), F.lit(None)) for name, measure in measures.items()})
+
+    computed = Groups.of(rows, keys).route(
+        rows.withColumn(KEY_HASH, F.xxhash64(*keys)),
+        ordinary=lambda ordinary: compute(ordinary, measure_plainly),
+        hot=lambda hot: compute(split.slice(hot), split.measure).drop(_SLICE),
+    )
+    return computed.drop(KEY_HASH)

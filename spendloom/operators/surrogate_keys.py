@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.operators.lookup import lookup
+from spendloom.operators.joins import lookup
 from spendloom.operators.split_window import SplitWindow, sum_before
 from spendloom.workspace import checkpoint
 
@@ -18,23 +18,21 @@ def name_hash(names: Sequence[str]) -> Column:
 def with_surrogate_key(
     rows: DataFrame, names: Sequence[str], id_column: str, hash_of: Callable[[Sequence[str]], Column] = name_hash
 ) -> tuple[DataFrame, DataFrame]:
-    """``rows`` with an id that they share exactly when they share ``names``, and the dimension of those ids.
+    """``rows`` with an id that they share exactly when they share ``names``, and the dimension of ids and names.
 
     The id is the hash of the names, so it needs no join and stays the same from build to build. Among billions of
-    names a few hashes do collide; those names are numbered -1, -2, ... instead. The dimension holds the id, the
-    names and their ``row_count``.
+    names a few hashes do collide; those names are numbered -1, -2, ... instead.
     """
-    hashed = {id_column: hash_of(names)}
-    dimension = checkpoint(rows.groupBy(*names).agg(F.count("*").alias("row_count")).withColumns(hashed))
+    dimension = checkpoint(rows.select(hash_of(names).alias(id_column), *names).distinct())
     collisions = dimension.groupBy(id_column).count().where("count > 1")
     if collisions.isEmpty():
-        return rows.withColumns(hashed), dimension.select(id_column, *names, "row_count")
+        return rows.withColumn(id_column, hash_of(names)), dimension
 
-    colliding = dimension.join(collisions, id_column, "left_semi").select(*names, F.col("row_count").alias("_rows"))
+    colliding = dimension.join(collisions, id_column, "left_semi").select(*names)
     numbered = checkpoint(SplitWindow([], names).apply(colliding, _before=sum_before(F.lit(1))))
 
-    def resolved(frame: DataFrame) -> DataFrame:
+    def with_id(frame: DataFrame) -> DataFrame:
         final_id = F.coalesce(-1 - F.col("_before"), hash_of(names))
-        return lookup(frame, numbered, names, weight="_rows").withColumn(id_column, final_id).drop("_rows", "_before")
+        return lookup(frame, numbered, names).withColumn(id_column, final_id).drop("_before")
 
-    return resolved(rows), resolved(dimension).select(id_column, *names, "row_count")
+    return with_id(rows), with_id(dimension)

@@ -1,5 +1,6 @@
 """Field names of the source, and the columns and types of the published table."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 
@@ -41,10 +42,14 @@ GROWTH_FIELDS = tuple(field for field in BASE_FIELDS if field.type != "string")
 # The manufacturer name under which the source states a drug's total over all its manufacturers.
 OVERALL = "Overall"
 
-SOURCE_FIELD_NAMES = (
-    *(field.source for field in BASE_FIELDS),
-    *(f"{metric.source}_{year}" for year in YEARS for metric in METRICS),
-)
+
+def source_names(fields: Sequence[Field]) -> tuple[str, ...]:
+    """The names that ``fields`` have in a record of the source, where each metric comes once a year."""
+    yearly = [f"{field.source}_{year}" for year in YEARS for field in fields if field in METRICS]
+    return (*(field.source for field in fields if field in BASE_FIELDS), *yearly)
+
+
+SOURCE_FIELD_NAMES = source_names(BASE_FIELDS + METRICS)
 CELLS = tuple(name.lower() for name in SOURCE_FIELD_NAMES)
 
 PUBLISHED_TYPES = {field.published: field.type for field in BASE_FIELDS + METRICS} | {"year": "string"}
@@ -54,3 +59,8 @@ PUBLISHED_SCHEMA = ", ".join(f"{name} {type_}" for name, type_ in PUBLISHED_TYPE
 DRUG = ("brand_name", "generic_name")
 PRODUCT = (*DRUG, "manufacturer_name")
 PRODUCT_YEAR = (*PRODUCT, "year")
+
+FIELDS = {field.published: field for field in BASE_FIELDS + METRICS}
+NAME_FIELDS = tuple(FIELDS[name] for name in PRODUCT)
+SPENDING_FIELDS = (*NAME_FIELDS, FIELDS["total_spending"])
+NUMERIC_FIELDS = tuple(field for field in FIELDS.values() if field.type in ("float", "int"))

@@ -13,28 +13,31 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from spendloom.functions.object_keys import PAGE_FOLDER, page_name
+from spendloom.sources.archive import LISTING_COLUMNS, Archive
+from spendloom.sources.pages import page_files
 from spendloom.sources.storage import Folder, qualify
-from spendloom.workspace import checkpoint
+from spendloom.sources.tables import SCHEMAS
+from spendloom.workspace import checkpoint, checkpoint_and_measure, no_rows
 
 RECEIPT_SCHEMA = "file_name string, start_offset bigint, end_offset bigint, record_count bigint"
 
 _FILE_SCHEMA = "landed_at timestamp_ntz, size_bytes bigint, stored_name string"
 _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", "\0": "%00"}
 _BYTES_PER_TASK = 128 * 2**20
-_BODIES_PER_BATCH = 32
+_BODIES_PER_BATCH = 8
 _NAMES_PER_BATCH = 10_000
 
 
 class LandingArea:
-    """The objects under ``root`` whose keys start with ``folder``."""
+    """The objects under ``root`` whose keys start with ``folder``, and the older ones in its ``archive``, if any."""
 
-    def __init__(self, spark: SparkSession, root: str, folder: str = PAGE_FOLDER):
+    def __init__(self, spark: SparkSession, root: str, folder: str = PAGE_FOLDER, archive: Archive | None = None):
         self.spark = spark
         self.folder = f"{folder.strip('/')}/"
         self.uri = f"{qualify(spark, root)}/{folder.strip('/')}"
+        self.archive = archive
 
     def stored_name(self, key: Column) -> Column:
         """The file for a key: one name that every file system takes and that Spark does not treat as hidden."""
@@ -51,54 +54,35 @@ class LandingArea:
         return F.concat(F.lit(self.folder), name)
 
     def listing(self) -> DataFrame:
-        """Each object's ``object_key``, ``landed_at``, ``size_bytes`` and ``stored_name``, without reading any."""
-        uri = self.uri
-
-        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for files in batched(Folder(uri).files(), _NAMES_PER_BATCH):
-                yield pa.record_batch(
-                    {
-                        "landed_at": [info.mtime.astimezone(dt.UTC).replace(tzinfo=None) for _, info in files],
-                        "size_bytes": [info.size for _, info in files],
-                        "stored_name": [name for name, _ in files],
-                    }
-                )
-
-        # The shuffle spreads the names, and shows Spark how many there are before it plans a join with them.
-        files = self.spark.range(0, 1, 1, 1).mapInArrow(list_files, _FILE_SCHEMA).repartition("stored_name")
-        return files.select(self.object_key(F.col("stored_name")).alias("object_key"), "*")
+        """Each object's ``LISTING_COLUMNS`` and ``stored_name``, which is null in the archive. No content is read."""
+        files = self._list_folder()
+        return files.unionByName(self.archive.listing(), allowMissingColumns=True) if self.archive else files
 
     def read(self, files: DataFrame) -> DataFrame:
-        """Add the ``body`` to rows of a listing, opening no other file. It is null if the file is not UTF-8."""
-        uri = self.uri
+        """The ``LISTING_COLUMNS`` and ``body`` for rows of a listing. No other file is opened.
 
-        def read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store = Folder(uri)
-            for batch in batches:
-                for first in range(0, len(batch), _BODIES_PER_BATCH):
-                    some = batch.slice(first, _BODIES_PER_BATCH)
-                    bodies = [store.read(name) for name in some["stored_name"].to_pylist()]
-                    yield some.append_column("body", pa.array(bodies, pa.binary()))
+        The choice of files is fixed by this call. The body of a file that is not UTF-8 is null.
+        """
+        contents = self._read_folder(files.where("stored_name IS NOT NULL"))
+        return contents.unionByName(self.archive.read(files.where("stored_name IS NULL"))) if self.archive else contents
 
-        files = checkpoint(files)
-        count, size = files.selectExpr("count(*)", "zeroifnull(sum(size_bytes))").first()
-        tasks = max(math.ceil(size / _BYTES_PER_TASK), min(self.spark.sparkContext.defaultParallelism, count), 1)
-        spread = files.repartition(tasks, "stored_name")
-        contents = spread.mapInArrow(read_bodies, StructType([*files.schema, StructField("body", BinaryType())]))
-        return contents.withColumn("body", F.try_validate_utf8(F.col("body").cast("string")))
+    def pages(self) -> DataFrame:
+        """Like ``read``, for every page file."""
+        contents = self._read_folder(page_files(self._list_folder(), self.folder))
+        return contents.unionByName(page_files(self.archive.objects, self.folder)) if self.archive else contents
 
     def put(self, objects: DataFrame) -> DataFrame:
         """Store each row's ``body`` under its ``object_key``; returns the rows with ``stored_name`` for the body.
 
-        Keys outside this area are left out. A key that is taken by other content is an error.
+        Keys outside this area are left out. A file that exists with other content is an error.
         """
         uri = self.uri
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store = Folder(uri)
+            folder = Folder(uri)
             for batch in batches:
                 for name, body in zip(batch["stored_name"].to_pylist(), batch["body"]):
-                    store.create_or_confirm(name, body.as_buffer().to_pybytes())
+                    folder.create_or_confirm(name, body.as_buffer().to_pybytes())
                 yield batch.drop_columns("body")
 
         key = F.col("object_key")
@@ -112,6 +96,47 @@ class LandingArea:
         stored = self.put(pages.withColumns({"file_name": name, "object_key": F.concat(F.lit(self.folder), name)}))
         return stored.select("file_name", "start_offset", "end_offset", "record_count")
 
+    def _list_folder(self) -> DataFrame:
+        uri = self.uri
+        if not Folder(uri).exists():
+            return no_rows(self.spark, f"object_key string, {_FILE_SCHEMA}")
+
+        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for files in batched(Folder(uri).files(), _NAMES_PER_BATCH):
+                yield pa.record_batch(
+                    {
+                        "landed_at": [info.mtime.astimezone(dt.UTC).replace(tzinfo=None) for _, info in files],
+                        "size_bytes": [info.size for _, info in files],
+                        "stored_name": [name for name, _ in files],
+                    }
+                )
+
+        # A store serves one folder's names as one sequence. The shuffle spreads them, and shows Spark their number.
+        files = self.spark.range(0, 1, numPartitions=1).mapInArrow(list_files, _FILE_SCHEMA).repartition("stored_name")
+        return files.select(self.object_key(F.col("stored_name")).alias("object_key"), "*")
+
+    def _read_folder(self, files: DataFrame) -> DataFrame:
+        uri = self.uri
+        if not Folder(uri).exists():
+            return no_rows(self.spark, SCHEMAS["landed_files"])
+
+        def read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folder = Folder(uri)
+            for batch in batches:
+                for first in range(0, len(batch), _BODIES_PER_BATCH):
+                    some = batch.slice(first, _BODIES_PER_BATCH)
+                    bodies = [folder.read(name) for name in some["stored_name"].to_pylist()]
+                    yield some.append_column("body", pa.array(bodies, pa.binary()))
+
+        files, total = checkpoint_and_measure(
+            files.select(*LISTING_COLUMNS, "stored_name"), files=F.count("*"), bytes=F.zeroifnull(F.sum("size_bytes"))
+        )
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(total["bytes"] / _BYTES_PER_TASK), min(cores, total["files"]), 1)
+        spread = files.repartition(tasks, "stored_name")
+        contents = spread.mapInArrow(read_bodies, f"object_key string, {_FILE_SCHEMA}, body binary")
+        return contents.select(*LISTING_COLUMNS, F.try_validate_utf8(F.col("body").cast("string")).alias("body"))
+
 
 class ExtractJournal:
     """Empty marker files, beside a landing area, for each span of offsets that an extract started and finished.
@@ -123,10 +148,11 @@ class ExtractJournal:
     def __init__(self, landing: LandingArea):
         self._markers = Folder(f"{landing.uri}_extracts")
 
+    def started(self) -> set[tuple[int, int]]:
+        return self._spans(".started")
+
     def unfinished(self) -> list[tuple[int, int]]:
-        names = set(self._markers.names())
-        spans = [name.removesuffix(".started") for name in names if name.endswith(".started")]
-        return sorted(tuple(map(int, span.split("_"))) for span in spans if f"{span}.finished" not in names)
+        return sorted(self.started() - self._spans(".finished"))
 
     @contextmanager
     def extracting(self, start: int, stop: int) -> Iterator[None]:
@@ -134,3 +160,7 @@ class ExtractJournal:
         self._markers.create_or_confirm(f"{start}_{stop}.started", b"")
         yield
         self._markers.create_or_confirm(f"{start}_{stop}.finished", b"")
+
+    def _spans(self, ending: str) -> set[tuple[int, int]]:
+        bounds = (name.removesuffix(ending).split("_") for name in self._markers.names() if name.endswith(ending))
+        return {(int(start), int(stop)) for start, stop in bounds}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.json_text import parse_whole, strings_among
 from spendloom.functions.object_keys import key_of_path
-from spendloom.sources.reports import set_aside
+from spendloom.sources.reports import set_aside, write_json_array
 from spendloom.sources.versioned import VersionedTable
 
 # snapshot_version is the version that loaded the file; it is null for files taken over from saved JSON lists.
@@ -19,12 +19,22 @@ def manifest_table(spark: SparkSession, root: str) -> VersionedTable:
 
 def read_saved_manifests(spark: SparkSession, path: str) -> DataFrame:
     """JSON manifest files, each as a row of ``path``, ``written_at`` and ``body``."""
-    files = spark.read.text(path, wholetext=True)
-    return files.selectExpr(
-        "_metadata.file_path AS path", "to_timestamp_ntz(_metadata.file_modification_time) AS written_at", "value AS body"
+    return spark.read.text(path, wholetext=True).selectExpr(
+        "_metadata.file_path AS path",
+        "to_timestamp_ntz(_metadata.file_modification_time) AS written_at",
+        "value AS body",
     )
 
 
+def write_saved_manifest(manifest: DataFrame, root: str, path: str) -> None:
+    """Write the manifest as ``{"processed_files": [path, ...]}`` for programs that read that form.
+
+    Each path is ``root`` and the file's key. ``read_json_array`` gives the text back.
+    """
+    paths = manifest.select(F.concat(F.lit(f"{root.rstrip('/')}/"), "object_key"))
+    write_json_array(paths, path, '{"processed_files": [', "]}")
+
+
 def _distinct_keys(entries: Column) -> Column:
     return F.array_distinct(F.transform(strings_among(entries), key_of_path))
 

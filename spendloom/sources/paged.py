@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.sources.pages import page_body
+from spendloom.operators.joins import JoinSide
+from spendloom.sources.pages import record_text
 
 # The most records that the source serves for one request.
 PAGE_SIZE = 1000
@@ -34,12 +35,16 @@ class PagedSource(Protocol):
         """The ``row_offset`` of every record."""
 
     def pages(self, start: int, stop: int, skip: DataFrame | None = None) -> DataFrame:
-        """The pages at ``start``, ``start + PAGE_SIZE``, ... up to ``stop``, but for each ``start_offset`` in ``skip``."""
+        """A page for every ``PAGE_SIZE`` offsets from ``start`` to ``stop``, but for the starts in ``skip``."""
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
         """A page for each range of at most ``PAGE_SIZE`` offsets."""
 
 
+def _without(pages: DataFrame, skip: DataFrame | None) -> DataFrame:
+    return pages if skip is None else pages.join(JoinSide.of(skip).hinted(), "start_offset", "left_anti")
+
+
 @dataclass(frozen=True)
 class TableSource:
     """A table of wide records with a ``row_offset``, such as a bulk download. Its offsets may have gaps of any size.
@@ -58,18 +63,22 @@ class TableSource:
     def pages(self, start: int, stop: int, skip: DataFrame | None = None) -> DataFrame:
         offset = F.col("row_offset")
         wanted = self.records.where((offset >= start) & (offset < stop))
-        paged = wanted.withColumn("start_offset", offset - (offset - start) % PAGE_SIZE).repartition("start_offset")
-        return self._assemble(paged if skip is None else paged.join(skip, "start_offset", "left_anti"))
+        paged = wanted.withColumn("start_offset", offset - (offset - start) % PAGE_SIZE)
+        return self._assemble(_without(paged, skip))
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
         wanted = ranges.selectExpr("start_offset", "explode(sequence(start_offset, end_offset - 1)) AS row_offset")
-        # Spark's size estimate overlooks the thousandfold growth of the ranges and could have them broadcast.
-        return self._assemble(self.records.join(wanted.hint("merge"), "row_offset").repartition("start_offset"))
+        return self._assemble(self.records.join(JoinSide.of(wanted).hinted(), "row_offset"))
 
     @staticmethod
     def _assemble(paged: DataFrame) -> DataFrame:
-        return paged.groupBy("start_offset").agg(
-            (F.max("row_offset") + 1).alias("end_offset"), F.count("*").alias("record_count"), page_body().alias("body")
+        """Offsets are unique, so no group holds more than ``PAGE_SIZE`` records."""
+        texts = paged.select("start_offset", "row_offset", record_text().alias("text"))
+        in_order = F.sort_array(F.collect_list(F.struct("row_offset", "text")))["text"]
+        return texts.groupBy("start_offset").agg(
+            (F.max("row_offset") + 1).alias("end_offset"),
+            F.count("*").alias("record_count"),
+            F.concat(F.lit("["), F.concat_ws(",", in_order), F.lit("]")).alias("body"),
         )
 
 
@@ -134,7 +143,7 @@ class HttpSource:
     def pages(self, start: int, stop: int, skip: DataFrame | None = None) -> DataFrame:
         starts = self.spark.range(start, stop, PAGE_SIZE)
         ranges = starts.selectExpr("id AS start_offset", f"least(id + {PAGE_SIZE}, {stop}) AS end_offset")
-        return self.fetch(ranges if skip is None else ranges.join(skip, "start_offset", "left_anti"))
+        return self.fetch(_without(ranges, skip))
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
         endpoint = self.endpoint

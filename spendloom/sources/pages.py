@@ -4,18 +4,17 @@ A page file is *readable* if its whole body is one JSON array of objects; these
 works row by row, so it serves batch and streaming DataFrames alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.json_text import parse_objects, quote_numbers
 from spendloom.functions.object_keys import PAGE_FOLDER, is_page_file, named_start
 from spendloom.functions.once import computed_once
-from spendloom.schema import CELLS, SOURCE_FIELD_NAMES
+from spendloom.schema import BASE_FIELDS, CELLS, METRICS, SOURCE_FIELD_NAMES, Field, source_names
 from spendloom.sources.tables import read_table
 
-_DECLARED_RECORD = "struct<" + ",".join(f"{name}:string" for name in SOURCE_FIELD_NAMES) + ">"
-_DECLARED_CELLS = _DECLARED_RECORD.lower()
-
 
 def page_files(objects: DataFrame, folder: str = PAGE_FOLDER) -> DataFrame:
     """The objects that are page files, readable or not."""
@@ -48,19 +47,21 @@ def count_records(pages: DataFrame) -> DataFrame:
     return pages.withColumn("record_count", computed_once(count.cast("bigint")))
 
 
-def indexed_records(pages: DataFrame, *kept: str) -> DataFrame:
+def indexed_records(pages: DataFrame, *kept: str, fields: Sequence[Field] = BASE_FIELDS + METRICS) -> DataFrame:
     """One row per record of the readable pages: the page's ``kept`` columns, ``record_index`` and the cells.
 
-    Field names must match exactly. A missing field is a null cell, and fields that are not declared are dropped.
+    The schema is declared by ``fields`` and never inferred. Field names must match exactly. A missing field is a null
+    cell, and fields that are not declared are dropped.
     """
-    records = parse_objects(quote_numbers(F.col("body")), _DECLARED_RECORD)
+    declared = "struct<" + ",".join(f"{name}:string" for name in source_names(fields)) + ">"
+    records = parse_objects(quote_numbers(F.col("body")), declared)
     rows = pages.select(*kept, F.posexplode(records).alias("record_index", "record"))
-    return rows.withColumn("record", F.col("record").cast(_DECLARED_CELLS)).select(*kept, "record_index", "record.*")
+    return rows.withColumn("record", F.col("record").cast(declared.lower())).select(*kept, "record_index", "record.*")
 
 
-def wide_records(pages: DataFrame, *kept: str) -> DataFrame:
+def wide_records(pages: DataFrame, *kept: str, fields: Sequence[Field] = BASE_FIELDS + METRICS) -> DataFrame:
     """``indexed_records`` without the index."""
-    return indexed_records(pages, *kept).drop("record_index")
+    return indexed_records(pages, *kept, fields=fields).drop("record_index")
 
 
 def with_named_start(pages: DataFrame) -> DataFrame:
@@ -69,13 +70,12 @@ def with_named_start(pages: DataFrame) -> DataFrame:
 
 
 def records_at_offsets(pages: DataFrame, *kept: str) -> DataFrame:
-    """The records of readable pages with a named range: ``row_offset``, the page's ``kept`` columns and the cells."""
+    """The records of readable pages with a named range: ``row_offset``, the ``kept`` columns and the cells."""
     records = indexed_records(with_named_start(pages), "start_offset", *kept)
     return records.selectExpr("start_offset + record_index AS row_offset", "* EXCEPT (start_offset, record_index)")
 
 
-def page_body() -> Column:
-    """An aggregate over a page's rows: their cells in offset order, as a line of JSON with the source's field names."""
+def record_text() -> Column:
+    """A wide record as the source serves it: a JSON object with all its field names, those of null cells too."""
     record = "struct(" + ", ".join(f"{cell} AS {name}" for cell, name in zip(CELLS, SOURCE_FIELD_NAMES)) + ")"
-    in_order = F.expr(f"sort_array(collect_list(struct(row_offset, {record} AS record)))")
-    return F.to_json(in_order["record"], {"ignoreNullFields": "false"})
+    return F.to_json(F.expr(record), {"ignoreNullFields": "false"})

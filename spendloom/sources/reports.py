@@ -1,12 +1,13 @@
-"""What a job leaves beside its result: rows set aside for a person to look at, and lists of paths for other programs."""
+"""What a job leaves beside its result: rows set aside for a person to look at, and lists of paths for programs."""
 
 import logging
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.sources.storage import Folder, qualify
+from spendloom.sources.tables import write_and_measure
 from spendloom.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -17,37 +18,37 @@ def output_folder(spark: SparkSession, out: str | None, label: str) -> str:
     return qualify(spark, out) if out else new_folder(spark, label)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a path that does not exist yet, and return them as read from there."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def set_aside(rows: DataFrame, reports: str, name: str) -> int:
     """Write ``rows`` to the quarantine table ``name`` under ``reports``, warn if there are any, and count them."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{reports}/{name}")
-    count = written.get["rows"]
+    count = write_and_measure(rows, f"{reports}/{name}")["row_count"]
     if count:
         log.warning("%s: %d, set aside in %s/%s", name.replace("_", " "), count, reports, name)
     return count
 
 
-def write_json_array(values: DataFrame, path: str) -> None:
-    """Write one column of distinct strings as text files that, joined in name order, are one sorted JSON array.
+def write_json_array(values: DataFrame, path: str, opening: str = "[", closing: str = "]") -> None:
+    """Write one column of distinct strings as text files that, joined in order, are one JSON array.
 
-    A short list comes out as a single file; a long one is still written by many tasks.
+    Each task writes its own share, so the list can be of any length. ``opening`` and ``closing`` go around it.
     """
+
+    def line(text: str) -> DataFrame:
+        return values.sparkSession.range(0, 1, numPartitions=1).select(F.lit(text))
+
     values = values.toDF("value")
-    first = values.agg(F.min("value")).first()[0]
+    first = values.first()
     literal = F.regexp_replace(F.to_json(F.array("value")), r"\A\[|\]\z", "")
-    comma = F.when(F.col("value") == F.lit(first), " ").otherwise(",")
-    items = values.select(F.lit(1).alias("section"), "value", F.concat(comma, literal).alias("line"))
-    brackets = values.sparkSession.sql("VALUES (0, '', '['), (2, '', ']')")
-    items.union(brackets).orderBy("section", "value").select("line").write.text(path)
+    if first is None:
+        lines = line(opening + closing)
+    else:
+        head = line(first["value"]).toDF("value").select(F.concat(F.lit(opening), literal))
+        rest = values.where(F.col("value") != first["value"]).select(F.concat(F.lit(","), literal))
+        lines = head.union(rest).union(line(closing))
+    lines.write.text(path)
 
 
 def read_json_array(path: str) -> Iterator[str]:
     """The text written by ``write_json_array``, a file at a time."""
     folder = Folder(path)
-    return (folder.read(name).decode() for name in folder.names() if name.startswith("part-"))
+    parts = [name for name in folder.names() if name.startswith("part-")]
+    return (folder.read(name).decode() for name in sorted(parts, key=lambda name: int(name.split("-")[1])))

@@ -40,6 +40,14 @@ class Folder:
             self._files, bucket = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
             self._path = bucket.rstrip("/") + path
 
+    def exists(self) -> bool:
+        return self._files.get_file_info(self._path).type != fs.FileType.NotFound
+
+    def subfolders(self, prefix: str) -> list[str]:
+        """The sorted names of the folders directly in this one that start with ``prefix``."""
+        entries = self._files.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
+        return sorted(info.base_name for info in entries if not info.is_file and info.base_name.startswith(prefix))
+
     def files(self) -> Iterator[tuple[str, fs.FileInfo]]:
         """The name and the details of each finished file, subfolders included. An absent folder has none."""
         for info in self._files.get_file_info(fs.FileSelector(self._path, allow_not_found=True, recursive=True)):

@@ -1,8 +1,11 @@
-"""The Parquet tables that reports are run on. Each lies in a tables folder as ``{name}.parquet``."""
+"""Reading and writing plain Parquet tables. The input tables lie in a tables folder as ``{name}.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Any
 
-from spendloom.schema import CELLS, PUBLISHED_SCHEMA
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from spendloom.schema import CELLS, NUMERIC_FIELDS, PUBLISHED_SCHEMA, source_names
 
 SCHEMAS = {
     "source_records": "row_offset bigint, " + ", ".join(f"{cell} string" for cell in CELLS),
@@ -13,6 +16,8 @@ SCHEMAS = {
     "documents": "text string",
 }
 
+_FIGURES = {name.lower() for name in source_names(NUMERIC_FIELDS)} | {field.published for field in NUMERIC_FIELDS}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -21,3 +26,24 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, which saves the job that would infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries for figures, which hardly ever repeat. It refuses a path that exists."""
+    figures = [name for name, type_ in rows.dtypes if name in _FIGURES or type_ in ("float", "double")]
+    return rows.write.format("parquet").options(**{f"parquet.enable.dictionary#{name}": False for name in figures})
+
+
+def write_and_measure(rows: DataFrame, path: str, *partition_by: str, **aggregates: Column) -> dict[str, Any]:
+    """Write ``rows`` to a new path, and return their ``row_count`` and ``aggregates``, taken in the same pass."""
+    measured = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    observed = rows.observe(measured, F.count("*").alias("row_count"), *named)
+    parquet_writer(observed).save(path, partitionBy=list(partition_by) or None)
+    return measured.get
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new path, and return them as read from there."""
+    parquet_writer(rows).save(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.sources.storage import Folder, qualify
+from spendloom.sources.tables import parquet_writer
 from spendloom.workspace import no_rows, unique_name
 
 
@@ -21,7 +22,7 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """The Parquet folders that make up a table, and what the writer noted. Number 0 is the table before any write."""
+    """The Parquet folders that make up a table, and what its writer noted. Before any write it is number 0."""
 
     number: int = 0
     parts: Sequence[str] = ()
@@ -72,13 +73,17 @@ class VersionedTable:
         """Publish the rows of ``after``, whose files stay as they are, together with ``rows``."""
         return self.commit([*after.parts, self.write_part(rows)], after, **notes)
 
+    def new_part(self) -> str:
+        """An unused folder for data, which no reader sees until a version names it."""
+        return f"{self.root}/data/{unique_name('part')}"
+
     def write_part(self, rows: DataFrame) -> str:
-        """Write a folder that no reader sees until a version names it."""
-        part = f"{self.root}/data/{unique_name('part')}"
-        rows.write.parquet(part)
+        part = self.new_part()
+        parquet_writer(rows).save(part)
         return part
 
     def commit(self, parts: Sequence[str], after: Version, **notes: Any) -> Version:
+        """Publish written ``parts`` as the version that follows ``after``."""
         version = Version(after.number + 1, list(parts), notes)
         try:
             self._log.create(self._name(version.number), json.dumps(vars(version)).encode())

@@ -1,4 +1,4 @@
-"""Intermediate results, kept where they outlive an executor: in the shared folder named by ``spark.checkpoint.dir``."""
+"""Intermediate results, kept where they outlive an executor: in the shared folder ``spark.checkpoint.dir``."""
 
 import datetime as dt
 import re
@@ -6,9 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,6 +41,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint``, and the values of ``aggregates`` over all the rows, taken in the same pass."""
+    measured = Observation()
+    rows = rows.observe(measured, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return checkpoint(rows), measured.get
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that it drops out of joins and unions."""
     return spark.createDataFrame([], schema).limit(0)
