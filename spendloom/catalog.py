@@ -1,6 +1,6 @@
 """Everything that can be run on a tables folder, by name."""
 
-from spendloom.jobs import consolidate, daily, extract, load, manifest, snapshot, warehouse
+from spendloom.jobs import consolidate, daily, extract, load, manifest, snapshot, star, warehouse
 from spendloom.models import beneficiaries, forecast, outlier_flag, premium, price_paths, suspicious
 from spendloom.plans import landing, lineage, markets, names, page_checks, prices, quality, reshaping, spending, words
 from spendloom.streaming import follow, ingest, monitors, records, totals
@@ -20,7 +20,7 @@ QUERIES = {
         manifest.manifest_import,
         consolidate.landing_zone_compaction,
         warehouse.warehouse_models_build,
-        warehouse.spending_star_schema,
+        star.spending_star_schema,
         landing.landed_file_listing,
         landing.resume_offset,
         landing.pending_files,

@@ -17,7 +17,6 @@ from spendloom.jobs.daily import run_daily
 from spendloom.jobs.extract import ExtractReport, backfill_gaps, land_outstanding
 from spendloom.jobs.lake import Lake
 from spendloom.jobs.load import LoadReport, load_new_files
-from spendloom.jobs.snapshot import compact
 from spendloom.jobs.warehouse import build_warehouse, warehouse_table
 from spendloom.plans.words import count_words
 from spendloom.session import build_session
@@ -104,7 +103,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Deduplicate a snapshot that was adopted or appended to."""
-    _print_version(compact(_lake(spark, args).snapshot))
+    _print_version(_lake(spark, args).snapshot.compact())
 
 
 def _take_over(spark: SparkSession, args: Arguments) -> None:

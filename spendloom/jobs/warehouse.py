@@ -1,80 +1,73 @@
-"""The warehouse job: a star schema and analytics marts, checked and then published together."""
+"""The warehouse job: staged figures, a star schema and analytics marts, checked and then published together."""
 
 import math
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.numbers import is_finite
-from spendloom.operators.lookup import lookup
-from spendloom.operators.surrogate_keys import with_surrogate_key
-from spendloom.plans.figures import product_spending
+from spendloom.jobs.star import STAR_KEYS, Star, write_star
+from spendloom.operators.reshape import wide_to_long
+from spendloom.plans.figures import (
+    claim_histories,
+    drug_histories,
+    manufacturer_rows,
+    price_histories,
+    with_finite_spending,
+)
 from spendloom.plans.markets import concentration
 from spendloom.plans.prices import price_index, spending_bridge, substitution_savings
 from spendloom.plans.quality import reconcile_totals
-from spendloom.plans.spending import costliest_drugs, dashboard_totals, drug_spending_by_year, spending_trends
-from spendloom.schema import DRUG, PRODUCT_YEAR
-from spendloom.sources.reports import output_folder, store
-from spendloom.sources.tables import read_table
+from spendloom.plans.spending import costliest_drugs, dashboard_totals, spending_trends
+from spendloom.schema import DRUG
+from spendloom.sources.reports import output_folder
+from spendloom.sources.tables import read_table, store
 from spendloom.sources.versioned import Version, VersionedTable
-from spendloom.workspace import checkpoint, unique_name
+from spendloom.workspace import concurrently, unique_name
 
 BUILD_REPORT_SCHEMA = "model string, layer string, key_columns string, row_count bigint"
-_MARTS_AT_ONCE = 4
+
+
+class Staged(NamedTuple):
+    """The deduplicated histories that every model reads, so that the published table is scanned only for these."""
+
+    spending_with_totals: DataFrame
+    prices: DataFrame
+
+    @property
+    def products(self) -> DataFrame:
+        return manufacturer_rows(self.spending_with_totals)
+
+    @property
+    def drugs(self) -> DataFrame:
+        return drug_histories(self.products)
 
 
 class Mart(NamedTuple):
     """A table built from the staged figures, and the columns that must identify its rows."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[[Staged], DataFrame]
     key: Sequence[str]
 
 
 MARTS = {
-    "dashboard_totals": Mart(dashboard_totals, ["grain", "manufacturer_name", "year"]),
-    "drug_trends": Mart(lambda staged: spending_trends(drug_spending_by_year(staged)), [*DRUG, "year"]),
-    "top_drugs": Mart(lambda staged: costliest_drugs(drug_spending_by_year(staged)), ["year", "spending_rank"]),
-    "market_concentration": Mart(concentration, ["generic_name", "year"]),
-    "spending_bridge": Mart(spending_bridge, ["manufacturer_name", "year"]),
-    "price_index": Mart(price_index, ["segment", "year"]),
-    "substitution_savings": Mart(substitution_savings, ["generic_name", "year"]),
-    "total_reconciliation": Mart(reconcile_totals, [*DRUG, "year"]),
+    "dashboard_totals": Mart(lambda staged: dashboard_totals(staged.products), ["grain", "manufacturer_name", "year"]),
+    "drug_trends": Mart(lambda staged: spending_trends(staged.drugs), [*DRUG, "year"]),
+    "top_drugs": Mart(lambda staged: costliest_drugs(staged.drugs), ["year", "spending_rank"]),
+    "market_concentration": Mart(lambda staged: concentration(staged.products), ["generic_name", "year"]),
+    "spending_bridge": Mart(lambda staged: spending_bridge(staged.prices), ["manufacturer_name", "year"]),
+    "price_index": Mart(lambda staged: price_index(staged.prices), ["segment", "year"]),
+    "substitution_savings": Mart(lambda staged: substitution_savings(staged.prices), ["generic_name", "year"]),
+    "total_reconciliation": Mart(lambda staged: reconcile_totals(staged.spending_with_totals), [*DRUG, "year"]),
 }
-STAR_KEYS = {"drugs": ["drug_id"], "manufacturers": ["manufacturer_id"], "spending_facts": ["drug_id", "manufacturer_id", "year"]}
 
 
 class ModelCheckError(RuntimeError):
     """A built model failed a check, so the build was not published."""
 
 
-class Star(NamedTuple):
-    """The two dimensions and the facts, as read from where they were stored."""
-
-    drugs: DataFrame
-    manufacturers: DataFrame
-    spending_facts: DataFrame
-
-    def named_facts(self) -> DataFrame:
-        """The facts with the names that their ids lead to."""
-        named = lookup(self.spending_facts, self.drugs, ["drug_id"], weight="row_count").drop("row_count")
-        named = lookup(named, self.manufacturers, ["manufacturer_id"], weight="row_count")
-        return named.select("drug_id", "manufacturer_id", *PRODUCT_YEAR, "total_spending")
-
-
-def write_star(published: DataFrame, folder: str) -> Star:
-    """Store each product's highest finite yearly spending as facts, with ids in place of names, and both dimensions."""
-    figures = checkpoint(product_spending(published))
-    figures, drugs = with_surrogate_key(figures, DRUG, "drug_id")
-    figures, manufacturers = with_surrogate_key(figures, ["manufacturer_name"], "manufacturer_id")
-    star = Star(drugs, manufacturers, figures.select(*STAR_KEYS["spending_facts"], "total_spending"))
-    return Star(*(store(table, f"{folder}/{name}") for name, table in star._asdict().items()))
-
-
 def warehouse_table(spark: SparkSession, root: str) -> VersionedTable:
     """A warehouse. Each version is one build: its rows describe the models, and its notes say where they lie."""
     return VersionedTable(spark, root, BUILD_REPORT_SCHEMA)
@@ -85,54 +78,56 @@ def read_model(warehouse: VersionedTable, name: str) -> DataFrame:
     return warehouse.spark.read.parquet(f"{warehouse.latest().notes['models']}/{name}")
 
 
-def build_warehouse(published: DataFrame, warehouse: VersionedTable, marts: dict[str, Mart] = MARTS) -> Version:
+def build_warehouse(published: DataFrame, warehouse: VersionedTable, marts: Mapping[str, Mart] = MARTS) -> Version:
     """Build all models in a new folder and publish them in one step, unless a check fails."""
     spark, current = warehouse.spark, warehouse.latest()
     folder = f"{warehouse.root}/models/{unique_name('build')}"
-    figures = published.where(is_finite(F.col("total_spending")))
-    staged = store(figures.select(*PRODUCT_YEAR, "total_spending", "total_dosage_units", "total_claims").distinct(), f"{folder}/staged")
-
-    @inheritable_thread_target(spark)
-    def build(name: str) -> DataFrame:
-        return store(marts[name].build(staged), f"{folder}/{name}")
+    staged = _stage(published, folder)
 
-    with ThreadPoolExecutor(_MARTS_AT_ONCE) as pool:
-        building = pool.map(build, marts)
-        star = write_star(staged, folder)
-        models = star._asdict() | dict(zip(marts, building))
+    def mart_step(name: str) -> Callable[[], DataFrame]:
+        return lambda: store(marts[name].build(staged), f"{folder}/{name}")
 
+    star, *built = concurrently(spark, lambda: write_star(staged.products, folder), *map(mart_step, marts))
+    models = star._asdict() | dict(zip(marts, built))
     keys = STAR_KEYS | {name: mart.key for name, mart in marts.items()}
-    row_counts = _check_keys(models, keys)
-    _check_star(star, staged)
+    row_counts, _ = concurrently(spark, lambda: _check_keys(models, keys), lambda: _check_star(star, staged))
+
     report = [(name, "mart" if name in marts else "star", ", ".join(keys[name]), row_counts[name]) for name in models]
     return warehouse.replace(spark.createDataFrame(report, BUILD_REPORT_SCHEMA).repartition(1), current, models=folder)
 
 
-def _check_keys(models: dict[str, DataFrame], keys: dict[str, Sequence[str]]) -> dict[str, int]:
+def _stage(published: DataFrame, folder: str) -> Staged:
+    spending, prices = concurrently(
+        published.sparkSession,
+        lambda: store(claim_histories(with_finite_spending(published)), f"{folder}/staged_spending"),
+        lambda: store(price_histories(manufacturer_rows(published)), f"{folder}/staged_prices"),
+    )
+    return Staged(spending, prices)
+
+
+def _check_keys(models: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> dict[str, int]:
     """Fail if any model repeats a key, and else return each model's number of rows."""
-    tallies = [
-        model.groupBy(*keys[name]).count().select(F.lit(name).alias("model"), F.count("*").alias("keys"), F.max("count").alias("most"))
-        for name, model in models.items()
-    ]
-    counted = reduce(DataFrame.union, tallies).fillna(0).collect()
-    if repeating := sorted(row["model"] for row in counted if row["most"] > 1):
+
+    def tally(name: str) -> DataFrame:
+        copies = models[name].groupBy(*keys[name]).count()
+        return copies.selectExpr("count(*) AS keys", "count_if(count > 1) AS repeated").withColumn("model", F.lit(name))
+
+    one_per_model = reduce(DataFrame.union, map(tally, models)).collect()
+    if repeating := sorted(row["model"] for row in one_per_model if row["repeated"]):
         raise ModelCheckError(f"repeated keys in {', '.join(repeating)}")
-    return {row["model"]: row["keys"] for row in counted}
+    return {row["model"]: row["keys"] for row in one_per_model}
 
 
-def _check_star(star: Star, staged: DataFrame) -> None:
+def _check_star(star: Star, staged: Staged) -> None:
     """Fail unless the facts that find both of their dimensions carry all of the staged figures."""
-    joined = star.spending_facts.join(star.drugs, "drug_id", "left_semi").join(star.manufacturers, "manufacturer_id", "left_semi")
-    stored, expected = (
-        tuple(rows.selectExpr("count(*)", "zeroifnull(sum(abs(total_spending)))").first()) for rows in (joined, product_spending(staged))
-    )
-    if stored[0] != expected[0] or not math.isclose(stored[1], expected[1]):
-        raise ModelCheckError(f"the star has (rows, spending) {stored}, but the staged figures have {expected}")
 
+    def control_totals(rows: DataFrame, column: str) -> tuple[int, float]:
+        return tuple(rows.select(F.count(column), F.zeroifnull(F.sum(F.abs(column)))).first())
 
-def spending_star_schema(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Load the deduplicated spending into a fact table with drug and manufacturer dimensions, and read it back."""
-    return write_star(read_table(spark, tables_dir, "published_spending"), output_folder(spark, out, "star")).named_facts()
+    stored = control_totals(star.named_facts(), "total_spending")
+    expected = control_totals(wide_to_long(staged.products, [], ["spending"]), "spending")
+    if stored[0] != expected[0] or not math.isclose(stored[1], expected[1]):
+        raise ModelCheckError(f"the star has (rows, spending) {stored}, but the staged figures have {expected}")
 
 
 def warehouse_models_build(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

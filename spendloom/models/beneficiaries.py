@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.casts import to_int
 from spendloom.functions.numbers import clamp, positive
 from spendloom.models.series import log_series, middle, minus
-from spendloom.operators.lookup import with_group_aggregates
+from spendloom.operators.joins import lookup
 from spendloom.schema import YEARS
 from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint
@@ -22,8 +22,9 @@ def estimate_beneficiaries(records: DataFrame) -> DataFrame:
     generic, and failing that over all records. The latest count is returned for comparison and used for nothing else.
     """
     earlier = YEARS[:-1]
+    log_shares = minus(log_series("total_beneficiaries", earlier), log_series("total_claims", earlier))
     # As a decimal the share sums exactly, so that its means do not depend on the order of the rows.
-    own_share = middle(minus(log_series("total_beneficiaries", earlier), log_series("total_claims", earlier))).cast("decimal(8,6)")
+    own_share = middle(log_shares).cast("decimal(8,6)")
     figures = checkpoint(
         records.select(
             "row_offset",
@@ -34,7 +35,8 @@ def estimate_beneficiaries(records: DataFrame) -> DataFrame:
         )
     )
     overall_share = figures.agg(F.zeroifnull(F.avg("own_share"))).first()[0]
-    pooled = with_group_aggregates(figures, ["gnrc_name"], "records", generic_share=F.avg("own_share"))
+    generics = figures.groupBy("gnrc_name").agg(F.avg("own_share").alias("generic_share"))
+    pooled = lookup(figures, generics, ["gnrc_name"])
     claims = F.col("total_claims")
     estimate = claims * F.exp(F.coalesce("own_share", "generic_share", F.lit(overall_share)))
     return pooled.where(claims > 0).select(
@@ -46,5 +48,5 @@ def estimate_beneficiaries(records: DataFrame) -> DataFrame:
 
 
 def beneficiary_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate the latest year's beneficiary counts from claims and earlier years, to fill blanks in per-patient figures."""
+    """Estimate the latest year's beneficiaries from claims and earlier years, to fill gaps in per-patient figures."""
     return estimate_beneficiaries(read_table(spark, tables_dir, "source_records"))

@@ -4,56 +4,53 @@ The log price is split into a level for each market, which is a drug in a year,
 The two are refitted in turn, so a manufacturer does not look cheap merely because its competitors are dear.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.operators.lookup import lookup, with_group_aggregates
-from spendloom.plans.figures import product_prices
-from spendloom.schema import DRUG, PRODUCT_YEAR
-from spendloom.sources.tables import read_table
+from spendloom.functions.numbers import total, total_of_known
+from spendloom.operators.groups import Groups, aggregates_by_broadcast, aggregates_by_window
+from spendloom.operators.joins import JoinSide
+from spendloom.operators.reshape import for_each_year, yearly
+from spendloom.plans.prices import read_price_histories
+from spendloom.schema import DRUG, PRODUCT, YEARS
 from spendloom.workspace import cached, checkpoint
 
 PASSES = 10
-# Up to this many effects, of three numbers each, are broadcast. No market then has more rows than that either.
-BROADCAST_MANUFACTURERS = 1_000_000
-
-
-def _refit(effects: DataFrame, with_levels: Callable[[DataFrame], DataFrame], passes: int) -> DataFrame:
-    """Dividing by one more than the number of rows pulls manufacturers with few products toward no effect."""
-    for _ in range(passes):
-        effect = F.sum(F.col("log_price") - F.col("level")) / (F.count("*") + 1)
-        effects = checkpoint(with_levels(effects).groupBy("maker").agg(F.count("*").alias("row_count"), effect.alias("effect")))
-    return effects
-
-
-def price_premiums(published: DataFrame, passes: int = PASSES, broadcast_limit: int = BROADCAST_MANUFACTURERS) -> DataFrame:
-    """Each manufacturer's number of priced rows and its ``premium``: 1.1 means a tenth above the going price."""
-    prices = product_prices(published).select(*PRODUCT_YEAR, F.log("price").alias("log_price"))
-    # Markets and manufacturers take the number of their first row, so that the passes move no names.
-    prices = checkpoint(prices.withColumn("number", F.monotonically_increasing_id()))
-    makers = checkpoint(prices.groupBy("manufacturer_name").agg(F.count("*").alias("row_count"), F.min("number").alias("maker")))
-    in_markets = with_group_aggregates(prices, [*DRUG, "year"], "sellers", market=F.min("number"))
-    rows = lookup(in_markets, makers, ["manufacturer_name"], weight="row_count").select("market", "maker", "log_price")
-
-    level = F.avg(F.col("log_price") - F.col("effect"))
-    effects = makers.select("maker", "row_count", F.lit(0.0).alias("effect"))
-    if makers.count() <= broadcast_limit:
-        # Laid out by market once, the rows are not shuffled again in any pass.
-        with cached(rows.repartition("market").sortWithinPartitions("market")) as rows:
-            in_market = level.over(Window.partitionBy("market"))
-            effects = _refit(effects, lambda known: rows.join(F.broadcast(known), "maker").withColumn("level", in_market), passes)
-    else:
-        rows = checkpoint(rows)
-        effects = _refit(
-            effects,
-            lambda known: with_group_aggregates(lookup(rows, known, ["maker"], weight="row_count"), ["market"], "sellers", level=level),
-            passes,
-        )
-    return makers.join(effects.drop("row_count"), "maker").select("manufacturer_name", "row_count", F.exp("effect").alias("premium"))
+
+
+def _refit(products: DataFrame, by_drug: DataFrame, drugs: Groups, effects: JoinSide | None) -> DataFrame:
+    """One pass: the markets' levels given the ``effects`` so far, and from those each manufacturer's new effect."""
+
+    def with_effect(rows: DataFrame) -> DataFrame:
+        return effects.lookup(rows, ["manufacturer_name"]) if effects else rows.withColumn("effect", F.lit(0.0))
+
+    levels = {f"level_{year}": F.expr(f"avg(log_price_{year} - effect)") for year in YEARS}
+    levelled = drugs.route(
+        products,
+        ordinary=lambda _: aggregates_by_window(with_effect(by_drug), DRUG, levels),
+        hot=lambda hot: aggregates_by_broadcast(with_effect(hot), DRUG, levels),
+    )
+    residual = total_of_known([F.expr(f"log_price_{year} - level_{year}") for year in YEARS])
+    # Dividing by one more than the number of prices pulls manufacturers with few of them toward no effect.
+    effect = F.sum(residual) / (F.sum("prices") + 1)
+    return levelled.groupBy("manufacturer_name").agg(F.sum("prices").alias("row_count"), effect.alias("effect"))
+
+
+def price_premiums(prices: DataFrame, passes: int = PASSES) -> DataFrame:
+    """From price histories, each manufacturer's number of prices and its ``premium``: 1.1 is a tenth above the rest.
+
+    The products of ordinary drugs are laid out by drug once. While the effects are few enough to broadcast, no pass
+    shuffles anything but them.
+    """
+    known = total(F.isnotnull(price).cast("int") for price in yearly("price")).alias("prices")
+    products = checkpoint(prices.select(*PRODUCT, known, *for_each_year(log_price="ln(price_{year})")))
+    drugs, effects = Groups.of(products, DRUG), None
+    with cached(drugs.lay_out_ordinary(products)) as by_drug:
+        for _ in range(passes):
+            effects = JoinSide.of(_refit(products, by_drug, drugs, effects))
+    return effects.rows.select("manufacturer_name", "row_count", F.exp("effect").alias("premium"))
 
 
 def manufacturer_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate each manufacturer's price premium over others for the same drugs, allowing for who its competitors are."""
-    return price_premiums(read_table(spark, tables_dir, "published_spending"))
+    """Estimate each manufacturer's price premium for the same drugs, allowing for who its competitors are."""
+    return price_premiums(read_price_histories(spark, tables_dir))

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.casts import is_blank
-from spendloom.functions.numbers import array_total, clamp, positive
+from spendloom.functions.numbers import clamp, positive
 from spendloom.models.series import changes, largest_size, middle, minus, series
-from spendloom.operators.lookup import with_group_aggregates
+from spendloom.operators.groups import with_group_aggregates
 from spendloom.schema import BASE_FIELDS, METRICS, PRODUCT, YEARS
 from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint
@@ -75,10 +75,10 @@ def _surprise_table(binned: DataFrame, signal_count: int) -> np.ndarray:
 
 def _with_wins_merge(binned: DataFrame) -> DataFrame:
     """Add whether a record has its product's highest spending in a year for which another record states less."""
-    years = range(len(YEARS))
-    winning = ", ".join(f"nullif(max(spending[{year}]), min(spending[{year}]))" for year in years)
-    compared = with_group_aggregates(binned, PRODUCT, "records", winning=F.expr(f"array({winning})"))
-    wins = " OR ".join(f"spending[{year}] = winning[{year}]" for year in years)
+    places = range(len(YEARS))
+    extremes = {f"{end}_{place}": F.expr(f"{end}(spending[{place}])") for end in ("min", "max") for place in places}
+    compared = with_group_aggregates(binned, PRODUCT, **extremes)
+    wins = " OR ".join(f"(spending[{place}] = max_{place} AND max_{place} > min_{place})" for place in places)
     return compared.withColumn("wins_merge", F.expr(f"({wins}) IS TRUE"))
 
 
@@ -93,7 +93,7 @@ def score_records(records: DataFrame) -> DataFrame:
     return scored.select(
         "row_offset",
         *PRODUCT,
-        array_total("surprises").alias("score"),
+        F.aggregate("surprises", F.lit(0.0), lambda so_far, surprise: so_far + surprise).alias("score"),
         F.when(worst > 0, reason).alias("main_reason"),
         "wins_merge",
     )

@@ -4,7 +4,7 @@ Nearly all groups are small, and a window or a shuffle join serves them best. Th
 shrinks them before its shuffle, and are sent another way that gives the same result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -36,6 +36,18 @@ def left_join_nulls_alike(rows: DataFrame, table: DataFrame, keys: Sequence[str]
     return rows.join(table.withColumnsRenamed(other), same_keys, "left").drop(*other.values())
 
 
+def aggregates_by_window(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """Add to each row the ``aggregates`` over its group. Every group has to fit in a task."""
+    group = Window.partitionBy(*keys)
+    return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+
+
+def aggregates_by_broadcast(hot: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """The same for hot groups, whose rows stay where they are. There are at most ``MOST_HOT_GROUPS`` to broadcast."""
+    per_group = hot.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return left_join_nulls_alike(hot, F.broadcast(per_group), keys)
+
+
 @dataclass(frozen=True)
 class Groups:
     """The groups that ``keys`` form, and the key hashes of the hot ones among them."""
@@ -61,20 +73,15 @@ class Groups:
         is_hot = self.is_hot
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
-    def with_aggregates(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add to each row the ``aggregates`` over its group. The rows of hot groups are not shuffled."""
-
-        def by_window(ordinary: DataFrame) -> DataFrame:
-            group = Window.partitionBy(*self.keys)
-            return ordinary.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
-
-        def by_broadcast(hot: DataFrame) -> DataFrame:
-            per_group = hot.groupBy(*self.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-            return left_join_nulls_alike(hot, F.broadcast(per_group), self.keys)
-
-        return self.route(rows, by_window, by_broadcast)
+    def lay_out_ordinary(self, rows: DataFrame) -> DataFrame:
+        """The rows of ordinary groups, placed so that ``aggregates_by_window`` has nothing to shuffle or sort."""
+        return rows.where(~self.is_hot).repartition(*self.keys).sortWithinPartitions(*self.keys)
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """``Groups.with_aggregates`` for stored or checkpointed rows whose hot groups are not known yet."""
-    return Groups.of(rows, keys).with_aggregates(rows, **aggregates)
+    """Add to each of the stored or checkpointed ``rows`` the ``aggregates`` over its group, however large that is."""
+    return Groups.of(rows, keys).route(
+        rows,
+        ordinary=lambda ordinary: aggregates_by_window(ordinary, keys, aggregates),
+        hot=lambda hot: aggregates_by_broadcast(hot, keys, aggregates),
+    )

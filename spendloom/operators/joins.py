@@ -45,22 +45,25 @@ class JoinSide:
         """The rows, marked for a broadcast join if they are small and for a sort-merge join if not."""
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
+    def lookup(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Left-join this side, which has one row per key, to ``rows``. Null keys are alike.
+
+        A small side is broadcast. Of a large one only the entries for hot keys are, and the other keys meet in a
+        shuffle join. That takes several passes over ``rows``, so they should be stored or checkpointed.
+        """
+        if self.is_small:
+            return left_join_nulls_alike(rows, self.hinted(), keys)
+        groups = Groups.of(rows, keys)
+        return groups.route(
+            rows,
+            ordinary=lambda ordinary: left_join_nulls_alike(ordinary, self.hinted(), keys),
+            hot=lambda hot: left_join_nulls_alike(hot, F.broadcast(self.rows.where(groups.is_hot)), keys),
+        )
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``table``, which has one row per key, to ``rows``. Null keys are alike.
 
-    A small table is broadcast. Of a large one only the entries for hot keys are, and the other keys meet in a shuffle
-    join. That takes several passes over ``rows``, so they should be stored or checkpointed.
-    """
-    side = JoinSide.of(table)
-    if side.is_small:
-        return left_join_nulls_alike(rows, side.hinted(), keys)
-    groups = Groups.of(rows, keys)
-    return groups.route(
-        rows,
-        ordinary=lambda ordinary: left_join_nulls_alike(ordinary, side.hinted(), keys),
-        hot=lambda hot: left_join_nulls_alike(hot, F.broadcast(side.rows.where(groups.is_hot)), keys),
-    )
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``JoinSide.lookup`` in a table that has not been measured yet."""
+    return JoinSide.of(table).lookup(rows, keys)
 
 
 def split_by_hashes(table: DataFrame, hashes: JoinSide, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

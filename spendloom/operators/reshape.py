@@ -23,6 +23,15 @@ def for_each_year(years: Sequence[str] = YEARS, **templates: str) -> list[Column
     return [F.expr(f"{sql.format(year=year)} AS {name}_{year}") for year in years for name, sql in templates.items()]
 
 
+def with_year_before(wide: DataFrame, metrics: Sequence[str], years: Sequence[str] = YEARS) -> DataFrame:
+    """Add ``previous_{metric}_{year}`` for each metric and year; it is null for the first year."""
+    types, previous = dict(wide.dtypes), {}
+    for names in (yearly(metric, years) for metric in metrics):
+        values = [F.lit(None).cast(types[names[0]]), *map(F.col, names)]
+        previous |= {f"previous_{name}": value for name, value in zip(names, values)}
+    return wide.withColumns(previous)
+
+
 def wide_to_long(
     wide: DataFrame, kept: Sequence[str], metrics: Sequence[str], years: Sequence[str] = YEARS
 ) -> DataFrame:

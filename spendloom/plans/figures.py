@@ -1,48 +1,66 @@
-"""The figures that analyses start from: one per product and year, however often the published table repeats it."""
+"""The figures that analyses start from: one per product and year, however often the published table repeats it.
 
-from pyspark.sql import DataFrame
+They come as *histories*: one row per product or drug, with a column ``{figure}_{year}`` that is null for a year
+without the figure. A name then crosses each shuffle once and not once a year, and comparing years needs no window.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.numbers import is_finite, is_positive
-from spendloom.operators.dedup import keep_highest
-from spendloom.operators.reshape import highest_by_year
-from spendloom.schema import OVERALL, PRODUCT, PRODUCT_YEAR
+from spendloom.functions.numbers import float_then_count, is_finite, is_positive
+from spendloom.operators.reshape import for_each_year, long_to_wide, wide_to_long
+from spendloom.schema import DRUG, OVERALL, PRODUCT
+from spendloom.sources.tables import read_table
 
 
-def manufacturer_rows(published: DataFrame) -> DataFrame:
+def manufacturer_rows(rows: DataFrame) -> DataFrame:
     """All rows but the drug totals, which would count everything twice. A null manufacturer stays."""
     name = F.col("manufacturer_name")
-    return published.where(name.isNull() | (name != OVERALL))
+    return rows.where(name.isNull() | (name != OVERALL))
 
 
-def sales(published: DataFrame) -> DataFrame:
-    """The manufacturers' rows with finite positive spending, repeats included."""
-    return manufacturer_rows(published).where(is_positive(F.col("total_spending")))
+def read_manufacturer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``manufacturer_rows`` of the ``published_spending`` table."""
+    return manufacturer_rows(read_table(spark, tables_dir, "published_spending"))
 
 
-def highest_spending(rows: DataFrame) -> DataFrame:
-    """Each product's highest finite ``total_spending`` per year."""
-    finite_rows = rows.where(is_finite(F.col("total_spending")))
-    return finite_rows.groupBy(*PRODUCT_YEAR).agg(F.max("total_spending").alias("total_spending"))
+def with_finite_spending(published: DataFrame) -> DataFrame:
+    """The rows whose spending is a finite number."""
+    return published.where(is_finite(F.col("total_spending")))
 
 
-def product_spending(published: DataFrame) -> DataFrame:
-    """``highest_spending`` of the manufacturers' rows."""
-    return highest_spending(manufacturer_rows(published))
+def sales(published: DataFrame) -> DataFrame:
+    """The rows with finite positive spending."""
+    return published.where(is_positive(F.col("total_spending")))
 
 
-def _priced_sales(published: DataFrame) -> DataFrame:
-    with_units = sales(published).where("total_dosage_units > 0")
-    return with_units.selectExpr(*PRODUCT_YEAR, "double(total_spending) AS spending", "total_dosage_units AS units")
+def spending_histories(published: DataFrame) -> DataFrame:
+    """Each product's highest finite ``spending``."""
+    return long_to_wide(with_finite_spending(published), PRODUCT, spending="max(total_spending)")
 
 
-def product_prices(published: DataFrame) -> DataFrame:
-    """``spending``, ``units`` and their ratio ``price``, from the sale with the highest spending, then the most units."""
-    kept = keep_highest(_priced_sales(published), PRODUCT_YEAR, ["spending", "units"])
-    return kept.withColumn("price", F.col("spending") / F.col("units"))
+def claim_histories(published: DataFrame) -> DataFrame:
+    """Each product's ``spending`` and ``claims``, from its row with the highest spending, then the most claims."""
+    kept = long_to_wide(published, PRODUCT, kept="max(struct(total_spending, total_claims))")
+    figures = for_each_year(spending="kept_{year}.total_spending", claims="kept_{year}.total_claims")
+    return kept.select(*PRODUCT, *figures)
 
 
 def price_histories(published: DataFrame) -> DataFrame:
-    """The figures of ``product_prices`` with one row per product: a column for each year holds their struct, or null."""
-    priced = _priced_sales(published).withColumn("price", F.col("spending") / F.col("units"))
-    return highest_by_year(priced, PRODUCT, ["spending", "units", "price"])
+    """Each product's ``spending``, ``units`` and ``price``, from its sale with the most spending, then most units."""
+    rank = float_then_count(F.col("total_spending"), F.col("total_dosage_units"))
+    priced = sales(published).where("total_dosage_units > 0").withColumn("rank", rank)
+    kept = long_to_wide(
+        priced, PRODUCT, spending="max(double(total_spending))", units="max_by(total_dosage_units, rank)"
+    )
+    return kept.select("*", *for_each_year(price="spending_{year} / units_{year}"))
+
+
+def drug_histories(products: DataFrame) -> DataFrame:
+    """Each drug's ``spending``, summed over the histories of its products."""
+    return products.groupBy(*DRUG).agg(*for_each_year(spending="sum(spending_{year})"))
+
+
+def yearly_prices(prices: DataFrame) -> DataFrame:
+    """From price histories, one row per product and ``year`` that has a ``price``."""
+    return wide_to_long(prices, PRODUCT, ["price"]).where("price IS NOT NULL")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.operators.reshape import typed_yearly_rows
-from spendloom.operators.split_window import SplitWindow, max_before, next_value, sum_before
-from spendloom.schema import PRODUCT_YEAR
+from spendloom.operators.reshape import long_to_wide, typed_yearly_rows, wide_to_long
+from spendloom.operators.split_window import AddMeasures, SplitWindow, max_before, next_value, over_groups, sum_before
+from spendloom.schema import PRODUCT, PRODUCT_YEAR, SPENDING_FIELDS
 from spendloom.sources.manifests import is_readable, keys_in_manifest, reported_files
 from spendloom.sources.pages import read_page_files, wide_records
 from spendloom.sources.tables import read_table
+from spendloom.workspace import checkpoint
 
 
 def manifest_changes(manifest_versions: DataFrame) -> DataFrame:
@@ -54,20 +55,26 @@ def waiting_times(pages: DataFrame, run_outputs: DataFrame) -> DataFrame:
 def figure_versions(pages: DataFrame) -> DataFrame:
     """The successive values that the keep-highest rule gives each product's yearly spending as pages land.
 
-    One product can be in every file, so its offers are scanned in slices and not by an ordinary window.
+    One product can be in every file, so the offers of such a product are scanned in slices.
     """
     arrival = ["landed_at", "object_key"]
-    rows = typed_yearly_rows(wide_records(pages, *arrival))
-    offers = rows.groupBy(*PRODUCT_YEAR, *arrival).agg(F.max("total_spending").alias("total_spending"))
-
-    window = SplitWindow(PRODUCT_YEAR, arrival)
-    # In a struct a null spending is the lowest offer, which is not the same as no earlier offer.
-    offer = F.struct("total_spending")
-    compared = window.measure(window.slice(offers), standing=max_before(offer))
-    raises = compared.where(F.isnull("standing") | (offer > F.col("standing")))
-    versions = window.measure(raises, earlier=sum_before(F.lit(1)), valid_to=next_value(F.col("landed_at")))
-    return versions.selectExpr(
-        *PRODUCT_YEAR, "int(earlier + 1) AS version_no", "total_spending", "object_key", "landed_at AS valid_from", "valid_to"
+    rows = typed_yearly_rows(wide_records(pages, *arrival, fields=SPENDING_FIELDS), SPENDING_FIELDS)
+    by_file = checkpoint(long_to_wide(rows, [*PRODUCT, *arrival], total_spending="max(total_spending)"))
+
+    def versions_among(offers: DataFrame, add_measures: AddMeasures) -> DataFrame:
+        # In a struct a null spending is the lowest offer, which is not the same as no earlier offer.
+        offer, standing = F.struct("total_spending"), F.col("standing")
+        raises = add_measures(offers, standing=max_before(offer)).where(standing.isNull() | (offer > standing))
+        return add_measures(raises, earlier=sum_before(F.lit(1)), valid_to=next_value(F.col("landed_at")))
+
+    offers = wide_to_long(by_file, [*PRODUCT, *arrival], ["total_spending"])
+    return over_groups(offers, PRODUCT_YEAR, arrival, versions_among).selectExpr(
+        *PRODUCT_YEAR,
+        "int(earlier + 1) AS version_no",
+        "total_spending",
+        "object_key",
+        "landed_at AS valid_from",
+        "valid_to",
     )
 
 

@@ -5,37 +5,49 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.text import is_named
 from spendloom.functions.years import year_runs
+from spendloom.operators.groups import group_by_hash_first
+from spendloom.operators.reshape import for_each_year, long_to_wide, wide_to_long
 from spendloom.operators.similarity import overlapping_sets
-from spendloom.plans.figures import highest_spending, sales
+from spendloom.plans.figures import read_manufacturer_rows, sales, spending_histories
 from spendloom.schema import YEARS
-from spendloom.sources.tables import read_table
 
 LEAST_SHARED_GENERICS = 3
 
+_SELLER = ("generic_name", "manufacturer_name")
 
-def concentration(published: DataFrame) -> DataFrame:
-    """For each generic and year: the Herfindahl-Hirschman index and the leader.
+
+def concentration(products: DataFrame) -> DataFrame:
+    """From spending histories, the Herfindahl-Hirschman index and the leader of each generic and year.
 
     The index is the sum of squares over the squared sum, so no share has to be joined back to its market.
     """
-    sellers = highest_spending(sales(published)).groupBy("generic_name", "year", "manufacturer_name")
-    markets = sellers.agg(F.sum("total_spending").alias("amount")).groupBy("generic_name", "year")
-    return markets.agg(
-        F.sum("amount").alias("spending"),
-        F.count("*").alias("manufacturer_count"),
-        F.expr("10000 * (sum(amount * amount) / (sum(amount) * sum(amount))) AS hhi"),
-        F.expr("min(struct(-amount, manufacturer_name)).manufacturer_name AS leader_name"),
-        F.expr("max(amount) / sum(amount) AS leader_share"),
+    amounts = for_each_year(amount="sum(spending_{year}) FILTER (WHERE spending_{year} > 0)")
+    figures = {
+        "spending": "sum(amount_{year})",
+        "squares": "sum(amount_{year} * amount_{year})",
+        "manufacturer_count": "count(amount_{year})",
+        "leader": "min(struct(-zeroifnull(amount_{year}) AS negated_amount, manufacturer_name))",
+    }
+    sellers = products.groupBy(*_SELLER).agg(*amounts)
+    markets = group_by_hash_first(sellers, ["generic_name"]).agg(*for_each_year(**figures))
+    rows = wide_to_long(markets, ["generic_name"], list(figures)).where("manufacturer_count > 0")
+    return rows.selectExpr(
+        "generic_name",
+        "year",
+        "spending",
+        "manufacturer_count",
+        "10000 * (squares / (spending * spending)) AS hhi",
+        "leader.manufacturer_name AS leader_name",
+        "-leader.negated_amount / spending AS leader_share",
     )
 
 
 def selling_spells(published: DataFrame) -> DataFrame:
     """Each maximal run of years in which a manufacturer sells a generic, under any brand."""
-    pair = ["generic_name", "manufacturer_name"]
-    sold = sales(published).groupBy(*pair).agg(*(F.bool_or(F.col("year") == year).alias(year) for year in YEARS))
-    spells = sold.select(*pair, F.posexplode(year_runs({year: F.col(year) for year in YEARS})).alias("earlier", "spell"))
-    return spells.select(
-        *pair,
+    sellers = long_to_wide(sales(published), _SELLER, sales="count(*)")
+    runs = year_runs({year: F.col(f"sales_{year}") > 0 for year in YEARS})
+    return sellers.select(*_SELLER, F.posexplode(runs).alias("earlier", "spell")).select(
+        *_SELLER,
         "spell.*",
         (F.col("spell.first_year") > YEARS[0]).alias("is_entry"),
         (F.col("spell.last_year") < YEARS[-1]).alias("is_exit"),
@@ -44,7 +56,7 @@ def selling_spells(published: DataFrame) -> DataFrame:
 
 
 def competitors(published: DataFrame, least_shared: int = LEAST_SHARED_GENERICS) -> DataFrame:
-    """Every pair of manufacturers that sell at least ``least_shared`` of the same generics, with their Jaccard index."""
+    """Every pair of manufacturers that sell at least ``least_shared`` of the same generics, and their Jaccard index."""
     named = sales(published).where(is_named(F.col("manufacturer_name")) & is_named(F.col("generic_name")))
     return overlapping_sets(named.select("manufacturer_name", "generic_name"), least_shared).selectExpr(
         "owner_a AS manufacturer_a",
@@ -56,14 +68,14 @@ def competitors(published: DataFrame, least_shared: int = LEAST_SHARED_GENERICS)
 
 def market_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how concentrated each generic's market is among manufacturers, year by year."""
-    return concentration(read_table(spark, tables_dir, "published_spending"))
+    return concentration(spending_histories(read_manufacturer_rows(spark, tables_dir)))
 
 
 def market_entries_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trace when manufacturers start, stop and resume selling each generic."""
-    return selling_spells(read_table(spark, tables_dir, "published_spending"))
+    return selling_spells(read_manufacturer_rows(spark, tables_dir))
 
 
 def manufacturer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find which manufacturers compete with each other, by the generics that they both sell."""
-    return competitors(read_table(spark, tables_dir, "published_spending"))
+    return competitors(read_manufacturer_rows(spark, tables_dir))

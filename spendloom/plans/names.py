@@ -1,11 +1,12 @@
 """Names that belong together: spellings of one product or manufacturer, and drugs of one family."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.text import fold, is_named
 from spendloom.operators.components import connected_components
-from spendloom.operators.lookup import lookup, with_group_aggregates
+from spendloom.operators.groups import with_group_aggregates
+from spendloom.operators.joins import lookup
 from spendloom.operators.similarity import one_edit_links, token
 from spendloom.schema import DRUG, OVERALL, PRODUCT
 from spendloom.sources.tables import read_table
@@ -15,12 +16,17 @@ from spendloom.workspace import checkpoint
 SHORTEST_FUZZY_NAME = 8
 
 
+def _most_used(*names: str) -> Column:
+    """An aggregate for the struct of those ``names`` that have the highest ``row_count``; ties go to the lowest."""
+    return F.min(F.struct(-F.col("row_count"), *names))
+
+
 def product_spellings(published: DataFrame) -> DataFrame:
     """The products that share their folded names with another, each with the group's most used spelling."""
     products = published.groupBy(*PRODUCT).agg(F.count("*").alias("row_count"))
-    folded = checkpoint(products.withColumn("folds", F.array(*(fold(F.col(name)) for name in PRODUCT))))
-    most_used = F.min(F.struct(-F.col("row_count"), *PRODUCT))
-    grouped = with_group_aggregates(folded.where(F.forall("folds", is_named)), ["folds"], "variant_count", canonical=most_used)
+    folds = {f"folded_{name}": F.nullif(fold(F.col(name)), F.lit("")) for name in PRODUCT}
+    folded = checkpoint(products.withColumns(folds)).dropna()
+    grouped = with_group_aggregates(folded, list(folds), variant_count=F.count("*"), canonical=_most_used(*PRODUCT))
     return grouped.where("variant_count > 1").selectExpr(
         *PRODUCT,
         "row_count",
@@ -33,18 +39,20 @@ def product_spellings(published: DataFrame) -> DataFrame:
 
 def manufacturer_spellings(published: DataFrame) -> DataFrame:
     """Each manufacturer name with the most used one among those that equal folds and single typos chain it to."""
-    named = published.where(F.col("manufacturer_name") != OVERALL)
-    counted = named.groupBy("manufacturer_name").agg(F.count("*").alias("row_count"))
-    names = checkpoint(counted.withColumn("fold", fold(F.col("manufacturer_name")))).where("fold != ''")
+    name = F.col("manufacturer_name")
+    counted = published.where(name != OVERALL).groupBy(name).agg(F.count("*").alias("row_count"))
+    names = checkpoint(counted.withColumn("fold", fold(name))).where("fold != ''")
 
-    folds = names.groupBy("fold").agg(F.count("*").alias("spellings")).withColumn("node", token(F.col("fold")))
-    roots = connected_components(one_edit_links(folds.where(F.length("fold") >= SHORTEST_FUZZY_NAME).select("fold")))
-    clusters = folds.join(roots, "node", "left").select("fold", "spellings", F.coalesce("root", "node").alias("cluster"))
+    long_folds = names.select("fold").where(F.length("fold") >= SHORTEST_FUZZY_NAME).distinct()
+    roots = connected_components(one_edit_links(long_folds))
+    rooted = lookup(names.withColumn("node", token(F.col("fold"))), roots, ["node"])
+    clustered = checkpoint(rooted.select(name, "row_count", F.coalesce("root", "node").alias("cluster")))
 
-    clustered = checkpoint(lookup(names, clusters, ["fold"], weight="spellings").select(*counted.columns, "cluster"))
-    most_used = F.min(F.struct(-F.col("row_count"), "manufacturer_name"))["manufacturer_name"]
-    resolved = with_group_aggregates(clustered, ["cluster"], "cluster_size", canonical_name=most_used)
-    return resolved.select("manufacturer_name", "row_count", "canonical_name", "cluster_size")
+    resolved = with_group_aggregates(
+        clustered, ["cluster"], cluster_size=F.count("*"), canonical=_most_used("manufacturer_name")
+    )
+    canonical_name = F.col("canonical.manufacturer_name").alias("canonical_name")
+    return resolved.select(name, "row_count", canonical_name, "cluster_size")
 
 
 def families(drugs: DataFrame) -> DataFrame:
@@ -52,14 +60,12 @@ def families(drugs: DataFrame) -> DataFrame:
 
     The graph has generics as its nodes; a brand under several generics links each of them to the lowest.
     """
-    drugs = checkpoint(drugs.select(*DRUG).where(is_named(F.col("brand_name")) & is_named(F.col("generic_name"))).distinct())
-    links = with_group_aggregates(drugs, ["brand_name"], "generics", lowest=F.min("generic_name"))
-    roots = connected_components(links.select("generic_name", "lowest")).withColumnRenamed("node", "generic_name")
-
-    generics = drugs.groupBy("generic_name").agg(F.count("*").alias("brands")).join(roots, "generic_name", "left")
-    generics = checkpoint(generics.select("generic_name", "brands", F.coalesce("root", "generic_name").alias("family_name")))
-    sized = with_group_aggregates(generics, ["family_name"], "generics", family_size=F.sum("brands"))
-    return lookup(drugs, sized, ["generic_name"], weight="brands").select(*DRUG, "family_name", "family_size")
+    named = drugs.where(is_named(F.col("brand_name")) & is_named(F.col("generic_name")))
+    drugs = checkpoint(named.select(*DRUG).distinct())
+    links = with_group_aggregates(drugs, ["brand_name"], lowest=F.min("generic_name")).select("generic_name", "lowest")
+    rooted = lookup(drugs, connected_components(links).withColumnRenamed("node", "generic_name"), ["generic_name"])
+    members = checkpoint(rooted.select(*DRUG, F.coalesce("root", "generic_name").alias("family_name")))
+    return with_group_aggregates(members, ["family_name"], family_size=F.count("*"))
 
 
 def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.object_keys import named_end, named_start
-from spendloom.operators.lookup import with_group_aggregates
+from spendloom.operators.groups import with_group_aggregates
 from spendloom.schema import CELLS, SOURCE_FIELD_NAMES
 from spendloom.sources.pages import (
     count_records,
@@ -40,10 +40,12 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
 def repeated_pages(pages: DataFrame) -> DataFrame:
     """Pages with records whose body an earlier page has too. Bodies are compared by SHA-256 and never shuffled."""
     with_records = count_records(pages).where("record_count > 0")
-    digests = checkpoint(with_records.selectExpr("object_key", "size_bytes", "landed_at", "unhex(sha2(body, 256)) AS digest"))
-    original = F.min(F.struct("landed_at", "object_key"))["object_key"]
-    grouped = with_group_aggregates(digests, ["digest"], "group_size", original_key=original)
-    return grouped.where("object_key != original_key").select("object_key", "size_bytes", "original_key", "group_size")
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
+    digests = checkpoint(with_records.select("object_key", "size_bytes", "landed_at", digest))
+    earliest = F.min(F.struct("landed_at", "object_key"))
+    grouped = with_group_aggregates(digests, ["digest"], group_size=F.count("*"), original=earliest)
+    copies = grouped.where("object_key != original.object_key")
+    return copies.selectExpr("object_key", "size_bytes", "original.object_key AS original_key", "group_size")
 
 
 def field_usage(pages: DataFrame) -> DataFrame:

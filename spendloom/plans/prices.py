@@ -1,4 +1,4 @@
-"""Unit prices: how they move, how they compare, and what that costs."""
+"""Unit prices: how they move, how they compare, and what that costs. Every report starts from price histories."""
 
 from itertools import pairwise
 
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from spendloom.functions.numbers import total
 from spendloom.functions.text import is_named
 from spendloom.functions.years import year_runs
-from spendloom.operators.lookup import lookup
-from spendloom.operators.median import group_medians
-from spendloom.plans.figures import price_histories, product_prices
+from spendloom.operators.joins import lookup
+from spendloom.operators.median import with_group_median
+from spendloom.operators.reshape import for_each_year, wide_to_long, with_year_before, yearly
+from spendloom.plans.figures import price_histories, read_manufacturer_rows, yearly_prices
 from spendloom.schema import DRUG, PRODUCT, PRODUCT_YEAR, YEARS
-from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint
 
 SHARP_RISE = 1.08
@@ -23,134 +23,136 @@ PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 _QUANTILE_ACCURACY = 2_000
 
 
-def _year_pairs(published: DataFrame) -> DataFrame:
-    """Each product's figures ``now`` beside those of the year ``before``, for the years in which it has either."""
-    pairs = ", ".join(f"'{year}', `{previous}`, `{year}`" for previous, year in pairwise(YEARS))
-    paired = price_histories(published).selectExpr(*PRODUCT, f"stack({len(YEARS) - 1}, {pairs}) AS (year, before, now)")
-    return paired.where("before IS NOT NULL OR now IS NOT NULL")
+def _year_pairs(prices: DataFrame) -> DataFrame:
+    """Each product's figures beside the ``previous_`` ones of the year before, for the years in which it has either."""
+    figures = ["spending", "units", "price"]
+    both = [*figures, *(f"previous_{figure}" for figure in figures)]
+    pairs = wide_to_long(with_year_before(prices, figures), PRODUCT, both, YEARS[1:])
+    return pairs.where("price IS NOT NULL OR previous_price IS NOT NULL")
 
 
-def _prices_of_named_drugs(published: DataFrame) -> DataFrame:
-    return product_prices(published.where(is_named(F.col("brand_name")) & is_named(F.col("generic_name"))))
+def _of_named_drugs(prices: DataFrame) -> DataFrame:
+    return prices.where(is_named(F.col("brand_name")) & is_named(F.col("generic_name")))
 
 
-def spending_bridge(published: DataFrame) -> DataFrame:
+def spending_bridge(prices: DataFrame) -> DataFrame:
     """Four effects that add up to each manufacturer's change in spending on the year before."""
-    return (
-        _year_pairs(published)
-        .groupBy("manufacturer_name", "year")
-        .agg(
-            F.expr("sum(zeroifnull((now.price - before.price) * now.units)) AS price_effect"),
-            F.expr("sum(zeroifnull((now.units - before.units) * before.price)) AS volume_effect"),
-            F.expr("sum(if(before IS NULL, now.spending, 0)) AS entry_effect"),
-            F.expr("sum(if(now IS NULL, -before.spending, 0)) AS exit_effect"),
-        )
+    manufacturer_years = _year_pairs(prices).groupBy("manufacturer_name", "year")
+    return manufacturer_years.agg(
+        F.expr("sum(zeroifnull((price - previous_price) * units)) AS price_effect"),
+        F.expr("sum(zeroifnull((units - previous_units) * previous_price)) AS volume_effect"),
+        F.expr("sum(if(previous_price IS NULL, spending, 0)) AS entry_effect"),
+        F.expr("sum(if(price IS NULL, -previous_spending, 0)) AS exit_effect"),
     )
 
 
-def price_index(published: DataFrame) -> DataFrame:
-    """A chained Laspeyres index for branded and unbranded drugs: 100 in the first year, and null once a link is missing."""
-    matched = _year_pairs(published).where("before IS NOT NULL AND now IS NOT NULL")
+def price_index(prices: DataFrame) -> DataFrame:
+    """A chained Laspeyres index for branded and unbranded drugs: 100 at first, and null once a link is missing."""
+    matched = _year_pairs(prices).where("price IS NOT NULL AND previous_price IS NOT NULL")
     baskets = matched.selectExpr(
         "if(brand_name = generic_name, 'unbranded', 'branded') AS segment",
         "year",
-        "now.price * before.units AS repriced",
-        "before.spending AS spent",
+        "price * previous_units AS repriced",
+        "previous_spending AS spent",
     )
     cells = ", ".join(f"('{segment}', '{year}', NULL, NULL)" for segment in ("branded", "unbranded") for year in YEARS)
     links = (
-        baskets.union(published.sparkSession.sql(f"VALUES {cells}"))
+        baskets.union(prices.sparkSession.sql(f"VALUES {cells}"))
         .groupBy("segment", "year")
         .agg(F.count("spent").alias("matched_products"), (F.sum("repriced") / F.sum("spent")).alias("link"))
     )
     so_far = Window.partitionBy("segment").orderBy("year")
     factor = F.when(F.col("year") == YEARS[0], 100.0).otherwise(F.col("link"))
-    return links.withColumn("price_index", F.when(F.bool_and(factor.isNotNull()).over(so_far), F.product(factor).over(so_far)))
+    is_unbroken = F.bool_and(factor.isNotNull()).over(so_far)
+    return links.withColumn("price_index", F.when(is_unbroken, F.product(factor).over(so_far)))
 
 
-def price_rise_runs(published: DataFrame, sharp_rise: float = SHARP_RISE) -> DataFrame:
+def price_rise_runs(prices: DataFrame, sharp_rise: float = SHARP_RISE) -> DataFrame:
     """Each maximal run of two or more years in which a product's price rose by more than the factor ``sharp_rise``."""
-    rose = {year: F.col(year)["price"] > sharp_rise * F.col(previous)["price"] for previous, year in pairwise(YEARS)}
-    prices = F.create_map(*(part for year in YEARS for part in (F.lit(year), F.col(year)["price"])))
+    price = {year: F.col(f"price_{year}") for year in YEARS}
+    rose = {year: price[year] > sharp_rise * price[previous] for previous, year in pairwise(YEARS)}
+    price_in = F.map_from_arrays(F.lit(list(YEARS)), F.array(*price.values()))
     runs = (
-        price_histories(published)
-        .select("*", F.inline(year_runs(rose)))
+        prices.select("*", F.inline(year_runs(rose)))
         .where("last_year > first_year")
         .selectExpr("*", "string(int(first_year) - 1) AS base_year")
-        .withColumn("base_price", prices[F.col("base_year")])
+        .withColumn("base_price", price_in[F.col("base_year")])
     )
-    extra = total(
-        F.expr(f"if('{year}' BETWEEN first_year AND last_year, `{year}`.units * (`{year}`.price - base_price), 0)") for year in rose
+    extra = "if('{year}' BETWEEN first_year AND last_year, units_{year} * (price_{year} - base_price), 0)"
+    return runs.select(
+        *PRODUCT,
+        "base_year",
+        "last_year",
+        (price_in[F.col("last_year")] / F.col("base_price")).alias("price_factor"),
+        total(F.expr(extra.format(year=year)) for year in rose).alias("extra_spending"),
     )
-    factor = prices[F.col("last_year")] / F.col("base_price")
-    return runs.select(*PRODUCT, "base_year", "last_year", factor.alias("price_factor"), extra.alias("extra_spending"))
 
 
-def substitution_savings(published: DataFrame) -> DataFrame:
-    """For each generic and year sold both with and without a brand, what the branded units cost above the unbranded price."""
-    market = ["generic_name", "year"]
-    prices = checkpoint(_prices_of_named_drugs(published).selectExpr(*market, "spending", "units", "brand_name != generic_name AS branded"))
-    markets = prices.groupBy(*market).agg(
-        F.count_if("branded").alias("branded_rows"),
-        F.expr("sum(if(branded, NULL, spending)) / sum(if(branded, NULL, units)) AS unbranded_price"),
-    )
-    branded = lookup(prices.where("branded"), markets.where("branded_rows > 0"), market, weight="branded_rows")
-    return (
-        branded.where("unbranded_price IS NOT NULL")
-        .groupBy(*market)
-        .agg(
-            F.max("unbranded_price").alias("unbranded_price"),
-            F.sum("spending").alias("branded_spending"),
-            F.expr("sum(greatest(spending - units * unbranded_price, 0)) AS possible_saving"),
-        )
-    )
+def substitution_savings(prices: DataFrame) -> DataFrame:
+    """For each generic and year sold with and without a brand, what branded units cost above the unbranded price."""
+    named = checkpoint(_of_named_drugs(prices).select(*DRUG, *yearly("spending"), *yearly("units")))
+    unbranded = named.where("brand_name = generic_name").groupBy("generic_name")
+    unbranded_prices = unbranded.agg(*for_each_year(price="sum(spending_{year}) / sum(units_{year})"))
+    branded = lookup(named.where("brand_name != generic_name"), unbranded_prices, ["generic_name"])
+    figures = {
+        "unbranded_price": "max(price_{year})",
+        "branded_spending": "sum(spending_{year})",
+        "possible_saving": "sum(greatest(spending_{year} - units_{year} * price_{year}, 0))",
+    }
+    generics = branded.groupBy("generic_name").agg(*for_each_year(**figures))
+    return wide_to_long(generics, ["generic_name"], list(figures)).dropna().select("generic_name", "year", *figures)
 
 
-def price_outliers(published: DataFrame, factor: float = OUTLIER_FACTOR, least_peers: int = LEAST_PEERS) -> DataFrame:
+def price_outliers(prices: DataFrame, factor: float = OUTLIER_FACTOR, least_peers: int = LEAST_PEERS) -> DataFrame:
     """The prices that are more than ``factor`` times above or below the exact median of their drug and year."""
-    market = [*DRUG, "year"]
-    prices = checkpoint(_prices_of_named_drugs(published).select(*PRODUCT_YEAR, "price"))
-    medians = group_medians(prices, market, "price").where(F.col("size") >= least_peers)
-    price, median = F.col("price"), F.col("median")
+    rows = yearly_prices(checkpoint(_of_named_drugs(prices).select(*PRODUCT, *yearly("price"))))
+    compared = with_group_median(rows, [*DRUG, "year"], "price", row_id="manufacturer_name")
+    price, median, peers = F.col("price"), F.col("median"), F.col("size")
     direction = F.when(price > factor * median, "high").when(price < median / factor, "low")
-    compared = lookup(prices, checkpoint(medians), market, weight="size").where(direction.isNotNull())
-    return compared.select(*PRODUCT_YEAR, price, median.alias("median_price"), F.col("size").alias("peer_count"), direction.alias("direction"))
+    return compared.where((peers >= least_peers) & direction.isNotNull()).select(
+        *PRODUCT_YEAR, price, median.alias("median_price"), peers.alias("peer_count"), direction.alias("direction")
+    )
 
 
-def price_percentiles(published: DataFrame) -> DataFrame:
+def price_percentiles(prices: DataFrame) -> DataFrame:
     """Estimated ``PERCENTILES`` of each year's unit prices, from mergeable summaries of bounded size."""
     estimates = F.percentile_approx("price", [percentile / 100 for percentile in PERCENTILES], _QUANTILE_ACCURACY)
-    years = product_prices(published).groupBy("year").agg(F.count("*").alias("product_count"), estimates.alias("estimates"))
+    years = yearly_prices(prices).groupBy("year").agg(F.count("*").alias("product_count"), estimates.alias("estimates"))
     by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")
     rows = years.select("year", "product_count", F.explode(by_percentile).alias("percentile", "approx_price"))
     return rows.select("year", "percentile", "product_count", "approx_price")
 
 
+def read_price_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price histories of the manufacturers' products in the ``published_spending`` table."""
+    return price_histories(read_manufacturer_rows(spark, tables_dir))
+
+
 def price_volume_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explain each manufacturer's yearly change in spending by price, volume, new products and withdrawn products."""
-    return spending_bridge(read_table(spark, tables_dir, "published_spending"))
+    return spending_bridge(read_price_histories(spark, tables_dir))
 
 
 def chained_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give a unit price index for branded and unbranded drugs that shifts in the product mix do not distort."""
-    return price_index(read_table(spark, tables_dir, "published_spending"))
+    return price_index(read_price_histories(spark, tables_dir))
 
 
 def sustained_price_rises(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List products whose unit price rose sharply several years in a row, and what the rises cost."""
-    return price_rise_runs(read_table(spark, tables_dir, "published_spending"))
+    return price_rise_runs(read_price_histories(spark, tables_dir))
 
 
 def brand_generic_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Work out what would be saved if branded units had been bought at the unbranded price of the same generic."""
-    return substitution_savings(read_table(spark, tables_dir, "published_spending"))
+    return substitution_savings(read_price_histories(spark, tables_dir))
 
 
 def unit_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find manufacturers whose unit price for a drug is far from what the others charge in that year."""
-    return price_outliers(read_table(spark, tables_dir, "published_spending"))
+    return price_outliers(read_price_histories(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate the distribution of unit prices over all products in each year."""
-    return price_percentiles(read_table(spark, tables_dir, "published_spending"))
+    return price_percentiles(read_price_histories(spark, tables_dir))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.casts import convert, has_fraction, is_blank, to_float
 from spendloom.functions.numbers import MAGNITUDE_BANDS, finite, magnitude_band, positive
-from spendloom.operators.reshape import typed_yearly_rows
-from spendloom.plans.figures import highest_spending
+from spendloom.operators.reshape import for_each_year, typed_yearly_rows, wide_to_long
+from spendloom.plans.figures import spending_histories
 from spendloom.schema import DRUG, GROWTH_FIELDS, METRICS, OVERALL, PRODUCT_YEAR, PUBLISHED_COLUMNS, PUBLISHED_TYPES, YEARS
 from spendloom.sources.reports import output_folder, set_aside
 from spendloom.sources.tables import read_table
@@ -67,18 +67,15 @@ def repeated_keys(published: DataFrame) -> DataFrame:
     return keys.where("row_count > 1").withColumn("excess_spending", excess).drop("band_sums")
 
 
-def reconcile_totals(published: DataFrame) -> DataFrame:
-    """Each drug's stated yearly total beside the sum over its manufacturers, with a ``verdict``."""
-    is_total = F.col("manufacturer_name").eqNullSafe(OVERALL)
-    sides = (
-        highest_spending(published)
-        .groupBy(*DRUG, "year")
-        .agg(
-            F.sum(F.when(is_total, F.col("total_spending"))).alias("overall_spending"),
-            F.sum(F.when(~is_total, F.col("total_spending"))).alias("detail_spending"),
-            F.count_if(~is_total).alias("detail_rows"),
-        )
-    )
+def reconcile_totals(products: DataFrame) -> DataFrame:
+    """From spending histories, each drug's stated yearly total, the sum over its manufacturers, and a ``verdict``."""
+    figures = {
+        "overall_spending": "sum(spending_{year}) FILTER (WHERE is_total)",
+        "detail_spending": "sum(spending_{year}) FILTER (WHERE NOT is_total)",
+        "detail_rows": "count(spending_{year}) FILTER (WHERE NOT is_total)",
+    }
+    marked = products.withColumn("is_total", F.col("manufacturer_name").eqNullSafe(OVERALL))
+    sides = wide_to_long(marked.groupBy(*DRUG).agg(*for_each_year(**figures)), DRUG, list(figures))
     overall, detail = F.col("overall_spending"), F.col("detail_spending")
     verdict = (
         F.when(overall.isNull(), "no_overall")
@@ -86,7 +83,8 @@ def reconcile_totals(published: DataFrame) -> DataFrame:
         .when(F.abs(overall - detail) <= TOTAL_MARGIN + TOTAL_SHARE * F.abs(overall), "match")
         .otherwise("mismatch")
     )
-    return sides.withColumn("verdict", verdict)
+    stated = sides.where(overall.isNotNull() | detail.isNotNull())
+    return stated.select(*DRUG, "year", *figures, verdict.alias("verdict"))
 
 
 def misstated_figures(records: DataFrame) -> DataFrame:
@@ -151,7 +149,7 @@ def duplicate_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overall_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconcile each drug's stated yearly total with the sum over its manufacturers."""
-    return reconcile_totals(read_table(spark, tables_dir, "published_spending"))
+    return reconcile_totals(spending_histories(read_table(spark, tables_dir, "published_spending")))
 
 
 def derived_figures_check(spark: SparkSession, tables_dir: str) -> DataFrame:

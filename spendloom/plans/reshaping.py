@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.casts import to_decimal
-from spendloom.operators.dedup import keep_highest
-from spendloom.operators.reshape import highest_by_year, typed_yearly_rows, wide_to_long
-from spendloom.schema import BASE_FIELDS, METRICS, PRODUCT, PRODUCT_YEAR, YEARS
+from spendloom.operators.reshape import for_each_year, long_to_wide, typed_yearly_rows, wide_to_long
+from spendloom.plans.figures import claim_histories
+from spendloom.schema import BASE_FIELDS, METRICS, NAME_FIELDS, PRODUCT, PRODUCT_YEAR
 from spendloom.sources.pages import field_texts, read_page_files
 from spendloom.sources.tables import read_table
 
-_NAME_FIELDS = tuple(field for field in BASE_FIELDS if field.published in PRODUCT)
-
 
 def rows_for_named_years(pages: DataFrame) -> DataFrame:
     """One row of raw text per record and year that any of the record's own metric fields names."""
@@ -24,28 +22,27 @@ def rows_for_named_years(pages: DataFrame) -> DataFrame:
         "object_key",
         "record_index",
         "year",
-        *(record[field.source].alias(field.cell) for field in _NAME_FIELDS),
+        *(record[field.source].alias(field.cell) for field in NAME_FIELDS),
         *(F.expr(f"record['{metric.source}_' || year] AS {metric.cell}") for metric in METRICS),
     )
 
 
 def years_side_by_side(published: DataFrame) -> DataFrame:
     """One row per product, with each year's highest spending and the claims of that row."""
-    figures = ["total_spending", "total_claims"]
-    by_year = highest_by_year(published, PRODUCT, figures)
-    return by_year.selectExpr(*PRODUCT, *(f"`{year}`.{figure} AS {figure}_{year}" for year in YEARS for figure in figures))
+    figures = for_each_year(total_spending="spending_{year}", total_claims="claims_{year}")
+    return claim_histories(published).select(*PRODUCT, *figures)
 
 
 def exact_figures(records: DataFrame) -> DataFrame:
     """Spending and units as decimals, from each product's yearly row with the highest spending, then the most units."""
-    long = wide_to_long(records, [field.cell for field in _NAME_FIELDS], ["tot_spndng", "tot_dsg_unts"])
-    exact = long.select(
-        *(F.col(field.cell).alias(field.published) for field in _NAME_FIELDS),
-        "year",
+    named = records.withColumnsRenamed({field.cell: field.published for field in NAME_FIELDS})
+    figures = F.struct(
         to_decimal(F.col("tot_spndng"), 20, 2).alias("total_spending"),
         to_decimal(F.col("tot_dsg_unts"), 20, 3).alias("total_dosage_units"),
     )
-    return keep_highest(exact, PRODUCT_YEAR, ["total_spending", "total_dosage_units"])
+    exact = wide_to_long(named, PRODUCT, ["tot_spndng", "tot_dsg_unts"]).withColumn("figures", figures)
+    kept = long_to_wide(exact, PRODUCT, figures="max(figures)")
+    return wide_to_long(kept, PRODUCT, ["figures"]).select(*PRODUCT_YEAR, "figures.*")
 
 
 def unpivot_years(spark: SparkSession, tables_dir: str) -> DataFrame:

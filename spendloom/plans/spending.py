@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.numbers import is_finite, is_positive, positive
-from spendloom.operators.dedup import keep_highest
-from spendloom.operators.lookup import lookup
+from spendloom.functions.numbers import positive, total_of_known
+from spendloom.operators.joins import lookup
+from spendloom.operators.reshape import for_each_year, wide_to_long, with_year_before, yearly
 from spendloom.operators.split_window import SplitWindow, group_sum, sum_before
 from spendloom.operators.surrogate_keys import name_hash
-from spendloom.plans.figures import manufacturer_rows, product_spending
-from spendloom.schema import DRUG, PRODUCT_YEAR
+from spendloom.plans.figures import (
+    claim_histories,
+    drug_histories,
+    read_manufacturer_rows,
+    sales,
+    spending_histories,
+    with_finite_spending,
+)
+from spendloom.schema import DRUG, YEARS
 from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint
 
@@ -20,98 +27,108 @@ TIER_A_SHARE, TIER_B_SHARE = 0.80, 0.95
 _SKETCH_BITS = 14
 
 
-def dashboard_totals(published: DataFrame) -> DataFrame:
-    """Spending, claims and the exact number of drugs by manufacturer and year, by each alone, and overall."""
-    figures = ["total_spending", "total_claims"]
-    rows = manufacturer_rows(published).where(is_finite(F.col("total_spending"))).select(*PRODUCT_YEAR, *figures)
-    totals = (
-        keep_highest(rows, PRODUCT_YEAR, figures)
-        .cube("manufacturer_name", "year")
-        .agg(
-            F.expr("elt(int(grouping_id()) + 1, 'manufacturer_year', 'manufacturer', 'year', 'all') AS grain"),
-            F.sum("total_spending").alias("spending"),
-            F.sum("total_claims").alias("claims"),
-            F.count_distinct(F.struct(*DRUG)).alias("drug_count"),
-        )
+def _totals_of_drugs(drugs: DataFrame, keys: list[str], yearly_grain: str, overall_grain: str) -> DataFrame:
+    """Totals by year and over all years, of histories that hold a drug at most once for each key."""
+    totals = drugs.groupBy(*keys).agg(
+        *for_each_year(spending="sum(spending_{year})", claims="sum(claims_{year})"),
+        *for_each_year(drug_count="count(spending_{year})"),
+        F.count("*").alias("drug_count_all"),
     )
-    return totals.select("grain", "manufacturer_name", "year", "spending", "claims", "drug_count")
+    totals = totals.withColumns({f"{name}_all": total_of_known(yearly(name)) for name in ("spending", "claims")})
+    rows = wide_to_long(totals, keys, ["spending", "claims", "drug_count"], [*YEARS, "all"]).where("drug_count > 0")
+    year = F.nullif("year", F.lit("all"))
+    return rows.withColumns({"year": year, "grain": F.when(year.isNull(), overall_grain).otherwise(yearly_grain)})
 
 
-def drug_spending_by_year(published: DataFrame) -> DataFrame:
-    """Each drug's yearly ``spending`` over all its manufacturers."""
-    return product_spending(published).groupBy(*DRUG, "year").agg(F.sum("total_spending").alias("spending"))
+def dashboard_totals(products: DataFrame) -> DataFrame:
+    """From claim histories: spending, claims and drugs by manufacturer and year, by each alone, and overall."""
+    drugs = products.groupBy(*DRUG).agg(*for_each_year(spending="sum(spending_{year})", claims="sum(claims_{year})"))
+    by_manufacturer = _totals_of_drugs(products, ["manufacturer_name"], "manufacturer_year", "manufacturer")
+    totals = by_manufacturer.unionByName(_totals_of_drugs(drugs, [], "year", "all"), allowMissingColumns=True)
+    return totals.select("grain", "manufacturer_name", "year", "spending", "claims", "drug_count")
 
 
-def costliest_drugs(drug_years: DataFrame, count: int = TOP_DRUGS) -> DataFrame:
-    """Each year's first ``count`` drugs by spending, with their share of the year.
+def costliest_drugs(drugs: DataFrame, count: int = TOP_DRUGS) -> DataFrame:
+    """From drug histories, each year's first ``count`` drugs by spending, with their share of the year.
 
     Spark applies the limit on the rank in every task before it shuffles, so a year is never gathered in one place.
     """
-    by_spending = Window.partitionBy("year").orderBy(F.desc("spending"), *DRUG)
-    top = drug_years.withColumn("spending_rank", F.row_number().over(by_spending)).where(F.col("spending_rank") <= count)
-    years = drug_years.groupBy("year").agg(F.sum("spending").alias("year_spending"))
+    rows = wide_to_long(drugs, DRUG, ["spending"]).where("spending IS NOT NULL")
+    rank = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("spending"), *DRUG))
+    top = rows.withColumn("spending_rank", rank).where(F.col("spending_rank") <= count)
+    one_per_year = rows.groupBy("year").agg(F.sum("spending").alias("year_spending"))
     share = F.try_divide("spending", "year_spending").alias("year_share")
-    return top.join(years, "year").select("year", "spending_rank", *DRUG, "spending", share)
-
-
-def spending_trends(drug_years: DataFrame) -> DataFrame:
-    """Each drug's yearly spending beside that of the calendar year before, and its running total."""
-    by_year = Window.partitionBy(*DRUG).orderBy(F.col("year").cast("int"))
-    previous = F.max("spending").over(by_year.rangeBetween(-1, -1))
-    return drug_years.select(
-        "*",
-        previous.alias("previous_spending"),
-        (F.col("spending") / positive(previous)).alias("growth_factor"),
-        F.sum("spending").over(by_year).alias("running_spending"),
+    return top.join(F.broadcast(one_per_year), "year").select("year", "spending_rank", *DRUG, "spending", share)
+
+
+def spending_trends(drugs: DataFrame) -> DataFrame:
+    """From drug histories, each year's spending beside that of the calendar year before, and the running total."""
+    running = {f"running_{year}": total_of_known(yearly("spending", YEARS[:n])) for n, year in enumerate(YEARS, 1)}
+    wide = with_year_before(drugs, ["spending"]).withColumns(running)
+    rows = wide_to_long(wide, DRUG, ["spending", "previous_spending", "running"]).where("spending IS NOT NULL")
+    return rows.select(
+        *DRUG,
+        "year",
+        "spending",
+        "previous_spending",
+        (F.col("spending") / positive(F.col("previous_spending"))).alias("growth_factor"),
+        F.col("running").alias("running_spending"),
     )
 
 
-def spending_tiers(drug_years: DataFrame) -> DataFrame:
-    """Every drug with positive spending over all years, with its rank, cumulative share and tier.
+def spending_tiers(drugs: DataFrame) -> DataFrame:
+    """From drug histories, every drug with positive spending over all years, its rank, cumulative share and tier.
 
     The running totals go over the distinct amounts in slices, so there is no global window, and ties share a result.
     """
-    drugs = checkpoint(drug_years.groupBy(*DRUG).agg(F.sum("spending").alias("spending")).where("spending > 0"))
-    levels = drugs.groupBy("spending").agg(F.count("*").alias("drugs")).selectExpr("*", "spending * drugs AS amount")
+    totals = checkpoint(drugs.select(*DRUG, total_of_known(yearly("spending")).alias("spending")).where("spending > 0"))
+    amount = F.col("spending") * F.col("drugs")
     levels = SplitWindow([], [F.desc("spending")]).apply(
-        levels, drugs_above=sum_before(F.col("drugs")), above=sum_before(F.col("amount")), total=group_sum(F.col("amount"))
+        totals.groupBy("spending").agg(F.count("*").alias("drugs")),
+        drugs_above=sum_before(F.col("drugs")),
+        above=sum_before(amount),
+        everything=group_sum(amount),
     )
-    above, total = F.col("above"), F.col("total")
-    return lookup(drugs, levels, ["spending"], weight="drugs").select(
+    above, everything = F.col("above"), F.col("everything")
+    tier = F.when(above < TIER_A_SHARE * everything, "A").when(above < TIER_B_SHARE * everything, "B").otherwise("C")
+    return lookup(totals, levels, ["spending"]).select(
         *DRUG,
         "spending",
         (F.col("drugs_above") + 1).alias("spending_rank"),
-        F.least((above + F.col("amount")) / total, F.lit(1.0)).alias("cumulative_share"),
-        F.when(above < TIER_A_SHARE * total, "A").when(above < TIER_B_SHARE * total, "B").otherwise("C").alias("tier"),
+        F.least((above + amount) / everything, F.lit(1.0)).alias("cumulative_share"),
+        tier.alias("tier"),
     )
 
 
 def portfolio_sizes(published: DataFrame) -> DataFrame:
     """A HyperLogLog estimate of the drugs that each manufacturer sells per year. Only sketches are shuffled."""
-    sold = published.where(is_positive(F.col("total_spending")))
     drugs = F.hll_sketch_estimate(F.hll_sketch_agg(name_hash(DRUG), _SKETCH_BITS))
-    return sold.groupBy("manufacturer_name", "year").agg(F.count("*").alias("row_count"), drugs.alias("approx_drugs"))
+    sellers = sales(published).groupBy("manufacturer_name", "year")
+    return sellers.agg(F.count("*").alias("row_count"), drugs.alias("approx_drugs"))
+
+
+def _read_drug_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drug_histories(spending_histories(read_manufacturer_rows(spark, tables_dir)))
 
 
 def spending_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give the dashboard's totals of spending, claims and drugs by manufacturer and year, with subtotals."""
-    return dashboard_totals(read_table(spark, tables_dir, "published_spending"))
+    return dashboard_totals(claim_histories(with_finite_spending(read_manufacturer_rows(spark, tables_dir))))
 
 
 def top_drugs_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the 25 costliest drugs of each year and their share of all spending."""
-    return costliest_drugs(drug_spending_by_year(read_table(spark, tables_dir, "published_spending")))
+    return costliest_drugs(_read_drug_histories(spark, tables_dir))
 
 
 def drug_yearly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show each drug's trend: yearly spending, growth on the year before and running total."""
-    return spending_trends(drug_spending_by_year(read_table(spark, tables_dir, "published_spending")))
+    return spending_trends(_read_drug_histories(spark, tables_dir))
 
 
 def spending_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank all drugs by their spending over the years, to show how few of them make up most of it."""
-    products = product_spending(read_table(spark, tables_dir, "published_spending"))
-    return spending_tiers(products.withColumnRenamed("total_spending", "spending"))
+    return spending_tiers(_read_drug_histories(spark, tables_dir))
 
 
 def approx_distinct_drugs(spark: SparkSession, tables_dir: str) -> DataFrame:

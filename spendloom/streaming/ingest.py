@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.functions.object_keys import file_name
 from spendloom.jobs.lake import Lake
-from spendloom.jobs.snapshot import compact, merge
 from spendloom.operators.reshape import typed_yearly_rows
 from spendloom.schema import YEARS
 from spendloom.sources.landing import LandingArea
@@ -50,7 +49,7 @@ def start_ingest(lake: Lake, files_per_batch: int = FILES_PER_BATCH, every: str
                 rejected = pages.where("record_count IS NULL").select("object_key", "size_bytes")
                 set_aside(rejected, lake.new_report_folder("ingest"), "unreadable_pages")
             rows = typed_yearly_rows(wide_records(pages))
-            merge(lake.snapshot, rows, current, records * len(YEARS), **notes)
+            lake.snapshot.merge(rows, records * len(YEARS), current, **notes)
 
     pages = count_records(page_stream(lake.landing, files_per_batch))
     return start_into(pages, lake.snapshot, merge_batch, every=every)
@@ -70,4 +69,4 @@ def stream_file_ingest(spark: SparkSession, tables_dir: str, out: str | None = N
     if files:
         start_ingest(lake, math.ceil(files / REPLAY_BATCHES)).awaitTermination()
         report_empty_pages(lake)
-    return lake.snapshot.read(compact(lake.snapshot))
+    return lake.snapshot.read(lake.snapshot.compact())

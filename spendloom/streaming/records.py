@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.jobs.snapshot import BY_SPENDING
 from spendloom.operators.dedup import keep_highest
 from spendloom.operators.reshape import typed_yearly_rows
 from spendloom.schema import CELLS, PRODUCT_YEAR, PUBLISHED_SCHEMA
 from spendloom.sources.pages import page_files, records_at_offsets
 from spendloom.sources.reports import output_folder
+from spendloom.sources.snapshot import BY_SPENDING
 from spendloom.sources.tables import SCHEMAS
 from spendloom.sources.versioned import VersionedTable
 from spendloom.streaming.running import replay_table, start_into

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.functions.numbers import magnitude_band
-from spendloom.operators.dedup import split_by_batch
-from spendloom.plans.figures import product_spending
+from spendloom.operators.groups import KEY_HASH
+from spendloom.operators.joins import JoinSide, split_by_hashes
+from spendloom.plans.figures import manufacturer_rows, with_finite_spending
 from spendloom.schema import PRODUCT_YEAR
 from spendloom.sources.reports import output_folder
 from spendloom.sources.versioned import Version, VersionedTable, read_parts
@@ -26,7 +27,7 @@ _RAISES_SCHEMA = "".join(f"{name} string, " for name in PRODUCT_YEAR) + "figure
 
 def _raises(offers: DataFrame, earlier_raises: DataFrame) -> DataFrame:
     """The offers that are a key's first figure or above its current one, each with the figure it ``replaced``."""
-    standing, _ = split_by_batch(earlier_raises, offers, offers.count(), PRODUCT_YEAR)
+    standing, _ = split_by_hashes(earlier_raises, JoinSide.of(offers.select(F.xxhash64(*PRODUCT_YEAR).alias(KEY_HASH))), PRODUCT_YEAR)
     both = offers.unionByName(standing, allowMissingColumns=True).groupBy(*PRODUCT_YEAR)
     compared = both.agg(F.max("total_spending").alias("figure"), F.max("figure").alias("replaced"))
     return compared.where("replaced IS NULL OR figure > replaced")
@@ -42,7 +43,7 @@ def start_manufacturer_totals(rows: DataFrame, totals: VersionedTable, every: st
 
     def add_batch(batch: DataFrame, current: Version, **notes: Any) -> None:
         log = current.notes.get("raises", [])
-        with cached(product_spending(batch)) as offers:
+        with cached(with_finite_spending(manufacturer_rows(batch))) as offers:
             part = totals.write_part(_raises(offers, read_parts(totals.spark, _RAISES_SCHEMA, log)))
         moves = read_parts(totals.spark, _RAISES_SCHEMA, [part]).selectExpr("*", "stack(2, 1, figure, -1, replaced) AS (sign, amount)")
         amount = F.col("amount").cast("double")
