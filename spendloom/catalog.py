@@ -14,6 +14,7 @@ QUERIES = {
         load.spending_incremental_load,
         load.spending_first_load,
         load.spending_append_load,
+        load.spending_load_changes,
         snapshot.published_compaction,
         snapshot.snapshot_upsert_changes,
         manifest.manifest_update,
@@ -34,6 +35,7 @@ QUERIES = {
         lineage.manifest_regressions,
         lineage.file_processing_lag,
         lineage.snapshot_history,
+        lineage.lost_load_audit,
         reshaping.unpivot_years,
         reshaping.typed_long_rows,
         reshaping.unpivot_discovered_years,

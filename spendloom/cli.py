@@ -17,10 +17,11 @@ from spendloom.jobs.daily import run_daily
 from spendloom.jobs.extract import ExtractReport, backfill_gaps, land_outstanding
 from spendloom.jobs.lake import Lake
 from spendloom.jobs.load import LoadReport, load_new_files
+from spendloom.jobs.manifest import rewrite_manifest
 from spendloom.jobs.warehouse import build_warehouse, warehouse_table
 from spendloom.plans.words import count_words
 from spendloom.session import build_session
-from spendloom.sources.manifests import read_saved_manifests
+from spendloom.sources.manifests import read_saved_manifests, write_saved_manifest
 from spendloom.sources.paged import Endpoint, HttpSource, PagedSource, TableSource
 from spendloom.sources.reports import read_json_array
 from spendloom.sources.tables import SCHEMAS
@@ -102,8 +103,10 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Deduplicate a snapshot that was adopted or appended to."""
-    _print_version(_lake(spark, args).snapshot.compact())
+    """Deduplicate a snapshot that was adopted or appended to, and gather the manifest's parts into one."""
+    lake = _lake(spark, args)
+    rewrite_manifest(lake.manifest)
+    _print_version(lake.snapshot.compact())
 
 
 def _take_over(spark: SparkSession, args: Arguments) -> None:
@@ -111,6 +114,20 @@ def _take_over(spark: SparkSession, args: Arguments) -> None:
     _lake(spark, args).take_over(args.published, read_saved_manifests(spark, args.manifest))
 
 
+def _export_manifest(spark: SparkSession, args: Arguments) -> None:
+    """Print the manifest as a JSON object with the full path of each processed file."""
+    lake = _lake(spark, args)
+    path = lake.new_report_folder("manifest")
+    write_saved_manifest(lake.manifest.read(), args.lake, path)
+    sys.stdout.writelines(read_json_array(path))
+
+
+def _changes(spark: SparkSession, args: Arguments) -> None:
+    """Give the rows that were inserted or replaced since a version of the snapshot."""
+    snapshot = _lake(spark, args).snapshot
+    _deliver(snapshot.changes(snapshot.version(args.since), snapshot.latest()), args)
+
+
 def _status(spark: SparkSession, args: Arguments) -> None:
     """Print the snapshot's latest version, with the Parquet folders that make it up."""
     _print_version(_lake(spark, args).snapshot.latest())
@@ -132,6 +149,12 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     _deliver(QUERIES[args.name](spark, args.tables), args)
 
 
+def _list(_: SparkSession | None, args: Arguments) -> None:
+    """Print the name and the purpose of every report, model and job that can be run by name."""
+    for name, query in QUERIES.items():
+        print(f"{name}: {query.__doc__}")
+
+
 def _path_list(text: str) -> list[str]:
     paths = json.loads(text)
     if not isinstance(paths, list) or not all(isinstance(path, str) for path in paths):
@@ -171,11 +194,14 @@ def _parser() -> argparse.ArgumentParser:
     take_over = command("take-over", _take_over, lake)
     take_over.add_argument("--published", required=True, help="the Parquet table")
     take_over.add_argument("--manifest", required=True, help="a JSON manifest, or a folder of its versions")
+    command("export-manifest", _export_manifest, lake)
+    command("changes", _changes, lake, result).add_argument("--since", type=int, required=True, help="version number")
     command("status", _status, lake)
     command("warehouse", _warehouse, lake)
     command("count-words", _count_words, result).add_argument("path")
+    command("list", _list)
     run = command("run", _run, result)
-    run.add_argument("name", choices=QUERIES, metavar="name", help=f"one of {', '.join(QUERIES)}")
+    run.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that the list command prints")
     run.add_argument("--tables", required=True, help="folder with the tables as NAME.parquet")
     return parser
 
@@ -184,4 +210,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spendloom").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session("spendloom"), args)
+    spark = None if args.action is _list else SparkSession.getActiveSession() or build_session("spendloom")
+    args.action(spark, args)

@@ -80,7 +80,8 @@ records AS MATERIALIZED (
                  unnest(range(record_count))::int AS record_index FROM pages))"""
 
 RESUME = """resume AS (
-    SELECT greatest(0, max(claimed)) AS resume_offset, count(*) AS files_seen, count(*) - count(claimed) AS files_skipped
+    SELECT greatest(0, max(claimed)) AS resume_offset, count(*) AS files_seen,
+           count(*) - count(claimed) AS files_skipped
     FROM (SELECT split_part(split_part(split_part(object_key, '/', -1), '_', 4), '.', 1) AS field,
                  if(regexp_full_match(field, ' *[+-]?[0-9]+ *'), try_cast(field AS bigint), NULL) AS claimed
           FROM landed_files WHERE starts_with(object_key, 'drugs/spending_data/spending_data_')))"""
@@ -107,6 +108,7 @@ def same(columns: str, left: str, right: str) -> str:
 
 def landed_pages(offsets: str) -> str:
     """The files for a query of ``start_offset`` and ``row_offset``."""
-    return f"""SELECT 'spending_data_' || start_offset || '_' || (max(row_offset) + 1) || '_2025-09-01.json' AS file_name,
+    return f"""SELECT 'spending_data_' || start_offset || '_' || (max(row_offset) + 1) || '_2025-09-01.json'
+                          AS file_name,
                       start_offset, max(row_offset) + 1 AS end_offset, count(*) AS record_count
                FROM ({offsets}) GROUP BY start_offset"""

@@ -13,7 +13,7 @@ _END_MARK = uuid.uuid4().hex
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^":]++|:\s*+(?![-0-9]))*+:\s*+)({_NUMBER})'
-_RESPELLED_NUMBER = r":\s*+(?:-0|-?[0-9]++[.eE])"
+_STRING_OR_NULL_AFTER_EVERY_COLON = r'\A(?>[^:]*: ?["n])*+[^:]*\z'
 
 
 def parse_whole(text: Column, schema: str) -> Column:
@@ -35,13 +35,14 @@ def parse_objects(text: Column, object_schema: str) -> Column:
     return only_if(parse_whole(text, f"array<{object_schema}>"), lambda items: F.forall(items, F.isnotnull))
 
 
-def quote_numbers(text: Column) -> Column:
-    """Put quotes around fields' bare numbers, so that ``1.50`` and ``1e3`` keep their spelling when read as strings.
+def has_only_text_fields(text: Column) -> Column:
+    """A quick test that every field of a JSON text is a string or null. It may be false although they all are."""
+    return text.rlike(_STRING_OR_NULL_AFTER_EVERY_COLON)
 
-    Plain integers keep their spelling anyway, so a text that has no other numbers is passed on as it is.
-    """
-    quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
-    return F.when(text.rlike(_RESPELLED_NUMBER), quoted).otherwise(text)
+
+def quote_numbers(text: Column) -> Column:
+    """Put quotes around fields' bare numbers, so that ``1.50`` and ``1e3`` keep their spelling when read as strings."""
+    return F.when(has_only_text_fields(text), text).otherwise(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"'))
 
 
 def is_string(value: Column) -> Column:

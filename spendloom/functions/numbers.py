@@ -48,6 +48,11 @@ def total_of_known(values: Sequence[Column | str]) -> Column:
     return F.when(F.coalesce(*values).isNotNull(), total(map(F.zeroifnull, values)))
 
 
+def count_known(values: Iterable[Column | str]) -> Column:
+    """How many of several columns of one row are not null."""
+    return total(F.isnotnull(value).cast("int") for value in values)
+
+
 def float_then_count(value: Column, count: Column) -> Column:
     """A bigint that sorts as the pair of a positive 32-bit float and a positive int does.
 

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.object_keys import PAGE_FOLDER
-from spendloom.jobs.manifest import add_to_manifest
+from spendloom.jobs.manifest import rewrite_manifest
 from spendloom.sources.archive import Archive
 from spendloom.sources.landing import LandingArea
 from spendloom.sources.manifests import listed_files, manifest_table, report_unreadable_manifests
@@ -58,7 +58,7 @@ class Lake:
         if self.snapshot.latest().number:
             raise ValueError(f"{self.snapshot.root} has been published to already and cannot take over another table")
         report_unreadable_manifests(saved_manifests, self.new_report_folder("take-over"))
-        add_to_manifest(self.manifest, listed_files(saved_manifests))
+        rewrite_manifest(self.manifest, listed_files(saved_manifests))
         self.snapshot.adopt(published_path)
 
     def new_report_folder(self, label: str) -> str:

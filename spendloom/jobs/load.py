@@ -132,3 +132,10 @@ def spending_append_load(spark: SparkSession, tables_dir: str, out: str | None =
     """Add the rows of the unprocessed landed files to the published table, without rewriting or deduplicating it."""
     lake = Lake.over_tables(spark, tables_dir, out)
     return lake.snapshot.read(load_new_files(lake, append=True).version)
+
+
+def spending_load_changes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Run the incremental load and return only the rows that it inserted or replaced, for copies kept downstream."""
+    lake = Lake.over_tables(spark, tables_dir, out)
+    before = lake.snapshot.latest()
+    return lake.snapshot.changes(before, load_new_files(lake).version)

@@ -1,6 +1,6 @@
 """The snapshots that the loads publish, in DuckDB SQL."""
 
-from spendloom.common_sql import LISTED, RECORDS, best_rows, typed_rows
+from spendloom.common_sql import KEY, LISTED, RECORDS, best_rows, same, typed_rows
 
 UNPROCESSED = f"{RECORDS}, {LISTED}, unprocessed AS (SELECT * FROM records ANTI JOIN listed USING (object_key))"
 _APPENDED = f"SELECT * FROM published_spending UNION ALL {typed_rows('unprocessed')}"
@@ -8,3 +8,11 @@ _APPENDED = f"SELECT * FROM published_spending UNION ALL {typed_rows('unprocesse
 SPENDING_INCREMENTAL_LOAD = f"WITH {UNPROCESSED} {best_rows(_APPENDED)}"
 SPENDING_FIRST_LOAD = f"WITH {RECORDS} {best_rows(typed_rows('records'))}"
 SPENDING_APPEND_LOAD = f"WITH {UNPROCESSED} {_APPENDED}"
+
+SPENDING_LOAD_CHANGES = f"""
+WITH {UNPROCESSED},
+earlier AS ({best_rows("SELECT * FROM published_spending")}),
+changed AS ({best_rows(_APPENDED)} EXCEPT SELECT * FROM earlier)
+SELECT changed.*, if(earlier.year IS NULL, 'inserted', 'updated') AS change, earlier.total_spending AS previous_spending
+FROM changed LEFT JOIN earlier ON {same(KEY, "changed", "earlier")}
+"""

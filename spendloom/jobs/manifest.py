@@ -10,10 +10,12 @@ from spendloom.sources.versioned import VersionedTable
 from spendloom.workspace import checkpoint, unique_name
 
 
-def add_to_manifest(manifest: VersionedTable, files: DataFrame) -> None:
-    """Publish the manifest anew, as a single part, with every ``object_key`` of ``files`` in it once."""
+def rewrite_manifest(manifest: VersionedTable, files: DataFrame | None = None) -> None:
+    """Publish the manifest anew as a single part, which also has each ``object_key`` of ``files``, once."""
     current = manifest.latest()
-    everything = manifest.read(current).unionByName(files.select("object_key"), allowMissingColumns=True)
+    everything = manifest.read(current)
+    if files is not None:
+        everything = everything.unionByName(files.select("object_key"), allowMissingColumns=True)
     united = everything.groupBy("object_key").agg(F.min("snapshot_version").alias("snapshot_version"))
     manifest.replace(united, current, **current.notes)
 
@@ -46,7 +48,7 @@ def manifest_update(spark: SparkSession, tables_dir: str, out: str | None = None
     saved = read_table(spark, tables_dir, "manifest_versions")
     report_unreadable_manifests(saved, f"{out}/{unique_name('reports')}")
     files = checkpoint(known_files(saved, read_table(spark, tables_dir, "run_outputs")))
-    add_to_manifest(manifest_table(spark, f"{out}/manifest"), files)
+    rewrite_manifest(manifest_table(spark, f"{out}/manifest"), files)
     return files
 
 

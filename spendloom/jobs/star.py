@@ -4,7 +4,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendloom.operators.joins import lookup
 from spendloom.operators.reshape import wide_to_long
@@ -27,14 +26,24 @@ class Star(NamedTuple):
     spending_facts: DataFrame
 
     def named_facts(self) -> DataFrame:
-        """The facts that find both of their dimensions, with the names that their ids lead to."""
-        named = lookup(self.spending_facts, self.manufacturers.withColumn("has_maker", F.lit(True)), ["manufacturer_id"])
-        named = lookup(named, self.drugs.withColumn("has_drug", F.lit(True)), ["drug_id"])
-        return named.where("has_maker AND has_drug").select(*_IDS, *PRODUCT_YEAR, "total_spending")
+        """The facts with the names that their ids lead to."""
+        named = lookup(lookup(self.spending_facts, self.manufacturers, ["manufacturer_id"]), self.drugs, ["drug_id"])
+        return named.select(*_IDS, *PRODUCT_YEAR, "total_spending")
+
+    def dangling_ids(self) -> DataFrame:
+        """The ids in the facts that their dimension lacks."""
+        drugs, manufacturers = (
+            self.spending_facts.select(id_column).distinct().join(dimension, id_column, "left_anti")
+            for id_column, dimension in zip(_IDS, (self.drugs, self.manufacturers))
+        )
+        return drugs.unionByName(manufacturers, allowMissingColumns=True)
 
 
 def write_star(products: DataFrame, folder: str) -> Star:
-    """Store stored or checkpointed spending histories as facts, with ids in place of names, and both dimensions."""
+    """Store spending histories as facts, with ids in place of names, and both dimensions.
+
+    The histories are read several times, so they should be stored or checkpointed.
+    """
     products, drugs = with_surrogate_key(products, DRUG, "drug_id")
     products, manufacturers = with_surrogate_key(products, ["manufacturer_name"], "manufacturer_id")
     facts = wide_to_long(products, _IDS, ["spending"]).where("spending IS NOT NULL")

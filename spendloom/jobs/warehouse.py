@@ -119,12 +119,14 @@ def _check_keys(models: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str
 
 
 def _check_star(star: Star, staged: Staged) -> None:
-    """Fail unless the facts that find both of their dimensions carry all of the staged figures."""
+    """Fail unless every fact finds both of its dimensions, and the facts carry all of the staged figures."""
 
     def control_totals(rows: DataFrame, column: str) -> tuple[int, float]:
         return tuple(rows.select(F.count(column), F.zeroifnull(F.sum(F.abs(column)))).first())
 
-    stored = control_totals(star.named_facts(), "total_spending")
+    if not star.dangling_ids().isEmpty():
+        raise ModelCheckError("some facts have an id that their dimension lacks")
+    stored = control_totals(star.spending_facts, "total_spending")
     expected = control_totals(wide_to_long(staged.products, [], ["spending"]), "spending")
     if stored[0] != expected[0] or not math.isclose(stored[1], expected[1]):
         raise ModelCheckError(f"the star has (rows, spending) {stored}, but the staged figures have {expected}")

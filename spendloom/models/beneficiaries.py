@@ -6,13 +6,12 @@ How many claims a patient makes in a year depends on the drug and hardly changes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.casts import to_int
 from spendloom.functions.numbers import clamp, positive
-from spendloom.models.series import log_series, middle, minus
+from spendloom.models.series import figure, logs, middle, minus, with_logs
 from spendloom.operators.joins import lookup
 from spendloom.schema import YEARS
 from spendloom.sources.tables import read_table
-from spendloom.workspace import checkpoint
+from spendloom.workspace import checkpoint_and_measure
 
 
 def estimate_beneficiaries(records: DataFrame) -> DataFrame:
@@ -21,25 +20,22 @@ def estimate_beneficiaries(records: DataFrame) -> DataFrame:
     That share is the record's median over the earlier years. Without one it is the mean over the records of the same
     generic, and failing that over all records. The latest count is returned for comparison and used for nothing else.
     """
-    earlier = YEARS[:-1]
-    log_shares = minus(log_series("total_beneficiaries", earlier), log_series("total_claims", earlier))
-    # As a decimal the share sums exactly, so that its means do not depend on the order of the rows.
-    own_share = middle(log_shares).cast("decimal(8,6)")
-    figures = checkpoint(
-        records.select(
-            "row_offset",
-            "gnrc_name",
-            to_int(F.col(f"tot_clms_{YEARS[-1]}")).alias("total_claims"),
-            to_int(F.col(f"tot_benes_{YEARS[-1]}")).alias("actual"),
-            own_share.alias("own_share"),
-        )
+    *earlier, latest = YEARS
+    log_shares = minus(logs("total_beneficiaries", earlier), logs("total_claims", earlier))
+    figures = with_logs(records, ["total_beneficiaries", "total_claims"], earlier).select(
+        "row_offset",
+        "gnrc_name",
+        figure("total_claims", latest).alias("total_claims"),
+        figure("total_beneficiaries", latest).alias("actual"),
+        # As a decimal the share sums exactly, so that its means do not depend on the order of the rows.
+        middle(log_shares).cast("decimal(8,6)").alias("own_share"),
     )
-    overall_share = figures.agg(F.zeroifnull(F.avg("own_share"))).first()[0]
+    figures, overall = checkpoint_and_measure(figures, share=F.zeroifnull(F.avg("own_share")).cast("double"))
     generics = figures.groupBy("gnrc_name").agg(F.avg("own_share").alias("generic_share"))
-    pooled = lookup(figures, generics, ["gnrc_name"])
+
     claims = F.col("total_claims")
-    estimate = claims * F.exp(F.coalesce("own_share", "generic_share", F.lit(overall_share)))
-    return pooled.where(claims > 0).select(
+    estimate = claims * F.exp(F.coalesce("own_share", "generic_share", F.lit(overall["share"])))
+    return lookup(figures.where(claims > 0), generics, ["gnrc_name"]).select(
         "row_offset",
         claims,
         positive(F.col("actual")).alias("actual_beneficiaries"),

@@ -1,43 +1,43 @@
 """A forecast of next year's spending from a record's own trends in spending, price and claims."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.casts import to_float
 from spendloom.functions.numbers import clamp, is_positive, positive
 from spendloom.models.linear import fit_median_regression
-from spendloom.models.series import changes, log_series, middle
+from spendloom.models.series import changes, checkpoint_features, figure, logs, middle, with_logs
+from spendloom.operators.reshape import wide_to_long, yearly
 from spendloom.schema import YEARS
 from spendloom.sources.tables import read_table
-from spendloom.workspace import checkpoint
 
-_KNOWN_YEARS = YEARS[:-1]
-_METRICS = {"spending": "total_spending", "price": "avg_spend_per_dosage_unit", "claims": "total_claims"}
+_TRENDS = {"spending": "total_spending", "price": "avg_spend_per_dosage_unit", "claims": "total_claims"}
+# A trend takes two earlier years, so the third year is the first that can be learnt from.
+_TRAINING_YEARS, _TARGET_YEAR = YEARS[2:-1], YEARS[-1]
 # A change beyond this, as a logarithm, is a one-off or an error and no part of a trend.
 _LARGEST_TREND = 0.7
 
 
-def _histories(records: DataFrame) -> DataFrame:
-    """Each record's last two spending figures, and for each metric the series of its logarithm's earlier changes."""
-    logs = records.select(
-        "row_offset",
-        to_float(F.col(f"tot_spndng_{YEARS[-2]}")).alias("last_spending"),
-        to_float(F.col(f"tot_spndng_{YEARS[-1]}")).alias("actual_spending"),
-        *(log_series(metric, _KNOWN_YEARS).alias(name) for name, metric in _METRICS.items()),
-    )
-    return logs.withColumns({name: changes(name) for name in _METRICS})
-
-
-def _with_trends(histories: DataFrame, steps: Column | int) -> DataFrame:
-    """Replace each series by its typical change over the first ``steps`` changes.
+def _trend_before(metric: str, year: str) -> Column:
+    """The typical yearly change of the metric's logarithm in the years before ``year``."""
+    steps = changes(logs(metric, YEARS[: YEARS.index(year)]))
+    return middle([F.when(F.abs(step) <= _LARGEST_TREND, step) for step in steps])
 
-    Spending is about price times claims, so where one of the three is unknown the others stand in.
-    """
-
-    def trend(name: str) -> Column:
-        return middle(F.filter(F.slice(name, 1, steps), lambda change: F.abs(change) <= _LARGEST_TREND))
 
-    return histories.withColumns({name: trend(name) for name in _METRICS}).withColumns(
+def _histories(records: DataFrame) -> DataFrame:
+    """Each record's last two spending figures, its trends going into each year, and its training years' growth."""
+    years = (*_TRAINING_YEARS, _TARGET_YEAR)
+    columns = {f"{name}_{year}": _trend_before(metric, year) for name, metric in _TRENDS.items() for year in years}
+    columns |= dict(zip(yearly("growth", _TRAINING_YEARS), changes(logs("total_spending", YEARS[1:-1])), strict=True))
+    columns["last_spending"] = figure("total_spending", YEARS[-2])
+    columns["actual_spending"] = positive(figure("total_spending", _TARGET_YEAR))
+    return with_logs(records, list(_TRENDS.values()), YEARS[:-1]).withColumns(columns).select("row_offset", *columns)
+
+
+def _examples(histories: DataFrame, years: Sequence[str], kept: Sequence[str], *labels: str) -> DataFrame:
+    """One row per record and year. Spending is about price times claims, so known trends stand in for unknown ones."""
+    return wide_to_long(histories, kept, [*_TRENDS, *labels], years).withColumns(
         {
             "spending": F.expr("coalesce(spending, price + claims, claims, price, 0)"),
             "price": F.expr("coalesce(price, spending - claims, 0)"),
@@ -52,18 +52,13 @@ def forecast_latest_year(records: DataFrame) -> DataFrame:
     The model learns how growth in the earlier years followed from the trends up to then. The latest year's spending
     is returned for comparison and used for nothing else.
     """
-    histories = checkpoint(_histories(records))
-    past = histories.select("*", F.posexplode("spending").alias("steps", "growth"))
-    examples = _with_trends(past.where("steps > 0 AND growth IS NOT NULL"), F.col("steps"))
-    growth = clamp(fit_median_regression(examples, list(_METRICS), "growth"), -2 * _LARGEST_TREND, 2 * _LARGEST_TREND)
-
-    current = _with_trends(histories.where(is_positive(F.col("last_spending"))), len(_KNOWN_YEARS) - 1)
-    return current.select(
-        "row_offset",
-        "last_spending",
-        positive(F.col("actual_spending")).alias("actual_spending"),
-        (F.col("last_spending") * F.exp(growth)).alias("forecast_spending"),
-    )
+    histories = checkpoint_features(_histories(records))
+    past = _examples(histories, _TRAINING_YEARS, [], "growth").where("growth IS NOT NULL")
+    growth = clamp(fit_median_regression(past, list(_TRENDS), "growth"), -2 * _LARGEST_TREND, 2 * _LARGEST_TREND)
+
+    shown, last = ["row_offset", "last_spending", "actual_spending"], F.col("last_spending")
+    current = _examples(histories.where(is_positive(last)), [_TARGET_YEAR], shown)
+    return current.select(*shown, (last * F.exp(growth)).alias("forecast_spending"))
 
 
 def spending_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

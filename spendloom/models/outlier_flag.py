@@ -1,49 +1,50 @@
 """A model of the source's outlier flag, which marks unit prices that extreme claims have distorted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.numbers import clamp
+from spendloom.functions.numbers import clamp, positive
 from spendloom.models.linear import fit_probability
-from spendloom.models.series import log_series, middle, minus, series
-from spendloom.schema import YEARS
+from spendloom.models.series import logs, middle, with_logs
+from spendloom.operators.reshape import typed_yearly_rows
+from spendloom.schema import CELLS, FIELDS, YEARS
 from spendloom.sources.tables import read_table
 
+_PRICE = "avg_spend_per_dosage_unit"
+_FIGURES = (_PRICE, "total_spending", "total_dosage_units", "total_claims")
+_SIGNALS = ("weighting_gap", "price_shift", "volume")
+_FEATURES = (*_SIGNALS, *(f"{name}_unknown" for name in _SIGNALS))
 _FEATURE_GRID = 0.25
 # Relative differences are taken as logarithms, between what rounding alone causes and what only a typo does.
 _SMALLEST_GAP, _LARGEST_GAP = 0.01, 0.5
 
 
-def _yearly_examples(records: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One row per record and year, with its ``flag`` and the features named in the list. No flag is among them.
+def _gap(one: Column, other: Column) -> Column:
+    return F.log(clamp(F.abs(one - other), _SMALLEST_GAP, _LARGEST_GAP) / _SMALLEST_GAP)
+
+
+def _examples(records: DataFrame, years: tuple[str, ...]) -> DataFrame:
+    """One row per record and year, with its ``outlier_flag`` and the ``_FEATURES``. No flag goes into those.
 
     Extreme claims pull the weighted price away from spending over units and from the record's usual price, and they
     weigh more where claims are few.
     """
-    figures = records.select(
-        "row_offset",
-        series("outlier_flag").alias("flag"),
-        log_series("avg_spend_per_dosage_unit").alias("price"),
-        minus(log_series("total_spending"), log_series("total_dosage_units")).alias("plain_price"),
-        log_series("total_claims").alias("claims"),
-    ).withColumn("usual_price", middle("price"))
-    years = F.arrays_zip(F.lit(list(YEARS)).alias("year"), "flag", "price", "plain_price", "claims")
-    signals = {
-        "weighting_gap": F.log(clamp(F.abs(F.col("price") - F.col("plain_price")), _SMALLEST_GAP, _LARGEST_GAP) / _SMALLEST_GAP),
-        "price_shift": F.log(clamp(F.abs(F.col("price") - F.col("usual_price")), _SMALLEST_GAP, _LARGEST_GAP) / _SMALLEST_GAP),
-        "volume": F.col("claims"),
-    }
-    features = {name: F.zeroifnull(signal) for name, signal in signals.items()}
-    features |= {f"{name}_unknown": signal.isNull().cast("double") for name, signal in signals.items()}
-    return figures.select("row_offset", "usual_price", F.inline(years)).withColumns(features), list(features)
+    wide = with_logs(records, [_PRICE]).select("row_offset", middle(logs(_PRICE)).alias("usual_price"), *CELLS)
+    rows = typed_yearly_rows(wide, [FIELDS[name] for name in (*_FIGURES, "outlier_flag")], years)
+    in_logs = rows.withColumns({name: F.log(positive(F.col(name))) for name in _FIGURES})
+
+    price, spending, units, claims = map(F.col, _FIGURES)
+    signals = dict(zip(_SIGNALS, (_gap(price, spending - units), _gap(price, F.col("usual_price")), claims)))
+    unknown = {f"{name}_unknown": F.isnull(name).cast("double") for name in _SIGNALS}
+    return in_logs.withColumns(signals).withColumns(unknown).fillna(0.0, list(_SIGNALS))
 
 
 def score_latest_flags(records: DataFrame) -> DataFrame:
-    """For each record the chance that its latest flag is true, learnt from the earlier years, beside the actual flag."""
-    examples, features = _yearly_examples(records)
-    is_latest = F.col("year") == YEARS[-1]
-    score = fit_probability(examples.where(~is_latest & F.isnotnull("flag")), features, "flag", _FEATURE_GRID)
-    return examples.where(is_latest).select("row_offset", F.col("flag").alias("actual_flag"), score.alias("score"))
+    """For each record the chance that its latest flag is true, learnt from earlier years, beside the actual flag."""
+    labelled = _examples(records, YEARS[:-1]).where("outlier_flag IS NOT NULL")
+    score = fit_probability(labelled, _FEATURES, "outlier_flag", _FEATURE_GRID)
+    latest = _examples(records, YEARS[-1:])
+    return latest.select("row_offset", F.col("outlier_flag").alias("actual_flag"), score.alias("score"))
 
 
 def outlier_flag_model(spark: SparkSession, tables_dir: str) -> DataFrame:

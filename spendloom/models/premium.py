@@ -7,7 +7,7 @@ The two are refitted in turn, so a manufacturer does not look cheap merely becau
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.numbers import total, total_of_known
+from spendloom.functions.numbers import count_known, total_of_known
 from spendloom.operators.groups import Groups, aggregates_by_broadcast, aggregates_by_window
 from spendloom.operators.joins import JoinSide
 from spendloom.operators.reshape import for_each_year, yearly
@@ -42,7 +42,7 @@ def price_premiums(prices: DataFrame, passes: int = PASSES) -> DataFrame:
     The products of ordinary drugs are laid out by drug once. While the effects are few enough to broadcast, no pass
     shuffles anything but them.
     """
-    known = total(F.isnotnull(price).cast("int") for price in yearly("price")).alias("prices")
+    known = count_known(yearly("price")).alias("prices")
     products = checkpoint(prices.select(*PRODUCT, known, *for_each_year(log_price="ln(price_{year})")))
     drugs, effects = Groups.of(products, DRUG), None
     with cached(drugs.lay_out_ordinary(products)) as by_drug:

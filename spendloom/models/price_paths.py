@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import clamp, total
-from spendloom.functions.once import computed_once
-from spendloom.models.series import log_series
+from spendloom.models.series import logs, with_logs
 from spendloom.schema import YEARS
 from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint
 
 CLUSTERS = 5
 LARGEST_MOVE = 1.5
+_PRICE = "avg_spend_per_dosage_unit"
 _GRID = 0.15
 _RESTARTS = 12
 _MAX_ITERATIONS = 100
@@ -24,11 +24,10 @@ _STEPS = tuple(f"move_{year}" for year in YEARS[1:])
 
 
 def price_paths(records: DataFrame) -> DataFrame:
-    """For records priced in every year, each later year's log price relative to the first, within ``LARGEST_MOVE``."""
-    prices = records.select("row_offset", computed_once(log_series("avg_spend_per_dosage_unit")).alias("prices"))
-    moves = (F.col("prices")[index] - F.col("prices")[0] for index in range(1, len(YEARS)))
-    limited = (clamp(move, -LARGEST_MOVE, LARGEST_MOVE).alias(step) for move, step in zip(moves, _STEPS))
-    return prices.where(F.forall("prices", F.isnotnull)).select("row_offset", *limited)
+    """Each later year's log price relative to the first, within ``LARGEST_MOVE``; null where a price is missing."""
+    first, *later = logs(_PRICE)
+    moves = (clamp(price - first, -LARGEST_MOVE, LARGEST_MOVE).alias(step) for price, step in zip(later, _STEPS))
+    return with_logs(records, [_PRICE]).select("row_offset", *moves)
 
 
 def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarray]:
@@ -44,7 +43,8 @@ def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, clusters: int, see
         odds = weights * distances(centres).min(axis=1)
     for _ in range(_MAX_ITERATIONS):
         nearest = distances(centres).argmin(axis=1)
-        moved = np.array([np.average(points[nearest == i], axis=0, weights=weights[nearest == i]) for i in np.unique(nearest)])
+        members = (nearest == cluster for cluster in np.unique(nearest))
+        moved = np.array([np.average(points[member], axis=0, weights=weights[member]) for member in members])
         if np.array_equal(moved, centres):
             break
         centres = moved
@@ -54,11 +54,13 @@ def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, clusters: int, see
 def _find_centres(paths: DataFrame, clusters: int) -> list[list[float]]:
     """The best centres over all restarts, from the most fallen price to the most risen."""
     cell = F.array(*(F.rint(F.col(step) / _GRID) for step in _STEPS)).alias("cell")
-    cells = sorted(paths.groupBy(cell).agg(F.count("*").alias("paths"), F.array(*map(F.avg, _STEPS)).alias("mean")).collect())
+    mean = F.array(*map(F.avg, _STEPS)).alias("mean")
+    cells = sorted(paths.groupBy(cell).agg(F.count("*").alias("paths"), mean).collect())
     if not cells:
         return [[0.0] * len(_STEPS)]
     points, weights = np.array([row["mean"] for row in cells]), np.array([row["paths"] for row in cells], dtype=float)
-    _, centres = min((_weighted_kmeans(points, weights, clusters, seed) for seed in range(_RESTARTS)), key=lambda fit: fit[0])
+    fits = (_weighted_kmeans(points, weights, clusters, seed) for seed in range(_RESTARTS))
+    _, centres = min(fits, key=lambda fit: fit[0])
     return sorted(centres.tolist(), key=lambda centre: centre[::-1])
 
 
@@ -67,16 +69,16 @@ def _squared_distance(centre: list[float] | list[Column]) -> Column:
 
 
 def cluster_price_paths(records: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Each path's ``cluster_id``, and its Euclidean ``distance`` from the exact mean of that cluster."""
-    paths = checkpoint(price_paths(records))
+    """Each complete path's ``cluster_id``, and its Euclidean ``distance`` from the exact mean of that cluster."""
+    paths = checkpoint(price_paths(records)).dropna()
     choices = [
         F.struct(_squared_distance(centre).alias("distance"), F.lit(number).alias("cluster_id"))
         for number, centre in enumerate(_find_centres(paths, clusters))
     ]
     assigned = paths.withColumn("cluster_id", F.array_min(F.array(*choices))["cluster_id"])
-    means = assigned.groupBy("cluster_id").agg(*(F.avg(step).alias(f"mean_{step}") for step in _STEPS))
-    distance = F.sqrt(_squared_distance([F.col(f"mean_{step}") for step in _STEPS]))
-    return assigned.join(F.broadcast(means), "cluster_id").select("row_offset", "cluster_id", distance.alias("distance"))
+    one_per_cluster = assigned.groupBy("cluster_id").agg(*(F.avg(step).alias(f"mean_{step}") for step in _STEPS))
+    distance = F.sqrt(_squared_distance([F.col(f"mean_{step}") for step in _STEPS])).alias("distance")
+    return assigned.join(F.broadcast(one_per_cluster), "cluster_id").select("row_offset", "cluster_id", distance)
 
 
 def price_path_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

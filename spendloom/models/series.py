@@ -1,48 +1,64 @@
-"""A record's yearly figures as arrays, oldest year first, with null for a year that has no usable figure."""
+"""A record's yearly figures as a list of columns, oldest year first, with null for a year without a usable figure.
+
+Plain columns stay in generated code, which the lambdas of Spark's array functions do not.
+"""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.casts import convert
-from spendloom.functions.numbers import positive
-from spendloom.schema import METRICS, YEARS
+from spendloom.functions.numbers import count_known, positive
+from spendloom.operators.reshape import yearly
+from spendloom.schema import FIELDS, YEARS
+from spendloom.session import default_settings
+from spendloom.workspace import checkpoint
+
+Series = Sequence[Column]
+
+
+def figure(metric: str, year: str) -> Column:
+    """A wide record's cell of the metric with this published name, converted as for publishing."""
+    field = FIELDS[metric]
+    return convert(F.col(f"{field.cell}_{year}"), field.type)
 
-_METRICS = {metric.published: metric for metric in METRICS}
 
+def with_logs(records: DataFrame, metrics: Sequence[str], years: Sequence[str] = YEARS) -> DataFrame:
+    """Add the logarithms of the metrics' finite positive figures, for ``logs`` to refer to."""
+    return records.withColumns(
+        {f"log_{metric}_{year}": F.log(positive(figure(metric, year))) for metric in metrics for year in years}
+    )
 
-def series(metric: str, years: Sequence[str] = YEARS) -> Column:
-    """A wide record's cells of the metric with this published name, converted as for publishing."""
-    field = _METRICS[metric]
-    return F.transform(F.array(*(f"{field.cell}_{year}" for year in years)), lambda cell: convert(cell, field.type))
 
+def checkpoint_features(features: DataFrame) -> DataFrame:
+    """``checkpoint`` for features of many cells, whose code Spark would put in one method too long for the JIT."""
+    with default_settings(features.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
+        return checkpoint(features)
 
-def log_series(metric: str, years: Sequence[str] = YEARS) -> Column:
-    """The logarithms of the finite positive figures in ``series``."""
-    return F.transform(series(metric, years), lambda figure: F.log(positive(figure)))
 
+def logs(metric: str, years: Sequence[str] = YEARS) -> Series:
+    """The series that ``with_logs`` added for a metric."""
+    return [F.col(name) for name in yearly(f"log_{metric}", years)]
 
-def minus(left: Column | str, right: Column | str) -> Column:
+
+def minus(left: Series, right: Series) -> Series:
     """The difference of two series, year by year."""
-    return F.zip_with(left, right, lambda one, other: one - other)
+    return [one - other for one, other in zip(left, right, strict=True)]
 
 
-def changes(values: Column | str) -> Column:
+def changes(values: Series) -> Series:
     """Each year's difference from the year before, from the second year on."""
-    steps = F.size(values) - 1
-    return minus(F.slice(values, 2, steps), F.slice(values, 1, steps))
+    return [value - previous for previous, value in pairwise(values)]
 
 
-def middle(values: Column | str) -> Column:
+def middle(values: Series) -> Column:
     """The median of the known values in a series; null if there are none."""
-
-    def of_sorted(known: Column) -> Column:
-        return (F.get(known, F.shiftright(F.size(known) - 1, 1)) + F.get(known, F.shiftright(F.size(known), 1))) / 2
-
-    return F.transform(F.array(F.sort_array(F.array_compact(values))), of_sorted)[0]
+    nulls_last, known = F.sort_array(F.array(*values), asc=False), count_known(values)
+    return (F.get(nulls_last, F.shiftright(known - 1, 1)) + F.get(nulls_last, F.shiftright(known, 1))) / 2
 
 
-def largest_size(values: Column | str) -> Column:
+def largest_size(values: Series) -> Column:
     """The largest absolute value in a series; null if none is known."""
-    return F.array_max(F.transform(values, F.abs))
+    return F.greatest(*map(F.abs, values))

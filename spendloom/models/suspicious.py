@@ -13,59 +13,71 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.casts import is_blank
-from spendloom.functions.numbers import clamp, positive
-from spendloom.models.series import changes, largest_size, middle, minus, series
+from spendloom.functions.numbers import count_known, total
+from spendloom.models.series import (
+    Series,
+    changes,
+    checkpoint_features,
+    figure,
+    largest_size,
+    logs,
+    middle,
+    minus,
+    with_logs,
+)
 from spendloom.operators.groups import with_group_aggregates
-from spendloom.schema import BASE_FIELDS, METRICS, PRODUCT, YEARS
+from spendloom.operators.reshape import yearly
+from spendloom.schema import METRICS, NAME_FIELDS, PRODUCT, YEARS
 from spendloom.sources.tables import read_table
-from spendloom.workspace import checkpoint
 
 _AMOUNTS = tuple(metric for metric in METRICS if metric.type != "boolean")
 # Signals are counted in bins that each reach a fifth further than the last. Bin 0 is what rounding alone explains.
 _NOISE, _BIN_FACTOR, _BINS = 0.01, 1.2, 48
 
 
-def _signals() -> dict[str, Column]:
-    """Each signal's worst year, from series of logarithms under the published names."""
-
-    def misstated(average: str, count: str) -> Column:
-        return largest_size(minus(average, minus("total_spending", count)))
+def _off_usual(values: Series) -> Column:
+    usual = middle(values)
+    return F.greatest(F.greatest(*values) - usual, usual - F.least(*values))
 
-    def off_usual(values: Column) -> Column:
-        return largest_size(minus(values, F.array_repeat(middle(values), len(YEARS))))
 
+def _signals() -> dict[str, Column]:
+    """Each signal in the record's worst year."""
+    spending, units, claims, beneficiaries, price, per_claim, per_beneficiary = (
+        logs(metric.published) for metric in _AMOUNTS
+    )
+    unusable = [
+        F.when(logarithm.isNull() & ~is_blank(F.col(cell)), True)
+        for metric in _AMOUNTS
+        for logarithm, cell in zip(logs(metric.published), yearly(metric.cell))
+    ]
     return {
-        "unit_price_mismatch": misstated("avg_spend_per_dosage_unit", "total_dosage_units"),
-        "claim_average_mismatch": misstated("avg_spend_per_claim", "total_claims"),
-        "beneficiary_average_mismatch": misstated("avg_spend_per_beneficiary", "total_beneficiaries"),
-        "spending_jump": off_usual(changes("total_spending")),
-        "claim_cost_jump": off_usual(minus("total_spending", "total_claims")),
-        "claim_size_jump": off_usual(minus("total_dosage_units", "total_claims")),
-        "more_beneficiaries_than_claims": F.array_max(minus("total_beneficiaries", "total_claims")),
-        "unusable_cells": F.col("filled_cells") - F.size(F.array_compact(F.concat(*(metric.published for metric in _AMOUNTS)))),
+        "unit_price_mismatch": largest_size(minus(price, minus(spending, units))),
+        "claim_average_mismatch": largest_size(minus(per_claim, minus(spending, claims))),
+        "beneficiary_average_mismatch": largest_size(minus(per_beneficiary, minus(spending, beneficiaries))),
+        "spending_jump": _off_usual(changes(spending)),
+        "claim_cost_jump": _off_usual(minus(spending, claims)),
+        "claim_size_jump": _off_usual(minus(units, claims)),
+        "more_beneficiaries_than_claims": F.greatest(*minus(beneficiaries, claims)),
+        "unusable_cells": count_known(unusable),
     }
 
 
+def _bin(signal: Column) -> Column:
+    return F.least(F.greatest(F.ceil(F.log(_BIN_FACTOR, signal / _NOISE)), F.lit(0)), F.lit(_BINS - 1)).cast("int")
+
+
 def _binned_signals(records: DataFrame, signals: dict[str, Column]) -> DataFrame:
-    """Each record's names and yearly ``spending``, with the ``bins`` of its signals."""
-    cells = F.expr("array(" + ", ".join(f"{metric.cell}_{year}" for metric in _AMOUNTS for year in YEARS) + ")")
-    figures = records.select(
+    """Each record's names and yearly spending, with the ``bins`` of its signals."""
+    return with_logs(records, [metric.published for metric in _AMOUNTS]).select(
         "row_offset",
-        *(F.col(field.cell).alias(field.published) for field in BASE_FIELDS if field.published in PRODUCT),
-        F.size(F.filter(cells, lambda cell: ~is_blank(cell))).alias("filled_cells"),
-        *(series(metric.published).alias(metric.published) for metric in _AMOUNTS),
+        *(F.col(field.cell).alias(field.published) for field in NAME_FIELDS),
+        *(figure("total_spending", year).alias(f"spending_{year}") for year in YEARS),
+        F.array(*map(_bin, signals.values())).alias("bins"),
     )
-    logs = {metric.published: F.transform(metric.published, lambda figure: F.log(positive(figure))) for metric in _AMOUNTS}
-
-    def bin_of(signal: Column) -> Column:
-        return F.zeroifnull(clamp(F.ceil(F.log(_BIN_FACTOR, signal / _NOISE)), 0, _BINS - 1)).cast("int")
-
-    bins = F.transform(F.array(*signals.values()), bin_of)
-    return figures.withColumns(logs | {"spending": F.col("total_spending")}).select("row_offset", *PRODUCT, "spending", bins.alias("bins"))
 
 
 def _surprise_table(binned: DataFrame, signal_count: int) -> np.ndarray:
-    """The surprise of each signal's each bin, from a histogram of fixed size."""
+    """The surprise of each bin of each signal, from a histogram of fixed size."""
     counts = np.zeros((signal_count, _BINS))
     for signal, bin_, count in binned.select(F.posexplode("bins")).groupBy("pos", "col").count().collect():
         counts[signal, bin_] = count
@@ -75,25 +87,26 @@ def _surprise_table(binned: DataFrame, signal_count: int) -> np.ndarray:
 
 def _with_wins_merge(binned: DataFrame) -> DataFrame:
     """Add whether a record has its product's highest spending in a year for which another record states less."""
-    places = range(len(YEARS))
-    extremes = {f"{end}_{place}": F.expr(f"{end}(spending[{place}])") for end in ("min", "max") for place in places}
-    compared = with_group_aggregates(binned, PRODUCT, **extremes)
-    wins = " OR ".join(f"(spending[{place}] = max_{place} AND max_{place} > min_{place})" for place in places)
-    return compared.withColumn("wins_merge", F.expr(f"({wins}) IS TRUE"))
+    extremes = {f"{end}_{year}": F.expr(f"{end}(spending_{year})") for end in ("min", "max") for year in YEARS}
+    wins = " OR ".join(f"(spending_{year} = max_{year} AND max_{year} > min_{year})" for year in YEARS)
+    return with_group_aggregates(binned, PRODUCT, **extremes).withColumn("wins_merge", F.expr(f"({wins}) IS TRUE"))
 
 
 def score_records(records: DataFrame) -> DataFrame:
     """Each record's ``score``, from 0 upward, its ``main_reason``, and whether it ``wins_merge`` over lower figures."""
     signals = _signals()
-    binned = checkpoint(_binned_signals(records, signals))
-    table = F.from_json(F.lit(json.dumps(_surprise_table(binned, len(signals)).tolist())), "array<array<double>>")
-    scored = _with_wins_merge(binned).withColumn("surprises", F.zip_with(table, "bins", F.get))
-    worst = F.array_max("surprises")
-    reason = F.element_at(F.lit(list(signals)), F.array_position("surprises", worst).cast("int"))
+    binned = checkpoint_features(_binned_signals(records, signals))
+    surprises = {
+        name: F.from_json(F.lit(json.dumps(by_bin)), "array<double>")[F.col("bins")[place]]
+        for place, (name, by_bin) in enumerate(zip(signals, _surprise_table(binned, len(signals)).tolist()))
+    }
+    worst = F.greatest(*surprises)
+    reason = F.coalesce(*(F.when(F.col(name) == worst, name) for name in surprises))
+    scored = _with_wins_merge(binned).withColumns(surprises)
     return scored.select(
         "row_offset",
         *PRODUCT,
-        F.aggregate("surprises", F.lit(0.0), lambda so_far, surprise: so_far + surprise).alias("score"),
+        total(map(F.col, surprises)).alias("score"),
         F.when(worst > 0, reason).alias("main_reason"),
         "wins_merge",
     )

@@ -1,14 +1,17 @@
-"""The keep-highest rule. It is a total order on rows, so merging is idempotent and its order does not matter."""
+"""Deduplication. The keep-highest rule is a total order on rows, so merges can be repeated and reordered freely."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.operators.groups import group_by_hash_first
+from spendloom.operators.reshape import long_to_wide, wide_to_long
 
 
-def ranked_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+def _ranked_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     """A struct of all columns but the keys, which sorts by ``order`` first and ties only with an identical row.
 
     Spark orders 0.0 and -0.0 as equal, so a last field tells apart the rows that differ in nothing else.
@@ -19,15 +22,53 @@ def ranked_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Co
     return F.struct(*order, *others, F.expr(" + ".join(["0", *bits])).alias("_negative_zeros"))
 
 
+def _unpacked(best: DataFrame, columns: Sequence[str], count_as: str | None) -> DataFrame:
+    fields = [f"`{name}`" if name in best.columns else f"_row.`{name}`" for name in columns]
+    return best.selectExpr(*fields, *([f"_count AS `{count_as}`"] if count_as else []))
+
+
 def keep_highest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Each key's row that is highest in the ``order`` columns: NaN above every number, null below.
 
     Null keys are alike, and the remaining columns break ties. ``count_as`` names an extra column that counts the
     key's rows. This is an aggregation and not a window, so a hot key shrinks to a row per task before the shuffle.
     """
-    counts = [count_as] if count_as else []
-    ranked = rows.select(*keys, ranked_row(rows, keys, order).alias("_row"))
-    best = group_by_hash_first(ranked, keys).agg(
-        F.max("_row").alias("_row"), *(F.count("*").alias(name) for name in counts)
-    )
-    return best.selectExpr(*(f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns), *counts)
+    ranked = rows.select(*keys, _ranked_row(rows, keys, order).alias("_row"))
+    best = group_by_hash_first(ranked, keys).agg(F.max("_row").alias("_row"), F.count("*").alias("_count"))
+    return _unpacked(best, rows.columns, count_as)
+
+
+def keep_highest_of_each_year(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+) -> DataFrame:
+    """``keep_highest`` by ``keys`` and ``year``, in which the years of a key cross the shuffle together."""
+    ranked = rows.select(*keys, "year", _ranked_row(rows, [*keys, "year"], order).alias("_row"))
+    years_side_by_side = long_to_wide(ranked, keys, _row="max(_row)", _count="count(*)")
+    best = wide_to_long(years_side_by_side, keys, ["_row", "_count"]).where("_count > 0")
+    return _unpacked(best, rows.columns, count_as)
+
+
+def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The highest row of each key in ``new``, unless ``old`` has the same one.
+
+    The struct ``previous`` holds the other columns of the key's highest old row; it is null for a new key.
+    """
+    row = _ranked_row(new, keys, order)
+    sides = [old.select(*keys, row.alias("previous")), new.select(*keys, row.alias("_row"))]
+    both = group_by_hash_first(sides[0].unionByName(sides[1], allowMissingColumns=True), keys)
+    compared = both.agg(F.max("_row").alias("_row"), F.max("previous").alias("previous"))
+    return _unpacked(compared.where("_row IS NOT NULL AND NOT _row <=> previous"), [*new.columns, "previous"], None)
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of the ``key`` column, for streams in which a single row may come a great many times.
+
+    On a stream ``dropDuplicates`` shuffles every row. Each task therefore first drops the copies within each Arrow
+    batch, so that a hot key sends on one row in 10,000.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates([key])

@@ -19,10 +19,11 @@ _BYTES_PER_FIELD = 16
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
-def _row_bytes(rows: DataFrame) -> Column:
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for about how much memory the columns of ``rows`` take in a broadcast."""
     variable = [name for name, type_ in rows.dtypes if type_.startswith(_VARIABLE_WIDTH)]
     lengths = [f"zeroifnull(octet_length(string(`{name}`)))" for name in variable]
-    return F.expr(" + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *lengths]))
+    return F.zeroifnull(F.sum(F.expr(" + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *lengths]))))
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,8 @@ class JoinSide:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        rows, measured = checkpoint_and_measure(rows, size_bytes=F.sum(_row_bytes(rows)))
-        return cls(rows, measured["size_bytes"] or 0)
+        rows, measured = checkpoint_and_measure(rows, size_bytes=total_bytes(rows))
+        return cls(rows, measured["size_bytes"])
 
     @property
     def is_small(self) -> bool:
@@ -66,8 +67,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return JoinSide.of(table).lookup(rows, keys)
 
 
+def key_hashes(rows: DataFrame, keys: Sequence[str]) -> JoinSide:
+    """The distinct ``KEY_HASH`` values of the rows: eight bytes for a key, however long its names are."""
+    return JoinSide.of(rows.select(F.xxhash64(*keys).alias(KEY_HASH)).distinct())
+
+
 def split_by_hashes(table: DataFrame, hashes: JoinSide, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The table's rows that may have one of the keys whose ``KEY_HASH`` is given, and those that cannot.
+    """The table's rows that may have one of the keys whose ``key_hashes`` are given, and those that cannot.
 
     The table is not shuffled. If there are too many hashes to broadcast, every row may.
     """

@@ -46,8 +46,11 @@ def wide_to_long(
 def long_to_wide(long: DataFrame, keys: Sequence[str], years: Sequence[str] = YEARS, **aggregates: str) -> DataFrame:
     """One row per key, in which ``{name}_{year}`` is the named SQL aggregate over the key's rows of that year.
 
-    Unlike ``pivot`` this takes a single shuffle, which a key crosses once and not once a year.
+    Unlike ``pivot`` this takes a single shuffle, which a key crosses once and not once a year. A row of any other
+    year is an error, so that a new release is not silently left out.
     """
+    unexpected = F.raise_error(F.concat(F.lit(f"expected the years {', '.join(years)} and found "), "year"))
+    long = long.where(F.when(F.col("year").isin(*years), True).otherwise(unexpected))
     filtered = {name: aggregate + " FILTER (WHERE year = '{year}')" for name, aggregate in aggregates.items()}
     return group_by_hash_first(long, keys).agg(*for_each_year(years, **filtered)).drop(KEY_HASH)
 

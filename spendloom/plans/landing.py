@@ -21,6 +21,8 @@ from spendloom.sources.reports import output_folder, set_aside, write_json_array
 from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint
 
+STATUSES = ("ignored", "already_processed", "unreadable", "loaded")
+
 
 def describe_objects(objects: DataFrame, folder: str = PAGE_FOLDER) -> DataFrame:
     """The objects under ``folder``, with the range and the date that a page file's name states."""
@@ -86,9 +88,9 @@ def load_outlook(objects: DataFrame, processed: DataFrame, folder: str = PAGE_FO
 
 def totals_by_status(outlook: DataFrame) -> DataFrame:
     """Files, bytes and rows for each of the four statuses, with zeros for one that no object has."""
-    zeros = outlook.sparkSession.sql("SELECT explode(array('ignored', 'already_processed', 'unreadable', 'loaded')), 0, 0, 0")
+    zeros = outlook.sparkSession.sql(f"SELECT explode(array{STATUSES}), 0, 0, 0")
     files = outlook.selectExpr("status", "1 AS file_count", "size_bytes AS total_bytes", "long_rows").union(zeros)
-    return files.groupBy("status").agg(*(F.sum(name).alias(name) for name in ("file_count", "total_bytes", "long_rows")))
+    return files.groupBy("status").agg(*(F.sum(name).alias(name) for name in files.columns[1:]))
 
 
 def landed_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +101,8 @@ def landed_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_offset(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Find the offset at which the next extract resumes, from names alone; malformed names are set aside."""
     names = extract_names(read_table(spark, tables_dir, "landed_files"))
-    set_aside(names.where("end_offset IS NULL").select("object_key"), output_folder(spark, out, "resume"), "malformed_names")
+    malformed = names.where("end_offset IS NULL").select("object_key")
+    set_aside(malformed, output_folder(spark, out, "resume"), "malformed_names")
     return resume_point(names)
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.operators.joins import lookup
 from spendloom.operators.reshape import long_to_wide, typed_yearly_rows, wide_to_long
 from spendloom.operators.split_window import AddMeasures, SplitWindow, max_before, next_value, over_groups, sum_before
 from spendloom.schema import PRODUCT, PRODUCT_YEAR, SPENDING_FIELDS
-from spendloom.sources.manifests import is_readable, keys_in_manifest, reported_files
+from spendloom.sources.archive import Archive
+from spendloom.sources.manifests import is_readable, keys_in_manifest, listed_files, reported_files
 from spendloom.sources.pages import read_page_files, wide_records
 from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint
@@ -52,14 +54,34 @@ def waiting_times(pages: DataFrame, run_outputs: DataFrame) -> DataFrame:
     )
 
 
+def _offers_by_file(pages: DataFrame, file_columns: list[str]) -> DataFrame:
+    """One checkpointed row per page and product, with its highest ``total_spending_{year}`` there."""
+    rows = typed_yearly_rows(wide_records(pages, *file_columns, fields=SPENDING_FIELDS), SPENDING_FIELDS)
+    return checkpoint(long_to_wide(rows, [*PRODUCT, *file_columns], total_spending="max(total_spending)"))
+
+
+def lost_figures(processed_pages: DataFrame, published: DataFrame) -> DataFrame:
+    """The pages with figures that the published table should have by the keep-highest rule, and does not.
+
+    Of a page's ``key_count`` products and years, ``missing_keys`` have no row and ``lower_keys`` only less spending.
+    """
+    standing = long_to_wide(published, PRODUCT, published="max(total_spending)", is_published="bool_or(true)")
+    compared = lookup(_offers_by_file(processed_pages, ["object_key"]), standing, PRODUCT)
+    keys = wide_to_long(compared, ["object_key"], ["total_spending", "published", "is_published"])
+    files = keys.groupBy("object_key").agg(
+        F.count("*").alias("key_count"),
+        F.expr("count_if(is_published IS NULL) AS missing_keys"),
+        F.expr("count_if(is_published AND NOT published <=> greatest(published, total_spending)) AS lower_keys"),
+    )
+    return files.where("missing_keys + lower_keys > 0")
+
+
 def figure_versions(pages: DataFrame) -> DataFrame:
     """The successive values that the keep-highest rule gives each product's yearly spending as pages land.
 
     One product can be in every file, so the offers of such a product are scanned in slices.
     """
     arrival = ["landed_at", "object_key"]
-    rows = typed_yearly_rows(wide_records(pages, *arrival, fields=SPENDING_FIELDS), SPENDING_FIELDS)
-    by_file = checkpoint(long_to_wide(rows, [*PRODUCT, *arrival], total_spending="max(total_spending)"))
 
     def versions_among(offers: DataFrame, add_measures: AddMeasures) -> DataFrame:
         # In a struct a null spending is the lowest offer, which is not the same as no earlier offer.
@@ -67,7 +89,7 @@ def figure_versions(pages: DataFrame) -> DataFrame:
         raises = add_measures(offers, standing=max_before(offer)).where(standing.isNull() | (offer > standing))
         return add_measures(raises, earlier=sum_before(F.lit(1)), valid_to=next_value(F.col("landed_at")))
 
-    offers = wide_to_long(by_file, [*PRODUCT, *arrival], ["total_spending"])
+    offers = wide_to_long(_offers_by_file(pages, arrival), [*PRODUCT, *arrival], ["total_spending"])
     return over_groups(offers, PRODUCT_YEAR, arrival, versions_among).selectExpr(
         *PRODUCT_YEAR,
         "int(earlier + 1) AS version_no",
@@ -91,3 +113,10 @@ def file_processing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give the history of each published figure: which landed file set it, and how long it stood."""
     return figure_versions(read_page_files(spark, tables_dir))
+
+
+def lost_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find files that are marked processed although the published table lacks their figures, so need reloading."""
+    processed = listed_files(read_table(spark, tables_dir, "manifest_versions")).select("object_key").distinct()
+    pages = Archive(read_page_files(spark, tables_dir)).read(processed)
+    return lost_figures(pages, read_table(spark, tables_dir, "published_spending"))

@@ -1,6 +1,6 @@
 """The histories of manifests, files and figures in DuckDB SQL."""
 
-from spendloom.common_sql import KEY, LISTED, PAGES, RECORDS, REPORTED, typed_rows
+from spendloom.common_sql import KEY, LISTED, PAGES, RECORDS, REPORTED, same, typed_rows
 
 MANIFEST_REGRESSIONS = f"""
 WITH {LISTED},
@@ -37,3 +37,16 @@ SELECT {KEY}, (row_number() OVER arrival)::int AS version_no, total_spending, ob
        landed_at AS valid_from, lead(landed_at) OVER arrival AS valid_to
 FROM raises WINDOW arrival AS (PARTITION BY {KEY} ORDER BY landed_at, object_key)
 """
+
+LOST_LOAD_AUDIT = f"""
+WITH {RECORDS}, {LISTED},
+processed AS (SELECT * FROM records SEMI JOIN listed USING (object_key)),
+offers AS (
+    SELECT object_key, {KEY}, max(total_spending) AS spending
+    FROM ({typed_rows("processed", "object_key")}) GROUP BY ALL),
+stored AS (SELECT {KEY}, max(total_spending) AS spending FROM published_spending GROUP BY ALL)
+SELECT object_key, count(*) AS key_count, count(*) - count(stored.year) AS missing_keys,
+       count(stored.year) FILTER (coalesce(offers.spending > stored.spending, offers.spending NOTNULL)) AS lower_keys
+FROM offers LEFT JOIN stored ON {same(KEY, "offers", "stored")}
+GROUP BY object_key HAVING missing_keys + lower_keys > 0
+"""

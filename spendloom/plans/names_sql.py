@@ -43,7 +43,8 @@ DRUG_FAMILIES = f"""
 WITH RECURSIVE drugs AS (
     SELECT * FROM (SELECT {DRUG} FROM published_spending UNION SELECT brnd_name, gnrc_name FROM source_records)
     WHERE brand_name != '' AND generic_name != ''),
-links AS (SELECT DISTINCT a.generic_name AS one, b.generic_name AS other FROM drugs AS a JOIN drugs AS b USING (brand_name)),
+links AS (
+    SELECT DISTINCT a.generic_name AS one, b.generic_name AS other FROM drugs AS a JOIN drugs AS b USING (brand_name)),
 reach AS (
     SELECT generic_name, generic_name AS reached FROM drugs
     UNION SELECT generic_name, other FROM reach JOIN links ON reached = one)

@@ -9,9 +9,9 @@ from spendloom.schema import CELLS, SOURCE_FIELD_NAMES
 from spendloom.sources.pages import (
     count_records,
     field_names,
-    field_values,
     indexed_records,
     read_page_files,
+    record_shapes,
     records_at_offsets,
 )
 from spendloom.sources.reports import output_folder, set_aside
@@ -49,16 +49,10 @@ def repeated_pages(pages: DataFrame) -> DataFrame:
 
 
 def field_usage(pages: DataFrame) -> DataFrame:
-    """For each field that is expected or occurs: in how many files and records, how often not as a string, and when."""
-    records = pages.select("object_key", "landed_at", F.explode(field_values(F.col("body"))).alias("record"))
+    """For each field that is expected or occurs: in how many files and records, how often typed, and when."""
+    records = pages.select("object_key", "landed_at", F.inline(record_shapes(F.col("body"))))
     # The records of a page nearly all have the same shape, so shapes are counted before their fields are spread out.
-    shapes = records.groupBy(
-        "object_key",
-        "landed_at",
-        F.map_keys("record").alias("fields"),
-        F.expr("filter(map_entries(record), field -> schema_of_variant(field.value) NOT IN ('STRING', 'VOID')).key AS typed"),
-    ).agg(F.count("*").alias("records"))
-    shapes = checkpoint(shapes)
+    shapes = checkpoint(records.groupBy(*records.columns).agg(F.count("*").alias("records")))
     all_records = shapes.agg(F.zeroifnull(F.sum("records"))).first()[0]
 
     seen = (

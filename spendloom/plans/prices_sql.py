@@ -28,7 +28,8 @@ cells AS (SELECT unnest(['branded', 'unbranded']) AS segment, range::varchar AS
 links AS (
     SELECT segment, year, count(price) AS matched_products, sum(price * old_units) / sum(old_spending) AS link
     FROM cells LEFT JOIN (SELECT * FROM pairs WHERE price * old_price > 0) USING (segment, year) GROUP BY ALL)
-SELECT *, if(count(link) OVER so_far = year::int - 2018, 100 * coalesce(product(link) OVER so_far, 1), NULL) AS price_index
+SELECT *,
+       if(count(link) OVER so_far = year::int - 2018, 100 * coalesce(product(link) OVER so_far, 1), NULL) AS price_index
 FROM links WINDOW so_far AS (PARTITION BY segment ORDER BY year)
 """
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.casts import convert, has_fraction, is_blank, to_float
-from spendloom.functions.numbers import MAGNITUDE_BANDS, finite, magnitude_band, positive
-from spendloom.operators.reshape import for_each_year, typed_yearly_rows, wide_to_long
+from spendloom.functions.numbers import MAGNITUDE_BANDS, finite, magnitude_band, positive, total
+from spendloom.operators.reshape import for_each_year, typed_yearly_rows, wide_to_long, yearly
 from spendloom.plans.figures import spending_histories
-from spendloom.schema import DRUG, GROWTH_FIELDS, METRICS, OVERALL, PRODUCT_YEAR, PUBLISHED_COLUMNS, PUBLISHED_TYPES, YEARS
+from spendloom.schema import DRUG, FIELDS, GROWTH_FIELDS, METRICS, NUMERIC_FIELDS, OVERALL, PRODUCT_YEAR, YEARS
 from spendloom.sources.reports import output_folder, set_aside
 from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint
@@ -16,18 +16,20 @@ _CONVERTED_CELLS = {field.cell: field.type for field in GROWTH_FIELDS} | {
     f"{metric.cell}_{year}": metric.type for year in YEARS for metric in METRICS
 }
 _CELL_FATES = ("null", "blank", "lost", "truncated", "kept")
-_NUMERIC_COLUMNS = tuple(name for name, type_ in PUBLISHED_TYPES.items() if type_ in ("float", "int"))
 
+# Each stated average with the count that it divides spending by, and each growth rate with the year that it starts in.
+_AVERAGES = {"avg_spend_per_claim": "total_claims", "avg_spend_per_beneficiary": "total_beneficiaries"}
+_GROWTH_SINCE = {field.cell: year for field, year in zip(GROWTH_FIELDS, (YEARS[0], YEARS[-2]))}
 # How far a stated figure may be from the computed one: a fixed margin, plus a share of the figure.
 TOTAL_MARGIN, TOTAL_SHARE = 1.0, 0.001
 DERIVED_MARGIN, DERIVED_SHARE = 0.005, 0.01
 
 
 def cell_fates(records: DataFrame) -> DataFrame:
-    """One row per converted cell: ``row_offset``, ``column_name``, ``raw_text`` and what becomes of it, its ``fate``."""
+    """One row per converted cell: ``row_offset``, ``column_name``, ``raw_text`` and its ``fate`` in the conversion."""
     listed = ", ".join(f"'{cell}', '{type_}', {cell}" for cell, type_ in _CONVERTED_CELLS.items())
-    cells = records.selectExpr("row_offset", f"stack({len(_CONVERTED_CELLS)}, {listed}) AS (column_name, type, raw_text)")
-    text, type_ = F.col("raw_text"), F.col("type")
+    cells = records.selectExpr("row_offset", f"stack({len(_CONVERTED_CELLS)}, {listed}) AS (column_name, type, text)")
+    text, type_ = F.col("text"), F.col("type")
     is_lost = F.coalesce(*(F.when(type_ == name, convert(text, name).isNull()) for name in ("float", "int", "boolean")))
     fate = (
         F.when(text.isNull(), "null")
@@ -35,7 +37,7 @@ def cell_fates(records: DataFrame) -> DataFrame:
         .when((type_ == "int") & has_fraction(text), "truncated")
         .otherwise("kept")
     )
-    return cells.select("row_offset", "column_name", text, fate.alias("fate"))
+    return cells.select("row_offset", "column_name", text.alias("raw_text"), fate.alias("fate"))
 
 
 def tally_conversions(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,20 +53,19 @@ def tally_conversions(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def repeated_keys(published: DataFrame) -> DataFrame:
     """The products and years with several rows, and the spending that all but their highest row add to a plain sum."""
     spending = finite(F.col("total_spending"))
-    different = published.groupBy(*PUBLISHED_COLUMNS).agg(F.count("*").alias("copies"))
-    different = different.withColumns({"spending": spending, "band": magnitude_band(spending)})
-    band_sums = ", ".join(f"{band}, sum(if(band = {band}, spending * copies, 0))" for band in MAGNITUDE_BANDS)
-    keys = different.groupBy(*PRODUCT_YEAR).agg(
+    different = published.groupBy(*published.columns).agg(F.count("*").alias("copies"))
+    banded = different.withColumns({"spending": spending, "band": magnitude_band(spending)})
+    keys = banded.groupBy(*PRODUCT_YEAR).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
         F.min("spending").cast("float").alias("lowest_spending"),
         F.max("spending").cast("float").alias("highest_spending"),
-        F.expr(f"map({band_sums}) AS band_sums"),
+        F.max_by("band", "spending").alias("highest_band"),
+        *(F.expr(f"sum(if(band = {band}, spending * copies, 0)) AS `band {band}`") for band in MAGNITUDE_BANDS),
     )
-    highest = F.col("highest_spending")
-    rest = F.transform_values("band_sums", lambda band, amount: amount - F.when(band == magnitude_band(highest), highest).otherwise(0))
-    excess = F.when(highest.isNotNull(), F.aggregate(F.map_values(rest), F.lit(0.0), lambda so_far, amount: so_far + amount))
-    return keys.where("row_count > 1").withColumn("excess_spending", excess).drop("band_sums")
+    excess = total(F.expr(f"`band {band}` - highest_spending * int(highest_band = {band})") for band in MAGNITUDE_BANDS)
+    figures = ["row_count", "distinct_rows", "lowest_spending", "highest_spending", excess.alias("excess_spending")]
+    return keys.where("row_count > 1").select(*PRODUCT_YEAR, *figures)
 
 
 def reconcile_totals(products: DataFrame) -> DataFrame:
@@ -87,41 +88,45 @@ def reconcile_totals(products: DataFrame) -> DataFrame:
     return stated.select(*DRUG, "year", *figures, verdict.alias("verdict"))
 
 
-def misstated_figures(records: DataFrame) -> DataFrame:
-    """The stated averages and growth rates that are too far from what the record's other cells give."""
+def _check(column_name: Column, stated: Column, computed: Column) -> Column:
+    stated = finite(stated)
+    return F.struct(column_name.alias("column_name"), stated.alias("stated_value"), computed.alias("computed_value"))
 
-    def check(column_name: Column, stated: Column, computed: Column) -> Column:
-        return F.struct(column_name.alias("column_name"), finite(stated).alias("stated_value"), computed.alias("computed_value"))
 
-    def average(cell: str, stated: str, count: str) -> Column:
-        computed = finite(F.col("total_spending")) / positive(F.col(count))
-        return check(F.concat(F.lit(f"{cell}_"), "year"), F.col(stated), computed)
+def _average_checks(records: DataFrame) -> DataFrame:
+    rows = typed_yearly_rows(records, [FIELDS[name] for name in ("total_spending", *_AVERAGES, *_AVERAGES.values())])
+    spending = finite(F.col("total_spending"))
+    checks = [
+        _check(F.concat(F.lit(f"{FIELDS[average].cell}_"), "year"), F.col(average), spending / positive(F.col(count)))
+        for average, count in _AVERAGES.items()
+    ]
+    return rows.select("row_offset", F.inline(F.array(*checks)))
 
-    def growth(cell: str, since: str) -> Column:
-        factor = F.col(YEARS[-1]) / F.col(since)
-        return check(F.lit(cell), F.col(cell), factor ** (1 / (int(YEARS[-1]) - int(since))) - 1)
 
-    averages = F.array(
-        average("avg_spnd_per_clm", "avg_spend_per_claim", "total_claims"),
-        average("avg_spnd_per_bene", "avg_spend_per_beneficiary", "total_beneficiaries"),
-    )
-    compound, last_change = (field.cell for field in GROWTH_FIELDS)
-    rates = F.array(growth(compound, since=YEARS[0]), growth(last_change, since=YEARS[-2]))
-    prices = records.select(
-        "row_offset",
-        *(to_float(F.col(cell)).alias(cell) for cell in (compound, last_change)),
-        *(to_float(F.col(f"avg_spnd_per_dsg_unt_wghtd_{year}")).alias(year) for year in YEARS),
-    ).withColumns({year: positive(F.col(year)).cast("double") for year in YEARS})
-
-    checks = typed_yearly_rows(records).select("row_offset", F.inline(averages)).union(prices.select("row_offset", F.inline(rates)))
+def _growth_checks(records: DataFrame) -> DataFrame:
+    prices = dict(zip(YEARS, yearly(FIELDS["avg_spend_per_dosage_unit"].cell)))
+    figures = records.withColumns({cell: to_float(F.col(cell)) for cell in (*prices.values(), *_GROWTH_SINCE)})
+
+    def yearly_rate(since: str) -> Column:
+        factor = positive(F.col(prices[YEARS[-1]])) / positive(F.col(prices[since]))
+        return factor ** (1 / (int(YEARS[-1]) - int(since))) - 1
+
+    checks = [_check(F.lit(cell), F.col(cell), yearly_rate(since)) for cell, since in _GROWTH_SINCE.items()]
+    return figures.select("row_offset", F.inline(F.array(*checks)))
+
+
+def misstated_figures(records: DataFrame) -> DataFrame:
+    """The stated averages and growth rates that are too far from what the record's other cells give."""
     stated, computed = F.col("stated_value"), F.col("computed_value")
+    checks = _average_checks(records).union(_growth_checks(records))
     return checks.where(F.abs(stated - computed) > DERIVED_MARGIN + DERIVED_SHARE * F.abs(computed))
 
 
 def column_profile(published: DataFrame) -> DataFrame:
-    """Counts, extremes and mean of each numeric column by year. Counting by value first makes the distinct count exact."""
-    numbers = published.selectExpr("year", *(f"double({name}) AS {name}" for name in _NUMERIC_COLUMNS))
-    values = numbers.unpivot("year", list(_NUMERIC_COLUMNS), "column_name", "value")
+    """Counts, extremes and mean of each numeric column by year. Counting by value first gives exact distinct counts."""
+    columns = [field.published for field in NUMERIC_FIELDS]
+    numbers = published.selectExpr("year", *(f"double({name}) AS {name}" for name in columns))
+    values = numbers.unpivot("year", columns, "column_name", "value")
     counted = values.groupBy("year", "column_name", "value").count().withColumn("number", finite(F.col("value")))
     return counted.groupBy("year", "column_name").agg(
         F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
@@ -143,7 +148,7 @@ def cast_loss_report(spark: SparkSession, tables_dir: str, out: str | None = Non
 
 
 def duplicate_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the keys that appends left several times in the published table, and how much a plain sum overstates them."""
+    """Find the keys that appends left in the published table several times, and how much a sum overstates them."""
     return repeated_keys(read_table(spark, tables_dir, "published_spending"))
 
 

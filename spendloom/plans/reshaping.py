@@ -1,9 +1,10 @@
 """The same figures in other shapes: long or wide, and as raw text, published types or exact decimals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.casts import to_decimal
+from spendloom.functions.once import computed_once
 from spendloom.operators.reshape import for_each_year, long_to_wide, typed_yearly_rows, wide_to_long
 from spendloom.plans.figures import claim_histories
 from spendloom.schema import BASE_FIELDS, METRICS, NAME_FIELDS, PRODUCT, PRODUCT_YEAR
@@ -11,19 +12,29 @@ from spendloom.sources.pages import field_texts, read_page_files
 from spendloom.sources.tables import read_table
 
 
+def _years_named(records: Column) -> Column:
+    """The years in the names of a page's metric fields. Its records nearly all have the same fields."""
+    fields = F.flatten(F.array_distinct(F.transform(records, F.map_keys)))
+    yearly_field = rf"\A(?:{'|'.join(metric.source for metric in METRICS)})_([0-9]{{4}})\z"
+    years = F.transform(fields, lambda name: F.regexp_extract(name, yearly_field, 1))
+    return F.array_remove(F.array_distinct(years), "")
+
+
 def rows_for_named_years(pages: DataFrame) -> DataFrame:
     """One row of raw text per record and year that any of the record's own metric fields names."""
-    records = pages.select("object_key", F.posexplode(field_texts(F.col("body"))).alias("record_index", "record"))
-    record = F.col("record")
-    yearly_field = rf"\A(?:{'|'.join(metric.source for metric in METRICS)})_[0-9]{{4}}\z"
-    yearly_fields = F.filter(F.map_keys(record), lambda name: name.rlike(yearly_field))
-    years = F.array_distinct(F.transform(yearly_fields, lambda name: F.substring(name, -4, 4)))
-    return records.withColumn("year", F.explode(years)).select(
+    parsed = pages.select("object_key", computed_once(field_texts(F.col("body"))).alias("records"))
+    rows = (
+        parsed.withColumn("years", computed_once(_years_named(F.col("records"))))
+        .select("object_key", "years", F.posexplode("records").alias("record_index", "record"))
+        .withColumn("year", F.explode("years"))
+    )
+    fields = {metric.cell: f"'{metric.source}_' || year" for metric in METRICS}
+    return rows.where(" OR ".join(f"map_contains_key(record, {field})" for field in fields.values())).selectExpr(
         "object_key",
         "record_index",
         "year",
-        *(record[field.source].alias(field.cell) for field in NAME_FIELDS),
-        *(F.expr(f"record['{metric.source}_' || year] AS {metric.cell}") for metric in METRICS),
+        *(f"record['{field.source}'] AS {field.cell}" for field in NAME_FIELDS),
+        *(f"record[{field}] AS {cell}" for cell, field in fields.items()),
     )
 
 

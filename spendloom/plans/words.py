@@ -12,7 +12,7 @@ _COUNTERS = 10_000
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """The exact ``count`` of each ``word`` in the ``text`` column. Each task counts its own words before the shuffle."""
+    """The exact ``count`` of each ``word`` in the ``text`` column. Each task counts its own before the shuffle."""
     return texts.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count()
 
 

@@ -1,4 +1,7 @@
-"""A Spark session for the command line. Library functions use whichever session the caller hands them."""
+"""Spark sessions. Library functions use whichever session the caller hands them, and leave it as they found it."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,3 +16,25 @@ def build_session(name: str, master: str | None = None, settings: dict[str, str]
     """Start or reuse a session. Master, memory and partition counts are left to ``spark-submit`` unless given."""
     builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """For the length of a block, use ``defaults`` for the settings that the session leaves open."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def session_with_defaults(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
+    """A new session with the settings of ``spark``, and ``defaults`` for those that it leaves open."""
+    session = spark.newSession()
+    for key, value in (defaults | spark.conf.getAll).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session

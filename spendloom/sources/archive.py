@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spendloom.operators.joins import JoinSide
+from spendloom.operators.joins import JoinSide, total_bytes
+from spendloom.workspace import checkpoint_and_measure
 
 LISTING_COLUMNS = ("object_key", "landed_at", "size_bytes")
 
@@ -21,11 +23,17 @@ class Archive:
     def read(self, files: DataFrame) -> DataFrame:
         """The objects whose ``object_key`` is among ``files``.
 
-        The bodies are not shuffled as long as either the wanted keys or the others are few enough to broadcast. The
-        first is the case in a daily load and the second in a rebuild.
+        The range of the keys goes to the scan, so Parquet skips the row groups outside it. The bodies are not shuffled
+        as long as either the wanted keys or the others are few enough to broadcast. The first is the case in a daily
+        load and the second in a rebuild.
         """
-        wanted = JoinSide.of(files.select("object_key"))
+        keys = files.select("object_key")
+        keys, measured = checkpoint_and_measure(
+            keys, size_bytes=total_bytes(keys), lowest=F.min("object_key"), highest=F.max("object_key")
+        )
+        objects = self.objects.where(F.col("object_key").between(measured["lowest"], measured["highest"]))
+        wanted = JoinSide(keys, measured["size_bytes"])
         if wanted.is_small:
-            return self.objects.join(wanted.hinted(), "object_key", "left_semi")
-        others = JoinSide.of(self.objects.select("object_key").join(wanted.hinted(), "object_key", "left_anti"))
-        return self.objects.join(others.hinted(), "object_key", "left_anti")
+            return objects.join(wanted.hinted(), "object_key", "left_semi")
+        others = JoinSide.of(objects.select("object_key").join(wanted.hinted(), "object_key", "left_anti"))
+        return objects.join(others.hinted(), "object_key", "left_anti")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.json_text import parse_objects, quote_numbers
+from spendloom.functions.json_text import has_only_text_fields, is_string, parse_objects, quote_numbers
 from spendloom.functions.object_keys import PAGE_FOLDER, is_page_file, named_start
 from spendloom.functions.once import computed_once
 from spendloom.schema import BASE_FIELDS, CELLS, METRICS, SOURCE_FIELD_NAMES, Field, source_names
@@ -36,9 +36,21 @@ def field_names(body: Column) -> Column:
     return F.transform(parse_objects(body, "map<string,string>"), F.map_keys)
 
 
-def field_values(body: Column) -> Column:
-    """Like ``field_texts``, but with variants, which keep each value's JSON type."""
-    return parse_objects(body, "map<string,variant>")
+def record_shapes(body: Column) -> Column:
+    """For each of a page's records, its ``fields`` and the ``typed`` ones, which hold neither a string nor null."""
+
+    def shape(fields: Column, typed: Column) -> Column:
+        return F.struct(fields.alias("fields"), typed.alias("typed"))
+
+    def is_typed(field: Column) -> Column:
+        return ~is_string(field["value"]) & ~F.is_variant_null(field["value"])
+
+    def shape_by_types(record: Column) -> Column:
+        return shape(F.map_keys(record), F.filter(F.map_entries(record), is_typed)["key"])
+
+    all_text = F.transform(field_names(body), lambda fields: shape(fields, F.array().cast("array<string>")))
+    by_types = F.transform(parse_objects(body, "map<string,variant>"), shape_by_types)
+    return F.when(has_only_text_fields(body), all_text).otherwise(by_types)
 
 
 def count_records(pages: DataFrame) -> DataFrame:

@@ -10,13 +10,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.operators.dedup import keep_highest
+from spendloom.operators.dedup import changed_rows, keep_highest
 from spendloom.operators.groups import KEY_HASH
-from spendloom.operators.joins import JoinSide, split_by_hashes
+from spendloom.operators.joins import key_hashes, split_by_hashes
 from spendloom.schema import PRODUCT, PRODUCT_YEAR, PUBLISHED_SCHEMA
 from spendloom.sources.storage import Folder
 from spendloom.sources.tables import write_and_measure
 from spendloom.sources.versioned import Version, VersionedTable, read_parts
+from spendloom.workspace import checkpoint
 
 BY_SPENDING = ("total_spending",)
 ROWS_PER_BUCKET = 50_000_000
@@ -68,10 +69,24 @@ class Snapshot(VersionedTable):
         current = self.latest()
         return current if is_deduplicated(current) else self.merge(self.read(Version()), 0, current)
 
+    def changes(self, before: Version, after: Version) -> DataFrame:
+        """The rows that are 'inserted' or 'updated' from one version to a later one, with their ``previous_spending``.
+
+        Buckets that the two versions share are not read.
+        """
+        shared = set(before.parts) & set(after.parts) if is_deduplicated(after) else set()
+        old, new = (read_parts(self.spark, self.schema, sorted(set(side.parts) - shared)) for side in (before, after))
+        return changed_rows(old, new, PRODUCT_YEAR, BY_SPENDING).selectExpr(
+            "* EXCEPT (previous)",
+            "if(previous IS NULL, 'inserted', 'updated') AS change",
+            "previous.total_spending AS previous_spending",
+        )
+
     def _patch(self, after: Version, batch: DataFrame) -> tuple[list[str], int]:
         """Rewrite the buckets that the batch touches. Their rows of other products are copied without a shuffle."""
         buckets, touched, old_rows = after.notes["buckets"], after.parts, after.notes["rows"]
-        hashes = JoinSide.of(batch.select(F.xxhash64(*PRODUCT).alias(KEY_HASH)).distinct())
+        batch = checkpoint(batch)
+        hashes = key_hashes(batch, PRODUCT)
         if buckets > 1:
             hit = {row["bucket"] for row in hashes.rows.select(_bucket(F.col(KEY_HASH), buckets)).distinct().collect()}
             touched = [part for part in after.parts if _bucket_of_part(part) in hit]

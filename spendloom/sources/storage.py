@@ -8,6 +8,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -86,9 +87,10 @@ class Folder:
 
     def _give_name(self, draft: str, path: str) -> None:
         if isinstance(self._files, fs.LocalFileSystem):
-            # Unlike a rename, a link fails if the name is taken, even when two writers race for it.
-            os.link(draft, path)
-        elif self._files.get_file_info(path).type == fs.FileType.NotFound:
-            self._files.move(draft, path)
-        else:
+            # Unlike a rename, a link fails if the name is taken, even when two writers race. Not every mount has links.
+            with suppress(OSError):
+                os.link(draft, path)
+                return
+        if self._files.get_file_info(path).type != fs.FileType.NotFound:
             raise FileExistsError(path)
+        self._files.move(draft, path)

@@ -47,6 +47,9 @@ class VersionedTable:
         names = self._log.names()
         return self._load(names[-1]) if names else Version()
 
+    def version(self, number: int) -> Version:
+        return self._load(self._name(number)) if number else Version()
+
     def versions(self, after: int = 0) -> list[Version]:
         """The versions with a number above ``after``, oldest first."""
         return [self._load(name) for name in self._log.names() if name > self._name(after)]

@@ -56,7 +56,11 @@ class _CursorReader(DataSourceStreamReader):
 
 
 def follow_source(
-    source: PagedSource, landing: LandingArea, run_date: dt.date, pages_per_batch: int = PAGES_PER_BATCH, until: int | None = None
+    source: PagedSource,
+    landing: LandingArea,
+    run_date: dt.date,
+    pages_per_batch: int = PAGES_PER_BATCH,
+    until: int | None = None,
 ) -> None:
     """Land the source's pages, batch by batch, from the committed offset up to ``until`` or its present end; then stop.
 
@@ -82,15 +86,20 @@ def follow_source(
 
 
 def read_back(landing: LandingArea) -> DataFrame:
-    """Each file of a landing area with the range in its name and the number of records that it really holds."""
+    """Each page file of a landing area with the range in its name and the number of records that it really holds."""
     key = F.col("object_key")
-    return count_records(landing.read(landing.listing())).select(
-        file_name(key).alias("file_name"), named_start(key).alias("start_offset"), named_end(key).alias("end_offset"), "record_count"
+    return count_records(landing.pages()).select(
+        file_name(key).alias("file_name"),
+        named_start(key).alias("start_offset"),
+        named_end(key).alias("end_offset"),
+        "record_count",
     )
 
 
-def stream_source_landing(spark: SparkSession, tables_dir: str, out: str | None = None, run_date: dt.date = TABLES_RUN_DATE) -> DataFrame:
-    """Stream the whole source into an empty landing area, in two runs of which the second resumes, and list the files."""
+def stream_source_landing(
+    spark: SparkSession, tables_dir: str, out: str | None = None, run_date: dt.date = TABLES_RUN_DATE
+) -> DataFrame:
+    """Stream the whole source into an empty landing area, with a stop and a restart, and list the files."""
     source = TableSource(read_table(spark, tables_dir, "source_records"))
     landing = LandingArea(spark, output_folder(spark, out, "landing"))
     end = source.end_offset()

@@ -11,21 +11,30 @@ from spendloom.functions.object_keys import file_name
 from spendloom.jobs.lake import Lake
 from spendloom.operators.reshape import typed_yearly_rows
 from spendloom.schema import YEARS
+from spendloom.session import session_with_defaults
 from spendloom.sources.landing import LandingArea
-from spendloom.sources.pages import count_records, page_files, wide_records
+from spendloom.sources.pages import count_records, page_files, read_page_files, wide_records
 from spendloom.sources.reports import output_folder, set_aside
-from spendloom.sources.tables import read_table, table_path
+from spendloom.sources.tables import table_path
 from spendloom.sources.versioned import Version
 from spendloom.streaming.running import REPLAY_BATCHES, start_into
 from spendloom.workspace import cached
 
 FILES_PER_BATCH = 100_000
 
+_OPEN_COST_BYTES = 256 * 2**10
+
 
 def page_stream(landing: LandingArea, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The page files of a landing area as a stream, each once however late it comes. Spark passes over empty files."""
+    # Most pages are small. Left alone, Spark looks each up in a task of its own and reads only 32 in one task.
+    for_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(landing.spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+    }
     files = (
-        landing.spark.readStream.format("binaryFile")
+        session_with_defaults(landing.spark, for_small_files)
+        .readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(pathGlobFilter="*.json", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .load(landing.uri)
@@ -39,17 +48,20 @@ def page_stream(landing: LandingArea, files_per_batch: int = FILES_PER_BATCH) ->
     return page_files(objects, landing.folder)
 
 
+def _report_unreadable(lake: Lake, pages: DataFrame) -> int:
+    return set_aside(pages.select("object_key", "size_bytes"), lake.new_report_folder("ingest"), "unreadable_pages")
+
+
 def start_ingest(lake: Lake, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
     """Merge each batch of newly landed files into the snapshot. Unreadable ones are set aside and stop nothing."""
 
     def merge_batch(batch: DataFrame, current: Version, **notes: Any) -> None:
         with cached(batch) as pages:
-            records, unreadable = pages.selectExpr("zeroifnull(sum(record_count))", "count_if(record_count IS NULL)").first()
+            totals = pages.selectExpr("zeroifnull(sum(record_count))", "count_if(record_count IS NULL)")
+            records, unreadable = totals.first()
             if unreadable:
-                rejected = pages.where("record_count IS NULL").select("object_key", "size_bytes")
-                set_aside(rejected, lake.new_report_folder("ingest"), "unreadable_pages")
-            rows = typed_yearly_rows(wide_records(pages))
-            lake.snapshot.merge(rows, records * len(YEARS), current, **notes)
+                _report_unreadable(lake, pages.where("record_count IS NULL"))
+            lake.snapshot.merge(typed_yearly_rows(wide_records(pages)), records * len(YEARS), current, **notes)
 
     pages = count_records(page_stream(lake.landing, files_per_batch))
     return start_into(pages, lake.snapshot, merge_batch, every=every)
@@ -57,15 +69,14 @@ def start_ingest(lake: Lake, files_per_batch: int = FILES_PER_BATCH, every: str
 
 def report_empty_pages(lake: Lake) -> int:
     """Set aside the page files of no length, which are unreadable too but never show up in a file stream."""
-    empty = page_files(lake.landing.listing(), lake.landing.folder).where("size_bytes = 0").select("object_key", "size_bytes")
-    return set_aside(empty, lake.new_report_folder("ingest"), "unreadable_pages")
+    return _report_unreadable(lake, page_files(lake.landing.listing(), lake.landing.folder).where("size_bytes = 0"))
 
 
 def stream_file_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream the landed files, in several batches, into the published table, and return the final snapshot."""
     lake = Lake.at(spark, output_folder(spark, out, "lake"))
     lake.snapshot.adopt(table_path(tables_dir, "published_spending"))
-    files = lake.landing.put(page_files(read_table(spark, tables_dir, "landed_files"))).count()
+    files = lake.landing.put(read_page_files(spark, tables_dir)).count()
     if files:
         start_ingest(lake, math.ceil(files / REPLAY_BATCHES)).awaitTermination()
         report_empty_pages(lake)

@@ -19,7 +19,7 @@ LOAD_DEADLINE = dt.timedelta(hours=24)
 
 
 def start_daily_volume(pages: DataFrame, volume: VersionedTable, every: str | None = None) -> StreamingQuery:
-    """Publish the files, bytes and records of each day of landing anew after every batch. The state is a row per day."""
+    """Publish the files, bytes and records of each day of landing after every batch. The state is a row per day."""
     days = count_records(pages).groupBy(F.to_date("landed_at").alias("landing_date"))
     figures = days.agg(
         F.count("*").alias("file_count"),
@@ -31,7 +31,11 @@ def start_daily_volume(pages: DataFrame, volume: VersionedTable, every: str | No
 
 
 def start_overdue_alerts(
-    pages: DataFrame, run_outputs: DataFrame, alerts: VersionedTable, deadline: dt.timedelta = LOAD_DEADLINE, every: str | None = None
+    pages: DataFrame,
+    run_outputs: DataFrame,
+    alerts: VersionedTable,
+    deadline: dt.timedelta = LOAD_DEADLINE,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep an alert for each page that no run has reported between its landing and its ``due_at``.
 
@@ -60,8 +64,8 @@ def stream_daily_landing_volume(spark: SparkSession, tables_dir: str, out: str |
 
 
 def stream_overdue_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Match the stream of landings with that of run outputs, and return the pages that no load reported within a day."""
+    """Match the streams of landings and run outputs, and return the pages that no load reported within a day."""
     alerts = VersionedTable(spark, output_folder(spark, out, "alerts"), ALERTS_SCHEMA)
-    pages = page_files(replay_table(spark, tables_dir, "landed_files"))
+    pages = page_files(replay_table(spark, tables_dir, "landed_files", ["object_key", "landed_at"]))
     start_overdue_alerts(pages, replay_table(spark, tables_dir, "run_outputs"), alerts).awaitTermination()
     return alerts.read()

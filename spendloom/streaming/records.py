@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.operators.dedup import keep_highest
+from spendloom.operators.dedup import drop_copies, keep_highest_of_each_year
 from spendloom.operators.reshape import typed_yearly_rows
-from spendloom.schema import CELLS, PRODUCT_YEAR, PUBLISHED_SCHEMA
+from spendloom.schema import CELLS, PRODUCT, PUBLISHED_SCHEMA
 from spendloom.sources.pages import page_files, records_at_offsets
 from spendloom.sources.reports import output_folder
 from spendloom.sources.snapshot import BY_SPENDING
@@ -19,25 +19,29 @@ RECORDS_SCHEMA = SCHEMAS["source_records"]
 
 
 def start_best_rows(records: DataFrame, updates: VersionedTable, every: str | None = None) -> StreamingQuery:
-    """Keep each product's best yearly row over a stream of wide records; each batch appends the keys that it touched."""
-    best = keep_highest(typed_yearly_rows(records.selectExpr(*CELLS)), PRODUCT_YEAR, BY_SPENDING, count_as="rows_seen")
+    """Keep each product's best yearly rows over a stream of wide records; each batch appends the keys it touched.
+
+    A record touches all the years of its product, so the state has one entry per product.
+    """
+    rows = typed_yearly_rows(records.selectExpr(*CELLS))
+    best = keep_highest_of_each_year(rows, PRODUCT, BY_SPENDING, count_as="rows_seen")
     return start_into(best, updates, updates.append, "update", every)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The present state from a log of updates. A key's count only grows, so its highest marks its latest row."""
-    return keep_highest(updates, PRODUCT_YEAR, ["rows_seen"])
+    return keep_highest_of_each_year(updates, PRODUCT, ["rows_seen"])
 
 
 def start_distinct_records(pages: DataFrame, records: VersionedTable, every: str | None = None) -> StreamingQuery:
-    """Append each combination of offset and cells in a stream of pages once. The state holds a SHA-256 of the cells."""
-    digest = F.expr(f"unhex(sha2(to_json(array({', '.join(CELLS)})), 256))")
-    distinct = records_at_offsets(pages).withColumn("digest", digest).dropDuplicates(["row_offset", "digest"]).drop("digest")
+    """Append each combination of offset and cells in a stream of pages once. The state holds only its SHA-256."""
+    digest = F.expr(f"unhex(sha2(to_json(array(string(row_offset), {', '.join(CELLS)})), 256))")
+    distinct = drop_copies(records_at_offsets(pages).withColumn("digest", digest), "digest").drop("digest")
     return start_into(distinct, records, records.append, every=every)
 
 
 def stream_keep_max(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Stream the source records through the keep-highest rule, and return the final state with the rows seen per key."""
+    """Stream the source records through the keep-highest rule, and return the final state with the rows seen."""
     updates = VersionedTable(spark, output_folder(spark, out, "best-rows"), UPDATES_SCHEMA)
     start_best_rows(replay_table(spark, tables_dir, "source_records"), updates).awaitTermination()
     return latest_updates(updates.read())

@@ -1,26 +1,34 @@
 """Starting streams that write to versioned tables exactly once, and replaying a stored table as a stream."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.sources.tables import read_table, table_path
+from spendloom.session import default_settings
+from spendloom.sources.tables import parquet_writer, read_table, table_path
 from spendloom.sources.versioned import VersionedTable
 from spendloom.workspace import new_folder
 
 REPLAY_BATCHES = 3
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State here never expires, so it belongs on disk and not on the executors' heap.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A batch gets only some of the files. With small row groups several tasks can share each of them.
+_REPLAY_ROW_GROUP_BYTES = 4 * 2**20
 
 
 def start_into(
-    stream: DataFrame, table: VersionedTable, publish: Callable[..., object], output_mode: str = "append", every: str | None = None
+    stream: DataFrame,
+    table: VersionedTable,
+    publish: Callable[..., object],
+    output_mode: str = "append",
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``publish(batch, current_version, **notes)`` once for each batch.
 
@@ -36,28 +44,22 @@ def start_into(
             # The batch still has to run, so that its state is stored.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).option("checkpointLocation", f"{table.root}/stream")
-    return _start(stream.sparkSession, writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True))
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    # A query copies the session's settings as it starts.
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{table.root}/stream").start()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start with defaults for what the session leaves open. A query copies its settings, so they are unset again."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
-        return writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def replay_table(spark: SparkSession, tables_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a table as a stream of about ``batches`` batches. One with too few files is first copied into more."""
-    table, path = read_table(spark, tables_dir, name), table_path(tables_dir, name)
+def replay_table(
+    spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """All rows of a table as a stream of about ``batches`` batches. One with too few files is copied into more."""
+    table, path = read_table(spark, tables_dir, name).select(*columns), table_path(tables_dir, name)
     if len(table.inputFiles()) < batches:
         path = new_folder(spark, name)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        writer = parquet_writer(table).option("parquet.block.size", _REPLAY_ROW_GROUP_BYTES)
+        writer.option("maxRecordsPerFile", math.ceil(table.count() / batches)).save(path)
         table = spark.read.schema(table.schema).parquet(path)
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

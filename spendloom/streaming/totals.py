@@ -5,6 +5,7 @@ total. So the figures are kept as a log of raises, and the totals move by each b
 publishes both.
 """
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,45 +13,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.functions.numbers import magnitude_band
-from spendloom.operators.groups import KEY_HASH
-from spendloom.operators.joins import JoinSide, split_by_hashes
+from spendloom.operators.joins import key_hashes, split_by_hashes
+from spendloom.operators.reshape import for_each_year, wide_to_long, yearly
 from spendloom.plans.figures import manufacturer_rows, with_finite_spending
-from spendloom.schema import PRODUCT_YEAR
+from spendloom.schema import PRODUCT, PRODUCT_YEAR, YEARS
 from spendloom.sources.reports import output_folder
 from spendloom.sources.versioned import Version, VersionedTable, read_parts
 from spendloom.streaming.running import replay_table, start_into
-from spendloom.workspace import cached
 
 TOTALS_SCHEMA = "manufacturer_name string, year string, band int, product_count bigint, spending double"
-_RAISES_SCHEMA = "".join(f"{name} string, " for name in PRODUCT_YEAR) + "figure float, replaced float"
+# A log with more parts than this is rewritten as one part that holds only the current figures.
+MOST_LOG_PARTS = 32
 
+_INPUT_COLUMNS = (*PRODUCT_YEAR, "total_spending")
+_FIGURES_SCHEMA = ", ".join([f"{name} string" for name in PRODUCT] + [f"{name} float" for name in yearly("figure")])
+_RAISES_SCHEMA = ", ".join([_FIGURES_SCHEMA] + [f"{name} float" for name in yearly("replaced")])
 
-def _raises(offers: DataFrame, earlier_raises: DataFrame) -> DataFrame:
-    """The offers that are a key's first figure or above its current one, each with the figure it ``replaced``."""
-    standing, _ = split_by_hashes(earlier_raises, JoinSide.of(offers.select(F.xxhash64(*PRODUCT_YEAR).alias(KEY_HASH))), PRODUCT_YEAR)
-    both = offers.unionByName(standing, allowMissingColumns=True).groupBy(*PRODUCT_YEAR)
-    compared = both.agg(F.max("total_spending").alias("figure"), F.max("figure").alias("replaced"))
-    return compared.where("replaced IS NULL OR figure > replaced")
+
+def _raises(offers: DataFrame, totals: VersionedTable, log: Sequence[str]) -> DataFrame:
+    """The products for which an offer is a first or higher ``figure``, with the figures that are ``replaced``."""
+    standing = read_parts(totals.spark, _FIGURES_SCHEMA, log)
+    if log:
+        standing, _ = split_by_hashes(standing, key_hashes(offers, PRODUCT), PRODUCT)
+    figures = for_each_year(
+        figure="max(if(year = '{year}', total_spending, figure_{year}))", replaced="max(figure_{year})"
+    )
+    products = offers.unionByName(standing, allowMissingColumns=True).groupBy(*PRODUCT).agg(*figures)
+    return products.where(" OR ".join(f"NOT figure_{year} <=> replaced_{year}" for year in YEARS))
+
+
+def _movements(raises: DataFrame) -> DataFrame:
+    """Rows of ``TOTALS_SCHEMA`` that put each new figure into the totals and take the replaced one out."""
+    changed = wide_to_long(raises, ["manufacturer_name"], ["figure", "replaced"]).where("NOT figure <=> replaced")
+    signed = changed.selectExpr("*", "stack(2, 1, figure, -1, replaced) AS (sign, amount)").where("amount IS NOT NULL")
+    amount = F.col("amount").cast("double")
+    return signed.select("manufacturer_name", "year", magnitude_band(amount), "sign", F.col("sign") * amount)
 
 
 def _summed(entries: DataFrame, *keys: str) -> DataFrame:
-    totals = entries.groupBy("manufacturer_name", "year", *keys)
-    return totals.agg(F.sum("product_count").alias("product_count"), F.sum("spending").alias("spending")).where("product_count > 0")
+    sums = [F.sum(name).alias(name) for name in ("product_count", "spending")]
+    return entries.groupBy("manufacturer_name", "year", *keys).agg(*sums).where("product_count > 0")
 
 
-def start_manufacturer_totals(rows: DataFrame, totals: VersionedTable, every: str | None = None) -> StreamingQuery:
+def start_manufacturer_totals(
+    rows: DataFrame, totals: VersionedTable, every: str | None = None, most_log_parts: int = MOST_LOG_PARTS
+) -> StreamingQuery:
     """Bring ``totals`` up to date after each batch of published rows; read them with ``current_totals``."""
 
-    def add_batch(batch: DataFrame, current: Version, **notes: Any) -> None:
+    def add_batch(offers: DataFrame, current: Version, **notes: Any) -> None:
         log = current.notes.get("raises", [])
-        with cached(with_finite_spending(manufacturer_rows(batch))) as offers:
-            part = totals.write_part(_raises(offers, read_parts(totals.spark, _RAISES_SCHEMA, log)))
-        moves = read_parts(totals.spark, _RAISES_SCHEMA, [part]).selectExpr("*", "stack(2, 1, figure, -1, replaced) AS (sign, amount)")
-        amount = F.col("amount").cast("double")
-        entries = moves.where(amount.isNotNull()).select("manufacturer_name", "year", magnitude_band(amount), "sign", F.col("sign") * amount)
-        totals.replace(_summed(totals.read(current).union(entries), "band"), current, raises=[*log, part], **notes)
+        log = [*log, totals.write_part(_raises(offers, totals, log))]
+        movements = _movements(read_parts(totals.spark, _RAISES_SCHEMA, log[-1:]))
+        if len(log) > most_log_parts:
+            products = read_parts(totals.spark, _FIGURES_SCHEMA, log).groupBy(*PRODUCT)
+            log = [totals.write_part(products.agg(*for_each_year(figure="max(figure_{year})")))]
+        totals.replace(_summed(totals.read(current).union(movements), "band"), current, raises=log, **notes)
 
-    return start_into(rows.select(*PRODUCT_YEAR, "total_spending"), totals, add_batch, every=every)
+    offers = with_finite_spending(manufacturer_rows(rows)).select(*_INPUT_COLUMNS)
+    return start_into(offers, totals, add_batch, every=every)
 
 
 def current_totals(totals: VersionedTable) -> DataFrame:
@@ -61,5 +81,6 @@ def current_totals(totals: VersionedTable) -> DataFrame:
 def stream_manufacturer_totals(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream the published table into live totals per manufacturer and year, and return the final ones."""
     totals = VersionedTable(spark, output_folder(spark, out, "totals"), TOTALS_SCHEMA)
-    start_manufacturer_totals(replay_table(spark, tables_dir, "published_spending"), totals).awaitTermination()
+    rows = replay_table(spark, tables_dir, "published_spending", _INPUT_COLUMNS)
+    start_manufacturer_totals(rows, totals).awaitTermination()
     return current_totals(totals)

@@ -1,6 +1,7 @@
 """Intermediate results, kept where they outlive an executor: in the shared folder ``spark.checkpoint.dir``."""
 
 import datetime as dt
+import posixpath
 import re
 import tempfile
 import uuid
@@ -8,6 +9,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,14 +17,22 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _lies_in(uri: str, folder: str) -> bool:
+    """Whether ``folder``, which may lack the scheme or be relative, is the parent of ``uri``."""
+    return posixpath.dirname(uri).endswith(urlsplit(folder).path.rstrip("/"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave the setting unset."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    current = context.getCheckpointDir()
+    if configured:
+        if current is None or not _lies_in(current, configured):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="spendloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendloom-"))
     return context.getCheckpointDir()
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from spendloom.operators import groups, joins
 from spendloom.session import build_session
 from tests import samples
 
@@ -46,6 +47,19 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def as_if_huge(monkeypatch: pytest.MonkeyPatch, many_tasks: None) -> None:
+    """The ways that only huge data takes: groups of a few rows count as hot, and no side is small enough to send."""
+    monkeypatch.setattr(groups, "HOT_GROUP_ROWS", 2)
+    monkeypatch.setattr(groups, "MOST_HOT_GROUPS", 3)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+
+
+@pytest.fixture(params=["many_tasks", "as_if_huge"])
+def either_size(request: pytest.FixtureRequest) -> None:
+    request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def generated_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

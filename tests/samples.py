@@ -41,7 +41,8 @@ ODD_DRUGS = [
 ]
 ODD_MANUFACTURERS = [
     *(None, "", "*", "Overall", "overall", "Acme", "Acne", "ACME.", "Northwind Labs", "Northwind  Labs*"),
-    *("Northwand Labs", "Northwand Lab", "Nörthwand Lab", "Southgate 製薬", "Southgate 製剤", "Long" * 40, "Lang" + "Long" * 39),
+    *("Northwand Labs", "Northwand Lab", "Nörthwand Lab", "Southgate 製薬", "Southgate 製剤"),
+    *("Long" * 40, "Lang" + "Long" * 39),
 ]
 
 
@@ -100,7 +101,8 @@ def published(brand: str | None, spending: float | None, year: str = YEARS[0], *
 def _odd_record(pick: random.Random) -> dict:
     cells = {cell: pick.choice(ODD_CELLS) if pick.random() < 0.4 else str(pick.randint(0, 9)) for cell in CELLS}
     brand, generic = pick.choice(ODD_DRUGS)
-    names = (brand, generic, pick.choice(ODD_MANUFACTURERS)) if pick.random() < 0.67 else ("Brandex", "Alphanol", "Acme")
+    hot_product = ("Brandex", "Alphanol", "Acme")
+    names = (brand, generic, pick.choice(ODD_MANUFACTURERS)) if pick.random() < 0.67 else hot_product
     return cells | dict(zip(("brnd_name", "gnrc_name", "mftr_name"), names))
 
 

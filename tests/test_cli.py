@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from spendloom.catalog import QUERIES
 from spendloom.cli import main
 from spendloom.sources.tables import table_path
 from tests import samples
@@ -20,8 +21,8 @@ def run(spark, capsys):
 
 
 def test_switching_over_and_running_daily(spark, run, tmp_path):
-    old_rows = [samples.published("Old", 1.0), samples.published("Old", 2.0)]
-    tables = samples.write_tables(tmp_path / "tables", source_records=samples.source(range(5)), published_spending=old_rows)
+    old_rows, records = [samples.published("Old", 1.0), samples.published("Old", 2.0)], samples.source(range(5))
+    tables = samples.write_tables(tmp_path / "tables", source_records=records, published_spending=old_rows)
     pages = tmp_path / "lake" / "raw"
     pages.mkdir(parents=True)
     (pages / "spending_data_0_3_2025-01-01.json").write_text(samples.page(*samples.source(range(3))))
@@ -38,7 +39,17 @@ def test_switching_over_and_running_daily(spark, run, tmp_path):
     assert json.loads(run("load", *lake, "--processed", '["s3://bucket/raw/by_hand.json"]')) == []
 
     snapshot = spark.read.parquet(*json.loads(run("status", *lake))["parts"]).where("year = '2018'")
-    assert_same_rows(snapshot.select("brand_name", "total_spending"), [("Old", 2.0), ("Brand 3", 3.0), ("Brand 4", 4.0)])
+    expected = [("Old", 2.0), ("Brand 3", 3.0), ("Brand 4", 4.0)]
+    assert_same_rows(snapshot.select("brand_name", "total_spending"), expected)
+
+    run("changes", *lake, "--since", 1, "--result", tmp_path / "changes")
+    changes = spark.read.parquet(str(tmp_path / "changes")).where("year = '2018'")
+    assert_same_rows(changes.select("brand_name", "change"), [("Brand 3", "inserted"), ("Brand 4", "inserted")])
+
+    run("compact", *lake)
+    exported = json.loads(run("export-manifest", *lake))["processed_files"]
+    assert sorted(exported) == sorted(map(str, pages.glob("spending_data_*")))
+
     models = json.loads(run("warehouse", *lake))["notes"]["models"]
     assert spark.read.parquet(f"{models}/dashboard_totals").where("grain = 'all'").first()["spending"] == 9.0
 
@@ -46,7 +57,13 @@ def test_switching_over_and_running_daily(spark, run, tmp_path):
 def test_counting_the_words_of_a_file(spark, run, tmp_path):
     (tmp_path / "text.txt").write_text("to be or\nnot to  be")
     run("count-words", tmp_path / "text.txt", "--result", tmp_path / "counts")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "counts")), [("to", 2), ("be", 2), ("or", 1), ("not", 1), ("", 1)])
+    counts = spark.read.parquet(str(tmp_path / "counts"))
+    assert_same_rows(counts, [("to", 2), ("be", 2), ("or", 1), ("not", 1), ("", 1)])
+
+
+def test_every_name_is_listed_with_its_purpose(run):
+    purposes = dict(line.split(": ", 1) for line in run("list").splitlines())
+    assert purposes.keys() == QUERIES.keys() and all(purpose.endswith(".") for purpose in purposes.values())
 
 
 def test_running_a_report_by_name(run, odd_tables):

@@ -1,6 +1,7 @@
 """The approximate reports stay within their error bounds of the exact figures."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -41,10 +42,11 @@ def test_distinct_drugs_of_a_huge_manufacturer(spark):
 
 
 def test_price_percentiles(spark, tables):
-    prices = dict(duckdb_over(tables).sql(f"WITH {KEPT_PRICES} SELECT year, list(price) FROM prices GROUP BY year").fetchall())
+    by_year = f"WITH {KEPT_PRICES} SELECT year, list(price) FROM prices GROUP BY year"
+    prices = dict(duckdb_over(tables).sql(by_year).fetchall())
     estimates = sorted(approx_price_quantiles(spark, tables).collect())
 
-    assert [row[:2] for row in estimates] == [(year, percentile) for year in sorted(prices) for percentile in PERCENTILES]
+    assert [row[:2] for row in estimates] == list(product(sorted(prices), PERCENTILES))
     assert estimates == sorted(estimates, key=lambda row: (row["year"], row["approx_price"]))
     for year, percentile, count, estimate in estimates:
         rank, slack = percentile * count / 100, 0.005 * count + 1

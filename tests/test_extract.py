@@ -9,10 +9,11 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 from pyspark import TaskContext
 
-from spendloom.jobs.extract import backfill_gaps, land_outstanding, landed_records
+from spendloom.jobs.extract import backfill_gaps, land_outstanding
 from spendloom.schema import CELLS
 from spendloom.sources.landing import LandingArea
 from spendloom.sources.paged import Endpoint, HttpSource, PageRequestError, TableSource
+from spendloom.sources.pages import wide_records
 from spendloom.streaming.follow import follow_source, read_back
 from tests import samples
 from tests.comparing import assert_same_rows
@@ -62,7 +63,7 @@ def test_pages_hold_the_cells_unchanged_and_in_offset_order(spark, landing):
     assert report.new_offset == records[-1]["row_offset"] + 1
     assert b"\n" not in path.read_bytes()
     assert json.loads(path.read_bytes()) == [as_served(wide) for wide in records]
-    assert_same_rows(landed_records(landing), [tuple(wide[cell] for cell in CELLS) for wide in records])
+    assert_same_rows(wide_records(landing.pages()), [tuple(wide[cell] for cell in CELLS) for wide in records])
 
 
 def test_a_later_run_lands_only_what_is_new(spark, landing):
@@ -143,7 +144,7 @@ def test_backfill_lands_what_is_missing_once(spark, landing):
     assert backfill_gaps(source, landing, NEXT_DAY).pages.count() == 0
 
 
-def test_a_stream_resumes_at_its_offset_and_a_replay_doubles_nothing(spark, landing, tmp_path):
+def test_a_stream_resumes_at_its_offset_and_a_replay_doubles_nothing(spark, landing):
     follow_source(table_source(spark, samples.source(range(3500))), landing, RUN_DATE, pages_per_batch=2)
     samples.forget_last_batch(f"{landing.uri}_stream")
     follow_source(table_source(spark, samples.source(range(4600))), landing, NEXT_DAY, pages_per_batch=1)

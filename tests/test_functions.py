@@ -5,12 +5,13 @@ import json
 import random
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spendloom.functions import casts, object_keys
 from spendloom.functions.json_text import parse_objects, quote_numbers
-from spendloom.functions.numbers import MAGNITUDE_BANDS, magnitude_band
+from spendloom.functions.numbers import MAGNITUDE_BANDS, float_then_count, magnitude_band
 from spendloom.functions.text import fold
 from spendloom.functions.years import year_runs
 from spendloom.sources import manifests
@@ -27,8 +28,8 @@ def assert_maps(spark, function, cases, type_="string"):
     assert repr(dict(zip(cases, evaluate(spark, function, cases, type_)))) == repr(cases)
 
 
-NEVER_NUMBERS = dict.fromkeys([None, "", " ", "abc", "1,234", "$5", "-", ".", "12abc", "12.3.4", "1 2", "0x1F", "0x1p3"])
-NEVER_NUMBERS |= dict.fromkeys(["1.5f", "1d", "1e", "١٢", "\u00a012", "12\u2028", "\x0112", "nan", "inf", "1_000"])
+NEVER_NUMBERS = dict.fromkeys([None, "", " ", "abc", "1,234", "$5", "-", ".", "12abc", "12.3.4", "1 2", "1d", "1e"])
+NEVER_NUMBERS |= dict.fromkeys(["1.5f", "0x1F", "0x1p3", "١٢", "\u00a012", "12\u2028", "\x0112", "nan", "inf", "1_000"])
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -37,7 +38,8 @@ def test_conversions_do_not_depend_on_ansi_mode(spark, ansi):
     floats |= {"NaN": NAN, " Infinity": INF, "-Infinity": -INF, "1e50": INF, "-0": -0.0}
     ints = {" 12\n": 12, "-12.9": -12, ".5": 0, "-.5": 0, "7.": 7, "+5": 5, "0" * 30 + "7": 7, "0." + "9" * 40: 0}
     ints |= {"2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31), "2147483648": None, "1e3": None, "NaN": None}
-    booleans = dict.fromkeys(["t", "TRUE", " Y ", "yes", "1"], True) | dict.fromkeys(["F", "false", "n", "No", "0"], False)
+    booleans = dict.fromkeys(["t", "TRUE", " Y ", "yes", "1"], True)
+    booleans |= dict.fromkeys(["F", "false", "n", "No", "0"], False)
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_maps(spark, casts.to_float, floats | NEVER_NUMBERS)
         assert_maps(spark, casts.to_int, ints | NEVER_NUMBERS)
@@ -45,7 +47,8 @@ def test_conversions_do_not_depend_on_ansi_mode(spark, ansi):
 
 
 def test_decimals_are_exact(spark):
-    cases = {"1234567.89": "1234567.89", "0.005": "0.01", "-0.005": "-0.01", "0.00499" + "9" * 50: "0.00", " 7. ": "7.00"}
+    cases = {"1234567.89": "1234567.89", "0.005": "0.01", "-0.005": "-0.01", "0.00499" + "9" * 50: "0.00"}
+    cases |= {" 7. ": "7.00", "+.5": "0.50"}
     cases |= {"1.2345E+2": "123.45", "0e99": "0.00", "1e-99999999999": "0.00", "9" * 18 + ".994": "9" * 18 + ".99"}
     too_large = dict.fromkeys(["9" * 18 + ".995", "1e18", "1e99999999999", "NaN", "Infinity"])
     expected = {cell: Decimal(value) for cell, value in cases.items()} | too_large | NEVER_NUMBERS
@@ -60,12 +63,12 @@ def test_end_offsets_in_names(spark):
         "spending_data_0_-3": -3,
         "spending_data_0_9223372036854775807": 2**63 - 1,
     }
-    malformed = ["spending_data_x.json", "spending_data_1_zz_d.json", "spending_data_0_9223372036854775808", "a_b_c_\t1"]
+    malformed = ["spending_data_x.json", "spending_data_1_zz_d.json", f"spending_data_0_{2**63}", "a_b_c_\t1"]
     assert_maps(spark, object_keys.claimed_end, cases | dict.fromkeys(malformed))
 
 
 def test_dates_in_names(spark):
-    dates = {"2024-02-29": dt.date(2024, 2, 29), "2025-02-29": None, "2025-13-01": None, "0000-01-01": None, "25-1-1": None}
+    dates = {"2024-02-29": dt.date(2024, 2, 29)} | dict.fromkeys(["2025-02-29", "2025-13-01", "0000-01-01", "25-1-1"])
     assert_maps(spark, object_keys.named_date, {f"spending_data_0_1_{text}.json": date for text, date in dates.items()})
 
 
@@ -94,8 +97,10 @@ def test_pages_are_read_exactly_as_a_strict_parser_reads_them(spark):
     pick = random.Random(3)
     damaged = [whole[:cut] for cut in range(len(whole))]
     for place in (pick.randrange(len(whole) + 1) for _ in range(1500)):
-        damaged.append(whole[:place] + pick.choice([*"[]{}\",:\\ \t\n'0-.e", "", "null"]) + whole[place + pick.randint(0, 1) :])
-    tricky = ["[]", " [ ] ", "{}", "null", "[null]", "[[]]", "[]]", "[][]", '[],"x":[]', "[]}}", '[{"a": NaN}]', "[{1: 2.0}]"]
+        inserted = pick.choice([*"[]{}\",:\\ \t\n'0-.e", "", "null"])
+        damaged.append(whole[:place] + inserted + whole[place + pick.randint(0, 1) :])
+    tricky = ["[]", " [ ] ", "{}", "null", "[null]", "[[]]", "[]]", "[][]", '[],"x":[]', "[]}}"]
+    tricky += ['[{"a": NaN}]', "[{1: 2.0}]"]
     texts = [whole, *damaged, *tricky]
     parsed = evaluate(spark, lambda text: parse_objects(quote_numbers(text), "map<string,string>"), texts)
     counted = evaluate(spark, lambda text: F.array_size(parse_objects(text, "struct<>")), texts)
@@ -123,7 +128,8 @@ def test_manifests_list_only_their_strings(spark):
 
 
 def test_folding_keeps_letters_and_decimal_digits(spark):
-    assert_maps(spark, fold, {" Acme, Inc.*": "acmeinc", "SANTÉ\u00a0٣": "santé٣", "Sante\u0301²": "sante", "*": "", None: None})
+    cases = {" Acme, Inc.*": "acmeinc", "SANTÉ\u00a0٣": "santé٣", "Sante\u0301²": "sante", "*": "", None: None}
+    assert_maps(spark, fold, cases)
 
 
 def test_runs_of_years(spark):
@@ -136,3 +142,13 @@ def test_runs_of_years(spark):
 
 def test_every_finite_float_has_a_band(spark):
     assert set(evaluate(spark, magnitude_band, [0.0, 1e-45, -1e-7, 1.0, -3.4e38], "float")) <= set(MAGNITUDE_BANDS)
+
+
+def test_one_integer_orders_neighbouring_floats_and_their_counts(spark):
+    pick = random.Random(5)
+    around_powers_of_two = [exponent * 2**23 + step for exponent in range(1, 255) for step in (-2, 0)]
+    bits = [1, 255 * 2**23 - 2, *around_powers_of_two, *(pick.randrange(1, 254 * 2**23) for _ in range(500))]
+    floats = np.array(sorted({*bits, *(bit + 1 for bit in bits)}), dtype=np.uint32).view(np.float32).tolist()
+    pairs = frame(spark, "value float, count int", [(value, count) for value in floats for count in (1, 2**31 - 1)])
+    ranks = [row[2] for row in sorted(pairs.select("*", float_then_count(F.col("value"), F.col("count"))).collect())]
+    assert ranks == sorted(set(ranks))

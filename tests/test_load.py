@@ -9,7 +9,7 @@ from spendloom.jobs.catchup import catch_up, monthly_versions
 from spendloom.jobs.daily import daily_spending_run, run_daily
 from spendloom.jobs.lake import Lake
 from spendloom.jobs.load import load_new_files
-from spendloom.jobs.snapshot import compact, upsert
+from spendloom.jobs.snapshot import upsert
 from spendloom.sources.paged import TableSource
 from spendloom.sources.reports import read_json_array
 from tests import samples
@@ -58,12 +58,12 @@ def stop_commit(monkeypatch, table, of_version):
 def test_loads_keep_the_highest_figure_and_open_only_new_files(spark, lake):
     land(lake, landed("1.json", page(record("A", "5"), record("A", "4"), record("B", "5"))), landed("cut.json", "[{"))
     first = load_new_files(lake)
-    assert (first.loaded_files, first.unreadable_files, first.long_rows) == (1, 1, 15)
+    assert (first.files.loaded, first.files.unreadable, first.files.long_rows) == (1, 1, 15)
     assert processed_names(first) == ["1.json"]
 
     land(lake, landed("2.json", page(record("A", "3"), record("B", "6"), record("C", ""))), landed("note.txt", "?"))
     second = load_new_files(lake)
-    opened = [(Path(row["object_key"]).name, row["status"]) for row in spark.read.parquet(second.files).collect()]
+    opened = [(Path(row["object_key"]).name, row["status"]) for row in spark.read.parquet(second.files.path).collect()]
     assert sorted(opened) == [("2.json", "loaded"), ("cut.json", "unreadable")]
     assert_same_rows(first_year(lake), [("A", 5.0), ("B", 6.0), ("C", None)])
     assert_same_rows(first_year(lake, first.version), [("A", 5.0), ("B", 5.0)])
@@ -93,9 +93,9 @@ def test_a_stopped_append_adds_no_rows_twice(spark, lake, tmp_path, monkeypatch,
     assert marked(lake) == [("1.json", 2)]
     assert {path: path.read_bytes() for path in old.iterdir()} == untouched
 
-    compacted = compact(lake.snapshot)
+    compacted = lake.snapshot.compact()
     assert_same_rows(first_year(lake), [("A", 1.0)])
-    assert compact(lake.snapshot) == compacted
+    assert lake.snapshot.compact() == compacted
 
 
 @pytest.mark.parametrize("stopped_table", ["snapshot", "manifest"])
@@ -144,7 +144,8 @@ def test_a_backlog_is_worked_off_by_month_across_a_stop(lake, monkeypatch):
 def test_an_upsert_keeps_the_keys_outside_its_batch(spark, lake):
     old = [published("Kept", 1.0), published("Kept", 2.0), published("Raised", None), published("Lower", 9.0)]
     lake.snapshot.append(frame(spark, "published_spending", old), lake.snapshot.latest())
-    changes = upsert(lake.snapshot, frame(spark, "source_records", [record(name, "3") for name in ("Raised", "Lower", "New")]))
+    release = [record(name, "3") for name in ("Raised", "Lower", "New")]
+    changes = upsert(lake.snapshot, frame(spark, "source_records", release))
 
     assert_same_rows(first_year(lake), [("Kept", 2.0), ("Raised", 3.0), ("Lower", 9.0), ("New", 3.0)])
     outcomes = changes.where("year = '2018'").select("brand_name", "outcome")

@@ -1,5 +1,7 @@
 """Models are judged on the latest year, which they never see. The reporting errors put in are made up for the test."""
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,7 +14,8 @@ from spendloom.models.premium import price_premiums
 from spendloom.models.price_paths import cluster_price_paths
 from spendloom.models.suspicious import score_records
 from spendloom.operators.reshape import typed_yearly_rows
-from spendloom.schema import CELLS, GROWTH_FIELDS, YEARS
+from spendloom.plans.figures import price_histories
+from spendloom.schema import CELLS, GROWTH_FIELDS, PRODUCT_YEAR, YEARS
 from spendloom.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.samples import frame, published, record
@@ -66,7 +69,8 @@ def test_forecasts_beat_repeating_the_last_year_without_seeing_the_next(records)
     assert median_log_error(made["forecast_spending"], made["actual_spending"]) < 0.65 * naive
 
     unseen = [cell for cell in CELLS if cell.endswith("2022")] + [field.cell for field in GROWTH_FIELDS]
-    assert as_pandas(forecast_latest_year(overwritten(records, unseen)))["forecast_spending"].equals(made["forecast_spending"])
+    blind = as_pandas(forecast_latest_year(overwritten(records, unseen)))
+    assert blind["forecast_spending"].equals(made["forecast_spending"])
 
 
 def test_every_record_with_recent_spending_gets_a_forecast(spark, odd_records):
@@ -79,7 +83,8 @@ def test_every_record_with_recent_spending_gets_a_forecast(spark, odd_records):
 
 
 def test_beneficiary_estimates_beat_one_ratio_for_all_without_seeing_the_counts(records):
-    earlier = as_pandas(typed_yearly_rows(records).where("year < '2022' AND total_claims > 0 AND total_beneficiaries > 0"))
+    counted = typed_yearly_rows(records).where("total_claims > 0 AND total_beneficiaries > 0")
+    earlier = as_pandas(counted.where("year < '2022'"))
     ratio = (earlier["total_beneficiaries"] / earlier["total_claims"]).median()
     made = as_pandas(estimate_beneficiaries(records))
     baseline = median_log_error(ratio * made["total_claims"], made["actual_beneficiaries"])
@@ -129,29 +134,41 @@ def test_equal_paths_share_a_cluster(spark):
     assert_same_rows(found, [(0, 0, 0.0), (1, 0, 0.0), (2, 1, 0.0), (3, 1, 0.0)])
 
 
+def merge_winners(records) -> set[int]:
+    """The records with a product's highest spending in a year for which another record states less."""
+    offers = defaultdict(dict)
+    for row in typed_yearly_rows(records).where("total_spending IS NOT NULL").collect():
+        key, spending = tuple(row[name] for name in PRODUCT_YEAR), row["total_spending"]
+        offers[key][row["row_offset"]] = (1,) if np.isnan(spending) else (0, spending)
+    contested = [(rivals, max(rivals.values())) for rivals in offers.values() if len(set(rivals.values())) > 1]
+    return {offset for rivals, highest in contested for offset, offer in rivals.items() if offer == highest}
+
+
 def test_reporting_errors_score_high_and_would_win_the_merge(records):
     spending = F.col("tot_spndng_2020").try_cast("double")
     sound = records.where(spending.between(1, 1e9) & (F.col("mftr_name") == "Overall")).orderBy("row_offset").limit(20)
-    wrong = sound.withColumns({"row_offset": -1 - F.col("row_offset"), "tot_spndng_2020": (1000 * spending).cast("string")})
+    inflated = (1000 * spending).cast("string")
+    wrong = sound.withColumns({"row_offset": -1 - F.col("row_offset"), "tot_spndng_2020": inflated})
     scored = as_pandas(score_records(records.union(wrong)))
 
     is_wrong = pd.Series(scored.index < 0, scored.index)
     assert area_under_curve(scored["score"], is_wrong) > 0.97
-    assert scored["wins_merge"][is_wrong].all() and not scored["wins_merge"][-1 - scored.index[is_wrong]].any()
+    assert scored["wins_merge"][is_wrong].all()
+    assert set(scored.index[scored["wins_merge"]]) == merge_winners(records.union(wrong))
 
 
-def test_every_record_gets_a_suspicion_score(odd_records):
+def test_every_record_gets_a_suspicion_score(odd_records, as_if_huge):
     scored = as_pandas(score_records(odd_records))
     assert len(scored) == odd_records.count() and np.isfinite(scored["score"]).all()
     assert ((scored["score"] > 0) == scored["main_reason"].notna()).all()
+    assert set(scored.index[scored["wins_merge"]]) == merge_winners(odd_records)
 
 
-def test_premiums_are_the_same_with_and_without_broadcasting(spark, many_tasks):
+def test_premiums_are_the_same_with_and_without_broadcasting(spark, either_size):
     def sale(brand, maker, price):
         return published(brand, price, manufacturer_name=maker, total_dosage_units=1)
 
-    sales = [sale("A", "Dear", 8.0), sale("A", None, 2.0), sale(None, "Dear", 4.0), sale(None, None, 1.0), sale("C", "Alone", 9.0)]
-    rows = frame(spark, "published_spending", sales)
+    sales = [sale("A", "Dear", 8.0), sale("A", None, 2.0), sale(None, "Dear", 4.0), sale(None, None, 1.0)]
+    prices = price_histories(frame(spark, "published_spending", [*sales, sale("C", "Alone", 9.0)]))
     expected = [("Dear", 2, 2 ** (2 / 3)), (None, 2, 2 ** (-2 / 3)), ("Alone", 1, 1.0)]
-    assert_same_rows(price_premiums(rows, passes=2), expected)
-    assert_same_rows(price_premiums(rows, passes=2, broadcast_limit=0), expected)
+    assert_same_rows(price_premiums(prices, passes=2), expected)

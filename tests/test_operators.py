@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from spendloom.operators import split_window
 from spendloom.operators.components import connected_components
-from spendloom.operators.dedup import BROADCAST_ROW_LIMIT, keep_highest, merge_highest
+from spendloom.operators.dedup import drop_copies, keep_highest, keep_highest_of_each_year
 from spendloom.operators.frequent import frequent_words
-from spendloom.operators.lookup import lookup
-from spendloom.operators.median import group_medians
+from spendloom.operators.groups import with_group_aggregates
+from spendloom.operators.joins import JoinSide, lookup
+from spendloom.operators.median import with_group_median
 from spendloom.operators.ranges import consecutive_runs, coverage, cut
-from spendloom.operators.reshape import wide_to_long
+from spendloom.operators.reshape import long_to_wide, wide_to_long
 from spendloom.operators.similarity import one_edit_links, overlapping_sets, token
 from spendloom.operators.surrogate_keys import name_hash, with_surrogate_key
+from spendloom.schema import YEARS
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import INF, NAN, frame
 
@@ -44,6 +46,12 @@ def test_reshaping_keeps_empty_years(spark):
     assert_same_rows(wide_to_long(wide, ["id"], ["a", "b"], ["1", "2"]), [(7, "x", 1, "1"), (7, None, None, "2")])
 
 
+def test_an_unexpected_year_is_an_error_and_not_left_out(spark):
+    long = frame(spark, "key int, year string", [(1, "2018"), (1, "2031")])
+    with pytest.raises(Exception, match="and found 2031"):
+        long_to_wide(long, ["key"], rows="count(*)").collect()
+
+
 def test_nan_is_highest_and_null_lowest(spark):
     rows = [("a", INF), ("a", NAN), (None, None), (None, -INF), ("", None), ("", None), ("A", 1.0)]
     kept = keep_highest(frame(spark, "key string, value float", rows), ["key"], ["value"], count_as="rows")
@@ -61,33 +69,60 @@ def test_ties_are_broken_the_same_way_in_any_order(spark):
     assert set(kept(rows)) <= set(map(repr, rows))
 
 
-@pytest.mark.parametrize("batch_rows", [30, BROADCAST_ROW_LIMIT + 1])
-def test_merging_a_batch_equals_deduplicating_everything(spark, pick, batch_rows):
-    def rows(count):
-        drawn = [(pick.choice([None, *range(60)]), pick.choice([None, NAN, 1.0, 2.0]), pick.random()) for _ in range(count)]
-        return frame(spark, "key int, value float, other double", drawn)
+def test_years_that_travel_together_give_the_same_highest_rows(spark, pick):
+    drawn = [
+        (pick.choice([None, *range(30)]), pick.choice(YEARS), pick.choice([None, NAN, 1.0, 2.0]), pick.random())
+        for _ in range(300)
+    ]
+    rows = frame(spark, "key int, year string, value float, other double", drawn)
+    together = keep_highest_of_each_year(rows, ["key"], ["value"], count_as="rows")
+    assert_same_rows(together, keep_highest(rows, ["key", "year"], ["value"], count_as="rows"))
+
+
+def test_copies_are_dropped_within_and_across_tasks(spark):
+    rows = spark.range(50_000).selectExpr("if(id % 3 = 0, id % 12, NULL) AS key").selectExpr("key", "key * 2 AS other")
+    assert_same_rows(drop_copies(rows, "key"), [(None, None), (0, 0), (3, 6), (6, 12), (9, 18)])
+
+
+SKEWED_KEYS = [("hot", None)] * 300 + [(None, "hot"), (None, None), ("", ""), ("unknown", "")] * 5
+
 
-    old, batch = rows(100), rows(30)
-    merged = merge_highest(keep_highest(old, ["key"], ["value"]), batch, batch_rows, ["key"], ["value"])
-    assert_same_rows(merged, keep_highest(old.union(batch), ["key"], ["value"]))
+def skewed_rows(spark):
+    return frame(spark, "id int, a string, b string", [(number, *key) for number, key in enumerate(SKEWED_KEYS)])
 
 
-def test_lookup_is_a_left_join_that_scatters_hot_keys(spark):
-    keys = [("hot", None)] * 300 + [(None, "hot"), (None, None), ("", ""), ("unknown", "")] * 5
-    rows = frame(spark, "id int, a string, b string", [(number, *key) for number, key in enumerate(keys)])
-    entries = {key: (count, repr(key)) for key, count in Counter(keys).items() if key[0] != "unknown"}
+def most_rows_in_one_task(rows):
+    return max(Counter(row["task"] for row in rows.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
+def test_lookup_is_a_left_join_that_scatters_hot_keys(spark, either_size):
+    entries = {key: (count, repr(key)) for key, count in Counter(SKEWED_KEYS).items() if key[0] != "unknown"}
     table = frame(spark, "a string, b string, rows int, label string", [key + entry for key, entry in entries.items()])
+    joined = lookup(skewed_rows(spark), table, ["a", "b"])
+
+    expected = [(number, *key, *entries.get(key, (None, None))) for number, key in enumerate(SKEWED_KEYS)]
+    assert_same_rows(joined, expected)
+    assert most_rows_in_one_task(joined) < 120
+
+
+def test_group_aggregates_equal_a_window_and_leave_hot_groups_spread(spark, as_if_huge):
+    rows, group = skewed_rows(spark), Window.partitionBy("a", "b")
+    measured = with_group_aggregates(rows, ["a", "b"], size=F.count("*"), lowest=F.min("id"))
+    assert_same_rows(measured, rows.select("*", F.count("*").over(group), F.min("id").over(group)))
+    assert most_rows_in_one_task(measured) < 120
+
 
-    joined = lookup(rows, table, ["a", "b"], weight="rows", hot_keys=1).withColumn("task", F.spark_partition_id()).collect()
+def test_a_join_side_is_sized_by_its_content(spark):
+    def side(length):
+        return JoinSide.of(spark.range(100).selectExpr(f"repeat('x', {length}) AS name"))
 
-    expected = [(number, *key, *entries.get(key, (None, None))) for number, key in enumerate(keys)]
-    assert_same_rows([row[:-1] for row in joined], expected)
-    assert max(Counter(row["task"] for row in joined).values()) < 120
+    assert side(10).is_small and not side(10**6).is_small
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_split_window_equals_an_ordinary_window(spark, pick, keys):
-    drawn = [(pick.choice(["hot"] * 20 + [None, "a", "z"]), place, pick.choice([None, -3, 1, 8])) for place in range(400)]
+    names = ["hot"] * 20 + [None, "a", "z"]
+    drawn = [(pick.choice(names), place, pick.choice([None, -3, 1, 8])) for place in range(400)]
     rows, value = frame(spark, "key string, place int, value int", drawn), F.col("value")
     window = split_window.SplitWindow(keys, ["place"])
     sliced = window.slice(rows)
@@ -126,12 +161,14 @@ def test_runs_of_offsets_are_cut_from_their_start(spark):
     assert_same_rows(cut(consecutive_runs(offsets), 3), expected)
 
 
-def test_medians_are_exact(spark, pick):
-    groups = {key: [float(pick.randint(0, size)) for _ in range(size)] for key, size in enumerate([1, 2, 3, 4, 6, 501, 800])}
+def test_medians_are_exact(spark, pick, either_size):
+    sizes = [1, 2, 3, 4, 6, 501, 800]
+    groups = {key: [float(pick.randint(0, size)) for _ in range(size)] for key, size in enumerate(sizes)}
     groups |= {None: [1.0, 1.0, 3.0, 3.0], -1: [2.0] * 400 + [9.0]}
-    rows = frame(spark, "key int, value double", [(key, value) for key, values in groups.items() for value in [*values, None]])
-    expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
-    assert_same_rows(group_medians(rows, ["key"], "value"), expected)
+    rows = [(key, value, number) for key, values in groups.items() for number, value in enumerate(values)]
+    expected = [(*row, len(groups[row[0]]), statistics.median(groups[row[0]])) for row in rows]
+    table = frame(spark, "key int, value double, number int", rows)
+    assert_same_rows(with_group_median(table, ["key"], "value", row_id="number"), expected)
 
 
 def test_components_of_long_chains_and_hubs(spark, pick):
@@ -170,7 +207,8 @@ def test_overlapping_sets_equal_all_pairs(spark, pick, least_shared):
 
 @pytest.mark.parametrize("hash_of", [name_hash, lambda names: name_hash(names) % 20])
 def test_ids_are_unique_and_repeatable_even_if_hashes_collide(spark, hash_of):
-    names = [(None, "a"), ("a", None), (None, None), ("", "a"), ("a", ""), *((str(number), "x") for number in range(15))]
+    names = [(None, "a"), ("a", None), (None, None), ("", "a"), ("a", "")]
+    names += [(str(number), "x") for number in range(15)]
 
     def keyed(rows):
         return with_surrogate_key(frame(spark, "a string, b string", rows), ["a", "b"], "id", hash_of)

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from spendloom.catalog import QUERIES
-from spendloom.operators.dedup import merge_highest
-from spendloom.schema import PRODUCT_YEAR
+from spendloom.operators.joins import BROADCAST_BYTES, JoinSide, key_hashes, split_by_hashes
+from spendloom.schema import PRODUCT
+from spendloom.sources.archive import Archive
 from spendloom.sources.paged import TableSource
 from spendloom.sources.tables import read_table
 
@@ -42,6 +43,9 @@ def nodes(plan: str, name: str) -> int:
         ("market_entries_exits", 1),
         ("approx_distinct_drugs", 1),
         ("price_volume_split", 2),
+        ("drug_yearly_growth", 2),
+        ("overall_reconciliation", 2),
+        ("duplicate_key_audit", 2),
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(plan_of, query, shuffles):
@@ -73,5 +77,14 @@ def test_the_offset_range_of_an_extract_reaches_the_scan(spark, odd_tables, plan
 
 def test_only_a_small_batch_is_broadcast_in_a_merge(spark, odd_tables, plan_of):
     rows = read_table(spark, odd_tables, "published_spending")
-    assert "Broadcast" in plan_of(merge_highest(rows, rows, 1000, PRODUCT_YEAR, ["total_spending"]))
-    assert "Broadcast" not in plan_of(merge_highest(rows, rows, 10**9, PRODUCT_YEAR, ["total_spending"]))
+    few = key_hashes(rows, PRODUCT)
+    for part in split_by_hashes(rows, few, PRODUCT):
+        assert "Broadcast" in plan_of(part) and nodes(plan_of(part), "Exchange") == 0
+    for part in split_by_hashes(rows, JoinSide(few.rows, BROADCAST_BYTES + 1), PRODUCT):
+        assert "Broadcast" not in plan_of(part)
+
+
+def test_archived_bodies_are_skipped_by_key_range_and_not_shuffled(spark, odd_tables, plan_of):
+    archive = Archive(read_table(spark, odd_tables, "landed_files"))
+    plan = plan_of(archive.read(archive.listing().where("size_bytes = 2")))
+    assert "GreaterThanOrEqual(object_key," in plan and nodes(plan, "Exchange") == 0

@@ -18,6 +18,23 @@ def _statements() -> dict[str, str]:
 
 
 STATEMENTS = _statements()
+# The queries that choose their plan by the size of a group or of a join side.
+SIZE_DEPENDENT = [
+    "brand_generic_savings",
+    "drug_families",
+    "duplicate_pages",
+    "landing_gap_backfill",
+    "lost_load_audit",
+    "manufacturer_name_clusters",
+    "manufacturer_overlap",
+    "manufacturer_price_premium",
+    "product_name_variants",
+    "snapshot_history",
+    "spending_incremental_load",
+    "spending_pareto",
+    "stream_manufacturer_totals",
+    "unit_price_outliers",
+]
 
 
 def test_only_estimates_and_free_results_lack_sql():
@@ -46,6 +63,11 @@ def test_on_odd_tables(spark, many_tasks, odd_tables, name):
     assert assert_matches_sql(result, STATEMENTS[name], duckdb_over(odd_tables)) > 0
 
 
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_with_the_plans_for_huge_tables(spark, as_if_huge, odd_tables, name):
+    assert_matches_sql(QUERIES[name](spark, odd_tables), STATEMENTS[name], duckdb_over(odd_tables))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_tables, name):
     result = QUERIES[name](spark, empty_tables)

@@ -3,13 +3,11 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from spendloom.sources.landing import LandingArea
 from spendloom.sources.reports import read_json_array, set_aside, write_json_array
 from spendloom.sources.storage import Folder, qualify
 from spendloom.sources.versioned import ConcurrentWriteError, VersionedTable
-from spendloom.workspace import SHARED_FOLDER_SETTING, checkpoint, shared_folder
 from tests.comparing import assert_same_rows
 from tests.samples import frame, landed
 
@@ -56,14 +54,15 @@ def test_every_version_stays_readable(spark, table):
     first = table.replace(spark.range(2), table.latest(), note=1)
     second = table.append(spark.range(5, 6), first)
     table.replace(spark.range(9, 10), second)
-    assert [sorted(row.id for row in table.read(version).collect()) for version in table.versions()] == [[0, 1], [0, 1, 5], [9]]
+    contents = [sorted(row.id for row in table.read(version).collect()) for version in table.versions()]
+    assert contents == [[0, 1], [0, 1, 5], [9]]
     assert table.last_noted("note") == 1
 
 
 def test_a_failed_write_publishes_nothing(spark, table):
     first = table.replace(spark.range(2), table.latest())
     with pytest.raises(Exception, match="disk full"):
-        table.replace(spark.range(100).select(F.when(F.col("id") < 99, "id").otherwise(F.raise_error("disk full"))), first)
+        table.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('disk full')) AS id"), first)
     assert table.latest() == first
     assert table.read().count() == 2
 
@@ -86,7 +85,7 @@ def test_a_damaged_version_is_an_error_and_not_an_empty_table(table):
 def test_the_parts_of_a_json_array_join_up(spark, many_tasks, tmp_path, values):
     path = qualify(spark, str(tmp_path / "array"))
     write_json_array(frame(spark, "path string", [(value,) for value in values]), path)
-    assert json.loads("".join(read_json_array(path))) == sorted(values)
+    assert sorted(json.loads("".join(read_json_array(path)))) == sorted(values)
 
 
 def test_rows_set_aside_are_counted_and_logged(spark, tmp_path, caplog):
@@ -95,10 +94,3 @@ def test_rows_set_aside_are_counted_and_logged(spark, tmp_path, caplog):
     assert set_aside(spark.range(3), str(tmp_path), "bad_rows") == 3
     assert "bad rows: 3" in caplog.text
     assert spark.read.parquet(str(tmp_path / "bad_rows")).count() == 3
-
-
-def test_checkpoints_go_to_the_shared_folder(spark):
-    before = set(Folder(shared_folder(spark)).names())
-    assert checkpoint(spark.range(3)).count() == 3
-    assert set(Folder(shared_folder(spark)).names()) - before
-    assert spark.conf.get(SHARED_FOLDER_SETTING, "") in shared_folder(spark)

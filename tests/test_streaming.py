@@ -43,7 +43,8 @@ def run_and_lose_last_commit(query, table):
 
 def test_ingest_reads_each_file_once_and_reports_unreadable_ones(spark, tmp_path):
     lake = Lake.at(spark, str(tmp_path))
-    first = [landed("1.json", page(record("A", "5"), record("B", "5"))), landed("cut.json", "[{"), landed("empty.json", "")]
+    damaged = [landed("cut.json", "[{"), landed("empty.json", "")]
+    first = [landed("1.json", page(record("A", "5"), record("B", "5"))), *damaged]
     late = [landed("2.json", page(record("A", "4"), record("B", "6"))), landed("sub/3.json", page(record("C")))]
     for objects in (first, late):
         lake.landing.put(frame(spark, "landed_files", objects))
@@ -51,7 +52,8 @@ def test_ingest_reads_each_file_once_and_reports_unreadable_ones(spark, tmp_path
     ingest.report_empty_pages(lake)
 
     assert lake.snapshot.latest().number == 2
-    assert_same_rows(lake.snapshot.read().where("year = '2018'").select("brand_name", "total_spending"), [("A", 5.0), ("B", 6.0)])
+    first_year = lake.snapshot.read().where("year = '2018'").select("brand_name", "total_spending")
+    assert_same_rows(first_year, [("A", 5.0), ("B", 6.0)])
     unreadable = spark.read.parquet(f"{lake.reports}/*/unreadable_pages").collect()
     assert sorted(Path(row["object_key"]).name for row in unreadable) == ["cut.json", "empty.json"]
 
@@ -67,7 +69,8 @@ def test_best_rows_survive_a_restart_and_only_touched_keys_are_emitted(spark, fe
 
     last_batch = read_parts(spark, updates.schema, updates.latest().parts[-1:])
     assert_same_rows(first_year(last_batch), [("A", 5.0, 2), (None, 1.0, 2)])
-    assert_same_rows(first_year(records.latest_updates(updates.read())), [("A", 5.0, 2), ("B", 5.0, 1), (None, 1.0, 2)])
+    state = records.latest_updates(updates.read())
+    assert_same_rows(first_year(state), [("A", 5.0, 2), ("B", 5.0, 1), (None, 1.0, 2)])
 
 
 def test_no_record_is_passed_on_twice(feed, table):
@@ -83,21 +86,26 @@ def test_no_record_is_passed_on_twice(feed, table):
     assert_same_rows(distinct.read().select("row_offset", "brnd_name", "tot_spndng_2018"), expected)
 
 
-def test_restated_figures_replace_earlier_ones_in_the_totals(feed, table):
+@pytest.mark.parametrize("most_log_parts", [1, totals.MOST_LOG_PARTS])
+def test_restated_figures_replace_earlier_ones_in_the_totals(feed, table, most_log_parts):
     rows, stored = feed("published_spending"), table(totals.TOTALS_SCHEMA)
     steps = [
         ([published("A", -(2.0**100)), published("B", 5.0), published("C", NAN)], (2, -(2.0**100))),
         ([published("A", 0.25), published("B", 4.0), published("B", 5.0), published(None, 1.0)], (3, 6.25)),
+        ([published("A", 0.125), published("B", 7.0), published(None, 1.0)], (3, 8.25)),
     ]
     for batch, expected in steps:
         rows.add(*batch)
-        run_and_lose_last_commit(totals.start_manufacturer_totals(rows.stream, stored), stored)
+        query = totals.start_manufacturer_totals(rows.stream, stored, most_log_parts=most_log_parts)
+        run_and_lose_last_commit(query, stored)
         assert_same_rows(totals.current_totals(stored), [("Acme", "2018", *expected)])
+        assert len(stored.latest().notes["raises"]) <= most_log_parts
 
 
 def test_a_late_file_corrects_its_own_day(feed, table):
     pages, volume = feed("landed_files"), table(monitors.VOLUME_SCHEMA)
-    for batch in ([landed("1.json", "[{}]"), landed("2.json", "[]", hours=24 * 40)], [landed("3.json", "[{", hours=11.9)]):
+    on_time = [landed("1.json", "[{}]"), landed("2.json", "[]", hours=24 * 40)]
+    for batch in (on_time, [landed("3.json", "[{", hours=11.9)]):
         pages.add(*batch)
         run_and_lose_last_commit(monitors.start_daily_volume(pages.stream, volume), volume)
     assert_same_rows(volume.read(), [(dt.date(2025, 3, 1), 2, 6, 1, 1), (dt.date(2025, 4, 10), 1, 2, 0, 0)])
@@ -107,7 +115,8 @@ def test_an_alert_is_withdrawn_by_a_late_report_and_prevented_by_an_early_one(fe
     pages, outputs, alerts = feed("landed_files"), feed("run_outputs"), table(monitors.ALERTS_SCHEMA)
 
     def output(run_id, hours, *names):
-        return run_id, 1, START + dt.timedelta(hours=hours), json.dumps([landed(name, "")["object_key"] for name in names])
+        keys = [landed(name, "")["object_key"] for name in names]
+        return run_id, 1, START + dt.timedelta(hours=hours), json.dumps(keys)
 
     def run():
         run_and_lose_last_commit(monitors.start_overdue_alerts(pages.stream, outputs.stream, alerts), alerts)

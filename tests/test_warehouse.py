@@ -3,7 +3,7 @@
 import pytest
 
 from spendloom.common_sql import KEPT_SPENDING, KEY
-from spendloom.jobs import warehouse
+from spendloom.jobs import star, warehouse
 from spendloom.plans import markets_sql, prices_sql, quality_sql, spending_sql
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.samples import frame, published
@@ -21,19 +21,27 @@ MART_SQL = {
 
 
 def test_stored_facts_lead_back_to_their_names(spark, many_tasks, odd_tables, tmp_path):
-    facts = warehouse.spending_star_schema(spark, odd_tables, str(tmp_path))
+    facts = star.spending_star_schema(spark, odd_tables, str(tmp_path))
 
     kept = f"WITH {KEPT_SPENDING} SELECT {KEY}, total_spending FROM kept"
     assert_matches_sql(facts.drop("drug_id", "manufacturer_id"), kept, duckdb_over(odd_tables))
     for columns in (["drug_id", "brand_name", "generic_name"], ["manufacturer_id", "manufacturer_name"]):
         pairs = set(facts.select(columns).collect())
         assert len(pairs) == len({row[0] for row in pairs} - {None}) == len({row[1:] for row in pairs})
-    assert spark.read.parquet(f"{tmp_path}/spending_facts").columns == ["drug_id", "manufacturer_id", "year", "total_spending"]
-    assert_same_rows(warehouse.spending_star_schema(spark, odd_tables), facts)
+    stored = spark.read.parquet(f"{tmp_path}/spending_facts")
+    assert stored.columns == ["drug_id", "manufacturer_id", "year", "total_spending"]
+    assert_same_rows(star.spending_star_schema(spark, odd_tables), facts)
+
+
+def test_ids_without_a_dimension_row_are_found(spark):
+    drugs, manufacturers = spark.range(2).toDF("drug_id"), spark.range(1).toDF("manufacturer_id")
+    facts = frame(spark, "drug_id bigint, manufacturer_id bigint", [(0, 0), (1, 5), (7, 0), (7, 0)])
+    assert_same_rows(star.Star(drugs, manufacturers, facts).dangling_ids(), [(7, None), (None, 5)])
 
 
 def test_marts_equal_the_reports_on_the_whole_table(spark, odd_tables, tmp_path):
-    report = {row["model"]: row["row_count"] for row in warehouse.warehouse_models_build(spark, odd_tables, str(tmp_path)).collect()}
+    models = warehouse.warehouse_models_build(spark, odd_tables, str(tmp_path))
+    report = dict(models.select("model", "row_count").collect())
     built = warehouse.warehouse_table(spark, str(tmp_path))
 
     assert set(report) == {*MART_SQL, "drugs", "manufacturers", "spending_facts"}
@@ -43,9 +51,10 @@ def test_marts_equal_the_reports_on_the_whole_table(spark, odd_tables, tmp_path)
 
 def test_a_build_that_fails_a_check_leaves_the_last_one_in_place(spark, tmp_path):
     built = warehouse.warehouse_table(spark, str(tmp_path))
-    marts = {"by_year": warehouse.Mart(lambda staged: staged, ["year"])}
-    good = warehouse.build_warehouse(frame(spark, "published_spending", [published("A", 1.0)]), built, marts)
-    with pytest.raises(warehouse.ModelCheckError, match="repeated keys in by_year"):
-        warehouse.build_warehouse(frame(spark, "published_spending", [published("A", 1.0), published("B", 1.0)]), built, marts)
+    marts = {"by_generic": warehouse.Mart(lambda staged: staged.products, ["generic_name"])}
+    rows = [published("A", 1.0), published("B", 1.0)]
+    good = warehouse.build_warehouse(frame(spark, "published_spending", rows[:1]), built, marts)
+    with pytest.raises(warehouse.ModelCheckError, match="repeated keys in by_generic"):
+        warehouse.build_warehouse(frame(spark, "published_spending", rows), built, marts)
     assert built.latest() == good
     assert warehouse.read_model(built, "spending_facts").count() == 1
