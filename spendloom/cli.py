@@ -1,4 +1,4 @@
-"""The command line. Results for other programs go to standard output as JSON, and the log to standard error."""
+"""The command line. A result for other programs is a single line of JSON, as ``spark-submit`` mixes in the log."""
 
 import argparse
 import datetime as dt
@@ -16,7 +16,7 @@ from spendloom.jobs.catchup import catch_up
 from spendloom.jobs.daily import run_daily
 from spendloom.jobs.extract import ExtractReport, backfill_gaps, land_outstanding
 from spendloom.jobs.lake import Lake
-from spendloom.jobs.load import LoadReport, load_new_files
+from spendloom.jobs.load import load_new_files
 from spendloom.jobs.manifest import rewrite_manifest
 from spendloom.jobs.warehouse import build_warehouse, warehouse_table
 from spendloom.plans.words import count_words
@@ -46,8 +46,9 @@ def _print_extract(report: ExtractReport) -> None:
     print(json.dumps({"new_offset": report.new_offset, "pages": report.pages.count()}))
 
 
-def _print_load(report: LoadReport) -> None:
-    sys.stdout.writelines(read_json_array(report.processed_paths))
+def _print_stored_json(path: str) -> None:
+    sys.stdout.writelines(read_json_array(path))
+    print()
 
 
 def _print_version(version: Version) -> None:
@@ -64,7 +65,7 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Land the outstanding pages and load them; prints the newly processed paths."""
     _, load = run_daily(_source(spark, args), _lake(spark, args), args.run_date)
-    _print_load(load)
+    _print_stored_json(load.processed_paths)
 
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
@@ -86,7 +87,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     """Load the unprocessed files; prints their paths."""
     paths = spark.createDataFrame([(path,) for path in args.processed], "path string")
     processed = paths.select(key_of_path(F.col("path")).alias("object_key")) if args.processed else None
-    _print_load(load_new_files(_lake(spark, args), append=args.append, processed=processed))
+    _print_stored_json(load_new_files(_lake(spark, args), append=args.append, processed=processed).processed_paths)
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
@@ -119,7 +120,7 @@ def _export_manifest(spark: SparkSession, args: Arguments) -> None:
     lake = _lake(spark, args)
     path = lake.new_report_folder("manifest")
     write_saved_manifest(lake.manifest.read(), args.lake, path)
-    sys.stdout.writelines(read_json_array(path))
+    _print_stored_json(path)
 
 
 def _changes(spark: SparkSession, args: Arguments) -> None:
@@ -149,10 +150,9 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     _deliver(QUERIES[args.name](spark, args.tables), args)
 
 
-def _list(_: SparkSession | None, args: Arguments) -> None:
+def _list() -> None:
     """Print the name and the purpose of every report, model and job that can be run by name."""
-    for name, query in QUERIES.items():
-        print(f"{name}: {query.__doc__}")
+    sys.stdout.write("".join(f"{name}: {query.__doc__}\n" for name, query in QUERIES.items()))
 
 
 def _path_list(text: str) -> list[str]:
@@ -162,6 +162,13 @@ def _path_list(text: str) -> list[str]:
     return paths
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("not of the form KEY=VALUE")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder or bucket")
@@ -174,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--result", help="new folder for the result as Parquet; without it the first rows are shown")
 
     parser = argparse.ArgumentParser(prog="spendloom", description="Extract, load and analyse yearly drug spending.")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -210,5 +218,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spendloom").setLevel(logging.INFO)
-    spark = None if args.action is _list else SparkSession.getActiveSession() or build_session("spendloom")
-    args.action(spark, args)
+    if args.action is _list:
+        _list()
+    else:
+        args.action(SparkSession.getActiveSession() or build_session("spendloom", settings=dict(args.conf)), args)

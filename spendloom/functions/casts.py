@@ -7,12 +7,15 @@ spares ``try_cast`` from throwing and catching an exception for each of the many
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNSIGNED_NUMBER = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_UNSIGNED_NUMBER = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def _holds(cell: Column, pattern: str) -> Column:
-    """Whether the cell is ``pattern`` and nothing else, apart from surrounding ASCII white space."""
-    return cell.rlike(rf"\A\s*+(?:{pattern})\s*+\z")
+    """Whether the cell is ``pattern`` and nothing else, apart from surrounding ASCII white space.
+
+    The first match of the pattern is final, so that no cell can cause lengthy backtracking.
+    """
+    return cell.rlike(rf"\A(?>\s*(?:{pattern})\s*)\z")
 
 
 def is_blank(cell: Column) -> Column:
@@ -28,7 +31,7 @@ def to_float(cell: Column) -> Column:
 def to_int(cell: Column) -> Column:
     """Decimal notation without exponent, cut toward zero; null beyond 32 bits."""
     whole_part = F.substring_index(cell, ".", 1).try_cast("int")
-    return F.when(_holds(cell, r"[+-]?[0-9]++\.?+[0-9]*+"), whole_part).when(_holds(cell, r"[+-]?\.[0-9]++"), 0)
+    return F.when(_holds(cell, r"[+-]?[0-9]+\.?[0-9]*"), whole_part).when(_holds(cell, r"[+-]?\.[0-9]+"), 0)
 
 
 def has_fraction(cell: Column) -> Column:
@@ -38,7 +41,8 @@ def has_fraction(cell: Column) -> Column:
 
 def to_boolean(cell: Column) -> Column:
     """The spellings of true and false that Spark knows, in any case."""
-    return F.when(_holds(cell, "(?i)0|f|false|n|no"), False).when(_holds(cell, "(?i)1|t|true|y|yes"), True)
+    is_false = (cell == "0") | _holds(cell, "(?i)0|false|f|no|n")
+    return F.when(is_false, False).when(_holds(cell, "(?i)1|true|t|yes|y"), True)
 
 
 def to_decimal(cell: Column, precision: int, scale: int) -> Column:

@@ -12,31 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.jobs.lake import Lake
-from spendloom.operators.reshape import typed_yearly_rows
+from spendloom.jobs.staging import FILE_REPORT_SCHEMA, FileReport, stage_pages
 from spendloom.plans.landing import unprocessed
-from spendloom.schema import YEARS
 from spendloom.sources.manifests import MANIFEST_SCHEMA
-from spendloom.sources.pages import count_records, page_files, wide_records
+from spendloom.sources.pages import page_files
 from spendloom.sources.reports import write_json_array
 from spendloom.sources.snapshot import is_deduplicated
-from spendloom.sources.tables import write_and_measure
 from spendloom.sources.versioned import Version, read_parts
 from spendloom.workspace import no_rows
 
 log = logging.getLogger(__name__)
 
-FILE_REPORT_SCHEMA = "object_key string, size_bytes bigint, status string, long_rows bigint"
-
-
-@dataclass(frozen=True)
-class FileReport:
-    """The files that a load opened: a Parquet table of ``FILE_REPORT_SCHEMA`` at ``path``, and its totals."""
-
-    path: str
-    loaded: int
-    unreadable: int
-    long_rows: int
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -47,26 +33,6 @@ class LoadReport:
     processed_paths: str
 
 
-def report_files(pages: DataFrame, path: str) -> FileReport:
-    """Check each page's syntax, and write down whether it can be loaded and how many rows it brings."""
-    files = count_records(pages).selectExpr(
-        "object_key",
-        "size_bytes",
-        "if(record_count IS NULL, 'unreadable', 'loaded') AS status",
-        f"zeroifnull(record_count) * {len(YEARS)} AS long_rows",
-    )
-    totals = write_and_measure(
-        files.hint("rebalance"),
-        path,
-        loaded=F.count_if(F.col("status") == "loaded"),
-        long_rows=F.zeroifnull(F.sum("long_rows")),
-    )
-    report = FileReport(path, totals["loaded"], totals["row_count"] - totals["loaded"], totals["long_rows"])
-    if report.unreadable:
-        log.warning("%d unreadable files are not loaded; see %s", report.unreadable, path)
-    return report
-
-
 def mark_published_files(lake: Lake) -> DataFrame:
     """Add to the manifest the files of every published version that it does not cover yet, and return them."""
     spark, current = lake.manifest.spark, lake.manifest.latest()
@@ -101,8 +67,7 @@ def load_new_files(
     pages = lake.landing.read(pending if processed is None else unprocessed(pending, processed))
 
     folder = lake.new_report_folder("load")
-    files = report_files(pages, f"{folder}/files")
-    rows = typed_yearly_rows(wide_records(pages))
+    rows, files = stage_pages(pages, folder)
     notes |= {"files": files.path, "long_rows": files.long_rows}
     version = lake.snapshot.latest()
     if append and files.loaded:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.casts import convert
 from spendloom.operators.groups import KEY_HASH, group_by_hash_first
-from spendloom.schema import BASE_FIELDS, CELLS, METRICS, YEARS, Field
+from spendloom.schema import ALL_FIELDS, BASE_FIELDS, CELLS, METRICS, YEARS, Field
 
 
 def yearly(metric: str, years: Sequence[str] = YEARS) -> list[str]:
@@ -56,7 +56,7 @@ def long_to_wide(long: DataFrame, keys: Sequence[str], years: Sequence[str] = YE
 
 
 def typed_yearly_rows(
-    records: DataFrame, fields: Sequence[Field] = BASE_FIELDS + METRICS, years: Sequence[str] = YEARS
+    records: DataFrame, fields: Sequence[Field] = ALL_FIELDS, years: Sequence[str] = YEARS
 ) -> DataFrame:
     """Wide text records as rows of the published table, after any other columns that the records have.
 

@@ -83,6 +83,7 @@ def field_usage(pages: DataFrame) -> DataFrame:
 def revised_cells(pages: DataFrame, source_records: DataFrame) -> DataFrame:
     """One row for each cell in which a landed record differs from the source's record at the same offset."""
     # Spark sizes the landed side by its pages, not by the records in them, and must not broadcast it on that guess.
+    # In this inner sort-merge join, adaptive execution splits the partitions of offsets that landed very often.
     landed = records_at_offsets(pages, "object_key").hint("merge").alias("landed")
     both = landed.join(source_records.alias("source"), "row_offset")
     revised = both.where(" OR ".join(f"NOT landed.{cell} <=> source.{cell}" for cell in CELLS))

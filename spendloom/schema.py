@@ -37,6 +37,7 @@ METRICS = (
     Field("Avg_Spnd_Per_Bene", "avg_spend_per_beneficiary", "float"),
     Field("Outlier_Flag", "outlier_flag", "boolean"),
 )
+ALL_FIELDS = (*BASE_FIELDS, *METRICS)
 GROWTH_FIELDS = tuple(field for field in BASE_FIELDS if field.type != "string")
 
 # The manufacturer name under which the source states a drug's total over all its manufacturers.
@@ -49,10 +50,10 @@ def source_names(fields: Sequence[Field]) -> tuple[str, ...]:
     return (*(field.source for field in fields if field in BASE_FIELDS), *yearly)
 
 
-SOURCE_FIELD_NAMES = source_names(BASE_FIELDS + METRICS)
+SOURCE_FIELD_NAMES = source_names(ALL_FIELDS)
 CELLS = tuple(name.lower() for name in SOURCE_FIELD_NAMES)
 
-PUBLISHED_TYPES = {field.published: field.type for field in BASE_FIELDS + METRICS} | {"year": "string"}
+PUBLISHED_TYPES = {field.published: field.type for field in ALL_FIELDS} | {"year": "string"}
 PUBLISHED_COLUMNS = tuple(PUBLISHED_TYPES)
 PUBLISHED_SCHEMA = ", ".join(f"{name} {type_}" for name, type_ in PUBLISHED_TYPES.items())
 
@@ -60,7 +61,7 @@ DRUG = ("brand_name", "generic_name")
 PRODUCT = (*DRUG, "manufacturer_name")
 PRODUCT_YEAR = (*PRODUCT, "year")
 
-FIELDS = {field.published: field for field in BASE_FIELDS + METRICS}
+FIELDS = {field.published: field for field in ALL_FIELDS}
 NAME_FIELDS = tuple(FIELDS[name] for name in PRODUCT)
 SPENDING_FIELDS = (*NAME_FIELDS, FIELDS["total_spending"])
 NUMERIC_FIELDS = tuple(field for field in FIELDS.values() if field.type in ("float", "int"))

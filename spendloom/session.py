@@ -5,8 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Fixed when the session starts. Call-site capture costs several JVM calls for each expression of a wide plan.
 _STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Call-site capture costs several JVM calls for each expression of a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

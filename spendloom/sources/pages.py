@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.json_text import has_only_text_fields, is_string, parse_objects, quote_numbers
 from spendloom.functions.object_keys import PAGE_FOLDER, is_page_file, named_start
 from spendloom.functions.once import computed_once
-from spendloom.schema import BASE_FIELDS, CELLS, METRICS, SOURCE_FIELD_NAMES, Field, source_names
+from spendloom.schema import ALL_FIELDS, CELLS, SOURCE_FIELD_NAMES, Field, source_names
 from spendloom.sources.tables import read_table
 
 
@@ -59,19 +59,42 @@ def count_records(pages: DataFrame) -> DataFrame:
     return pages.withColumn("record_count", computed_once(count.cast("bigint")))
 
 
-def indexed_records(pages: DataFrame, *kept: str, fields: Sequence[Field] = BASE_FIELDS + METRICS) -> DataFrame:
+def _record_schema(fields: Sequence[Field]) -> str:
+    return "struct<" + ",".join(f"{name}:string" for name in source_names(fields)) + ">"
+
+
+def _records(body: Column, fields: Sequence[Field]) -> Column:
+    return parse_objects(quote_numbers(body), _record_schema(fields))
+
+
+def _with_cells(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Replace the struct ``record`` by its cells."""
+    renamed = rows.withColumn("record", F.col("record").cast(_record_schema(fields).lower()))
+    return renamed.selectExpr("* EXCEPT (record)", "record.*")
+
+
+def indexed_records(pages: DataFrame, *kept: str, fields: Sequence[Field] = ALL_FIELDS) -> DataFrame:
     """One row per record of the readable pages: the page's ``kept`` columns, ``record_index`` and the cells.
 
     The schema is declared by ``fields`` and never inferred. Field names must match exactly. A missing field is a null
     cell, and fields that are not declared are dropped.
     """
-    declared = "struct<" + ",".join(f"{name}:string" for name in source_names(fields)) + ">"
-    records = parse_objects(quote_numbers(F.col("body")), declared)
-    rows = pages.select(*kept, F.posexplode(records).alias("record_index", "record"))
-    return rows.withColumn("record", F.col("record").cast(declared.lower())).select(*kept, "record_index", "record.*")
+    records = F.posexplode(_records(F.col("body"), fields)).alias("record_index", "record")
+    return _with_cells(pages.select(*kept, records), fields)
+
+
+def records_of_every_page(pages: DataFrame, *kept: str) -> DataFrame:
+    """Like ``wide_records``, but a page without records gives one row of null cells, so that it can be accounted for.
+
+    ``is_record`` is false for such a row, and ``is_readable`` tells an empty page from a damaged one.
+    """
+    records = F.coalesce(_records(F.col("body"), ALL_FIELDS), F.array(F.lit(None)))
+    rows = pages.select(*kept, F.posexplode_outer(records).alias("place", "record"))
+    flags = ["record IS NOT NULL AS is_record", "record IS NOT NULL OR place IS NULL AS is_readable"]
+    return _with_cells(rows.selectExpr(*kept, *flags, "record"), ALL_FIELDS)
 
 
-def wide_records(pages: DataFrame, *kept: str, fields: Sequence[Field] = BASE_FIELDS + METRICS) -> DataFrame:
+def wide_records(pages: DataFrame, *kept: str, fields: Sequence[Field] = ALL_FIELDS) -> DataFrame:
     """``indexed_records`` without the index."""
     return indexed_records(pages, *kept, fields=fields).drop("record_index")
 

@@ -48,7 +48,7 @@ def write_json_array(values: DataFrame, path: str, opening: str = "[", closing:
 
 
 def read_json_array(path: str) -> Iterator[str]:
-    """The text written by ``write_json_array``, a file at a time."""
+    """The text written by ``write_json_array``, a file at a time and without line breaks."""
     folder = Folder(path)
-    parts = [name for name in folder.names() if name.startswith("part-")]
-    return (folder.read(name).decode() for name in sorted(parts, key=lambda name: int(name.split("-")[1])))
+    numbered = sorted((int(name.split("-")[1]), name) for name in folder.names() if name.startswith("part-"))
+    return (folder.read(name).decode().replace("\n", "") for _, name in numbered)

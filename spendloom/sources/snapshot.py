@@ -17,12 +17,11 @@ from spendloom.schema import PRODUCT, PRODUCT_YEAR, PUBLISHED_SCHEMA
 from spendloom.sources.storage import Folder
 from spendloom.sources.tables import write_and_measure
 from spendloom.sources.versioned import Version, VersionedTable, read_parts
-from spendloom.workspace import checkpoint
 
 BY_SPENDING = ("total_spending",)
 ROWS_PER_BUCKET = 50_000_000
 # A batch with more rows than this share of the snapshot touches so much of it that everything is merged afresh.
-SMALL_BATCH_SHARE = 0.1
+SMALL_BATCH_SHARE = 0.5
 
 
 def best_rows(rows: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ class Snapshot(VersionedTable):
         self.rows_per_bucket = rows_per_bucket
 
     def merge(self, batch: DataFrame, batch_rows: int, after: Version, **notes: Any) -> Version:
-        """Publish the version ``after`` merged with a batch of ``batch_rows`` typed yearly rows."""
+        """Publish the version ``after`` merged with a batch of ``batch_rows`` typed rows, which may be read twice."""
         old_rows = after.notes.get("rows") or (self.read(after).count() if after.parts else 0)
         needed = max(math.ceil((old_rows + batch_rows) / self.rows_per_bucket), 1)
         buckets = after.notes.get("buckets", 0)
@@ -85,7 +84,6 @@ class Snapshot(VersionedTable):
     def _patch(self, after: Version, batch: DataFrame) -> tuple[list[str], int]:
         """Rewrite the buckets that the batch touches. Their rows of other products are copied without a shuffle."""
         buckets, touched, old_rows = after.notes["buckets"], after.parts, after.notes["rows"]
-        batch = checkpoint(batch)
         hashes = key_hashes(batch, PRODUCT)
         if buckets > 1:
             hit = {row["bucket"] for row in hashes.rows.select(_bucket(F.col(KEY_HASH), buckets)).distinct().collect()}

@@ -9,16 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.functions.object_keys import file_name
 from spendloom.jobs.lake import Lake
-from spendloom.operators.reshape import typed_yearly_rows
-from spendloom.schema import YEARS
+from spendloom.jobs.staging import FileReport, stage_pages, write_file_report
 from spendloom.session import session_with_defaults
 from spendloom.sources.landing import LandingArea
-from spendloom.sources.pages import count_records, page_files, read_page_files, wide_records
-from spendloom.sources.reports import output_folder, set_aside
+from spendloom.sources.pages import page_files, read_page_files
+from spendloom.sources.reports import output_folder
 from spendloom.sources.tables import table_path
 from spendloom.sources.versioned import Version
 from spendloom.streaming.running import REPLAY_BATCHES, start_into
-from spendloom.workspace import cached
 
 FILES_PER_BATCH = 100_000
 
@@ -48,28 +46,21 @@ def page_stream(landing: LandingArea, files_per_batch: int = FILES_PER_BATCH) ->
     return page_files(objects, landing.folder)
 
 
-def _report_unreadable(lake: Lake, pages: DataFrame) -> int:
-    return set_aside(pages.select("object_key", "size_bytes"), lake.new_report_folder("ingest"), "unreadable_pages")
-
-
 def start_ingest(lake: Lake, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
-    """Merge each batch of newly landed files into the snapshot. Unreadable ones are set aside and stop nothing."""
+    """Merge each batch of newly landed files into the snapshot. Unreadable ones are reported and stop nothing."""
 
-    def merge_batch(batch: DataFrame, current: Version, **notes: Any) -> None:
-        with cached(batch) as pages:
-            totals = pages.selectExpr("zeroifnull(sum(record_count))", "count_if(record_count IS NULL)")
-            records, unreadable = totals.first()
-            if unreadable:
-                _report_unreadable(lake, pages.where("record_count IS NULL"))
-            lake.snapshot.merge(typed_yearly_rows(wide_records(pages)), records * len(YEARS), current, **notes)
+    def merge_batch(pages: DataFrame, current: Version, **notes: Any) -> None:
+        rows, files = stage_pages(pages, lake.new_report_folder("ingest"))
+        lake.snapshot.merge(rows, files.long_rows, current, **notes)
 
-    pages = count_records(page_stream(lake.landing, files_per_batch))
-    return start_into(pages, lake.snapshot, merge_batch, every=every)
+    return start_into(page_stream(lake.landing, files_per_batch), lake.snapshot, merge_batch, every=every)
 
 
-def report_empty_pages(lake: Lake) -> int:
-    """Set aside the page files of no length, which are unreadable too but never show up in a file stream."""
-    return _report_unreadable(lake, page_files(lake.landing.listing(), lake.landing.folder).where("size_bytes = 0"))
+def report_empty_pages(lake: Lake) -> FileReport:
+    """Report the page files of no length, which are unreadable too but never show up in a file stream."""
+    empty = page_files(lake.landing.listing(), lake.landing.folder).where("size_bytes = 0")
+    files = empty.selectExpr("object_key", "size_bytes", "'unreadable' AS status", "0L AS long_rows")
+    return write_file_report(files, lake.new_report_folder("ingest"))
 
 
 def stream_file_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

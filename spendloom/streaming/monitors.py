@@ -30,6 +30,25 @@ def start_daily_volume(pages: DataFrame, volume: VersionedTable, every: str | No
     return start_into(figures, volume, volume.replace, "complete", every)
 
 
+def _reported_in_time(landings: DataFrame, reports: DataFrame, deadline: dt.timedelta) -> DataFrame:
+    """The landings that have a report from their ``landed_at`` to their ``due_at``, as both streams go on.
+
+    Time is cut into periods as long as the deadline, so a file waits through the end of one period and the start of
+    the next. Only a period's first and last report can then decide. That makes the match an aggregation and not a
+    join: a file that is reported over and over shrinks before the shuffle, and keeps one entry of state per period.
+    """
+    waiting = landings.withColumn("at", F.explode(F.array("landed_at", "due_at")))
+    both = waiting.unionByName(reports.withColumn("at", F.col("ended_at")), allowMissingColumns=True)
+    periods = both.groupBy("object_key", F.window("at", f"{deadline.total_seconds():f} seconds")).agg(
+        F.max("landed_at").alias("landed_at"),
+        F.max("due_at").alias("due_at"),
+        F.min("ended_at").alias("first_report"),
+        F.max("ended_at").alias("last_report"),
+    )
+    in_time = "first_report BETWEEN landed_at AND due_at OR last_report BETWEEN landed_at AND due_at"
+    return periods.where(in_time).select(*landings.columns)
+
+
 def start_overdue_alerts(
     pages: DataFrame,
     run_outputs: DataFrame,
@@ -39,21 +58,18 @@ def start_overdue_alerts(
 ) -> StreamingQuery:
     """Keep an alert for each page that no run has reported between its landing and its ``due_at``.
 
-    A landing opens an alert, and its match with a report in a stream-stream join withdraws it, whichever of the two
-    came first. The join is keyed by day as well, which spreads a file that is reported over and over.
+    A landing opens an alert and a report in time withdraws it, whichever of the two arrives first.
     """
     landings = pages.select("object_key", "landed_at", (F.col("landed_at") + F.lit(deadline)).alias("due_at"))
-    open_days = landings.withColumn("day", F.explode(F.sequence(F.to_date("landed_at"), F.to_date("due_at"))))
-    reports = reported_files(run_outputs).select("object_key", "ended_at", F.to_date("ended_at").alias("day"))
-    on_time = open_days.join(reports, ["object_key", "day"]).where("ended_at BETWEEN landed_at AND due_at")
-    events = landings.withColumn("cleared", F.lit(False)).union(on_time.select(*landings.columns, F.lit(True)))
+    on_time = _reported_in_time(landings, reported_files(run_outputs), deadline)
+    events = landings.withColumn("cleared", F.lit(False)).union(on_time.withColumn("cleared", F.lit(True)))
 
     def update_alerts(batch: DataFrame, current: Version, **notes: Any) -> None:
         history = batch.unionByName(alerts.read(current).withColumn("cleared", F.lit(False)))
         files = history.groupBy(*landings.columns).agg(F.bool_or("cleared").alias("cleared"))
         alerts.replace(files.where("NOT cleared").drop("cleared"), current, **notes)
 
-    return start_into(events, alerts, update_alerts, every=every)
+    return start_into(events, alerts, update_alerts, "update", every)
 
 
 def stream_daily_landing_volume(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def test_ingest_reads_each_file_once_and_reports_unreadable_ones(spark, tmp_path
     assert lake.snapshot.latest().number == 2
     first_year = lake.snapshot.read().where("year = '2018'").select("brand_name", "total_spending")
     assert_same_rows(first_year, [("A", 5.0), ("B", 6.0)])
-    unreadable = spark.read.parquet(f"{lake.reports}/*/unreadable_pages").collect()
+    unreadable = spark.read.parquet(f"{lake.reports}/*/files").where("status = 'unreadable'").collect()
     assert sorted(Path(row["object_key"]).name for row in unreadable) == ["cut.json", "empty.json"]
 
 
@@ -130,6 +130,9 @@ def test_an_alert_is_withdrawn_by_a_late_report_and_prevented_by_an_early_one(fe
     outputs.add(output(4, 24, "cleared.json"))
     assert run() == ["slow.json"]
 
+    outputs.add(output(5, -1, "cleared.json", "early.json"), output(6, 30, "cleared.json", "early.json"))
+    assert run() == ["slow.json"]
+
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, feed, table):
     before = spark.conf.getAll
