@@ -14,6 +14,7 @@ from spendloom.catalog import QUERIES
 from spendloom.functions.object_keys import PAGE_FOLDER, key_of_path
 from spendloom.jobs.catchup import catch_up
 from spendloom.jobs.daily import run_daily
+from spendloom.jobs.export import export_tables
 from spendloom.jobs.extract import ExtractReport, backfill_gaps, land_outstanding
 from spendloom.jobs.lake import Lake
 from spendloom.jobs.load import load_new_files
@@ -21,6 +22,7 @@ from spendloom.jobs.manifest import rewrite_manifest
 from spendloom.jobs.warehouse import build_warehouse, warehouse_table
 from spendloom.plans.words import count_words
 from spendloom.session import build_session
+from spendloom.sources.archive import Archive
 from spendloom.sources.manifests import read_saved_manifests, write_saved_manifest
 from spendloom.sources.paged import Endpoint, HttpSource, PagedSource, TableSource
 from spendloom.sources.reports import read_json_array
@@ -33,7 +35,8 @@ Arguments = argparse.Namespace
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    return Lake.at(spark, args.lake, args.page_folder)
+    archive = Archive(spark.read.schema(SCHEMAS["landed_files"]).parquet(args.archive)) if args.archive else None
+    return Lake.at(spark, args.lake, args.page_folder, archive)
 
 
 def _source(spark: SparkSession, args: Arguments) -> PagedSource:
@@ -123,6 +126,11 @@ def _export_manifest(spark: SparkSession, args: Arguments) -> None:
     _print_stored_json(path)
 
 
+def _export_tables(spark: SparkSession, args: Arguments) -> None:
+    """Pack the landing area and the snapshot into a tables folder."""
+    export_tables(_lake(spark, args), args.tables)
+
+
 def _changes(spark: SparkSession, args: Arguments) -> None:
     """Give the rows that were inserted or replaced since a version of the snapshot."""
     snapshot = _lake(spark, args).snapshot
@@ -173,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder or bucket")
     lake.add_argument("--page-folder", default=PAGE_FOLDER, help="where the pages lie under the root (%(default)s)")
+    lake.add_argument("--archive", help="Parquet table of older objects that are no longer in the page folder")
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="URL of the paged API, or a Parquet table of wide records")
     source.add_argument("--connections", type=int, default=HttpSource.connections, help="requests at a time")
@@ -203,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     take_over.add_argument("--published", required=True, help="the Parquet table")
     take_over.add_argument("--manifest", required=True, help="a JSON manifest, or a folder of its versions")
     command("export-manifest", _export_manifest, lake)
+    command("export-tables", _export_tables, lake).add_argument("--tables", required=True, help="a new folder")
     command("changes", _changes, lake, result).add_argument("--since", type=int, required=True, help="version number")
     command("status", _status, lake)
     command("warehouse", _warehouse, lake)

@@ -6,7 +6,7 @@ from spendloom.operators.dedup import keep_highest
 from spendloom.schema import CELLS
 from spendloom.sources.pages import read_page_files, records_at_offsets
 from spendloom.sources.reports import output_folder
-from spendloom.sources.tables import store
+from spendloom.sources.versioned import publish
 
 
 def latest_records(pages: DataFrame) -> DataFrame:
@@ -18,5 +18,4 @@ def latest_records(pages: DataFrame) -> DataFrame:
 
 def landing_zone_compaction(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write one wide table with the latest landed record for each source offset. The pages stay as they are."""
-    out = output_folder(spark, out, "consolidated")
-    return store(latest_records(read_page_files(spark, tables_dir)), f"{out}/records")
+    return publish(latest_records(read_page_files(spark, tables_dir)), output_folder(spark, out, "consolidated"))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.sources.manifests import listed_files, manifest_table, report_unreadable_manifests, reported_files
-from spendloom.sources.reports import output_folder
-from spendloom.sources.tables import read_table, store
-from spendloom.sources.versioned import VersionedTable
-from spendloom.workspace import checkpoint, unique_name
+from spendloom.sources.reports import output_folder, run_folder
+from spendloom.sources.tables import read_table
+from spendloom.sources.versioned import VersionedTable, publish
+from spendloom.workspace import checkpoint
 
 
 def rewrite_manifest(manifest: VersionedTable, files: DataFrame | None = None) -> None:
@@ -46,7 +46,7 @@ def manifest_update(spark: SparkSession, tables_dir: str, out: str | None = None
     """Bring the manifest up to date: unite the files that it has listed with those that runs reported as processed."""
     out = output_folder(spark, out, "manifest")
     saved = read_table(spark, tables_dir, "manifest_versions")
-    report_unreadable_manifests(saved, f"{out}/{unique_name('reports')}")
+    report_unreadable_manifests(saved, run_folder(spark, out, "reports"))
     files = checkpoint(known_files(saved, read_table(spark, tables_dir, "run_outputs")))
     rewrite_manifest(manifest_table(spark, f"{out}/manifest"), files)
     return files
@@ -56,5 +56,5 @@ def manifest_import(spark: SparkSession, tables_dir: str, out: str | None = None
     """Import the saved JSON manifests into a ledger table of processed files."""
     out = output_folder(spark, out, "ledger")
     saved = read_table(spark, tables_dir, "manifest_versions")
-    report_unreadable_manifests(saved, f"{out}/{unique_name('reports')}")
-    return store(file_ledger(saved, read_table(spark, tables_dir, "landed_files")), f"{out}/ledger")
+    report_unreadable_manifests(saved, run_folder(spark, out, "reports"))
+    return publish(file_ledger(saved, read_table(spark, tables_dir, "landed_files")), f"{out}/ledger")

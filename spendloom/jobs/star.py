@@ -10,7 +10,7 @@ from spendloom.operators.reshape import wide_to_long
 from spendloom.operators.surrogate_keys import with_surrogate_key
 from spendloom.plans.figures import read_manufacturer_rows, spending_histories
 from spendloom.schema import DRUG, PRODUCT_YEAR
-from spendloom.sources.reports import output_folder
+from spendloom.sources.reports import run_folder
 from spendloom.sources.tables import store
 from spendloom.workspace import checkpoint, concurrently
 
@@ -55,4 +55,4 @@ def write_star(products: DataFrame, folder: str) -> Star:
 def spending_star_schema(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Load the deduplicated spending into a fact table with drug and manufacturer dimensions, and read it back."""
     products = checkpoint(spending_histories(read_manufacturer_rows(spark, tables_dir)))
-    return write_star(products, output_folder(spark, out, "star")).named_facts()
+    return write_star(products, run_folder(spark, out, "star")).named_facts()

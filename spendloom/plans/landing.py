@@ -17,7 +17,7 @@ from spendloom.operators.ranges import coverage
 from spendloom.schema import YEARS
 from spendloom.sources.manifests import listed_files, report_unreadable_manifests
 from spendloom.sources.pages import count_records, read_page_files
-from spendloom.sources.reports import output_folder, set_aside, write_json_array
+from spendloom.sources.reports import run_folder, set_aside, write_json_array
 from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint
 
@@ -102,14 +102,14 @@ def resume_offset(spark: SparkSession, tables_dir: str, out: str | None = None)
     """Find the offset at which the next extract resumes, from names alone; malformed names are set aside."""
     names = extract_names(read_table(spark, tables_dir, "landed_files"))
     malformed = names.where("end_offset IS NULL").select("object_key")
-    set_aside(malformed, output_folder(spark, out, "resume"), "malformed_names")
+    set_aside(malformed, run_folder(spark, out, "resume"), "malformed_names")
     return resume_point(names)
 
 
 def pending_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Find the page files that no saved manifest lists, and that therefore still have to be loaded."""
     manifests = read_table(spark, tables_dir, "manifest_versions")
-    report_unreadable_manifests(manifests, output_folder(spark, out, "pending"))
+    report_unreadable_manifests(manifests, run_folder(spark, out, "pending"))
     pages = read_page_files(spark, tables_dir).select("object_key", "size_bytes", "landed_at")
     return unprocessed(pages, listed_files(manifests))
 
@@ -119,7 +119,7 @@ def run_report(spark: SparkSession, tables_dir: str, out: str | None = None) ->
     processed = listed_files(read_table(spark, tables_dir, "manifest_versions"))
     outlook = checkpoint(load_outlook(read_table(spark, tables_dir, "landed_files"), processed))
     loaded = outlook.where("status = 'loaded'").select("object_key")
-    write_json_array(loaded, f"{output_folder(spark, out, 'outlook')}/loaded_paths")
+    write_json_array(loaded, f"{run_folder(spark, out, 'outlook')}/loaded_paths")
     return totals_by_status(outlook)
 
 

@@ -14,7 +14,7 @@ from spendloom.sources.pages import (
     record_shapes,
     records_at_offsets,
 )
-from spendloom.sources.reports import output_folder, set_aside
+from spendloom.sources.reports import run_folder, set_aside
 from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint
 
@@ -98,14 +98,14 @@ def landed_page_scan(spark: SparkSession, tables_dir: str, out: str | None = Non
     """Read all landed pages into wide records with their file of origin; unreadable pages go to a quarantine."""
     pages = read_page_files(spark, tables_dir)
     unreadable = count_records(pages).where("record_count IS NULL").select("object_key", "body")
-    set_aside(unreadable, output_folder(spark, out, "scan"), "unreadable_pages")
+    set_aside(unreadable, run_folder(spark, out, "scan"), "unreadable_pages")
     return indexed_records(pages, "object_key")
 
 
 def landed_page_validation(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Check each page against its name and the expected fields; those that fail go on a quarantine list."""
     verdicts = checkpoint(page_verdicts(read_page_files(spark, tables_dir)))
-    set_aside(verdicts.where("verdict != 'ok'"), output_folder(spark, out, "validation"), "invalid_pages")
+    set_aside(verdicts.where("verdict != 'ok'"), run_folder(spark, out, "validation"), "invalid_pages")
     return verdicts
 
 

@@ -8,7 +8,7 @@ from spendloom.functions.numbers import MAGNITUDE_BANDS, finite, magnitude_band,
 from spendloom.operators.reshape import for_each_year, typed_yearly_rows, wide_to_long, yearly
 from spendloom.plans.figures import spending_histories
 from spendloom.schema import DRUG, FIELDS, GROWTH_FIELDS, METRICS, NUMERIC_FIELDS, OVERALL, PRODUCT_YEAR, YEARS
-from spendloom.sources.reports import output_folder, set_aside
+from spendloom.sources.reports import run_folder, set_aside
 from spendloom.sources.tables import read_table
 from spendloom.workspace import checkpoint
 
@@ -143,7 +143,7 @@ def column_profile(published: DataFrame) -> DataFrame:
 def cast_loss_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Count the cells that the lenient conversion turns to null or truncates; the lost ones go to a quarantine."""
     counts, lost = tally_conversions(read_table(spark, tables_dir, "source_records"))
-    set_aside(lost, output_folder(spark, out, "conversion"), "lost_cells")
+    set_aside(lost, run_folder(spark, out, "conversion"), "lost_cells")
     return counts
 
 

@@ -31,7 +31,7 @@ _NAMES_PER_BATCH = 10_000
 
 
 class LandingArea:
-    """The objects under ``root`` whose keys start with ``folder``, and the older ones in its ``archive``, if any."""
+    """The objects under ``root`` whose keys start with ``folder``, and those moved to its ``archive``, if any."""
 
     def __init__(self, spark: SparkSession, root: str, folder: str = PAGE_FOLDER, archive: Archive | None = None):
         self.spark = spark

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendloom.sources.storage import Folder, qualify
 from spendloom.sources.tables import write_and_measure
-from spendloom.workspace import new_folder
+from spendloom.workspace import new_folder, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +18,11 @@ def output_folder(spark: SparkSession, out: str | None, label: str) -> str:
     return qualify(spark, out) if out else new_folder(spark, label)
 
 
+def run_folder(spark: SparkSession, out: str | None, label: str) -> str:
+    """A new folder for one run's output, under the folder that the caller named or else in the shared folder."""
+    return f"{qualify(spark, out)}/{unique_name(label)}" if out else new_folder(spark, label)
+
+
 def set_aside(rows: DataFrame, reports: str, name: str) -> int:
     """Write ``rows`` to the quarantine table ``name`` under ``reports``, warn if there are any, and count them."""
     count = write_and_measure(rows, f"{reports}/{name}")["row_count"]

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spendloom.sources.storage import Folder, qualify
 from spendloom.sources.tables import parquet_writer
@@ -29,7 +30,7 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
-def read_parts(spark: SparkSession, schema: str, parts: Sequence[str]) -> DataFrame:
+def read_parts(spark: SparkSession, schema: str | StructType, parts: Sequence[str]) -> DataFrame:
     """The rows of any number of Parquet folders, including none."""
     return spark.read.schema(schema).parquet(*parts) if parts else no_rows(spark, schema)
 
@@ -37,7 +38,7 @@ def read_parts(spark: SparkSession, schema: str, parts: Sequence[str]) -> DataFr
 class VersionedTable:
     """A table under ``root``. Writers say which version they build on, so that none overwrites another's work."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType):
         self.spark = spark
         self.root = qualify(spark, root)
         self.schema = schema
@@ -100,3 +101,9 @@ class VersionedTable:
 
     def _load(self, name: str) -> Version:
         return Version(**json.loads(self._log.read(name)))
+
+
+def publish(rows: DataFrame, root: str) -> DataFrame:
+    """Make ``rows`` the next version of the table under ``root``, and return them as read from there."""
+    table = VersionedTable(rows.sparkSession, root, rows.schema)
+    return table.read(table.replace(rows, table.latest()))

@@ -43,12 +43,12 @@ def start_distinct_records(pages: DataFrame, records: VersionedTable, every: str
 def stream_keep_max(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream the source records through the keep-highest rule, and return the final state with the rows seen."""
     updates = VersionedTable(spark, output_folder(spark, out, "best-rows"), UPDATES_SCHEMA)
-    start_best_rows(replay_table(spark, tables_dir, "source_records"), updates).awaitTermination()
+    start_best_rows(replay_table(tables_dir, "source_records", updates), updates).awaitTermination()
     return latest_updates(updates.read())
 
 
 def stream_record_dedup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Pass each landed record on once, dropping the copies that refetched and overlapping pages bring."""
     records = VersionedTable(spark, output_folder(spark, out, "records"), RECORDS_SCHEMA)
-    start_distinct_records(page_files(replay_table(spark, tables_dir, "landed_files")), records).awaitTermination()
+    start_distinct_records(page_files(replay_table(tables_dir, "landed_files", records)), records).awaitTermination()
     return records.read()

@@ -3,13 +3,12 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.session import default_settings
 from spendloom.sources.tables import parquet_writer, read_table, table_path
-from spendloom.sources.versioned import VersionedTable
-from spendloom.workspace import new_folder
+from spendloom.sources.versioned import Version, VersionedTable
 
 REPLAY_BATCHES = 3
 
@@ -51,15 +50,24 @@ def start_into(
         return writer.option("checkpointLocation", f"{table.root}/stream").start()
 
 
-def replay_table(
-    spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """All rows of a table as a stream of about ``batches`` batches. One with too few files is copied into more."""
-    table, path = read_table(spark, tables_dir, name).select(*columns), table_path(tables_dir, name)
-    if len(table.inputFiles()) < batches:
-        path = new_folder(spark, name)
-        writer = parquet_writer(table).option("parquet.block.size", _REPLAY_ROW_GROUP_BYTES)
-        writer.option("maxRecordsPerFile", math.ceil(table.count() / batches)).save(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+def replay_table(tables_dir: str, name: str, into: VersionedTable, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """All rows of a table as a stream of about ``REPLAY_BATCHES`` batches, for a query that writes ``into`` a table.
+
+    A batch takes whole files. A table with too few is copied into more, beside the query's checkpoint, so that a
+    restart finds the same files again.
+    """
+    spark, path = into.spark, table_path(tables_dir, name)
+    table = read_table(spark, tables_dir, name).select(*columns)
+    if len(table.inputFiles()) < REPLAY_BATCHES:
+        copy = VersionedTable(spark, f"{into.root}/replay/{name}", table.schema)
+        [path] = copy.latest().parts or _write_in_several_files(table, copy).parts
+        table = copy.read()
+    files_per_batch = math.ceil(len(table.inputFiles()) / REPLAY_BATCHES)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _write_in_several_files(rows: DataFrame, copy: VersionedTable) -> Version:
+    part, rows_per_file = copy.new_part(), math.ceil(rows.count() / REPLAY_BATCHES)
+    writer = parquet_writer(rows).option("parquet.block.size", _REPLAY_ROW_GROUP_BYTES)
+    writer.option("maxRecordsPerFile", rows_per_file).save(part)
+    return copy.commit([part], Version())

@@ -81,6 +81,6 @@ def current_totals(totals: VersionedTable) -> DataFrame:
 def stream_manufacturer_totals(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream the published table into live totals per manufacturer and year, and return the final ones."""
     totals = VersionedTable(spark, output_folder(spark, out, "totals"), TOTALS_SCHEMA)
-    rows = replay_table(spark, tables_dir, "published_spending", _INPUT_COLUMNS)
+    rows = replay_table(tables_dir, "published_spending", totals, _INPUT_COLUMNS)
     start_manufacturer_totals(rows, totals).awaitTermination()
     return current_totals(totals)

@@ -54,6 +54,20 @@ def test_switching_over_and_running_daily(spark, run, tmp_path):
     assert spark.read.parquet(f"{models}/dashboard_totals").where("grain = 'all'").first()["spending"] == 9.0
 
 
+def test_exported_pages_feed_reports_and_serve_as_an_archive(spark, run, tmp_path):
+    download = samples.write_tables(tmp_path / "download", source_records=samples.source(range(5)))
+    records = table_path(download, "source_records")
+    run("extract", "--lake", tmp_path / "old", "--source", records)
+    run("export-tables", "--lake", tmp_path / "old", "--tables", tmp_path / "tables")
+    run("run", "landed_page_validation", "--tables", tmp_path / "tables", "--result", tmp_path / "verdicts")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "verdicts")).drop("object_key"), [(5, "ok")])
+
+    archived = ("--lake", tmp_path / "new", "--archive", table_path(str(tmp_path / "tables"), "landed_files"))
+    assert json.loads(run("extract", *archived, "--source", records)) == {"new_offset": 5, "pages": 0}
+    [line] = run("load", *archived).splitlines()
+    assert len(json.loads(line)) == 1
+
+
 def test_counting_the_words_of_a_file(spark, run, tmp_path):
     (tmp_path / "text.txt").write_text("to be or\nnot to  be")
     run("count-words", tmp_path / "text.txt", "--result", tmp_path / "counts")

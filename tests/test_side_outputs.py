@@ -31,8 +31,8 @@ def tables(tmp_path_factory):
     [
         ("resume_offset", "malformed_names", [(CUT["object_key"],)]),
         ("pending_files", "unreadable_manifests", [(2, START, '{"proc')]),
-        ("manifest_import", "*/unreadable_manifests", [(2, START, '{"proc')]),
-        ("manifest_update", "*/unreadable_manifests", [(2, START, '{"proc')]),
+        ("manifest_import", "unreadable_manifests", [(2, START, '{"proc')]),
+        ("manifest_update", "unreadable_manifests", [(2, START, '{"proc')]),
         ("landed_page_scan", "unreadable_pages", [(CUT["object_key"], "[{")]),
         ("landed_page_validation", "invalid_pages", [(CUT["object_key"], None, "unreadable")]),
         ("cast_loss_report", "lost_cells", [(4, "tot_spndng_2018", "$5")]),
@@ -40,12 +40,13 @@ def tables(tmp_path_factory):
 )
 def test_faults_are_set_aside(spark, tables, tmp_path, query, quarantine, expected):
     QUERIES[query](spark, tables, str(tmp_path))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/{quarantine}"), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/*/{quarantine}"), expected)
 
 
 def test_the_run_report_lists_the_files_to_load(spark, tables, tmp_path):
     QUERIES["run_report"](spark, tables, str(tmp_path))
-    assert json.loads("".join(read_json_array(f"file:{tmp_path}/loaded_paths"))) == [GOOD["object_key"]]
+    [paths] = tmp_path.glob("*/loaded_paths")
+    assert json.loads("".join(read_json_array(f"file:{paths}"))) == [GOOD["object_key"]]
 
 
 def test_the_updated_manifest_has_each_file_once(spark, tables, tmp_path):
@@ -53,3 +54,20 @@ def test_the_updated_manifest_has_each_file_once(spark, tables, tmp_path):
         QUERIES["manifest_update"](spark, tables, str(tmp_path))
     stored = manifest_table(spark, f"{tmp_path}/manifest").read()
     assert_same_rows(stored, [(DONE["object_key"], None), ("other.json", None)])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "landed_page_validation",
+        "landing_zone_compaction",
+        "manifest_import",
+        "spending_append_load",
+        "stream_daily_landing_volume",
+        "stream_keep_max",
+    ],
+)
+def test_a_second_run_into_the_same_folder_gives_the_same_result(spark, tables, tmp_path, query):
+    first = QUERIES[query](spark, tables, str(tmp_path)).collect()
+    assert first
+    assert_same_rows(QUERIES[query](spark, tables, str(tmp_path)), first)

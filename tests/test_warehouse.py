@@ -28,7 +28,7 @@ def test_stored_facts_lead_back_to_their_names(spark, many_tasks, odd_tables, tm
     for columns in (["drug_id", "brand_name", "generic_name"], ["manufacturer_id", "manufacturer_name"]):
         pairs = set(facts.select(columns).collect())
         assert len(pairs) == len({row[0] for row in pairs} - {None}) == len({row[1:] for row in pairs})
-    stored = spark.read.parquet(f"{tmp_path}/spending_facts")
+    stored = spark.read.parquet(f"{tmp_path}/*/spending_facts")
     assert stored.columns == ["drug_id", "manufacturer_id", "year", "total_spending"]
     assert_same_rows(star.spending_star_schema(spark, odd_tables), facts)
 
