@@ -62,4 +62,5 @@ class Lake:
         self.snapshot.adopt(published_path)
 
     def new_report_folder(self, label: str) -> str:
+        """An unused folder for one run's reports."""
         return f"{self.reports}/{unique_name(label)}"

@@ -64,6 +64,7 @@ class Groups:
 
     @property
     def is_hot(self) -> Column:
+        """Whether a row is in a hot group. A group that merely shares the hash goes along whole, harmlessly."""
         return F.xxhash64(*self.keys).isin(list(self.hot_hashes))
 
     def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:

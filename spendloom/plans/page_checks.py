@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.object_keys import named_end, named_start
-from spendloom.operators.groups import with_group_aggregates
+from spendloom.operators.groups import Groups, with_group_aggregates
+from spendloom.plans.landing import named_ranges
 from spendloom.schema import CELLS, SOURCE_FIELD_NAMES
+from spendloom.sources.paged import PAGE_SIZE
 from spendloom.sources.pages import (
     count_records,
     field_names,
@@ -80,14 +82,24 @@ def field_usage(pages: DataFrame) -> DataFrame:
     )
 
 
+def _claimed_offsets(pages: DataFrame) -> DataFrame:
+    """The offsets that the names claim, which is a close guess at those in the pages and needs none to be read."""
+    last = f"least(end_offset, start_offset + {PAGE_SIZE}) - 1"
+    return named_ranges(pages).selectExpr(f"explode(sequence(start_offset, {last})) AS row_offset")
+
+
 def revised_cells(pages: DataFrame, source_records: DataFrame) -> DataFrame:
     """One row for each cell in which a landed record differs from the source's record at the same offset."""
-    # Spark sizes the landed side by its pages, not by the records in them, and must not broadcast it on that guess.
-    # In this inner sort-merge join, adaptive execution splits the partitions of offsets that landed very often.
-    landed = records_at_offsets(pages, "object_key").hint("merge").alias("landed")
-    both = landed.join(source_records.alias("source"), "row_offset")
-    revised = both.where(" OR ".join(f"NOT landed.{cell} <=> source.{cell}" for cell in CELLS))
-    cells = ", ".join(f"'{cell}', landed.{cell}, source.{cell}" for cell in CELLS)
+    source = source_records.withColumnsRenamed({cell: f"source_{cell}" for cell in CELLS})
+    offsets = Groups.of(_claimed_offsets(pages), ["row_offset"])
+    both = offsets.route(
+        records_at_offsets(pages, "object_key"),
+        # Spark sizes the landed side by its pages, not by the records in them, and must not broadcast it on that guess.
+        ordinary=lambda landed: landed.hint("merge").join(source, "row_offset"),
+        hot=lambda landed: landed.join(F.broadcast(source.where(offsets.is_hot)), "row_offset"),
+    )
+    revised = both.where(" OR ".join(f"NOT {cell} <=> source_{cell}" for cell in CELLS))
+    cells = ", ".join(f"'{cell}', {cell}, source_{cell}" for cell in CELLS)
     compared = revised.selectExpr(
         "object_key", "row_offset", f"stack({len(CELLS)}, {cells}) AS (column_name, landed_value, source_value)"
     )

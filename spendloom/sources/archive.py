@@ -18,6 +18,7 @@ class Archive:
     objects: DataFrame
 
     def listing(self) -> DataFrame:
+        """The objects without their bodies, which are not read."""
         return self.objects.select(*LISTING_COLUMNS)
 
     def read(self, files: DataFrame) -> DataFrame:

@@ -149,9 +149,11 @@ class ExtractJournal:
         self._markers = Folder(f"{landing.uri}_extracts")
 
     def started(self) -> set[tuple[int, int]]:
+        """The start and stop of every span that was begun, finished or not."""
         return self._spans(".started")
 
     def unfinished(self) -> list[tuple[int, int]]:
+        """The spans that may have holes, lowest first."""
         return sorted(self.started() - self._spans(".finished"))
 
     @contextmanager

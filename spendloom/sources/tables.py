@@ -20,6 +20,7 @@ _FIGURES = {name.lower() for name in source_names(NUMERIC_FIELDS)} | {field.publ
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a table lies; this may be a single file or a folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -45,10 +45,12 @@ class VersionedTable:
         self._log = Folder(f"{self.root}/versions")
 
     def latest(self) -> Version:
+        """The version that readers see now."""
         names = self._log.names()
         return self._load(names[-1]) if names else Version()
 
     def version(self, number: int) -> Version:
+        """The version with this number; it is an error if there is none."""
         return self._load(self._name(number)) if number else Version()
 
     def versions(self, after: int = 0) -> list[Version]:
@@ -82,6 +84,7 @@ class VersionedTable:
         return f"{self.root}/data/{unique_name('part')}"
 
     def write_part(self, rows: DataFrame) -> str:
+        """Write ``rows`` to a ``new_part``, and return its path."""
         part = self.new_part()
         parquet_writer(rows).save(part)
         return part

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from spendloom.functions.object_keys import file_name, named_end, named_start
-from spendloom.jobs.extract import TABLES_RUN_DATE
-from spendloom.plans.landing import named_ranges
+from spendloom.jobs.extract import TABLES_RUN_DATE, find_resume_offset, land_span
 from spendloom.sources.landing import LandingArea
 from spendloom.sources.paged import PAGE_SIZE, PagedSource, TableSource
 from spendloom.sources.pages import count_records
 from spendloom.sources.reports import output_folder
+from spendloom.sources.storage import Folder
 from spendloom.sources.tables import read_table
 from spendloom.streaming.running import REPLAY_BATCHES
 
@@ -22,7 +22,7 @@ PAGES_PER_BATCH = 10_000
 
 
 class OffsetCursor(DataSource):
-    """A stream of consecutive spans of source offsets, one per batch: each ``step`` long, up to ``until``."""
+    """A stream of consecutive spans of source offsets, one per batch: ``step`` long, from ``first`` to ``until``."""
 
     @classmethod
     def name(cls) -> str:
@@ -32,15 +32,15 @@ class OffsetCursor(DataSource):
         return "start bigint, stop bigint"
 
     def streamReader(self, schema: str) -> DataSourceStreamReader:
-        return _CursorReader(int(self.options["step"]), int(self.options["until"]))
+        return _CursorReader(*(int(self.options[name]) for name in ("first", "step", "until")))
 
 
 class _CursorReader(DataSourceStreamReader):
-    def __init__(self, step: int, until: int):
-        self._step, self._until, self._reached = step, until, 0
+    def __init__(self, first: int, step: int, until: int):
+        self._first, self._step, self._until, self._reached = first, step, until, first
 
     def initialOffset(self) -> dict:
-        return {"offset": 0}
+        return {"offset": self._first}
 
     def latestOffset(self) -> dict:
         self._reached = max(self._reached, min(self._reached + self._step, self._until))
@@ -55,6 +55,14 @@ class _CursorReader(DataSourceStreamReader):
         yield partition.value
 
 
+def _first_offset(landing: LandingArea) -> int:
+    """Where the stream took over from earlier extracts. It is noted once, as Spark asks again to replay batch 0."""
+    note = Folder(f"{landing.uri}_stream/start")
+    if not note.names():
+        note.create("offset", str(find_resume_offset(landing)).encode())
+    return int(note.read("offset"))
+
+
 def follow_source(
     source: PagedSource,
     landing: LandingArea,
@@ -64,21 +72,21 @@ def follow_source(
 ) -> None:
     """Land the source's pages, batch by batch, from the committed offset up to ``until`` or its present end; then stop.
 
-    The first batch of a run may be the replay of one that was cut off, so it leaves out the pages that are there.
+    A replayed batch leaves out the pages that are there already.
     """
     spark = landing.spark
-    already_landed = named_ranges(landing.listing()).select("start_offset").distinct()
 
     def land_batch(span: DataFrame, _: int) -> None:
-        nonlocal already_landed
         start, stop = span.first()
-        landing.land(source.pages(start, stop, skip=already_landed), run_date)
-        already_landed = None
+        land_span(source, landing, start, stop, run_date)
 
     spark.dataSource.register(OffsetCursor)
-    until = source.end_offset() if until is None else until
-    spans = spark.readStream.format(OffsetCursor.name()).options(step=pages_per_batch * PAGE_SIZE, until=until).load()
-    query = spans.writeStream.foreachBatch(land_batch).option("checkpointLocation", f"{landing.uri}_stream").start()
+    cursor = spark.readStream.format(OffsetCursor.name()).options(
+        first=_first_offset(landing),
+        step=pages_per_batch * PAGE_SIZE,
+        until=source.end_offset() if until is None else until,
+    )
+    query = cursor.load().writeStream.foreachBatch(land_batch).start(checkpointLocation=f"{landing.uri}_stream")
     try:
         query.processAllAvailable()
     finally:

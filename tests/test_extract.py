@@ -151,3 +151,14 @@ def test_a_stream_resumes_at_its_offset_and_a_replay_doubles_nothing(spark, land
 
     expected = [(0, 1000), (1000, 2000), (2000, 3000), (3000, 3500), (3500, 4500), (4500, 4600)]
     assert_same_rows(read_back(landing).drop("file_name"), [(start, end, end - start) for start, end in expected])
+
+
+def test_a_stream_takes_over_where_the_extracts_ended(spark, landing):
+    land_outstanding(table_source(spark, samples.source(range(1200))), landing, RUN_DATE)
+    grown = table_source(spark, samples.source(range(2500)))
+    follow_source(grown, landing, RUN_DATE)
+    samples.forget_last_batch(f"{landing.uri}_stream")
+    follow_source(grown, landing, NEXT_DAY)
+
+    expected = [(0, 1000), (1000, 1200), (1200, 2200), (2200, 2500)]
+    assert_same_rows(read_back(landing).select("start_offset", "end_offset"), expected)

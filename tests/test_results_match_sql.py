@@ -30,6 +30,7 @@ SIZE_DEPENDENT = [
     "manufacturer_price_premium",
     "product_name_variants",
     "snapshot_history",
+    "source_revision_check",
     "spending_incremental_load",
     "spending_pareto",
     "stream_manufacturer_totals",
