@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.object_keys import PAGE_FOLDER, page_name
+from spendloom.session import default_settings
 from spendloom.sources.archive import LISTING_COLUMNS, Archive
 from spendloom.sources.pages import page_files
 from spendloom.sources.storage import Folder, qualify
@@ -28,6 +29,11 @@ _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", "\0": "%00"}
 _BYTES_PER_TASK = 128 * 2**20
 _BODIES_PER_BATCH = 8
 _NAMES_PER_BATCH = 10_000
+# A page takes about 2 MB. Left alone, a task that assembles pages keeps 128 of them where they cannot be spilled.
+_FEW_PAGES_IN_MEMORY = {
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 class LandingArea:
@@ -88,7 +94,8 @@ class LandingArea:
         key = F.col("object_key")
         inside = objects.where(key.startswith(self.folder) & (key != self.folder))
         named = inside.withColumn("stored_name", self.stored_name(key))
-        return checkpoint(named.mapInArrow(write_files, named.drop("body").schema))
+        with default_settings(objects.sparkSession, _FEW_PAGES_IN_MEMORY):
+            return checkpoint(named.mapInArrow(write_files, named.drop("body").schema))
 
     def land(self, pages: DataFrame, run_date: dt.date) -> DataFrame:
         """Store each page of a source as a file named by its range and ``run_date``; returns ``RECEIPT_SCHEMA``."""

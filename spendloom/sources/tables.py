@@ -16,6 +16,7 @@ SCHEMAS = {
     "documents": "text string",
 }
 
+_SMALL_ROW_GROUP_BYTES = 4 * 2**20
 _FIGURES = {name.lower() for name in source_names(NUMERIC_FIELDS)} | {field.published for field in NUMERIC_FIELDS}
 
 
@@ -29,10 +30,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that builds no dictionaries for figures, which hardly ever repeat. It refuses a path that exists."""
+def parquet_writer(rows: DataFrame, small_row_groups: bool = False) -> DataFrameWriter:
+    """A writer that builds no dictionaries for figures, which hardly ever repeat. It refuses a path that exists.
+
+    Spark reads thousands of a row group's rows at once and never splits one among tasks, so ``small_row_groups`` suit
+    files that several tasks are to share. Rows with a file's whole ``body`` always get them.
+    """
     figures = [name for name, type_ in rows.dtypes if name in _FIGURES or type_ in ("float", "double")]
-    return rows.write.format("parquet").options(**{f"parquet.enable.dictionary#{name}": False for name in figures})
+    options = {f"parquet.enable.dictionary#{name}": False for name in figures}
+    if small_row_groups or "body" in rows.columns:
+        options |= {"parquet.block.size": _SMALL_ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 10}
+    return rows.write.format("parquet").options(**options)
 
 
 def write_and_measure(rows: DataFrame, path: str, *partition_by: str, **aggregates: Column) -> dict[str, Any]:

@@ -18,8 +18,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# A batch gets only some of the files. With small row groups several tasks can share each of them.
-_REPLAY_ROW_GROUP_BYTES = 4 * 2**20
 
 
 def start_into(
@@ -68,6 +66,5 @@ def replay_table(tables_dir: str, name: str, into: VersionedTable, columns: Sequ
 
 def _write_in_several_files(rows: DataFrame, copy: VersionedTable) -> Version:
     part, rows_per_file = copy.new_part(), math.ceil(rows.count() / REPLAY_BATCHES)
-    writer = parquet_writer(rows).option("parquet.block.size", _REPLAY_ROW_GROUP_BYTES)
-    writer.option("maxRecordsPerFile", rows_per_file).save(part)
+    parquet_writer(rows, small_row_groups=True).option("maxRecordsPerFile", rows_per_file).save(part)
     return copy.commit([part], Version())

@@ -58,6 +58,18 @@ def test_ingest_reads_each_file_once_and_reports_unreadable_ones(spark, tmp_path
     assert sorted(Path(row["object_key"]).name for row in unreadable) == ["cut.json", "empty.json"]
 
 
+def test_ingest_takes_files_of_any_name(spark, tmp_path):
+    names = ["é製\U0001f48a.json", "a\\b.json", "{a,b}?.json", "a+b #%41.json", "x._COPYING_.json", "line\nbreak.json"]
+    objects = [landed(name, page(record(name))) for name in names]
+    lake = Lake.at(spark, str(tmp_path))
+    lake.landing.put(frame(spark, "landed_files", objects))
+    ingest.start_ingest(lake).awaitTermination()
+
+    assert {row["brand_name"] for row in lake.snapshot.read().collect()} == set(names)
+    reported = spark.read.parquet(f"{lake.reports}/*/files").select("object_key")
+    assert_same_rows(reported, [(stored["object_key"],) for stored in objects])
+
+
 def test_best_rows_survive_a_restart_and_only_touched_keys_are_emitted(spark, feed, table):
     source, updates = feed("source_records"), table(records.UPDATES_SCHEMA)
     for batch in ([record("A", "5"), record("B", "5"), record(None, None)], [record("A", "4"), record(None, "1")]):
