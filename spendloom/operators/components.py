@@ -28,7 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("node", "root").where("node != root")
     while True:
-        edges = checkpoint(edges.distinct().mapInArrow(_collapse, edges.schema).distinct())
+        # Sorting makes a task that is run again cut the same chunks, so its output fits with what was already read.
+        in_order = edges.distinct().sortWithinPartitions("root", "node")
+        edges = checkpoint(in_order.mapInArrow(_collapse, edges.schema).distinct())
         if _are_stars(edges):
             return edges
         edges = _small_star(checkpoint(_large_star(edges)))

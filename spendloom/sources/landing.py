@@ -24,7 +24,7 @@ from spendloom.workspace import checkpoint, checkpoint_and_measure, no_rows
 
 RECEIPT_SCHEMA = "file_name string, start_offset bigint, end_offset bigint, record_count bigint"
 
-_FILE_SCHEMA = "landed_at timestamp_ntz, size_bytes bigint, stored_name string"
+_FILE_SCHEMA = "landed_at timestamp_ntz, size_bytes bigint, stored_name string NOT NULL"
 _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", "\0": "%00"}
 _BYTES_PER_TASK = 128 * 2**20
 _BODIES_PER_BATCH = 8

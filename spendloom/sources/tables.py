@@ -30,8 +30,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def parquet_writer(rows: DataFrame, small_row_groups: bool = False) -> DataFrameWriter:
-    """A writer that builds no dictionaries for figures, which hardly ever repeat. It refuses a path that exists.
+def parquet_options(rows: DataFrame, small_row_groups: bool = False) -> dict[str, Any]:
+    """Options for writing ``rows``. No dictionaries are built for figures, which hardly ever repeat.
 
     Spark reads thousands of a row group's rows at once and never splits one among tasks, so ``small_row_groups`` suit
     files that several tasks are to share. Rows with a file's whole ``body`` always get them.
@@ -40,7 +40,12 @@ def parquet_writer(rows: DataFrame, small_row_groups: bool = False) -> DataFrame
     options = {f"parquet.enable.dictionary#{name}": False for name in figures}
     if small_row_groups or "body" in rows.columns:
         options |= {"parquet.block.size": _SMALL_ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 10}
-    return rows.write.format("parquet").options(**options)
+    return options
+
+
+def parquet_writer(rows: DataFrame, small_row_groups: bool = False) -> DataFrameWriter:
+    """A writer with ``parquet_options``. It refuses a path that exists."""
+    return rows.write.format("parquet").options(**parquet_options(rows, small_row_groups))
 
 
 def write_and_measure(rows: DataFrame, path: str, *partition_by: str, **aggregates: Column) -> dict[str, Any]:

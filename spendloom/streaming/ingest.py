@@ -16,7 +16,7 @@ from spendloom.sources.pages import page_files, read_page_files
 from spendloom.sources.reports import output_folder
 from spendloom.sources.tables import table_path
 from spendloom.sources.versioned import Version
-from spendloom.streaming.running import REPLAY_BATCHES, start_into
+from spendloom.streaming.running import ANY_FILE_AGE, REPLAY_BATCHES, start_into
 
 FILES_PER_BATCH = 100_000
 
@@ -34,7 +34,7 @@ def page_stream(landing: LandingArea, files_per_batch: int = FILES_PER_BATCH) ->
         session_with_defaults(landing.spark, for_small_files)
         .readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.json", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .options(pathGlobFilter="*.json", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(landing.uri)
     )
     objects = files.select(

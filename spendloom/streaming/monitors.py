@@ -75,13 +75,15 @@ def start_overdue_alerts(
 def stream_daily_landing_volume(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Monitor how many files, bytes and records land each day, and how many of the files are broken."""
     volume = VersionedTable(spark, output_folder(spark, out, "volume"), VOLUME_SCHEMA)
-    start_daily_volume(page_files(replay_table(tables_dir, "landed_files", volume)), volume).awaitTermination()
+    pages = page_files(replay_table(spark, tables_dir, "landed_files", volume.root))
+    start_daily_volume(pages, volume).awaitTermination()
     return volume.read()
 
 
 def stream_overdue_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Match the streams of landings and run outputs, and return the pages that no load reported within a day."""
     alerts = VersionedTable(spark, output_folder(spark, out, "alerts"), ALERTS_SCHEMA)
-    pages = page_files(replay_table(tables_dir, "landed_files", alerts, ["object_key", "landed_at"]))
-    start_overdue_alerts(pages, replay_table(tables_dir, "run_outputs", alerts), alerts).awaitTermination()
+    pages = page_files(replay_table(spark, tables_dir, "landed_files", alerts.root, ["object_key", "landed_at"]))
+    run_outputs = replay_table(spark, tables_dir, "run_outputs", alerts.root)
+    start_overdue_alerts(pages, run_outputs, alerts).awaitTermination()
     return alerts.read()

@@ -1,5 +1,7 @@
 """Deduplication as running state. Nothing is ever too late, so there are no watermarks and no key expires."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,21 +13,30 @@ from spendloom.sources.pages import page_files, records_at_offsets
 from spendloom.sources.reports import output_folder
 from spendloom.sources.snapshot import BY_SPENDING
 from spendloom.sources.tables import SCHEMAS
-from spendloom.sources.versioned import VersionedTable
-from spendloom.streaming.running import replay_table, start_into
+from spendloom.sources.versioned import Version, VersionedTable
+from spendloom.streaming.running import MOST_LOG_PARTS, replay_table, start_appending, start_into
 
 UPDATES_SCHEMA = f"{PUBLISHED_SCHEMA}, rows_seen bigint"
-RECORDS_SCHEMA = SCHEMAS["source_records"]
 
 
-def start_best_rows(records: DataFrame, updates: VersionedTable, every: str | None = None) -> StreamingQuery:
-    """Keep each product's best yearly rows over a stream of wide records; each batch appends the keys it touched.
+def start_best_rows(
+    records: DataFrame, updates: VersionedTable, every: str | None = None, most_log_parts: int = MOST_LOG_PARTS
+) -> StreamingQuery:
+    """Keep each product's best yearly rows over a stream of wide records, and log them to ``updates``.
 
-    A record touches all the years of its product, so the state has one entry per product.
+    The last part of each version holds the keys that its batch touched. A record touches all the years of its
+    product, so the state has one entry per product.
     """
+
+    def log_updates(batch: DataFrame, current: Version, **notes: Any) -> None:
+        earlier = current.parts
+        if len(earlier) >= most_log_parts:
+            earlier = [updates.write_part(latest_updates(updates.read(current)))]
+        updates.commit([*earlier, updates.write_part(batch)], current, **notes)
+
     rows = typed_yearly_rows(records.selectExpr(*CELLS))
     best = keep_highest_of_each_year(rows, PRODUCT, BY_SPENDING, count_as="rows_seen")
-    return start_into(best, updates, updates.append, "update", every)
+    return start_into(best, updates, log_updates, "update", every)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -33,22 +44,28 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return keep_highest_of_each_year(updates, PRODUCT, ["rows_seen"])
 
 
-def start_distinct_records(pages: DataFrame, records: VersionedTable, every: str | None = None) -> StreamingQuery:
+def start_distinct_records(pages: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each combination of offset and cells in a stream of pages once. The state holds only its SHA-256."""
     digest = F.expr(f"unhex(sha2(to_json(array(string(row_offset), {', '.join(CELLS)})), 256))")
     distinct = drop_copies(records_at_offsets(pages).withColumn("digest", digest), "digest").drop("digest")
-    return start_into(distinct, records, records.append, every=every)
+    return start_appending(distinct, folder, every)
+
+
+def read_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that ``start_distinct_records`` has passed on so far."""
+    return spark.read.schema(SCHEMAS["source_records"]).parquet(f"{folder}/rows")
 
 
 def stream_keep_max(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream the source records through the keep-highest rule, and return the final state with the rows seen."""
     updates = VersionedTable(spark, output_folder(spark, out, "best-rows"), UPDATES_SCHEMA)
-    start_best_rows(replay_table(tables_dir, "source_records", updates), updates).awaitTermination()
+    start_best_rows(replay_table(spark, tables_dir, "source_records", updates.root), updates).awaitTermination()
     return latest_updates(updates.read())
 
 
 def stream_record_dedup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Pass each landed record on once, dropping the copies that refetched and overlapping pages bring."""
-    records = VersionedTable(spark, output_folder(spark, out, "records"), RECORDS_SCHEMA)
-    start_distinct_records(page_files(replay_table(tables_dir, "landed_files", records)), records).awaitTermination()
-    return records.read()
+    folder = output_folder(spark, out, "records")
+    pages = page_files(replay_table(spark, tables_dir, "landed_files", folder))
+    start_distinct_records(pages, folder).awaitTermination()
+    return read_distinct_records(spark, folder)

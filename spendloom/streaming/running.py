@@ -1,16 +1,20 @@
-"""Starting streams that write to versioned tables exactly once, and replaying a stored table as a stream."""
+"""Starting streams that write each batch exactly once, and replaying a stored table as a stream."""
 
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendloom.session import default_settings
-from spendloom.sources.tables import parquet_writer, read_table, table_path
+from spendloom.sources.tables import parquet_options, parquet_writer, read_table, table_path
 from spendloom.sources.versioned import Version, VersionedTable
 
 REPLAY_BATCHES = 3
+# A stream folds a log of more parts than this into a single one, which holds only what is still current.
+MOST_LOG_PARTS = 32
+# By default a file stream passes over files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State here never expires, so it belongs on disk and not on the executors' heap.
@@ -20,6 +24,23 @@ _STATE_SETTINGS = {
 }
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    # A query copies the session's settings as it starts.
+    with default_settings(spark, _STATE_SETTINGS):
+        return writer.start(checkpointLocation=f"{folder}/stream")
+
+
+def start_appending(stream: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Start a query that appends to the Parquet table ``{folder}/rows``, through Spark's own file sink.
+
+    The query's checkpoint lies beside its output, so the two cannot be mixed up. It runs ``every`` so often, such as
+    ``"5 minutes"``, or by default until it has caught up with its input.
+    """
+    writer = stream.writeStream.format("parquet").options(path=f"{folder}/rows", **parquet_options(stream))
+    return _start(stream.sparkSession, writer, folder, every)
+
+
 def start_into(
     stream: DataFrame,
     table: VersionedTable,
@@ -27,11 +48,9 @@ def start_into(
     output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that calls ``publish(batch, current_version, **notes)`` once for each batch.
+    """Like ``start_appending``, for a query that calls ``publish(batch, current_version, **notes)`` once per batch.
 
-    ``publish`` commits a version of ``table`` with those notes, which is how a replayed batch is recognised. The
-    query's checkpoint lies inside the table, so the two cannot be mixed up. It runs ``every`` so often, such as
-    ``"5 minutes"``, or by default until it has caught up with its input.
+    ``publish`` commits a version of ``table`` with those notes, which is how a replayed batch is recognised.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -42,26 +61,25 @@ def start_into(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A query copies the session's settings as it starts.
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{table.root}/stream").start()
+    return _start(stream.sparkSession, writer, table.root, every)
 
 
-def replay_table(tables_dir: str, name: str, into: VersionedTable, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """All rows of a table as a stream of about ``REPLAY_BATCHES`` batches, for a query that writes ``into`` a table.
+def replay_table(
+    spark: SparkSession, tables_dir: str, name: str, folder: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """All rows of a table as a stream of about ``REPLAY_BATCHES`` batches, for a query that writes to ``folder``.
 
     A batch takes whole files. A table with too few is copied into more, beside the query's checkpoint, so that a
     restart finds the same files again.
     """
-    spark, path = into.spark, table_path(tables_dir, name)
-    table = read_table(spark, tables_dir, name).select(*columns)
+    table, path = read_table(spark, tables_dir, name).select(*columns), table_path(tables_dir, name)
     if len(table.inputFiles()) < REPLAY_BATCHES:
-        copy = VersionedTable(spark, f"{into.root}/replay/{name}", table.schema)
+        copy = VersionedTable(spark, f"{folder}/replay/{name}", table.schema)
         [path] = copy.latest().parts or _write_in_several_files(table, copy).parts
         table = copy.read()
     files_per_batch = math.ceil(len(table.inputFiles()) / REPLAY_BATCHES)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(table.schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
 def _write_in_several_files(rows: DataFrame, copy: VersionedTable) -> Version:

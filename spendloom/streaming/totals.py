@@ -19,11 +19,9 @@ from spendloom.plans.figures import manufacturer_rows, with_finite_spending
 from spendloom.schema import PRODUCT, PRODUCT_YEAR, YEARS
 from spendloom.sources.reports import output_folder
 from spendloom.sources.versioned import Version, VersionedTable, read_parts
-from spendloom.streaming.running import replay_table, start_into
+from spendloom.streaming.running import MOST_LOG_PARTS, replay_table, start_into
 
 TOTALS_SCHEMA = "manufacturer_name string, year string, band int, product_count bigint, spending double"
-# A log with more parts than this is rewritten as one part that holds only the current figures.
-MOST_LOG_PARTS = 32
 
 _INPUT_COLUMNS = (*PRODUCT_YEAR, "total_spending")
 _FIGURES_SCHEMA = ", ".join([f"{name} string" for name in PRODUCT] + [f"{name} float" for name in yearly("figure")])
@@ -81,6 +79,6 @@ def current_totals(totals: VersionedTable) -> DataFrame:
 def stream_manufacturer_totals(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream the published table into live totals per manufacturer and year, and return the final ones."""
     totals = VersionedTable(spark, output_folder(spark, out, "totals"), TOTALS_SCHEMA)
-    rows = replay_table(tables_dir, "published_spending", totals, _INPUT_COLUMNS)
+    rows = replay_table(spark, tables_dir, "published_spending", totals.root, _INPUT_COLUMNS)
     start_manufacturer_totals(rows, totals).awaitTermination()
     return current_totals(totals)

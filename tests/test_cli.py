@@ -1,4 +1,4 @@
-"""The command line, from taking over an existing table to the warehouse."""
+"""The command line, from taking over an existing table to the warehouse. Buckets and damaged lists are made up."""
 
 import json
 

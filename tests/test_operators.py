@@ -22,6 +22,7 @@ from spendloom.operators.similarity import one_edit_links, overlapping_sets, tok
 from spendloom.operators.surrogate_keys import name_hash, with_surrogate_key
 from spendloom.schema import YEARS
 from tests.comparing import assert_same_rows, rows_of
+from tests.conftest import session_settings
 from tests.samples import INF, NAN, frame
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -171,12 +172,14 @@ def test_medians_are_exact(spark, pick, either_size):
     assert_same_rows(with_group_median(table, ["key"], "value", row_id="number"), expected)
 
 
-def test_components_of_long_chains_and_hubs(spark, pick):
+@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
+def test_components_of_long_chains_and_hubs(spark, pick, edges_per_batch):
     nodes = [f"{pick.choice('aé\uffee\U0001f48a')}{number}" for number in pick.sample(range(10**6), 700)]
     links = [*pairwise(nodes[:300]), *((nodes[300], node) for node in nodes[300:500])]
     links += [(pick.choice(nodes[500:]), pick.choice(nodes[500:])) for _ in range(120)]
     expected = [(node, root) for node, root in lowest_connected(links).items() if node != root]
-    assert_same_rows(connected_components(frame(spark, "a string, b string", links * 2)), expected)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        assert_same_rows(connected_components(frame(spark, "a string, b string", links * 2)), expected)
 
 
 def test_no_single_edit_is_missed_or_invented(spark, pick):

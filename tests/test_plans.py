@@ -5,6 +5,7 @@ import re
 import pytest
 
 from spendloom.catalog import QUERIES
+from spendloom.jobs.lake import Lake
 from spendloom.operators.joins import BROADCAST_BYTES, JoinSide, key_hashes, split_by_hashes
 from spendloom.schema import PRODUCT
 from spendloom.sources.archive import Archive
@@ -88,3 +89,10 @@ def test_archived_bodies_are_skipped_by_key_range_and_not_shuffled(spark, odd_ta
     archive = Archive(read_table(spark, odd_tables, "landed_files"))
     plan = plan_of(archive.read(archive.listing().where("size_bytes = 2")))
     assert "GreaterThanOrEqual(object_key," in plan and nodes(plan, "Exchange") == 0
+
+
+def test_asking_for_archived_objects_does_not_list_the_folder(spark, odd_tables, tmp_path, plan_of):
+    landing = Lake.over_landed_files(spark, odd_tables, str(tmp_path)).landing
+    (tmp_path / landing.folder).mkdir(parents=True)
+    assert "MapInArrow" in plan_of(landing.listing())
+    assert "MapInArrow" not in plan_of(landing.listing().where("stored_name IS NULL"))

@@ -1,4 +1,4 @@
-"""Files, versioned tables and reports."""
+"""Files, versioned tables and reports. The odd names and damaged files are made up for the test."""
 
 import json
 

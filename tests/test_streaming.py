@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from spendloom.jobs.lake import Lake
 from spendloom.sources.tables import SCHEMAS
 from spendloom.sources.versioned import VersionedTable, read_parts
 from spendloom.streaming import ingest, monitors, records, totals
+from spendloom.streaming.running import MOST_LOG_PARTS, replay_table, start_appending
 from tests.comparing import assert_same_rows
 from tests.samples import NAN, START, forget_last_batch, frame, landed, page, published, record
 
@@ -70,11 +73,14 @@ def test_ingest_takes_files_of_any_name(spark, tmp_path):
     assert_same_rows(reported, [(stored["object_key"],) for stored in objects])
 
 
-def test_best_rows_survive_a_restart_and_only_touched_keys_are_emitted(spark, feed, table):
+@pytest.mark.parametrize("most_log_parts", [2, MOST_LOG_PARTS])
+def test_best_rows_survive_a_restart_and_only_touched_keys_are_emitted(spark, feed, table, most_log_parts):
     source, updates = feed("source_records"), table(records.UPDATES_SCHEMA)
-    for batch in ([record("A", "5"), record("B", "5"), record(None, None)], [record("A", "4"), record(None, "1")]):
+    for batch in ([record("A", "5")], [record("B", "5"), record(None, None)], [record("A", "4"), record(None, "1")]):
         source.add(*batch)
-        run_and_lose_last_commit(records.start_best_rows(source.stream, updates), updates)
+        query = records.start_best_rows(source.stream, updates, most_log_parts=most_log_parts)
+        run_and_lose_last_commit(query, updates)
+    assert len(updates.latest().parts) == min(3, most_log_parts)
 
     def first_year(rows):
         return rows.where("year = '2018'").select("brand_name", "total_spending", "rows_seen")
@@ -85,20 +91,22 @@ def test_best_rows_survive_a_restart_and_only_touched_keys_are_emitted(spark, fe
     assert_same_rows(first_year(state), [("A", 5.0, 2), ("B", 5.0, 1), (None, 1.0, 2)])
 
 
-def test_no_record_is_passed_on_twice(feed, table):
-    pages, distinct = feed("landed_files"), table(records.RECORDS_SCHEMA)
+def test_no_record_is_passed_on_twice(spark, feed, tmp_path):
+    pages, folder = feed("landed_files"), str(tmp_path / "distinct records")
     for file in (
         landed("spending_data_0_2.json", page(record("A", ""), record("A", ""))),
         landed("spending_data_0_3.json", page(record("A", ""), record("A", None), record("B", "")), hours=-5000),
     ):
         pages.add(file)
-        run_and_lose_last_commit(records.start_distinct_records(pages.stream, distinct), distinct)
+        records.start_distinct_records(pages.stream, folder).awaitTermination()
+        forget_last_batch(f"{folder}/stream")
 
     expected = [(0, "A", ""), (1, "A", ""), (1, "A", None), (2, "B", "")]
-    assert_same_rows(distinct.read().select("row_offset", "brnd_name", "tot_spndng_2018"), expected)
+    distinct = records.read_distinct_records(spark, folder)
+    assert_same_rows(distinct.select("row_offset", "brnd_name", "tot_spndng_2018"), expected)
 
 
-@pytest.mark.parametrize("most_log_parts", [1, totals.MOST_LOG_PARTS])
+@pytest.mark.parametrize("most_log_parts", [1, MOST_LOG_PARTS])
 def test_restated_figures_replace_earlier_ones_in_the_totals(feed, table, most_log_parts):
     rows, stored = feed("published_spending"), table(totals.TOTALS_SCHEMA)
     steps = [
@@ -150,3 +158,17 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, feed, table):
     before = spark.conf.getAll
     monitors.start_daily_volume(feed("landed_files").stream, table(monitors.VOLUME_SCHEMA)).awaitTermination()
     assert spark.conf.getAll == before
+
+
+def test_a_table_of_many_files_is_replayed_whole_and_without_a_copy(spark, tmp_path):
+    path = tmp_path / "documents.parquet"
+    spark.range(0, 60, numPartitions=6).selectExpr("string(id) AS text").write.parquet(str(path))
+    for age_in_years, file in enumerate(path.glob("part-*")):
+        os.utime(file, (0, time.time() - age_in_years * 365 * 86400))
+
+    folder = str(tmp_path / "out")
+    query = start_appending(replay_table(spark, str(tmp_path), "documents", folder), folder)
+    query.awaitTermination()
+    assert [batch["numInputRows"] for batch in query.recentProgress] == [20, 20, 20]
+    assert_same_rows(spark.read.parquet(f"{folder}/rows"), spark.read.parquet(str(path)))
+    assert not Path(folder, "replay").exists()
