@@ -11,6 +11,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from spendloom.session import fixed_partitions
+
 HOT_GROUP_ROWS = 10_000
 # If there are more hot groups, those past this many hold under a 5,000th of the rows each and go the ordinary way.
 MOST_HOT_GROUPS = 5_000
@@ -76,7 +78,8 @@ class Groups:
 
     def lay_out_ordinary(self, rows: DataFrame) -> DataFrame:
         """The rows of ordinary groups, placed so that ``aggregates_by_window`` has nothing to shuffle or sort."""
-        return rows.where(~self.is_hot).repartition(*self.keys).sortWithinPartitions(*self.keys)
+        placed = rows.where(~self.is_hot).repartition(fixed_partitions(rows.sparkSession), *self.keys)
+        return placed.sortWithinPartitions(*self.keys)
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -1,10 +1,13 @@
 """Spark sessions. Library functions use whichever session the caller hands them, and leave it as they found it."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Call-site capture costs several JVM calls for each expression of a wide plan.
@@ -19,6 +22,23 @@ def build_session(name: str, master: str | None = None, settings: dict[str, str]
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The number of partitions for streaming state and cached layouts, which adaptive execution cannot resize.
+
+    It is the session's own setting if there is one. Spark's default is too high for one machine and too low for a
+    large cluster, but it stays the least on a cluster, whose executors may not all have started yet.
+    """
+    setting, cores = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        return setting
+    return cores if is_local(spark) else max(cores, setting)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """For the length of a block, use ``defaults`` for the settings that the session leaves open."""

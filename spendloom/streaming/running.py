@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spendloom.session import default_settings
+from spendloom.session import SHUFFLE_PARTITIONS, default_settings, fixed_partitions
 from spendloom.sources.tables import parquet_options, parquet_writer, read_table, table_path
 from spendloom.sources.versioned import Version, VersionedTable
 
@@ -27,7 +27,7 @@ _STATE_SETTINGS = {
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts.
-    with default_settings(spark, _STATE_SETTINGS):
+    with default_settings(spark, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(fixed_partitions(spark))}):
         return writer.start(checkpointLocation=f"{folder}/stream")
 
 

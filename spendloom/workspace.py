@@ -2,7 +2,6 @@
 
 import datetime as dt
 import posixpath
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -14,6 +13,8 @@ from urllib.parse import urlsplit
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from spendloom.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or not _lies_in(current, configured):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="spendloom-"))
     return context.getCheckpointDir()

@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendloom.catalog import QUERIES
 from spendloom.jobs.lake import Lake
-from spendloom.operators.joins import BROADCAST_BYTES, JoinSide, key_hashes, split_by_hashes
+from spendloom.operators.groups import Groups, aggregates_by_window
+from spendloom.operators.joins import BROADCAST_BYTES, JoinSide, key_hashes, lookup, split_by_hashes
 from spendloom.schema import PRODUCT
 from spendloom.sources.archive import Archive
 from spendloom.sources.paged import TableSource
 from spendloom.sources.tables import read_table
+from spendloom.workspace import cached
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -96,3 +99,13 @@ def test_asking_for_archived_objects_does_not_list_the_folder(spark, odd_tables,
     (tmp_path / landing.folder).mkdir(parents=True)
     assert "MapInArrow" in plan_of(landing.listing())
     assert "MapInArrow" not in plan_of(landing.listing().where("stored_name IS NULL"))
+
+
+def test_rows_laid_out_by_group_are_not_shuffled_again(spark, plan_of):
+    rows = spark.range(100).selectExpr("id % 7 AS key", "id")
+    with cached(Groups.of(rows, ["key"]).lay_out_ordinary(rows)) as laid_out:
+        joined = lookup(laid_out, spark.range(5).selectExpr("id", "1 AS value"), ["id"])
+        summed = aggregates_by_window(joined, ["key"], {"total": F.sum("value")})
+        summed.collect()
+        executed_above_cache = plan_of(summed).partition("InMemoryTableScan")[0]
+    assert "Window" in executed_above_cache and not re.search("Exchange|Sort", executed_above_cache)

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom.session import default_settings, session_with_defaults
+from spendloom.session import default_settings, fixed_partitions, session_with_defaults
 from spendloom.sources.storage import Folder
 from spendloom.workspace import SHARED_FOLDER_SETTING, checkpoint, checkpoint_and_measure, concurrently, shared_folder
 
@@ -56,3 +56,14 @@ def test_defaults_give_way_to_the_settings_of_the_session(spark):
         assert [spark.conf.get(key) for key in defaults] == expected
     assert [session_with_defaults(spark, defaults).conf.get(key) for key in defaults] == expected
     assert spark.conf.getAll == before
+
+
+def test_fixed_partitions_follow_the_session_and_else_the_cores(spark):
+    session = spark.newSession()
+    session.conf.set(PARTITIONS, "13")
+    assert fixed_partitions(session) == 13
+
+    session.conf.unset(PARTITIONS)
+    for master, cores, expected in [("local[6]", 6, 6), ("yarn", 2, 200), ("yarn", 4000, 4000)]:
+        context = Mock(master=master, defaultParallelism=cores)
+        assert fixed_partitions(Mock(conf=session.conf, sparkContext=context)) == expected
