@@ -8,23 +8,18 @@ scored by its negative rank, and normalisation is the identity.
 import base64
 import struct
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import binary_array, flat_bytes, flat_values, list_array, offsets_of
 from spendloom.llm.frames import ChunkFunction, map_chunks, utf8, with_fields
-
-# The pre-token pattern that the public byte-level vocabularies were made with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from spendloom.llm.pre_tokens import character_classes, split_pre_tokens
 
 # Byte b is the character U+0100 + b, which takes two bytes in UTF-8 and means nothing special to SentencePiece.
 _FIRST_CHARACTER = 0x100
@@ -34,29 +29,32 @@ _UTF8_OF_BYTE = np.frombuffer("".join(chr(_FIRST_CHARACTER + byte) for byte in r
 _UNKNOWN_PIECE = 2
 _BPE_MODEL = 2
 
+# Pre-tokens whose ids a task remembers, at about 150 bytes each.
+_MOST_REMEMBERED = 500_000
+
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A serialised SentencePiece model whose ids are the vocabulary's ranks, and the pattern that cuts pre-tokens."""
+    """A serialised SentencePiece model whose ids are the vocabulary's ranks, and the classes that cut pre-tokens."""
 
     model: bytes
-    pattern: str = SPLIT_PATTERN
+    classes: np.ndarray
 
     @classmethod
-    def from_tokens(cls, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Self:
+    def from_tokens(cls, tokens: list[bytes]) -> Self:
         """From distinct tokens in the order of their ranks. Every single byte must be among them."""
         if len({token for token in tokens if len(token) == 1}) < 256:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        return cls(_serialise(_as_pieces(pa.array(tokens, pa.binary()))), pattern)
+        return cls(_serialise(_as_pieces(tokens)), character_classes())
 
     @classmethod
-    def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Self:
+    def from_rank_file(cls, path: str | Path) -> Self:
         """From a file with a base64 token and its rank on each line. Executors need not be able to read it."""
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
         if sorted(tokens) != list(range(len(tokens))):
             raise ValueError(f"the ranks in {path} do not run from 0 without a gap")
-        return cls.from_tokens([tokens[rank] for rank in range(len(tokens))], pattern)
+        return cls.from_tokens([tokens[rank] for rank in range(len(tokens))])
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
@@ -85,21 +83,43 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids")
     return with_fields(encoded, map_chunks(F.col(ids_col), "decoded binary", start_task))
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
+    """``encode`` and ``decode`` in one pass, for writing token files and proving that they lose nothing.
+
+    Adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers, and the bytes ``decoded`` from them.
+    """
+
+    def start_task() -> ChunkFunction:
+        codec = Codec(tokenizer)
+
+        def there_and_back(texts: pa.Array) -> list[pa.Array]:
+            id_lists = codec.encode(texts)
+            ids, offsets = flat_values(id_lists)
+            return [binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets), codec.decode(id_lists)]
+
+        return there_and_back
+
+    return with_fields(docs, map_chunks(utf8(text_col), "packed_ids binary, decoded binary", start_task))
+
+
 class Codec:
     """A tokenizer loaded in a task."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._split = regex.compile(tokenizer.pattern).findall
+        self._classes = tokenizer.classes
         self._model = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.model)
-        pieces = self._model.id_to_piece(list(range(self._model.unk_id())))
-        self._tokens = pa.concat_arrays([_as_tokens(pieces), pa.array(["�".encode()])])
+        tokens = _as_tokens(self._model.id_to_piece(list(range(self._model.unk_id()))))
+        self._tokens = pa.concat_arrays([tokens, pa.array(["\N{REPLACEMENT CHARACTER}".encode()])])
+        # A pre-token that is itself a token stays whole, even if no chain of merges leads to it.
+        self._whole = {token: _packed([rank]) for rank, token in enumerate(_as_list(tokens))}
+        self._remembered = self._whole.copy()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. A pre-token that comes many times among the texts is encoded once."""
-        by_text = [pa.array(self._split(text.decode(errors="replace")), pa.string()) for text in texts.to_pylist()]
-        pre_tokens = pa.concat_arrays(by_text).cast(pa.binary()).dictionary_encode()
-        ids, offsets = flat_values(self._encode_each(pre_tokens.dictionary).take(pre_tokens.indices))
-        return list_array(ids, offsets[offsets_of(np.fromiter(map(len, by_text), np.int64))])
+        """The ids of each text. A pre-token that comes many times is encoded once."""
+        pre_tokens, by_text = split_pre_tokens(texts, self._classes)
+        pre_tokens = pre_tokens.dictionary_encode()
+        packed, offsets = flat_bytes(self._encode_each(_as_list(pre_tokens.dictionary)).take(pre_tokens.indices))
+        return list_array(packed.view("<i4"), offsets[by_text] // 4)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
@@ -109,22 +129,25 @@ class Codec:
         data, token_offsets = flat_bytes(self._tokens.take(known_ids))
         return binary_array(data, token_offsets[offsets])
 
-    def _encode_each(self, pre_tokens: pa.Array) -> pa.Array:
-        """A pre-token that is itself a token stays whole, even if no chain of merges leads to it."""
-        whole = pc.index_in(pre_tokens, self._tokens[:-1])
-        is_whole = whole.is_valid().to_numpy(zero_copy_only=False)
-        merged = self._model.encode(_as_pieces(pre_tokens.filter(~is_whole)), num_threads=1)
-        lengths = np.ones(len(pre_tokens), np.int64)
-        lengths[~is_whole] = np.fromiter(map(len, merged), np.int64)
-        ids = np.repeat(whole.fill_null(0).to_numpy(), lengths)
-        ids[np.repeat(~is_whole, lengths)] = np.fromiter(chain.from_iterable(merged), np.int32)
-        return list_array(ids, offsets_of(lengths))
-
-
-def _as_pieces(tokens: pa.Array) -> list[str]:
-    data, offsets = flat_bytes(tokens)
-    pieces = binary_array(_UTF8_OF_BYTE[data].view(np.uint8), 2 * offsets).cast(pa.string())
-    return pieces.to_numpy(zero_copy_only=False).tolist()
+    def _encode_each(self, pre_tokens: list[bytes]) -> pa.Array:
+        if len(self._remembered) > len(self._whole) + _MOST_REMEMBERED:
+            self._remembered = self._whole.copy()
+        new = [pre_token for pre_token in pre_tokens if pre_token not in self._remembered]
+        self._remembered.update(zip(new, map(_packed, self._model.encode(_as_pieces(new), num_threads=1))))
+        return pa.array([self._remembered[pre_token] for pre_token in pre_tokens], pa.binary())
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
+def _as_list(values: pa.Array) -> list:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _as_pieces(tokens: list[bytes]) -> list[str]:
+    data, offsets = flat_bytes(pa.array(tokens, pa.binary()))
+    return _as_list(binary_array(_UTF8_OF_BYTE[data].view(np.uint8), 2 * offsets).cast(pa.string()))
 
 
 def _as_tokens(pieces: list[str]) -> pa.Array:

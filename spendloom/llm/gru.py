@@ -35,6 +35,11 @@ class BiGru(NamedTuple):
         output = rng.normal(0, units**-0.5, (2, classes, units))
         return cls(*(weights.astype(np.float32) for weights in (inputs, recurrent, output, np.zeros((classes, 1)))))
 
+    @property
+    def units(self) -> int:
+        """The size of each direction's state."""
+        return self.recurrent.shape[-1]
+
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """A (time, class, window) array, which is zero at padding."""
         logits = np.tile(self.bias, (len(windows), 1, windows.shape[1]))
@@ -74,7 +79,7 @@ class BiGru(NamedTuple):
                 weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
     def _first_state(self, windows: np.ndarray) -> np.ndarray:
-        return np.zeros((windows.shape[1], self.recurrent.shape[-1]), self.recurrent.dtype)
+        return np.zeros((windows.shape[1], self.units), self.recurrent.dtype)
 
     def _step(self, direction: int, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, the three gates, and what the old state gave to the candidate after its reset."""
@@ -113,7 +118,7 @@ class BiGru(NamedTuple):
         recalled: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
         """One direction's gradients of ``inputs`` and ``recurrent``."""
-        (reset, update, candidate), before, units = gates.transpose(1, 0, 2, 3), states[:-1], states.shape[-1]
+        (reset, update, candidate), before, units = gates.transpose(1, 0, 2, 3), states[:-1], self.units
         # The slopes of each state in its gates' sums, which turn into gradients as time runs backward.
         slope = (1 - update) * (1 - candidate**2)
         to_inputs = np.stack([slope * recalled * (1 - reset), (before - candidate) * update * (1 - update), slope])

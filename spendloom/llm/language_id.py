@@ -18,8 +18,8 @@ from spendloom.llm.gru import PADDING, BiGru
 
 UNDETERMINED = "und"
 
-# Windows that go through the network together: few enough for their states to stay in the processor's cache.
-_WINDOWS_PER_PASS = 512
+# Windows times units that go through the network together: few enough to stay in the processor's cache.
+_STATES_PER_PASS = 16_384
 _WINDOWS_PER_UPDATE = 64
 _LEARNING_RATE = 0.03
 
@@ -36,8 +36,9 @@ class LanguageModel:
         counts = -(-np.diff(offsets) // self.window)
         owners = row_of_each(counts)
         starts = offsets[owners] + self.window * ranges(0, counts)
-        for first in range(0, len(owners), _WINDOWS_PER_PASS):
-            part = slice(first, first + _WINDOWS_PER_PASS)
+        per_pass = max(_STATES_PER_PASS // self.network.units, 1)
+        for first in range(0, len(owners), per_pass):
+            part = slice(first, first + per_pass)
             windows = _windows(data, starts[part], offsets[owners[part] + 1], self.window)
             yield owners[part], self.network.probabilities(windows)
 
@@ -50,7 +51,7 @@ def fit_language_model(
     docs_per_language: int = 1000,
     max_docs: int = 50_000,
     excerpt_bytes: int = 2048,
-    units: int = 16,
+    units: int = 8,
     window: int = 64,
     updates: int = 400,
     seed: int = 0,

@@ -3,14 +3,10 @@
 import os
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm import bpe, language_id, mixing, quality, token_counts
-from spendloom.llm.arrays import binary_array, flat_values
-from spendloom.llm.frames import map_chunks
 from spendloom.operators.joins import JoinSide
 from spendloom.sources.tables import table_path
 
@@ -63,18 +59,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
-
-    def little_endian(id_lists: pa.Array) -> list[pa.Array]:
-        ids, offsets = flat_values(id_lists)
-        return [binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets)]
-
-    tokenizer = corpus_tokenizer()
-    decoded = bpe.decode(bpe.encode(read_corpus_table(spark, tables_dir), tokenizer), tokenizer)
-    packed = map_chunks(F.col("token_ids"), "ids binary", lambda: little_endian)["ids"]
-    return decoded.select(
+    return bpe.round_trip(read_corpus_table(spark, tables_dir), corpus_tokenizer()).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed, 256).alias("ids_sha256"),
+        F.expr("length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
