@@ -1,7 +1,7 @@
 """Ordered window aggregates over groups that are too large for one task, up to a single group of all rows.
 
 Rows are range-partitioned into slices of about equal size, so a large group spans many slices. An ordinary window
-runs within each slice, and a summary of the group's other slices is carried in.
+runs within each slice, in a task of its own, and a summary of the group's other slices is carried in.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendloom.operators.groups import KEY_HASH, Groups
+from spendloom.session import SHUFFLE_PARTITIONS
 from spendloom.workspace import checkpoint
 
 _SLICE = "_slice"
@@ -74,7 +75,8 @@ class SplitWindow:
         own = {name: measure.over(within) for name, measure in measures.items()}
         combined = {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
         return (
-            sliced.withColumns(own | {"_group": self._group()})
+            sliced.repartitionById(int(sliced.sparkSession.conf.get(SHUFFLE_PARTITIONS)), _SLICE)
+            .withColumns(own | {"_group": self._group()})
             .join(F.broadcast(self._carried(sliced, measures)), [_SLICE, "_group"], "left")
             .withColumns(combined)
             .select(*sliced.columns, *measures)
