@@ -36,6 +36,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _small_star(checkpoint(_large_star(edges)))
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add links between numbered nodes to ``root``, which holds the lowest node of each one's component."""
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each bounded chunk of edges by stars that connect the same nodes."""
     for chunk in batched(batches, _BATCHES_PER_COLLAPSE):
@@ -43,11 +52,7 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["root"].chunks)).sort()
         left, right = (pc.index_in(column, nodes).to_numpy() for column in edges.columns)
         own = np.arange(len(nodes))
-        root = own.copy()
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = merge_roots(own.copy(), left, right)
         yield pa.record_batch([nodes, nodes.take(root)], names=["node", "root"]).filter(root != own)
 
 
