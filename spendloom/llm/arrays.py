@@ -13,7 +13,7 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of the given lengths start, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    np.add.accumulate(lengths, dtype=np.int64, out=offsets[1:])
     return offsets
 
 
@@ -25,7 +25,7 @@ def row_of_each(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``range(start, start + length)`` for each row, concatenated."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    return (starts - offsets[:-1]).repeat(lengths) + np.arange(offsets[-1])
 
 
 def starts_run(*columns: np.ndarray) -> np.ndarray:
@@ -39,8 +39,10 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
 
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of equal rows."""
-    starts = np.flatnonzero(starts_run(*columns))
-    return starts, np.diff(starts, append=len(columns[0]))
+    (starts,) = starts_run(*columns).nonzero()
+    ends = np.empty_like(starts)
+    ends[:-1], ends[-1:] = starts[1:], len(columns[0])
+    return starts, ends - starts
 
 
 def bounded_slices(costs: np.ndarray, limit: int) -> Iterator[slice]:

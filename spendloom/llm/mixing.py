@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.frames import WORD, private_name, stored
+from spendloom.llm.frames import private_name, stored
 from spendloom.operators.joins import JoinSide
 from spendloom.operators.split_window import SplitWindow, group_sum, sum_before
 from spendloom.workspace import checkpoint, checkpoint_and_measure
@@ -41,11 +41,6 @@ def cyclic_weights(cycle: Sequence[float]) -> Weigh:
     return weigh
 
 
-def word_count(text_col: str = "text") -> Column:
-    """The number of words between ASCII white space; 0 for null."""
-    return F.zeroifnull(F.regexp_count(text_col, F.lit(WORD)))
-
-
 @dataclass(frozen=True)
 class Mix:
     """A planned mix. ``schedule`` has a row for each turn that is served, with its ``epoch`` and ``mix_position``."""
@@ -69,11 +64,12 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The input rows, once for each time they are served, with ``epoch`` and ``mix_position``, both from 0."""
+        """The input rows, as often and in the order that they are served, with ``epoch`` and ``mix_position`` from 0."""
         key, turn = private_name(), private_name()
         turns = self.schedule.select(F.col("identity").alias(key), F.struct("epoch", "mix_position").alias(turn))
         served = self.docs.withColumn(key, self.identity).dropDuplicates([key]).join(turns.hint("merge"), key)
-        return served.withColumns({name: F.col(turn)[name] for name in ("epoch", "mix_position")}).drop(key, turn)
+        served = served.withColumns({name: F.col(turn)[name] for name in ("epoch", "mix_position")})
+        return served.drop(key, turn).orderBy("mix_position")
 
 
 def mix_sources(

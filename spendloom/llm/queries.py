@@ -7,6 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm import bpe, language_id, mixing, quality, token_counts
+from spendloom.llm.embedding_dedup import CosineJoin
+from spendloom.llm.frames import word_count
+from spendloom.llm.jaccard import JaccardJoin
+from spendloom.llm.line_templates import LineTemplates
+from spendloom.llm.neighbours import VectorIndex
+from spendloom.llm.substring_dedup import remove_repeats
 from spendloom.operators.joins import JoinSide
 from spendloom.sources.tables import table_path
 
@@ -36,7 +42,7 @@ def corpus_quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityM
 
 def corpus_mix(docs: DataFrame) -> mixing.Mix:
     """One and a half times the corpus's words, at most two epochs of a source, with weights of 3, 1 and 2 in turn."""
-    return mixing.mix_sources(docs, mixing.cyclic_weights([3, 1, 2]), mixing.word_count(), budget_share=1.5, max_epochs=2)
+    return mixing.mix_sources(docs, mixing.cyclic_weights([3, 1, 2]), word_count(), budget_share=1.5, max_epochs=2)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +78,36 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, tables_dir)
     scored = quality.score_quality(docs, corpus_quality_model(docs, read_corpus_table(spark, tables_dir, "labels")))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found with the largest inner product."""
+    vectors = read_corpus_table(spark, tables_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's class under links of the same label and a cosine of at least 0.98."""
+    return CosineJoin.of(read_corpus_table(spark, tables_dir, "embeddings"), min_cosine=0.98).classes()
+
+
+def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when all repeated strings of 400 bytes go, and a digest of what it keeps."""
+    return remove_repeats(read_corpus_table(spark, tables_dir), 400).selectExpr(
+        "doc_id",
+        "bigint(zeroifnull(octet_length(text))) AS n_bytes",
+        "bigint(zeroifnull(octet_length(text)) - length(kept)) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class under links of at least 75% Jaccard similarity in shingles of five words."""
+    return JaccardJoin.of(read_corpus_table(spark, tables_dir), width=5, min_percent=75).classes()
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines whose template five different texts have."""
+    cleaned = LineTemplates.of(read_corpus_table(spark, tables_dir), min_docs=5).drop_lines()
+    return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
