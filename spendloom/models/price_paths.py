@@ -1,9 +1,11 @@
 """Clusters of records by the shape of their unit price over the years, such as flat, rising, eroding or jumping.
 
-Paths lie in a box, so one aggregation condenses any number of them into the weighted cells of a grid: at most 21^4.
-K-means runs on those cells, where the many restarts that it needs to find small clusters cost no pass over the data.
+K-means needs many restarts to find small clusters. They run on a summary, the weightiest cells of a grid that is scaled
+to the spread of the paths, where they cost no pass over the data. Lloyd's steps on all the paths then finish the best.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,12 @@ from spendloom.workspace import checkpoint
 CLUSTERS = 5
 LARGEST_MOVE = 1.5
 _PRICE = "avg_spend_per_dosage_unit"
-_GRID = 0.15
+_CELLS_PER_DEVIATION = 8
+_MOST_CELLS = 5000
 _RESTARTS = 12
 _MAX_ITERATIONS = 100
+# The steps end when one explains less than this share of the variance.
+_TOLERANCE = 1e-4
 _STEPS = tuple(f"move_{year}" for year in YEARS[1:])
 
 
@@ -51,34 +56,52 @@ def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, clusters: int, see
     return weights @ distances(centres).min(axis=1), centres
 
 
-def _find_centres(paths: DataFrame, clusters: int) -> list[list[float]]:
-    """The best centres over all restarts, from the most fallen price to the most risen."""
-    cell = F.array(*(F.rint(F.col(step) / _GRID) for step in _STEPS)).alias("cell")
+def _squared_distance(centre: list[float]) -> Column:
+    return total((F.col(step) - value) ** 2 for step, value in zip(_STEPS, centre))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    distances = F.array(*map(_squared_distance, centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _means(paths: DataFrame, group: Column, *more: Column) -> DataFrame:
     mean = F.array(*map(F.avg, _STEPS)).alias("mean")
-    cells = sorted(paths.groupBy(cell).agg(F.count("*").alias("paths"), mean).collect())
-    if not cells:
-        return [[0.0] * len(_STEPS)]
+    return paths.groupBy(group.alias("group")).agg(F.count("*").alias("paths"), mean, *more)
+
+
+def _seed_centres(paths: DataFrame, clusters: int, mean: list[float], variance: float) -> list[list[float]]:
+    """The best centres over all restarts, from the most fallen price to the most risen.
+
+    A cell weighs more for holding many paths and for lying far out, so neither a crowd nor a few outliers are missed.
+    """
+    width = variance**0.5 / _CELLS_PER_DEVIATION or 1.0
+    cell = F.array(*(F.rint(F.col(step) / width) for step in _STEPS))
+    cells = _means(paths, cell, F.sum(_squared_distance(mean) + variance).alias("weight"))
+    cells = sorted(cells.orderBy(F.desc("weight"), "group").limit(_MOST_CELLS).collect())
     points, weights = np.array([row["mean"] for row in cells]), np.array([row["paths"] for row in cells], dtype=float)
     fits = (_weighted_kmeans(points, weights, clusters, seed) for seed in range(_RESTARTS))
     _, centres = min(fits, key=lambda fit: fit[0])
     return sorted(centres.tolist(), key=lambda centre: centre[::-1])
 
 
-def _squared_distance(centre: list[float] | list[Column]) -> Column:
-    return total((F.col(step) - value) ** 2 for step, value in zip(_STEPS, centre))
-
-
 def cluster_price_paths(records: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Each complete path's ``cluster_id``, and its Euclidean ``distance`` from the exact mean of that cluster."""
     paths = checkpoint(price_paths(records)).dropna()
-    choices = [
-        F.struct(_squared_distance(centre).alias("distance"), F.lit(number).alias("cluster_id"))
-        for number, centre in enumerate(_find_centres(paths, clusters))
-    ]
-    assigned = paths.withColumn("cluster_id", F.array_min(F.array(*choices))["cluster_id"])
-    one_per_cluster = assigned.groupBy("cluster_id").agg(*(F.avg(step).alias(f"mean_{step}") for step in _STEPS))
-    distance = F.sqrt(_squared_distance([F.col(f"mean_{step}") for step in _STEPS])).alias("distance")
-    return assigned.join(F.broadcast(one_per_cluster), "cluster_id").select("row_offset", "cluster_id", distance)
+    count, mean, variance = paths.agg(F.count("*"), F.array(*map(F.avg, _STEPS)), total(map(F.var_pop, _STEPS))).first()
+    if not count:
+        return paths.selectExpr("row_offset", "0 AS cluster_id", "0d AS distance")
+    means = _seed_centres(paths, clusters, mean, variance)
+    for _ in range(_MAX_ITERATIONS):
+        centres, means, gain = means, list(means), 0.0
+        for cluster, size, moved in _means(paths, _nearest(centres)).collect():
+            means[cluster] = moved
+            gain += size * math.dist(moved, centres[cluster]) ** 2
+        if gain <= _TOLERANCE * count * variance or not variance:
+            break
+    assigned = paths.withColumn("cluster_id", _nearest(centres))
+    distance = F.sqrt(F.get(F.array(*map(_squared_distance, means)), "cluster_id"))
+    return assigned.select("row_offset", "cluster_id", distance.alias("distance"))
 
 
 def price_path_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,24 +111,48 @@ def test_beneficiary_estimates_fall_back_and_stay_within_the_claims(spark):
     assert estimates.tolist() == pytest.approx([100, 50, 50, 1, 1000 * 0.1 ** (1 / 3)], rel=1e-5)
 
 
-@pytest.mark.parametrize("source, unexplained", [("records", 0.1), ("odd_records", 1.0)])
-def test_clusters_explain_the_price_paths(request, source, unexplained):
+def priced(offset, *prices):
+    return record(row_offset=offset, **{f"avg_spnd_per_dsg_unt_wghtd_{y}": str(p) for y, p in zip(YEARS, prices)})
+
+
+def growing(spark, rates):
+    return frame(spark, "source_records", [priced(row, *(1 + rate) ** np.arange(5)) for row, rate in enumerate(rates)])
+
+
+@pytest.fixture
+def three_close_paths(spark):
+    return growing(spark, np.tile([-0.015, 0, 0.015], 500) + np.random.default_rng(0).normal(0, 1e-5, 1500))
+
+
+@pytest.fixture
+def tight_paths_and_a_few_far(spark):
+    crowd = np.tile([-0.004, 0.004], 2000) + np.random.default_rng(1).normal(0, 1e-4, 4000)
+    return growing(spark, [*crowd, 0.3, 0.3, -0.2])
+
+
+@pytest.mark.parametrize(
+    "source, clusters, unexplained",
+    [
+        ("records", 5, 0.1),
+        ("odd_records", 5, 0.5),
+        ("three_close_paths", 3, 1e-5),
+        ("tight_paths_and_a_few_far", 5, 1e-3),
+    ],
+)
+def test_clusters_explain_the_price_paths(request, source, clusters, unexplained):
     rows = request.getfixturevalue(source)
     prices = as_pandas(typed_yearly_rows(rows)).pivot(columns="year", values="avg_spend_per_dosage_unit").astype(float)
     prices = prices[(np.isfinite(prices) & (prices > 0)).all(axis=1)]
     paths = np.log(prices[list(YEARS[1:])].div(prices[YEARS[0]], axis=0)).clip(-1.5, 1.5)
     found = as_pandas(cluster_price_paths(rows))
 
-    assert found.index.equals(paths.index) and set(found["cluster_id"]) == set(range(5))
+    assert found.index.equals(paths.index) and set(found["cluster_id"]) == set(range(clusters))
     distances = np.linalg.norm(paths - paths.groupby(found["cluster_id"]).transform("mean"), axis=1)
     assert found["distance"].tolist() == pytest.approx(distances)
     assert (distances**2).sum() < unexplained * ((paths - paths.mean()) ** 2).to_numpy().sum()
 
 
 def test_equal_paths_share_a_cluster(spark):
-    def priced(offset, *prices):
-        return record(row_offset=offset, **{f"avg_spnd_per_dsg_unt_wghtd_{y}": str(p) for y, p in zip(YEARS, prices)})
-
     rows = [priced(0, 1, 1, 1, 1, 1), priced(1, 7, 7, 7, 7, 7), priced(2, 1, 9, 9, 9, 9), priced(3, 2, 90, 80, 70, 60)]
     found = cluster_price_paths(frame(spark, "source_records", rows))
     assert_same_rows(found, [(0, 0, 0.0), (1, 0, 0.0), (2, 1, 0.0), (3, 1, 0.0)])
