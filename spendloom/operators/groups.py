@@ -11,11 +11,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from spendloom.session import fixed_partitions
+from spendloom.session import SHUFFLE_PARTITIONS, fixed_partitions
 
 HOT_GROUP_ROWS = 10_000
-# If there are more hot groups, those past this many hold under a 5,000th of the rows each and go the ordinary way.
-MOST_HOT_GROUPS = 5_000
+# At most this many groups for each shuffle partition are hot. Any other holds under an eighth of a task's share.
+HOT_GROUPS_PER_TASK = 8
 
 KEY_HASH = "_key_hash"
 
@@ -45,7 +45,7 @@ def aggregates_by_window(rows: DataFrame, keys: Sequence[str], aggregates: Mappi
 
 
 def aggregates_by_broadcast(hot: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
-    """The same for hot groups, whose rows stay where they are. There are at most ``MOST_HOT_GROUPS`` to broadcast."""
+    """The same for hot groups, whose rows stay where they are. There are at most ``HOT_GROUPS_PER_TASK`` a task."""
     per_group = hot.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     return left_join_nulls_alike(hot, F.broadcast(per_group), keys)
 
@@ -61,7 +61,8 @@ class Groups:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Find the hot groups. This takes a pass over ``rows``, so they should be stored or checkpointed."""
         sizes = rows.groupBy(F.xxhash64(*keys).alias(KEY_HASH)).count()
-        hot = sizes.where(F.col("count") > HOT_GROUP_ROWS).orderBy(F.desc("count")).limit(MOST_HOT_GROUPS)
+        most = HOT_GROUPS_PER_TASK * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        hot = sizes.where(F.col("count") > HOT_GROUP_ROWS).orderBy(F.desc("count")).limit(most)
         return cls(keys, [row[KEY_HASH] for row in hot.collect()])
 
     @property

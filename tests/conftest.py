@@ -51,7 +51,7 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
 def as_if_huge(monkeypatch: pytest.MonkeyPatch, many_tasks: None) -> None:
     """The ways that only huge data takes: groups of a few rows count as hot, and no side is small enough to send."""
     monkeypatch.setattr(groups, "HOT_GROUP_ROWS", 2)
-    monkeypatch.setattr(groups, "MOST_HOT_GROUPS", 3)
+    monkeypatch.setattr(groups, "HOT_GROUPS_PER_TASK", 1)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
 
 
