@@ -1,6 +1,18 @@
 """Everything that can be run on a tables folder, by name."""
 
-from spendloom.jobs import consolidate, daily, extract, load, manifest, snapshot, star, warehouse
+from spendloom.jobs import (
+    catchup,
+    consolidate,
+    corrections,
+    daily,
+    export,
+    extract,
+    load,
+    manifest,
+    snapshot,
+    star,
+    warehouse,
+)
 from spendloom.models import beneficiaries, forecast, outlier_flag, premium, price_paths, suspicious
 from spendloom.plans import landing, lineage, markets, names, page_checks, prices, quality, reshaping, spending, words
 from spendloom.streaming import follow, ingest, monitors, records, totals
@@ -17,6 +29,10 @@ QUERIES = {
         load.spending_load_changes,
         snapshot.published_compaction,
         snapshot.snapshot_upsert_changes,
+        corrections.lost_load_repair,
+        corrections.bad_page_retraction,
+        export.snapshot_export,
+        catchup.snapshot_version_expiry,
         manifest.manifest_update,
         manifest.manifest_import,
         consolidate.landing_zone_compaction,

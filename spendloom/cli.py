@@ -2,6 +2,7 @@
 
 import argparse
 import datetime as dt
+import inspect
 import json
 import logging
 import sys
@@ -13,20 +14,22 @@ from pyspark.sql import functions as F
 from spendloom.catalog import QUERIES
 from spendloom.functions.object_keys import PAGE_FOLDER, key_of_path
 from spendloom.jobs.catchup import catch_up
+from spendloom.jobs.corrections import repair_lost_loads, retract_files
 from spendloom.jobs.daily import run_daily
-from spendloom.jobs.export import export_tables
+from spendloom.jobs.export import Export, export_tables
 from spendloom.jobs.extract import ExtractReport, backfill_gaps, land_outstanding
 from spendloom.jobs.lake import Lake
-from spendloom.jobs.load import load_new_files
+from spendloom.jobs.load import LoadReport, load_new_files
 from spendloom.jobs.manifest import rewrite_manifest
 from spendloom.jobs.warehouse import build_warehouse, warehouse_table
 from spendloom.plans.words import count_words
 from spendloom.session import build_session
-from spendloom.sources.archive import Archive
+from spendloom.sources.archive import LISTING_SCHEMA, Archive
 from spendloom.sources.manifests import read_saved_manifests, write_saved_manifest
 from spendloom.sources.paged import Endpoint, HttpSource, PagedSource, TableSource
 from spendloom.sources.reports import read_json_array
-from spendloom.sources.tables import SCHEMAS
+from spendloom.sources.storage import resolve
+from spendloom.sources.tables import read_as
 from spendloom.sources.versioned import Version
 from spendloom.streaming.follow import follow_source
 from spendloom.streaming.ingest import report_empty_pages, start_ingest
@@ -35,14 +38,26 @@ Arguments = argparse.Namespace
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    archive = Archive(spark.read.schema(SCHEMAS["landed_files"]).parquet(args.archive)) if args.archive else None
-    return Lake.at(spark, args.lake, args.page_folder, archive)
+    archive = Archive(read_as(spark, args.archive, "landed_files")) if args.archive else None
+    inventory = spark.read.schema(LISTING_SCHEMA).parquet(args.inventory) if args.inventory else None
+    return Lake.at(spark, args.lake, args.page_folder, archive, inventory)
+
+
+def _export_to(lake: Lake, folder: str) -> Export:
+    return Export(lake, f"{folder.rstrip('/')}/spending", f"{folder.rstrip('/')}/processed_files.json")
+
+
+def _keys(lake: Lake, paths: Sequence[str]) -> DataFrame:
+    """The object keys of paths as loads print them, of paths in any bucket, or of bare keys."""
+    rows = [(path.removeprefix(f"{lake.landing.root}/"),) for path in paths]
+    given = lake.landing.spark.createDataFrame(rows, "path string")
+    return given.select(key_of_path(F.col("path")).alias("object_key"))
 
 
 def _source(spark: SparkSession, args: Arguments) -> PagedSource:
     if args.source.startswith(("http://", "https://")):
         return HttpSource(spark, Endpoint(args.source), args.connections)
-    return TableSource(spark.read.schema(SCHEMAS["source_records"]).parquet(args.source))
+    return TableSource(read_as(spark, args.source, "source_records"))
 
 
 def _print_extract(report: ExtractReport) -> None:
@@ -65,10 +80,19 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         rows.show(truncate=40)
 
 
+def _load_and_export(lake: Lake, args: Arguments, load: Callable[[], LoadReport]) -> None:
+    """The export is set up first, so that a location that cannot be used stops the job before it starts."""
+    export = _export_to(lake, args.export) if args.export else None
+    report = load()
+    if export:
+        export.publish()
+    _print_stored_json(report.processed_paths)
+
+
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Land the outstanding pages and load them; prints the newly processed paths."""
-    _, load = run_daily(_source(spark, args), _lake(spark, args), args.run_date)
-    _print_stored_json(load.processed_paths)
+    lake = _lake(spark, args)
+    _load_and_export(lake, args, lambda: run_daily(_source(spark, args), lake, args.run_date)[1])
 
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
@@ -88,9 +112,32 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load the unprocessed files; prints their paths."""
-    paths = spark.createDataFrame([(path,) for path in args.processed], "path string")
-    processed = paths.select(key_of_path(F.col("path")).alias("object_key")) if args.processed else None
-    _print_stored_json(load_new_files(_lake(spark, args), append=args.append, processed=processed).processed_paths)
+    lake = _lake(spark, args)
+    processed = _keys(lake, args.processed) if args.processed else None
+    _load_and_export(lake, args, lambda: load_new_files(lake, append=args.append, processed=processed))
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Load again the processed files whose rows never reached the snapshot; prints their paths."""
+    _print_stored_json(repair_lost_loads(_lake(spark, args)).paths)
+
+
+def _retract(spark: SparkSession, args: Arguments) -> None:
+    """Take files back out of the snapshot, and give what that does to each of their keys."""
+    lake = _lake(spark, args)
+    _deliver(retract_files(lake, _keys(lake, args.paths)), args)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Put the snapshot as plain Parquet, and the manifest as JSON, at fixed paths."""
+    _export_to(_lake(spark, args), args.to).publish()
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Expire all but the newest versions; prints the folders that nothing needs any more, for you to delete."""
+    lake = _lake(spark, args)
+    tables = (lake.snapshot, lake.manifest, lake.exports)
+    print(json.dumps([part for table in tables for part in table.expire(args.keep)]))
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
@@ -145,7 +192,8 @@ def _status(spark: SparkSession, args: Arguments) -> None:
 def _warehouse(spark: SparkSession, args: Arguments) -> None:
     """Build, check and publish the star schema and the marts."""
     warehouse = warehouse_table(spark, f"{args.lake.rstrip('/')}/warehouse")
-    _print_version(build_warehouse(_lake(spark, args).snapshot.read(), warehouse))
+    built = build_warehouse(_lake(spark, args).snapshot.read(), warehouse)
+    _print_version(Version(built.number, built.parts, {"models": resolve(warehouse.root, built.notes["models"])}))
 
 
 def _count_words(spark: SparkSession, args: Arguments) -> None:
@@ -155,7 +203,10 @@ def _count_words(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run a report, model or job on a folder of Parquet tables."""
-    _deliver(QUERIES[args.name](spark, args.tables), args)
+    query = QUERIES[args.name]
+    if args.out and "out" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} writes nothing but its result, and takes no --out")
+    _deliver(query(spark, args.tables, **({"out": args.out} if args.out else {})), args)
 
 
 def _list() -> None:
@@ -182,6 +233,9 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="root folder or bucket")
     lake.add_argument("--page-folder", default=PAGE_FOLDER, help="where the pages lie under the root (%(default)s)")
     lake.add_argument("--archive", help="Parquet table of older objects that are no longer in the page folder")
+    lake.add_argument("--inventory", help=f"Parquet report to use in place of listing the folder: {LISTING_SCHEMA}")
+    export = argparse.ArgumentParser(add_help=False)
+    export.add_argument("--export", help="end with an export to this folder")
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="URL of the paged API, or a Parquet table of wide records")
     source.add_argument("--connections", type=int, default=HttpSource.connections, help="requests at a time")
@@ -198,16 +252,20 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    command("daily", _daily, lake, source)
+    command("daily", _daily, lake, source, export)
     command("extract", _extract, lake, source)
     command("backfill", _backfill, lake, source)
     command("follow", _follow, lake, source)
-    load = command("load", _load, lake)
+    load = command("load", _load, lake, export)
     load.add_argument("--append", action="store_true", help="add the rows without deduplicating")
     load.add_argument("--processed", type=_path_list, default=[], help="JSON array of further paths to leave out")
     command("catch-up", _catch_up, lake)
     command("ingest", _ingest, lake).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command("compact", _compact, lake)
+    command("repair", _repair, lake)
+    command("retract", _retract, lake, result).add_argument("paths", type=_path_list, help="JSON array of paths")
+    command("export", _export, lake).add_argument("--to", required=True, help="gets spending and processed_files.json")
+    command("expire", _expire, lake).add_argument("--keep", type=int, required=True, help="versions to retain")
     take_over = command("take-over", _take_over, lake)
     take_over.add_argument("--published", required=True, help="the Parquet table")
     take_over.add_argument("--manifest", required=True, help="a JSON manifest, or a folder of its versions")
@@ -221,6 +279,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, result)
     run.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that the list command prints")
     run.add_argument("--tables", required=True, help="folder with the tables as NAME.parquet")
+    run.add_argument("--out", help="folder for what the job stores; a second run carries on from the first")
     return parser
 
 

@@ -1,22 +1,25 @@
 """Working off a backlog in monthly loads, so that a stop costs one month's work and each month leaves a version."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import finite
 from spendloom.jobs.lake import Lake
 from spendloom.jobs.load import LoadReport, load_new_files
 from spendloom.plans.landing import unprocessed
-from spendloom.sources.pages import page_files
+from spendloom.sources.pages import count_records, page_files
 from spendloom.sources.snapshot import Snapshot
-from spendloom.workspace import checkpoint, no_rows
+from spendloom.workspace import checkpoint, checkpoint_and_measure, no_rows
+
+
+def _landing_month() -> Column:
+    return F.format_string("%04d-%02d", F.year("landed_at"), F.month("landed_at"))
 
 
 def catch_up(lake: Lake, listing: DataFrame | None = None) -> list[LoadReport]:
     """Load the unprocessed files one calendar month of ``landed_at`` at a time, oldest first."""
     pages = page_files(lake.landing.listing() if listing is None else listing, lake.landing.folder)
-    landing_month = F.format_string("%04d-%02d", F.year("landed_at"), F.month("landed_at"))
-    backlog = checkpoint(unprocessed(pages, lake.manifest.read()).withColumn("month", landing_month))
+    backlog = checkpoint(unprocessed(pages, lake.manifest.read()).withColumn("month", _landing_month()))
     months = sorted(row["month"] for row in backlog.select("month").distinct().collect())
     return [
         load_new_files(lake, listing=backlog.where(F.col("month") == month), landing_month=month) for month in months
@@ -24,14 +27,46 @@ def catch_up(lake: Lake, listing: DataFrame | None = None) -> list[LoadReport]:
 
 
 def monthly_versions(snapshot: Snapshot) -> DataFrame:
-    """Rows and finite spending by year in the version that each month's load published, if it brought any record."""
+    """Rows and finite spending by year in each month's version, if it brought any record and has not expired."""
     by_month = {
         version.notes["landing_month"]: version
         for version in snapshot.versions()
-        if "landing_month" in version.notes and version.notes["long_rows"]
+        if "landing_month" in version.notes and version.notes["long_rows"] and not snapshot.is_expired(version)
     }
     rows = no_rows(snapshot.spark, "landing_month string, year string, total_spending float")
     for month, version in by_month.items():
         rows = rows.union(snapshot.read(version).select(F.lit(month), "year", "total_spending"))
     spending = F.zeroifnull(F.sum(finite(F.col("total_spending"))))
     return rows.groupBy("landing_month", "year").agg(F.count("*").alias("snapshot_rows"), spending.alias("spending"))
+
+
+def retention_report(lake: Lake) -> DataFrame:
+    """For each month's load: its processed files, and the rows and finite spending of its version, if ``retained``."""
+    snapshot, spark = lake.snapshot, lake.snapshot.spark
+    versions = [version for version in snapshot.versions() if "landing_month" in version.notes]
+    rows = no_rows(spark, "snapshot_version bigint, total_spending float")
+    months = no_rows(spark, "snapshot_version bigint, landing_month string, retained boolean")
+    for version in versions:
+        facts = (version.number, version.notes["landing_month"], not snapshot.is_expired(version))
+        months = months.union(spark.range(0, 1, numPartitions=1).select(*map(F.lit, facts)))
+        if not snapshot.is_expired(version):
+            rows = rows.union(snapshot.read(version).select(F.lit(version.number), "total_spending"))
+    spending = F.zeroifnull(F.sum(finite(F.col("total_spending")))).alias("spending")
+    totals = rows.groupBy("snapshot_version").agg(F.count("*").alias("snapshot_rows"), spending)
+    files = lake.manifest.read().groupBy("snapshot_version").agg(F.count("*").alias("files_processed"))
+    described = months.join(files, "snapshot_version").join(totals, "snapshot_version", "left")
+    return described.select("landing_month", "files_processed", "retained", "snapshot_rows", "spending")
+
+
+def snapshot_version_expiry(spark: SparkSession, tables_dir: str, out: str | None = None, keep: int = 1) -> DataFrame:
+    """Load the pages month by month, expire all but the newest versions before the last month, and say what is left."""
+    lake = Lake.over_landed_files(spark, tables_dir, out)
+    with_records = count_records(lake.landing.pages()).where("record_count > 0").select("object_key")
+    pages, found = checkpoint_and_measure(
+        lake.landing.listing().join(with_records, "object_key", "left_semi"), last_month=F.max(_landing_month())
+    )
+    catch_up(lake, pages.where(_landing_month() < found["last_month"]))
+    if lake.snapshot.last_noted("landing_month") != found["last_month"]:
+        lake.snapshot.expire(keep)
+    catch_up(lake, pages)
+    return retention_report(lake)

@@ -15,8 +15,9 @@ def run_daily(source: PagedSource, lake: Lake, run_date: dt.date) -> tuple[Extra
     """Land the outstanding pages, publish the snapshot merged with all unprocessed files, and mark those processed.
 
     Each step finds its work in the lake and not in the step before, so a run that was stopped anywhere is simply
-    started again.
+    started again. The landing area is listed once.
     """
+    lake = lake.listed_once()
     return land_outstanding(source, lake.landing, run_date), load_new_files(lake)
 
 

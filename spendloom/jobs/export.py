@@ -1,14 +1,87 @@
-"""Packing a lake into a tables folder, on which reports run by name and whose pages can serve as an ``Archive``."""
+"""Handing a lake to others: its current state at fixed paths, or all of it as a tables folder."""
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.jobs.lake import Lake
+from spendloom.jobs.load import load_new_files, mark_published_files
+from spendloom.sources.manifests import write_saved_manifest
+from spendloom.sources.reports import read_json_array
+from spendloom.sources.storage import Folder, qualify
 from spendloom.sources.tables import parquet_writer, table_path
+from spendloom.workspace import new_folder, unique_name
+
+
+class Export:
+    """The snapshot as plain Parquet at ``table``, and the manifest as one JSON file of full paths at ``manifest``.
+
+    The paths start with ``store_root``, by default the lake's. On a mounted file system ``table`` is a link, which
+    turns from one whole copy to the next in a single step. An object store has no links, so there the finished files
+    are moved in beside the old, and those then go if this very object wrote them. Files of an earlier run are never
+    removed; the export stops if it finds any.
+    """
+
+    def __init__(self, lake: Lake, table: str, manifest: str, store_root: str | None = None):
+        self.lake, self.spark = lake, lake.snapshot.spark
+        self.table, self.store_root = qualify(self.spark, table), store_root or lake.landing.root
+        manifest_folder, self._manifest_name = posixpath.split(qualify(self.spark, manifest))
+        self._folder, self._manifest_folder = Folder(self.table, self.spark), Folder(manifest_folder, self.spark)
+        self._written: set[str] = set()
+
+    def publish(self) -> None:
+        """Export the table, and only then the manifest, so that it never names a file whose rows are not there."""
+        mark_published_files(self.lake)
+        processed, rows = self.lake.manifest.read(), self.lake.snapshot.read()
+        if self._folder.has_links:
+            self._link_to_copy(rows)
+        else:
+            self._write_in_place(rows)
+        text = new_folder(self.spark, "manifest")
+        write_saved_manifest(processed, self.store_root, text)
+        self._manifest_folder.rewrite(self._manifest_name, map(str.encode, read_json_array(text, self.spark)))
+
+    def _link_to_copy(self, rows: DataFrame) -> None:
+        copies = self.lake.exports
+        [copy] = copies.replace(rows, copies.latest()).parts
+        self._folder.link_to(Folder(copy, self.spark))
+        copies.expire(keep=1)
+
+    def _write_in_place(self, rows: DataFrame) -> None:
+        if _data_files(self._folder) - self._written:
+            raise FileExistsError(f"{self.table} holds files that this run did not write; clear it and export again")
+        draft = f"_{unique_name('export')}"
+        parquet_writer(rows).save(f"{self.table}/{draft}")
+        replaced, self._written = self._written, _data_files(Folder(f"{self.table}/{draft}", self.spark))
+        for name in self._written:
+            self._folder.rename(f"{draft}/{name}", name)
+        for name in (*replaced, draft):
+            self._folder.remove(name)
+
+
+def _data_files(folder: Folder) -> set[str]:
+    return {name for name in folder.names() if not name.startswith(("_", "."))}
 
 
 def export_tables(lake: Lake, tables_dir: str) -> None:
     """Write the landing area as ``landed_files`` and the snapshot as ``published_spending``, in a new folder.
 
-    A file that is not UTF-8 gets an empty body, which is just as unreadable. The lake stays as it is.
+    Reports run on such a folder by name, and its pages can serve as an ``Archive``. A file that is not UTF-8 gets an
+    empty body, which is just as unreadable. The lake stays as it is.
     """
     objects = lake.landing.read(lake.landing.listing()).fillna({"body": ""})
     parquet_writer(objects.sortWithinPartitions("object_key")).save(table_path(tables_dir, "landed_files"))
     parquet_writer(lake.snapshot.read()).save(table_path(tables_dir, "published_spending"))
+
+
+def snapshot_export(
+    spark: SparkSession, tables_dir: str, out: str | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Export the published table to a fixed path, load the new files, export again, and read that path."""
+    lake = Lake.over_tables(spark, tables_dir, out)
+    current = f"{lake.landing.root}/current"
+    export = Export(lake, f"{current}/spending", f"{current}/processed_files.json", store_root)
+    export.publish()
+    load_new_files(lake)
+    export.publish()
+    return spark.read.parquet(export.table)

@@ -12,7 +12,7 @@ from spendloom.operators.ranges import consecutive_runs, cut
 from spendloom.plans.landing import extract_names, named_ranges, resume_point
 from spendloom.sources.landing import RECEIPT_SCHEMA, ExtractJournal, LandingArea
 from spendloom.sources.paged import PAGE_SIZE, PagedSource, TableSource
-from spendloom.sources.pages import count_records, page_files, with_named_start
+from spendloom.sources.pages import delivered_offsets, page_files
 from spendloom.sources.tables import read_table
 from spendloom.workspace import no_rows
 
@@ -30,14 +30,20 @@ class ExtractReport:
     pages: DataFrame
 
 
-def find_resume_offset(landing: LandingArea) -> int:
-    """The offset after everything that the names in the landing area say was fetched."""
+def _offset_in_names(landing: LandingArea) -> int:
     point = resume_point(extract_names(landing.listing(), landing.folder)).first()
     if point["files_skipped"]:
         log.warning("%d of %d landed names are malformed and were skipped", point["files_skipped"], point["files_seen"])
     return point["resume_offset"]
 
 
+def find_resume_offset(landing: LandingArea) -> int:
+    """The offset after everything that the names in the landing area say was fetched."""
+    # An inventory may be older than the last extracts.
+    unreported = ExtractJournal(landing).started() if landing.has_inventory else ()
+    return max([_offset_in_names(landing), *(stop for _, stop in unreported)])
+
+
 def land_span(source: PagedSource, landing: LandingArea, start: int, stop: int, run_date: dt.date) -> DataFrame:
     """Land the pages from offset ``start`` to ``stop``, but for those that an earlier attempt at this span landed."""
     journal, already_landed = ExtractJournal(landing), None
@@ -66,20 +72,12 @@ def land_outstanding(source: PagedSource, landing: LandingArea, run_date: dt.dat
     return ExtractReport(end, landed)
 
 
-def delivered_offsets(pages: DataFrame) -> DataFrame:
-    """The offsets for which a readable page with a named range really holds a record. Overlaps repeat some."""
-    with_records = count_records(with_named_start(pages)).where("record_count > 0")
-    longest = with_records.groupBy("start_offset").agg(F.max("record_count").alias("records"))
-    # Spark sizes tasks by the pages, each of which is about to become up to a thousand rows.
-    spread = longest.repartition(pages.sparkSession.sparkContext.defaultParallelism, "start_offset")
-    return spread.selectExpr("explode(sequence(start_offset, start_offset + records - 1)) AS row_offset")
-
-
 def backfill_gaps(source: PagedSource, landing: LandingArea, run_date: dt.date) -> ExtractReport:
     """Land the records below the resume offset that never arrived, as their pages were lost, short or unreadable."""
-    offset = find_resume_offset(landing)
+    landing = landing.listed_once()
+    offset = _offset_in_names(landing)
     expected = source.offsets().where(F.col("row_offset") < offset)
-    missing = expected.join(delivered_offsets(landing.pages()).hint("merge"), "row_offset", "left_anti")
+    missing = expected.join(delivered_offsets(landing.pages()).distinct().hint("merge"), "row_offset", "left_anti")
     return ExtractReport(offset, landing.land(source.fetch(cut(consecutive_runs(missing), PAGE_SIZE)), run_date))
 
 

@@ -1,13 +1,14 @@
 """The locations that the jobs work on."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.object_keys import PAGE_FOLDER
 from spendloom.jobs.manifest import rewrite_manifest
-from spendloom.sources.archive import Archive
+from spendloom.schema import PUBLISHED_SCHEMA
+from spendloom.sources.archive import LISTING_SCHEMA, Archive
 from spendloom.sources.landing import LandingArea
 from spendloom.sources.manifests import listed_files, manifest_table, report_unreadable_manifests
 from spendloom.sources.reports import output_folder
@@ -20,21 +21,38 @@ from spendloom.workspace import unique_name
 
 @dataclass(frozen=True)
 class Lake:
-    """Landed pages, the published snapshot, the manifest of processed files, and a folder for each run's reports."""
+    """Landed pages, the published snapshot, the manifest of processed files, and a folder for each run's reports.
+
+    ``unreadable`` and ``retracted`` list the files that loads leave out, and ``exports`` holds plain copies of the
+    snapshot for outside readers.
+    """
 
     landing: LandingArea
     snapshot: Snapshot
     manifest: VersionedTable
+    unreadable: VersionedTable
+    retracted: VersionedTable
+    exports: VersionedTable
     reports: str
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, page_folder: str = PAGE_FOLDER, archive: Archive | None = None) -> Self:
+    def at(
+        cls,
+        spark: SparkSession,
+        root: str,
+        page_folder: str = PAGE_FOLDER,
+        archive: Archive | None = None,
+        inventory: DataFrame | None = None,
+    ) -> Self:
         """The usual layout under one root, such as a bucket. None of it has to exist yet."""
         root = qualify(spark, root)
         return cls(
-            LandingArea(spark, root, page_folder, archive),
+            LandingArea(spark, root, page_folder, archive, inventory),
             Snapshot(spark, f"{root}/snapshot"),
             manifest_table(spark, f"{root}/manifest"),
+            VersionedTable(spark, f"{root}/unreadable", LISTING_SCHEMA),
+            VersionedTable(spark, f"{root}/retracted", "object_key string"),
+            VersionedTable(spark, f"{root}/exports", PUBLISHED_SCHEMA),
             f"{root}/reports",
         )
 
@@ -45,12 +63,13 @@ class Lake:
         return cls.at(spark, output_folder(spark, root, "lake"), archive=archive)
 
     @classmethod
-    def over_tables(cls, spark: SparkSession, tables_dir: str, root: str | None = None) -> Self:
-        """Like ``over_landed_files``, and a new lake also takes over the folder's published table and manifests."""
+    def over_tables(
+        cls, spark: SparkSession, tables_dir: str, root: str | None = None, published: str = "published_spending"
+    ) -> Self:
+        """Like ``over_landed_files``, and a new lake also takes over the folder's ``published`` table and manifests."""
         lake = cls.over_landed_files(spark, tables_dir, root)
         if not lake.snapshot.latest().number:
-            saved_manifests = read_table(spark, tables_dir, "manifest_versions")
-            lake.take_over(table_path(tables_dir, "published_spending"), saved_manifests)
+            lake.take_over(table_path(tables_dir, published), read_table(spark, tables_dir, "manifest_versions"))
         return lake
 
     def take_over(self, published_path: str, saved_manifests: DataFrame) -> None:
@@ -61,6 +80,10 @@ class Lake:
         rewrite_manifest(self.manifest, listed_files(saved_manifests))
         self.snapshot.adopt(published_path)
 
+    def listed_once(self) -> Self:
+        """This lake for a run whose steps share one listing of the landing area."""
+        return replace(self, landing=self.landing.listed_once())
+
     def new_report_folder(self, label: str) -> str:
         """An unused folder for one run's reports."""
         return f"{self.reports}/{unique_name(label)}"

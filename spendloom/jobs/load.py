@@ -6,6 +6,7 @@ went into it, so a load that finds an unmarked version completes the marking and
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from spendloom.jobs.lake import Lake
 from spendloom.jobs.staging import FILE_REPORT_SCHEMA, FileReport, stage_pages
 from spendloom.plans.landing import unprocessed
+from spendloom.sources.archive import LISTING_COLUMNS
 from spendloom.sources.manifests import MANIFEST_SCHEMA
 from spendloom.sources.pages import page_files
 from spendloom.sources.reports import write_json_array
 from spendloom.sources.snapshot import is_deduplicated
+from spendloom.sources.storage import resolve
 from spendloom.sources.versioned import Version, read_parts
-from spendloom.workspace import no_rows
+from spendloom.workspace import checkpoint_and_measure, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -30,20 +33,29 @@ class LoadReport:
 
     version: Version
     files: FileReport
-    processed_paths: str
+    processed_paths: str | None
 
 
-def mark_published_files(lake: Lake) -> DataFrame:
-    """Add to the manifest the files of every published version that it does not cover yet, and return them."""
-    spark, current = lake.manifest.spark, lake.manifest.latest()
-    uncovered = lake.snapshot.versions(after=current.notes.get("covers", 0))
-    loads = [version for version in uncovered if "files" in version.notes]
-    marked = no_rows(spark, MANIFEST_SCHEMA)
+def notes_on(files: FileReport, lake: Lake) -> dict[str, Any]:
+    """What a version notes of the files that went into it. The path is relative, so that the lake can be moved."""
+    return {"files": files.path.removeprefix(f"{lake.reports}/"), "long_rows": files.long_rows}
+
+
+def _reported(lake: Lake, path: str, status: str) -> DataFrame:
+    return read_parts(lake.snapshot.spark, FILE_REPORT_SCHEMA, [path]).where(F.col("status") == status)
+
+
+def mark_published_files(lake: Lake) -> DataFrame | None:
+    """Add to the manifest the files of every published version that it does not cover yet, and return them, if any."""
+    current = lake.manifest.latest()
+    loads = [version for version in lake.snapshot.versions(current.notes.get("covers", 0)) if "files" in version.notes]
+    if not loads:
+        return None
+    marked = no_rows(lake.manifest.spark, MANIFEST_SCHEMA)
     for version in loads:
-        loaded = read_parts(spark, FILE_REPORT_SCHEMA, [version.notes["files"]]).where("status = 'loaded'")
+        loaded = _reported(lake, resolve(lake.reports, version.notes["files"]), "loaded")
         marked = marked.union(loaded.select("object_key", F.lit(version.number)))
-    if loads:
-        lake.manifest.append(marked, current, covers=loads[-1].number)
+    lake.manifest.append(marked, current, covers=loads[-1].number)
     return marked
 
 
@@ -58,26 +70,46 @@ def load_new_files(
     """Read the page files that neither the manifest nor ``processed`` has, and publish their rows.
 
     They are merged by the keep-highest rule, or with ``append`` added as they are. ``listing`` stands in for a
-    listing of the landing area: a part of one, or a store's inventory report. ``notes`` are kept with the version.
-    Unreadable files are reported and stay unprocessed. With nothing new, snapshot and manifest are left alone.
+    listing of the landing area, to load only a part of it. ``notes`` are kept with the version. Unreadable files stay
+    unprocessed and are reported by every load, but opened again only if they change. With nothing new, no file is
+    opened and nothing is written.
     """
-    recovered = mark_published_files(lake)
-    listing = lake.landing.listing() if listing is None else listing
-    pending = page_files(listing, lake.landing.folder).join(lake.manifest.read(), "object_key", "left_anti")
-    pages = lake.landing.read(pending if processed is None else unprocessed(pending, processed))
-
-    folder = lake.new_report_folder("load")
-    rows, files = stage_pages(pages, folder)
-    notes |= {"files": files.path, "long_rows": files.long_rows}
-    version = lake.snapshot.latest()
-    if append and files.loaded:
-        version = lake.snapshot.append(rows, version, **notes)
-    elif not append and (files.loaded or not is_deduplicated(version)):
-        version = lake.snapshot.merge(rows, files.long_rows, version, **notes)
-
-    newly_processed = recovered.union(mark_published_files(lake)).select("object_key")
-    write_json_array(newly_processed, f"{folder}/processed_paths")
+    recovered, version, marked = mark_published_files(lake), lake.snapshot.latest(), None
+    pending = page_files(lake.landing.listing() if listing is None else listing, lake.landing.folder)
+    pending = pending.join(lake.manifest.read(), "object_key", "left_anti")
+    pending = pending.join(lake.retracted.read(), "object_key", "left_anti")
+    pending = pending if processed is None else unprocessed(pending, processed)
+    pending, counted = checkpoint_and_measure(
+        pending.join(lake.unreadable.read().withColumn("is_known", F.lit(True)), list(LISTING_COLUMNS), "left"),
+        new=F.count_if(F.isnull("is_known")),
+        known=F.count("is_known"),
+    )
+
+    folder, files = lake.new_report_folder("load"), FileReport(None, 0, counted["known"], 0)
+    if counted["new"]:
+        new = pending.where("is_known IS NULL")
+        rows, files = stage_pages(lake.landing.read(new), folder, unopened=pending.where("is_known"))
+        if files.unreadable > counted["known"]:
+            damaged = new.join(_reported(lake, files.path, "unreadable"), "object_key", "left_semi")
+            lake.unreadable.append(damaged.select(*LISTING_COLUMNS), lake.unreadable.latest())
+    elif files.unreadable:
+        log.warning("%d files are still unreadable; see %s", files.unreadable, lake.unreadable.root)
+
+    if files.loaded:
+        notes |= notes_on(files, lake)
+        if append:
+            version = lake.snapshot.append(rows, version, **notes)
+        else:
+            version = lake.snapshot.merge(rows, files.long_rows, version, **notes)
+        marked = mark_published_files(lake)
+    elif not append and not is_deduplicated(version):
+        version = lake.snapshot.compact()
+
     log.info("loaded %d files with %d rows; the snapshot is version %d", files.loaded, files.long_rows, version.number)
+    newly_processed = [keys for keys in (recovered, marked) if keys is not None]
+    if not newly_processed:
+        return LoadReport(version, files, None)
+    write_json_array(lake.landing.paths(reduce(DataFrame.union, newly_processed)), f"{folder}/processed_paths")
     return LoadReport(version, files, f"{folder}/processed_paths")
 
 

@@ -20,9 +20,12 @@ FILE_REPORT_SCHEMA = "object_key string, size_bytes bigint, status string, long_
 
 @dataclass(frozen=True)
 class FileReport:
-    """The files that a load opened: a Parquet table of ``FILE_REPORT_SCHEMA`` at ``path``, and its totals."""
+    """The files that a load opened: a Parquet table of ``FILE_REPORT_SCHEMA`` at ``path``, and its totals.
 
-    path: str
+    Unreadable files that it knew better than to open again are in it too. If it opened none at all, there is no table.
+    """
+
+    path: str | None
     loaded: int
     unreadable: int
     long_rows: int
@@ -40,12 +43,21 @@ def write_file_report(files: DataFrame, folder: str) -> FileReport:
     return report
 
 
-def stage_pages(pages: DataFrame, report_folder: str) -> tuple[DataFrame, FileReport]:
-    """The typed yearly rows of the readable pages, and the report on all pages.
+def as_unreadable(files: DataFrame) -> DataFrame:
+    """Rows of ``FILE_REPORT_SCHEMA`` for files that are known to be unreadable without being opened."""
+    return files.selectExpr("object_key", "size_bytes", "'unreadable' AS status", "0L AS long_rows")
+
+
+def stage_pages(
+    pages: DataFrame, report_folder: str, *kept: str, unopened: DataFrame | None = None
+) -> tuple[DataFrame, FileReport]:
+    """The typed yearly rows of the readable pages, after their ``kept`` columns, and the report on all pages.
 
     Both come from one checkpoint, so each file is read and parsed once, and what is reported is what gets published.
+    The files in ``unopened`` are reported as unreadable.
     """
     staged = checkpoint(typed_yearly_rows(records_of_every_page(pages, "object_key", "size_bytes")))
     status = F.when(F.col("is_readable"), "loaded").otherwise("unreadable").alias("status")
     files = staged.groupBy("object_key", "size_bytes", status).agg(F.count_if("is_record").alias("long_rows"))
-    return staged.where("is_record").select(*PUBLISHED_COLUMNS), write_file_report(files, report_folder)
+    files = files if unopened is None else files.union(as_unreadable(unopened))
+    return staged.where("is_record").select(*kept, *PUBLISHED_COLUMNS), write_file_report(files, report_folder)

@@ -23,6 +23,7 @@ from spendloom.plans.quality import reconcile_totals
 from spendloom.plans.spending import costliest_drugs, dashboard_totals, spending_trends
 from spendloom.schema import DRUG
 from spendloom.sources.reports import output_folder
+from spendloom.sources.storage import resolve
 from spendloom.sources.tables import read_table, store
 from spendloom.sources.versioned import Version, VersionedTable
 from spendloom.workspace import concurrently, unique_name
@@ -75,13 +76,14 @@ def warehouse_table(spark: SparkSession, root: str) -> VersionedTable:
 
 def read_model(warehouse: VersionedTable, name: str) -> DataFrame:
     """A model of the latest published build."""
-    return warehouse.spark.read.parquet(f"{warehouse.latest().notes['models']}/{name}")
+    return warehouse.spark.read.parquet(f"{resolve(warehouse.root, warehouse.latest().notes['models'])}/{name}")
 
 
 def build_warehouse(published: DataFrame, warehouse: VersionedTable, marts: Mapping[str, Mart] = MARTS) -> Version:
     """Build all models in a new folder and publish them in one step, unless a check fails."""
     spark, current = warehouse.spark, warehouse.latest()
-    folder = f"{warehouse.root}/models/{unique_name('build')}"
+    build = f"models/{unique_name('build')}"
+    folder = resolve(warehouse.root, build)
     staged = _stage(published, folder)
 
     def mart_step(name: str) -> Callable[[], DataFrame]:
@@ -93,7 +95,7 @@ def build_warehouse(published: DataFrame, warehouse: VersionedTable, marts: Mapp
     row_counts, _ = concurrently(spark, lambda: _check_keys(models, keys), lambda: _check_star(star, staged))
 
     report = [(name, "mart" if name in marts else "star", ", ".join(keys[name]), row_counts[name]) for name in models]
-    return warehouse.replace(spark.createDataFrame(report, BUILD_REPORT_SCHEMA).repartition(1), current, models=folder)
+    return warehouse.replace(spark.createDataFrame(report, BUILD_REPORT_SCHEMA).repartition(1), current, models=build)
 
 
 def _stage(published: DataFrame, folder: str) -> Staged:

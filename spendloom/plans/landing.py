@@ -15,6 +15,7 @@ from spendloom.functions.object_keys import (
 )
 from spendloom.operators.ranges import coverage
 from spendloom.schema import YEARS
+from spendloom.sources.archive import Archive
 from spendloom.sources.manifests import listed_files, report_unreadable_manifests
 from spendloom.sources.pages import count_records, read_page_files
 from spendloom.sources.reports import run_folder, set_aside, write_json_array
@@ -70,20 +71,18 @@ def unprocessed(files: DataFrame, processed: DataFrame) -> DataFrame:
 def load_outlook(objects: DataFrame, processed: DataFrame, folder: str = PAGE_FOLDER) -> DataFrame:
     """Each object's ``status`` in the next load, and the ``long_rows`` it brings.
 
-    Records are counted where the bodies lie, so that the join with the processed files moves keys only.
+    Keys decide first, so only the bodies of unprocessed pages are read.
     """
-    is_page = is_page_file(F.col("object_key"), folder)
-    counted = count_records(objects.withColumn("body", F.when(is_page, F.col("body"))))
-    listed = processed.select("object_key").distinct().withColumn("is_listed", F.lit(True))
-    status = (
-        F.when(~is_page, "ignored")
-        .when(F.col("is_listed"), "already_processed")
-        .when(F.isnull("record_count"), "unreadable")
-        .otherwise("loaded")
+    archive, listed = Archive(objects), processed.select("object_key").distinct().withColumn("is_listed", F.lit(True))
+    status = F.when(~is_page_file(F.col("object_key"), folder), "ignored").when(F.col("is_listed"), "already_processed")
+    files = checkpoint(archive.listing().join(listed, "object_key", "left").withColumn("status", status))
+    opened = count_records(archive.read(files.where("status IS NULL"))).selectExpr(
+        "object_key",
+        "size_bytes",
+        "if(record_count IS NULL, 'unreadable', 'loaded') AS status",
+        f"zeroifnull(record_count) * {len(YEARS)} AS long_rows",
     )
-    long_rows = F.when(status == "loaded", F.col("record_count") * len(YEARS)).otherwise(0)
-    joined = counted.join(listed, "object_key", "left")
-    return joined.select("object_key", "size_bytes", status.alias("status"), long_rows.alias("long_rows"))
+    return opened.union(files.where("status IS NOT NULL").selectExpr("object_key", "size_bytes", "status", "0"))
 
 
 def totals_by_status(outlook: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.functions.once import computed_once
 from spendloom.operators.joins import lookup
 from spendloom.operators.reshape import long_to_wide, typed_yearly_rows, wide_to_long
 from spendloom.operators.split_window import AddMeasures, SplitWindow, max_before, next_value, over_groups, sum_before
@@ -16,10 +17,12 @@ from spendloom.workspace import checkpoint
 
 def manifest_changes(manifest_versions: DataFrame) -> DataFrame:
     """For each readable saved manifest, how many files it lists, and adds to and drops from the one before."""
-    readable = manifest_versions.where(is_readable(F.col("body")))
     order = ["written_at", "version_id"]
+    parsed = manifest_versions.withColumn("files", computed_once(keys_in_manifest(F.col("body"))))
+    readable = checkpoint(parsed.where(F.isnotnull("files") | is_readable(F.col("body"))).select(*order, "files"))
     chain = SplitWindow([], order).apply(readable.select(*order), previous=max_before(F.struct(*order)))
-    lists = manifest_versions.select("version_id", keys_in_manifest(F.col("body")).alias("files"))
+    # Cumulative lists compress a thousandfold, so Spark's guess at their size must not decide on a broadcast.
+    lists = readable.select("version_id", "files").hint("merge")
     pairs = (
         chain.selectExpr("version_id", "previous.version_id AS previous_version_id")
         .join(lists, "version_id")
@@ -116,7 +119,8 @@ def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lost_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find files that are marked processed although the published table lacks their figures, so need reloading."""
+    """Find files that are marked processed although the loaded table lacks their figures, and so need a repair."""
     processed = listed_files(read_table(spark, tables_dir, "manifest_versions")).select("object_key").distinct()
-    pages = Archive(read_page_files(spark, tables_dir)).read(processed)
-    return lost_figures(pages, read_table(spark, tables_dir, "published_spending"))
+    archive = Archive(read_page_files(spark, tables_dir))
+    pages = archive.read(archive.listing().join(processed.hint("merge"), "object_key", "left_semi"))
+    return lost_figures(pages, read_table(spark, tables_dir, "loaded_spending"))

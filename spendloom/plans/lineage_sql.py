@@ -44,7 +44,7 @@ processed AS (SELECT * FROM records SEMI JOIN listed USING (object_key)),
 offers AS (
     SELECT object_key, {KEY}, max(total_spending) AS spending
     FROM ({typed_rows("processed", "object_key")}) GROUP BY ALL),
-stored AS (SELECT {KEY}, max(total_spending) AS spending FROM published_spending GROUP BY ALL)
+stored AS (SELECT {KEY}, max(total_spending) AS spending FROM loaded_spending GROUP BY ALL)
 SELECT object_key, count(*) AS key_count, count(*) - count(stored.year) AS missing_keys,
        count(stored.year) FILTER (coalesce(offers.spending > stored.spending, offers.spending NOTNULL)) AS lower_keys
 FROM offers LEFT JOIN stored ON {same(KEY, "offers", "stored")}

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.object_keys import named_end, named_start
 from spendloom.operators.groups import Groups, with_group_aggregates
-from spendloom.plans.landing import named_ranges
 from spendloom.schema import CELLS, SOURCE_FIELD_NAMES
-from spendloom.sources.paged import PAGE_SIZE
 from spendloom.sources.pages import (
     count_records,
+    delivered_offsets,
     field_names,
     indexed_records,
     read_page_files,
@@ -82,16 +81,10 @@ def field_usage(pages: DataFrame) -> DataFrame:
     )
 
 
-def _claimed_offsets(pages: DataFrame) -> DataFrame:
-    """The offsets that the names claim, which is a close guess at those in the pages and needs none to be read."""
-    last = f"least(end_offset, start_offset + {PAGE_SIZE}) - 1"
-    return named_ranges(pages).selectExpr(f"explode(sequence(start_offset, {last})) AS row_offset")
-
-
 def revised_cells(pages: DataFrame, source_records: DataFrame) -> DataFrame:
     """One row for each cell in which a landed record differs from the source's record at the same offset."""
     source = source_records.withColumnsRenamed({cell: f"source_{cell}" for cell in CELLS})
-    offsets = Groups.of(_claimed_offsets(pages), ["row_offset"])
+    offsets = Groups.of(delivered_offsets(pages), ["row_offset"])
     both = offsets.route(
         records_at_offsets(pages, "object_key"),
         # Spark sizes the landed side by its pages, not by the records in them, and must not broadcast it on that guess.

@@ -1,15 +1,20 @@
 """Landed objects packed into a Parquet table, a row each, which is how millions of small files stay cheap to scan."""
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise, starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.operators.joins import JoinSide, total_bytes
-from spendloom.workspace import checkpoint_and_measure
+from spendloom.operators.joins import JoinSide
 
+LISTING_SCHEMA = "object_key string, landed_at timestamp_ntz, size_bytes bigint"
 LISTING_COLUMNS = ("object_key", "landed_at", "size_bytes")
 
+_MOST_RANGES = 32
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -22,19 +27,30 @@ class Archive:
         return self.objects.select(*LISTING_COLUMNS)
 
     def read(self, files: DataFrame) -> DataFrame:
-        """The objects whose ``object_key`` is among ``files``.
+        """The objects for some rows of the ``listing``.
 
-        The range of the keys goes to the scan, so Parquet skips the row groups outside it. The bodies are not shuffled
-        as long as either the wanted keys or the others are few enough to broadcast. The first is the case in a daily
-        load and the second in a rebuild.
+        A few narrow ranges of their keys go to the scan, so Parquet skips the row groups outside them. The bodies are
+        not shuffled as long as either the wanted keys or the others are few enough to broadcast. The first is the case
+        in a daily load and the second in a rebuild.
         """
-        keys = files.select("object_key")
-        keys, measured = checkpoint_and_measure(
-            keys, size_bytes=total_bytes(keys), lowest=F.min("object_key"), highest=F.max("object_key")
-        )
-        objects = self.objects.where(F.col("object_key").between(measured["lowest"], measured["highest"]))
-        wanted = JoinSide(keys, measured["size_bytes"])
+        wanted = JoinSide.of(files.select("object_key", "landed_at"))
+        objects = self.objects.where(_in_ranges_of(wanted.rows))
         if wanted.is_small:
             return objects.join(wanted.hinted(), "object_key", "left_semi")
         others = JoinSide.of(objects.select("object_key").join(wanted.hinted(), "object_key", "left_anti"))
         return objects.join(others.hinted(), "object_key", "left_anti")
+
+
+def _in_ranges_of(files: DataFrame) -> Column:
+    """A range for each day of landing and length of key, joined across the shortest pauses until few are left.
+
+    Offsets in names are not padded, so only keys of one length sort as their pages do.
+    """
+    key = F.col("object_key")
+    days = sorted(files.groupBy(F.to_date("landed_at"), F.length(key)).agg(F.min(key), F.max(key)).collect())
+    if not days:
+        return F.lit(False)
+    dates, _, lowest, highest = zip(*days)
+    longest_pauses = sorted(range(1, len(days)), key=lambda day: dates[day - 1] - dates[day])[: _MOST_RANGES - 1]
+    spans = starmap(slice, pairwise([0, *sorted(longest_pauses), len(days)]))
+    return reduce(operator.or_, (key.between(min(lowest[span]), max(highest[span])) for span in spans))

@@ -4,17 +4,21 @@ Files are listed, read and written inside tasks, and which files to read is itse
 ever collected.
 """
 
+import copy
 import datetime as dt
 import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import batched
+from itertools import batched, pairwise
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.object_keys import PAGE_FOLDER, page_name
+from spendloom.functions.object_keys import PAGE_FOLDER, PAGE_STEM, page_name
+from spendloom.operators.joins import lookup
 from spendloom.session import default_settings
 from spendloom.sources.archive import LISTING_COLUMNS, Archive
 from spendloom.sources.pages import page_files
@@ -25,9 +29,11 @@ from spendloom.workspace import checkpoint, checkpoint_and_measure, no_rows
 RECEIPT_SCHEMA = "file_name string, start_offset bigint, end_offset bigint, record_count bigint"
 
 _FILE_SCHEMA = "landed_at timestamp_ntz, size_bytes bigint, stored_name string NOT NULL"
+_FILE_COLUMNS = ["landed_at", "size_bytes", "stored_name"]
 _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", "\0": "%00"}
 _BYTES_PER_TASK = 128 * 2**20
-_BODIES_PER_BATCH = 8
+_BODIES_PER_BATCH = 16
+_MOST_NAME_RANGES = 900
 _NAMES_PER_BATCH = 10_000
 # A page takes about 2 MB. Left alone, a task that assembles pages keeps 128 of them where they cannot be spilled.
 _FEW_PAGES_IN_MEMORY = {
@@ -37,13 +43,43 @@ _FEW_PAGES_IN_MEMORY = {
 
 
 class LandingArea:
-    """The objects under ``root`` whose keys start with ``folder``, and those moved to its ``archive``, if any."""
+    """The objects under ``root`` whose keys start with ``folder``, and those moved to its ``archive``, if any.
 
-    def __init__(self, spark: SparkSession, root: str, folder: str = PAGE_FOLDER, archive: Archive | None = None):
+    An ``inventory`` is the store's own report of its objects, with the ``LISTING_COLUMNS``. With one, no job lists the
+    folder; files that are newer than the report wait for the next one, unless this very object landed them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        folder: str = PAGE_FOLDER,
+        archive: Archive | None = None,
+        inventory: DataFrame | None = None,
+    ):
         self.spark = spark
+        self.root = qualify(spark, root)
         self.folder = f"{folder.strip('/')}/"
-        self.uri = f"{qualify(spark, root)}/{folder.strip('/')}"
+        self.uri = f"{self.root}/{folder.strip('/')}"
         self.archive = archive
+        self.has_inventory = inventory is not None
+        self._files = Folder(self.uri, spark)
+        self._known_files = None
+        if self.has_inventory:
+            name = F.substr("object_key", F.lit(len(self.folder) + 1))
+            files = inventory.where(F.col("object_key").startswith(self.folder) & ~F.col("object_key").endswith("/"))
+            self._known_files = files.select("landed_at", "size_bytes", name.alias("stored_name"))
+
+    def listed_once(self) -> Self:
+        """This area for a run of several steps: it is listed now, and then learns only of what it stores itself."""
+        area = copy.copy(self)
+        if self._known_files is None:
+            area._known_files = checkpoint(self._scan_folder()) if self._files.exists() else self._scan_folder()
+        return area
+
+    def paths(self, files: DataFrame) -> DataFrame:
+        """The full path for each ``object_key``."""
+        return files.select(F.concat(F.lit(f"{self.root}/"), "object_key").alias("path"))
 
     def stored_name(self, key: Column) -> Column:
         """The file for a key: one name that every file system takes and that Spark does not treat as hidden."""
@@ -77,63 +113,87 @@ class LandingArea:
         contents = self._read_folder(page_files(self._list_folder(), self.folder))
         return contents.unionByName(page_files(self.archive.objects, self.folder)) if self.archive else contents
 
-    def put(self, objects: DataFrame) -> DataFrame:
+    def put(self, objects: DataFrame, ending: str = "") -> DataFrame:
         """Store each row's ``body`` under its ``object_key``; returns the rows with ``stored_name`` for the body.
 
-        Keys outside this area are left out. A file that exists with other content is an error.
+        Keys outside this area are left out. A key that the folder or the archive has with other content is an error,
+        and one that they have with the same is not stored again. ``ending``, which all the keys must have, narrows the
+        search of the archive.
         """
-        uri = self.uri
+        folder = self._files
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folder = Folder(uri)
             for batch in batches:
                 for name, body in zip(batch["stored_name"].to_pylist(), batch["body"]):
-                    folder.create_or_confirm(name, body.as_buffer().to_pybytes())
+                    if name is not None:
+                        folder.create_or_confirm(name, body.as_buffer().to_pybytes())
                 yield batch.drop_columns("body")
 
         key = F.col("object_key")
         inside = objects.where(key.startswith(self.folder) & (key != self.folder))
-        named = inside.withColumn("stored_name", self.stored_name(key))
+        named = inside.withColumns({"stored_name": self.stored_name(key), "stored_bytes": F.octet_length("body")})
         with default_settings(objects.sparkSession, _FEW_PAGES_IN_MEMORY):
-            return checkpoint(named.mapInArrow(write_files, named.drop("body").schema))
+            named = self._unless_archived(named, ending) if self.archive else named
+            stored = checkpoint(named.mapInArrow(write_files, named.drop("body").schema))
+        if self._known_files is not None:
+            now = F.lit(dt.datetime.now(dt.UTC).isoformat()).cast("timestamp_ntz")
+            files = stored.where("stored_name IS NOT NULL").select(now, "stored_bytes", "stored_name")
+            others = self._known_files.join(files, "stored_name", "left_anti")
+            self._known_files = others.select(*_FILE_COLUMNS).union(files)
+        return stored.drop("stored_bytes")
 
     def land(self, pages: DataFrame, run_date: dt.date) -> DataFrame:
         """Store each page of a source as a file named by its range and ``run_date``; returns ``RECEIPT_SCHEMA``."""
         name = page_name(F.col("start_offset"), F.col("end_offset"), run_date)
-        stored = self.put(pages.withColumns({"file_name": name, "object_key": F.concat(F.lit(self.folder), name)}))
-        return stored.select("file_name", "start_offset", "end_offset", "record_count")
+        named = pages.withColumns({"file_name": name, "object_key": F.concat(F.lit(self.folder), name)})
+        return self.put(named, f"{run_date}.json").select("file_name", "start_offset", "end_offset", "record_count")
+
+    def _unless_archived(self, named: DataFrame, ending: str) -> DataFrame:
+        """Take the ``stored_name`` from the objects that the archive has, after checking that they are unchanged."""
+        rivals = self.archive.listing().where(F.col("object_key").endswith(ending))
+        if not rivals.count():
+            return named
+        named = checkpoint(named)
+        taken = self.archive.read(rivals.join(named, "object_key", "left_semi"))
+        named = lookup(named, taken.select("object_key", F.sha2("body", 256).alias("archived")), ["object_key"])
+        if clash := named.where(F.col("archived") != F.sha2("body", 256)).select("object_key").first():
+            raise FileExistsError(f"{clash[0]} is in the archive with other content and is not overwritten")
+        return named.withColumn("stored_name", F.when(F.isnull("archived"), F.col("stored_name"))).drop("archived")
 
     def _list_folder(self) -> DataFrame:
-        uri = self.uri
-        if not Folder(uri).exists():
-            return no_rows(self.spark, f"object_key string, {_FILE_SCHEMA}")
-
-        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for files in batched(Folder(uri).files(), _NAMES_PER_BATCH):
-                yield pa.record_batch(
-                    {
-                        "landed_at": [info.mtime.astimezone(dt.UTC).replace(tzinfo=None) for _, info in files],
-                        "size_bytes": [info.size for _, info in files],
-                        "stored_name": [name for name, _ in files],
-                    }
-                )
-
-        # A store serves one folder's names as one sequence. The shuffle spreads them, and shows Spark their number.
-        files = self.spark.range(0, 1, numPartitions=1).mapInArrow(list_files, _FILE_SCHEMA).repartition("stored_name")
+        files = self._scan_folder() if self._known_files is None else self._known_files
         return files.select(self.object_key(F.col("stored_name")).alias("object_key"), "*")
 
+    def _scan_folder(self) -> DataFrame:
+        """Each task streams one range of names. They are cut by the first digits of a page's offset, with open ends."""
+        folder = self._files
+        if not folder.exists():
+            return no_rows(self.spark, _FILE_SCHEMA)
+        tasks = min(self.spark.sparkContext.defaultParallelism, _MOST_NAME_RANGES) if folder.lists_in_ranges else 1
+        ranges = list(pairwise(["", *(f"{PAGE_STEM}{100 + 900 * task // tasks}" for task in range(1, tasks)), None]))
+
+        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own_ranges = (ranges[task] for batch in batches for task in batch["id"].to_pylist())
+            files = (file for bounds in own_ranges for file in folder.files(*bounds))
+            for names, times, sizes in (zip(*some) for some in batched(files, _NAMES_PER_BATCH)):
+                times = [time.astimezone(dt.UTC).replace(tzinfo=None) for time in times]
+                yield pa.record_batch([times, sizes, names], _FILE_COLUMNS)
+
+        # The shuffle evens the ranges out, and shows Spark how many names there are.
+        return self.spark.range(0, tasks, 1, tasks).mapInArrow(list_files, _FILE_SCHEMA).repartition("stored_name")
+
     def _read_folder(self, files: DataFrame) -> DataFrame:
-        uri = self.uri
-        if not Folder(uri).exists():
+        folder = self._files
+        if not folder.exists():
             return no_rows(self.spark, SCHEMAS["landed_files"])
 
         def read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folder = Folder(uri)
-            for batch in batches:
-                for first in range(0, len(batch), _BODIES_PER_BATCH):
-                    some = batch.slice(first, _BODIES_PER_BATCH)
-                    bodies = [folder.read(name) for name in some["stored_name"].to_pylist()]
-                    yield some.append_column("body", pa.array(bodies, pa.binary()))
+            with ThreadPoolExecutor(_BODIES_PER_BATCH) as requests:
+                for batch in batches:
+                    for first in range(0, len(batch), _BODIES_PER_BATCH):
+                        some = batch.slice(first, _BODIES_PER_BATCH)
+                        bodies = list(requests.map(folder.read, some["stored_name"].to_pylist()))
+                        yield some.append_column("body", pa.array(bodies, pa.binary()))
 
         files, total = checkpoint_and_measure(
             files.select(*LISTING_COLUMNS, "stored_name"), files=F.count("*"), bytes=F.zeroifnull(F.sum("size_bytes"))
@@ -153,7 +213,7 @@ class ExtractJournal:
     """
 
     def __init__(self, landing: LandingArea):
-        self._markers = Folder(f"{landing.uri}_extracts")
+        self._markers = Folder(f"{landing.uri}_extracts", landing.spark)
 
     def started(self) -> set[tuple[int, int]]:
         """The start and stop of every span that was begun, finished or not."""

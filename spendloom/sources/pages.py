@@ -104,6 +104,14 @@ def with_named_start(pages: DataFrame) -> DataFrame:
     return pages.withColumn("start_offset", named_start(F.col("object_key"))).where("start_offset IS NOT NULL")
 
 
+def delivered_offsets(pages: DataFrame) -> DataFrame:
+    """The ``row_offset`` of each row of ``records_at_offsets``, found without decoding any cell."""
+    with_records = count_records(with_named_start(pages)).where("record_count > 0")
+    # Spark sizes tasks by the pages, each of which is about to become up to a thousand rows.
+    spread = with_records.repartition(pages.sparkSession.sparkContext.defaultParallelism, "object_key")
+    return spread.selectExpr("explode(sequence(start_offset, start_offset + record_count - 1)) AS row_offset")
+
+
 def records_at_offsets(pages: DataFrame, *kept: str) -> DataFrame:
     """The records of readable pages with a named range: ``row_offset``, the ``kept`` columns and the cells."""
     records = indexed_records(with_named_start(pages), "start_offset", *kept)

@@ -52,8 +52,10 @@ def write_json_array(values: DataFrame, path: str, opening: str = "[", closing:
     lines.write.text(path)
 
 
-def read_json_array(path: str) -> Iterator[str]:
-    """The text written by ``write_json_array``, a file at a time and without line breaks."""
-    folder = Folder(path)
+def read_json_array(path: str | None, spark: SparkSession | None = None) -> Iterator[str]:
+    """The text written by ``write_json_array``, a file at a time and without line breaks. No path is an empty array."""
+    if path is None:
+        return iter(["[]"])
+    folder = Folder(path, spark)
     numbered = sorted((int(name.split("-")[1]), name) for name in folder.names() if name.startswith("part-"))
     return (folder.read(name).decode().replace("\n", "") for _, name in numbered)

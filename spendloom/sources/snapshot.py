@@ -1,10 +1,12 @@
 """The published snapshot: one row per product and year, the one with the highest spending.
 
-A large snapshot is stored as a folder for each hash bucket of products. A small batch rewrites only the buckets that
-its products fall in, and the new version shares all the others with the one before.
+It is stored as a base, with a folder for each hash bucket of products, and a few deltas. A small batch writes only its
+own best rows, as a delta; a reader settles the products that occur in deltas and takes all others as they lie. Deltas
+of like size are joined, so there are only logarithmically many, and they are folded into the base when they have grown.
 """
 
 import math
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendloom.operators.dedup import changed_rows, keep_highest
 from spendloom.operators.groups import KEY_HASH
-from spendloom.operators.joins import key_hashes, split_by_hashes
+from spendloom.operators.joins import key_hashes, lookup, split_by_hashes
 from spendloom.schema import PRODUCT, PRODUCT_YEAR, PUBLISHED_SCHEMA
 from spendloom.sources.storage import Folder
 from spendloom.sources.tables import write_and_measure
@@ -22,6 +24,8 @@ BY_SPENDING = ("total_spending",)
 ROWS_PER_BUCKET = 50_000_000
 # A batch with more rows than this share of the snapshot touches so much of it that everything is merged afresh.
 SMALL_BATCH_SHARE = 0.5
+# Deltas are folded in when they pass this share of the base.
+DELTA_SHARE = 0.1
 
 
 def best_rows(rows: DataFrame) -> DataFrame:
@@ -34,6 +38,11 @@ def is_deduplicated(version: Version) -> bool:
     return not version.parts or "buckets" in version.notes
 
 
+def _base_and_deltas(version: Version) -> tuple[Sequence[str], Sequence[str]]:
+    in_base = len(version.parts) - len(version.notes.get("delta_rows", ()))
+    return version.parts[:in_base], version.parts[in_base:]
+
+
 def _bucket(key_hash: Column, buckets: int) -> Column:
     return F.pmod(key_hash, F.lit(buckets)).alias("bucket")
 
@@ -43,54 +52,98 @@ def _bucket_of_part(part: str) -> int:
 
 
 class Snapshot(VersionedTable):
-    """A versioned table of published rows. A deduplicated version notes its number of ``buckets`` and of ``rows``."""
+    """A versioned table of published rows.
+
+    A deduplicated version notes the ``buckets`` and ``rows`` of its base, and the ``delta_rows`` of its last parts.
+    """
 
     def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
         super().__init__(spark, root, PUBLISHED_SCHEMA)
         self.rows_per_bucket = rows_per_bucket
 
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the latest, with its deltas applied."""
+        version = version or self.latest()
+        stored, (base, deltas) = super().read(version), _base_and_deltas(version)
+        if not deltas:
+            return stored
+        contested, settled = split_by_hashes(self._rows(base), key_hashes(self._rows(deltas), PRODUCT), PRODUCT)
+        return settled.unionByName(best_rows(contested.unionByName(self._rows(deltas))))
+
     def merge(self, batch: DataFrame, batch_rows: int, after: Version, **notes: Any) -> Version:
         """Publish the version ``after`` merged with a batch of ``batch_rows`` typed rows, which may be read twice."""
-        old_rows = after.notes.get("rows") or (self.read(after).count() if after.parts else 0)
-        needed = max(math.ceil((old_rows + batch_rows) / self.rows_per_bucket), 1)
-        buckets = after.notes.get("buckets", 0)
-        if batch_rows > SMALL_BATCH_SHARE * old_rows or needed > 2 * buckets:
-            buckets = needed
-            parts, rows = self._write(buckets, best_rows(self.read(after).unionByName(batch)))
-        elif batch_rows:
-            parts, rows = self._patch(after, batch)
-        else:
-            parts, rows = after.parts, old_rows
-        return self.commit(parts, after, buckets=buckets, rows=rows, **notes)
+        fits = batch_rows + sum(after.notes.get("delta_rows", ())) < DELTA_SHARE * after.notes.get("rows", 0)
+        parts, layout = (self._add_delta if fits else self._fold)(after, batch, batch_rows)
+        return self.commit(parts, after, **layout, **notes)
 
     def compact(self) -> Version:
-        """Publish the snapshot with one row per key, unless it has that already."""
+        """Publish the snapshot stored with one row per key and no deltas, unless it is so already."""
         current = self.latest()
-        return current if is_deduplicated(current) else self.merge(self.read(Version()), 0, current)
+        if is_deduplicated(current) and not current.notes.get("delta_rows"):
+            return current
+        parts, layout = self._fold(current, self._rows([]), 0)
+        return self.commit(parts, current, **layout)
+
+    def restate(self, keys: DataFrame, rows: DataFrame, after: Version) -> Version:
+        """Publish ``after`` with ``rows``, even if they are lower, in place of what it has for the distinct ``keys``."""
+        current = self.read(after) if is_deduplicated(after) else best_rows(self.read(after))
+        contested, copied = split_by_hashes(current, key_hashes(keys, PRODUCT), PRODUCT)
+        marked = lookup(contested, keys.select(*PRODUCT_YEAR, F.lit(True).alias("goes")), PRODUCT_YEAR)
+        buckets = after.notes.get("buckets", 1)
+        parts, written = self._write(buckets, marked.where("goes IS NULL").drop("goes").unionByName(rows), copied)
+        return self.commit(parts, after, buckets=buckets, rows=written)
 
     def changes(self, before: Version, after: Version) -> DataFrame:
         """The rows that are 'inserted' or 'updated' from one version to a later one, with their ``previous_spending``.
 
-        Buckets that the two versions share are not read.
+        If the two share parts, only the products that occur in the new parts are compared.
         """
-        shared = set(before.parts) & set(after.parts) if is_deduplicated(after) else set()
-        old, new = (read_parts(self.spark, self.schema, sorted(set(side.parts) - shared)) for side in (before, after))
+        old, new = super().read(before), super().read(after)
+        if set(before.parts) & set(after.parts):
+            hashes = key_hashes(self._rows(sorted(set(after.parts) - set(before.parts))), PRODUCT)
+            old, new = (split_by_hashes(side, hashes, PRODUCT)[0] for side in (old, new))
         return changed_rows(old, new, PRODUCT_YEAR, BY_SPENDING).selectExpr(
             "* EXCEPT (previous)",
             "if(previous IS NULL, 'inserted', 'updated') AS change",
             "previous.total_spending AS previous_spending",
         )
 
-    def _patch(self, after: Version, batch: DataFrame) -> tuple[list[str], int]:
+    def _rows(self, parts: Sequence[str]) -> DataFrame:
+        return read_parts(self.spark, self.schema, parts)
+
+    def _add_delta(self, after: Version, batch: DataFrame, batch_rows: int) -> tuple[list[str], dict[str, Any]]:
+        """Write the batch together with the last deltas that are under twice its size."""
+        parts, sizes = list(after.parts), list(after.notes.get("delta_rows", ()))
+        while sizes and sizes[-1] < 2 * batch_rows:
+            batch, batch_rows = batch.unionByName(self._rows([parts.pop()])), batch_rows + sizes.pop()
+        if batch_rows:
+            delta, written = self._write(1, best_rows(batch))
+            parts, sizes = parts + delta, [*sizes, written]
+        return parts, {"buckets": after.notes["buckets"], "rows": after.notes["rows"], "delta_rows": sizes}
+
+    def _fold(self, after: Version, batch: DataFrame, batch_rows: int) -> tuple[list[str], dict[str, Any]]:
+        """Merge the deltas and the batch into the base."""
+        base, deltas = _base_and_deltas(after)
+        batch, batch_rows = self._rows(deltas).unionByName(batch), batch_rows + sum(after.notes.get("delta_rows", ()))
+        old_rows = after.notes.get("rows") or (self._rows(base).count() if base else 0)
+        needed = max(math.ceil((old_rows + batch_rows) / self.rows_per_bucket), 1)
+        buckets = after.notes.get("buckets", 0)
+        if batch_rows > SMALL_BATCH_SHARE * old_rows or needed > 2 * buckets:
+            buckets = needed
+            parts, rows = self._write(buckets, best_rows(self._rows(base).unionByName(batch)))
+        else:
+            parts, rows = self._patch(base, buckets, old_rows, batch)
+        return parts, {"buckets": buckets, "rows": rows}
+
+    def _patch(self, base: Sequence[str], buckets: int, old_rows: int, batch: DataFrame) -> tuple[list[str], int]:
         """Rewrite the buckets that the batch touches. Their rows of other products are copied without a shuffle."""
-        buckets, touched, old_rows = after.notes["buckets"], after.parts, after.notes["rows"]
-        hashes = key_hashes(batch, PRODUCT)
+        touched, hashes = base, key_hashes(batch, PRODUCT)
         if buckets > 1:
             hit = {row["bucket"] for row in hashes.rows.select(_bucket(F.col(KEY_HASH), buckets)).distinct().collect()}
-            touched = [part for part in after.parts if _bucket_of_part(part) in hit]
-        shared = sorted(set(after.parts) - set(touched))
+            touched = [part for part in base if _bucket_of_part(part) in hit]
+        shared = sorted(set(base) - set(touched))
 
-        old = read_parts(self.spark, self.schema, touched)
+        old = self._rows(touched)
         contested, copied = split_by_hashes(old, hashes, PRODUCT)
         parts, rows = self._write(buckets, best_rows(contested.unionByName(batch)), copied)
         return shared + parts, rows + (old_rows - old.count() if shared else 0)
@@ -100,8 +153,11 @@ class Snapshot(VersionedTable):
         part = self.new_part()
         copied = merged.limit(0) if copied is None else copied
         if buckets == 1:
-            return [part], write_and_measure(merged.unionByName(copied), part)["row_count"]
-        bucket = _bucket(F.xxhash64(*PRODUCT), buckets)
-        rows = merged.select("*", bucket).hint("rebalance", "bucket").unionByName(copied.select("*", bucket))
-        written = write_and_measure(rows, part, "bucket")
-        return [f"{part}/{name}" for name in Folder(part).subfolders("bucket=")], written["row_count"]
+            written, parts = write_and_measure(merged.unionByName(copied), part), [part]
+        else:
+            bucket = _bucket(F.xxhash64(*PRODUCT), buckets)
+            rows = merged.select("*", bucket).hint("rebalance", "bucket").unionByName(copied.select("*", bucket))
+            written = write_and_measure(rows, part, "bucket")
+            parts = [f"{part}/{name}" for name in Folder(part, self.spark).subfolders("bucket=")]
+        self._written.update(parts)
+        return parts, written["row_count"]

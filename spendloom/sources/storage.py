@@ -1,20 +1,28 @@
 """Single files by URI, for what Spark's readers and writers cannot do: choose a file's name, or see an empty file.
 
-Access goes through ``pyarrow.fs``, so it works inside tasks, on a mounted folder, HDFS, S3, GCS or Azure.
+Access goes through ``pyarrow.fs``, so it works inside tasks, on a mounted folder, HDFS, S3, GCS or Azure. An S3 bucket
+is reached as the session's settings say. Settings for other stores that PyArrow would ignore are refused.
 """
 
+import datetime as dt
 import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
+from dataclasses import replace
+from itertools import takewhile
+from typing import NamedTuple, Self
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from spendloom.sources.s3 import Bucket, StoreSettingsError
+
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+_ACCESS_SETTINGS = {"gs": r"(fs\.gs|google\.cloud)\.auth\.", "abfs": r"fs\.azure\.", "abfss": r"fs\.azure\."}
 _UNFINISHED = ".unfinished-"
 
 
@@ -30,34 +38,74 @@ def qualify(spark: SparkSession, path: str) -> str:
     return default.rstrip("/") + path.rstrip("/")
 
 
+def resolve(root: str, path: str) -> str:
+    """A path that is either a URI already or relative to ``root``."""
+    return path if _URI.fullmatch(path) else f"{root}/{path}"
+
+
+class File(NamedTuple):
+    name: str
+    modified_at: dt.datetime
+    size: int
+
+
 class Folder:
-    """The files under one URI. Names are relative to it."""
+    """The files under one URI. Names are relative to it. It is made where the session is, and can be sent to tasks."""
 
-    def __init__(self, uri: str):
+    def __init__(self, uri: str, spark: SparkSession | None = None):
         scheme, authority, path = _URI.fullmatch(uri).groups("")
+        self._bucket = None
         if scheme == "file":
             self._files, self._path = fs.LocalFileSystem(), path
+        elif scheme in _S3_SCHEMES:
+            bucket = Bucket.of(spark or SparkSession.active(), authority)
+            self._bucket = replace(bucket, region=bucket.region or fs.resolve_s3_region(authority))
+            self._files, self._path = fs.S3FileSystem(**self._bucket.arrow_options()), authority + path
         else:
-            self._files, bucket = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-            self._path = bucket.rstrip("/") + path
+            _refuse_ignored_settings(spark or SparkSession.active(), scheme)
+            self._files, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+            self._path = root.rstrip("/") + path
+
+    @property
+    def has_links(self) -> bool:
+        """Whether this is a mounted file system."""
+        return isinstance(self._files, fs.LocalFileSystem)
 
-    def exists(self) -> bool:
-        return self._files.get_file_info(self._path).type != fs.FileType.NotFound
+    @property
+    def lists_in_ranges(self) -> bool:
+        """Whether ``files`` can go through a range of names without fetching or holding the others."""
+        return bool(self._bucket.access_key) if self._bucket else self.has_links
+
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or this name in it, is there."""
+        return self._files.get_file_info(f"{self._path}/{name}".rstrip("/")).type != fs.FileType.NotFound
 
     def subfolders(self, prefix: str) -> list[str]:
         """The sorted names of the folders directly in this one that start with ``prefix``."""
         entries = self._files.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
         return sorted(info.base_name for info in entries if not info.is_file and info.base_name.startswith(prefix))
 
-    def files(self) -> Iterator[tuple[str, fs.FileInfo]]:
-        """The name and the details of each finished file, subfolders included. An absent folder has none."""
-        for info in self._files.get_file_info(fs.FileSelector(self._path, allow_not_found=True, recursive=True)):
-            if info.is_file and not info.base_name.startswith(_UNFINISHED):
-                yield info.path.removeprefix(self._path).removeprefix("/"), info
+    def files(self, after: str = "", last: str | None = None) -> Iterator[File]:
+        """The finished files, subfolders included, with names above ``after`` and up to ``last``, in any order."""
+
+        def is_wanted(name: str) -> bool:
+            return after < name <= (last or name) and not posixpath.basename(name).startswith(_UNFINISHED)
+
+        if self._bucket and self.lists_in_ranges:
+            prefix = f"{self._path}/".partition("/")[2]
+            objects = self._bucket.objects(prefix, prefix + after)
+            files = (File(key.removeprefix(prefix), time, size) for key, time, size in objects)
+            files = takewhile(lambda file: last is None or file.name <= last, files)
+            return (file for file in files if is_wanted(file.name) and not file.name.endswith("/"))
+        if isinstance(self._files, fs.LocalFileSystem):
+            return _walk(self._path, "", is_wanted) if self.exists() else iter(())
+        infos = self._files.get_file_info(fs.FileSelector(self._path, allow_not_found=True, recursive=True))
+        files = (File(info.path[len(self._path) + 1 :], info.mtime, info.size) for info in infos if info.is_file)
+        return (file for file in files if is_wanted(file.name))
 
     def names(self) -> list[str]:
         """The sorted names in a folder that is known to be small."""
-        return sorted(name for name, _ in self.files())
+        return sorted(file.name for file in self.files())
 
     def read(self, name: str) -> bytes:
         with self._files.open_input_stream(f"{self._path}/{name}", compression=None) as stream:
@@ -65,17 +113,8 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Write a new file, which appears whole or not at all. An existing name raises ``FileExistsError``."""
-        path = f"{self._path}/{name}"
-        parent = posixpath.dirname(path)
-        draft = f"{parent}/{_UNFINISHED}{uuid.uuid4().hex}"
-        self._files.create_dir(parent)
-        try:
-            with self._files.open_output_stream(draft, compression=None) as stream:
-                stream.write(content)
-            self._give_name(draft, path)
-        finally:
-            if self._files.get_file_info(draft).is_file:
-                self._files.delete_file(draft)
+        with self._draft(name, [content]) as draft:
+            self._give_name(draft, f"{self._path}/{name}")
 
     def create_or_confirm(self, name: str, content: bytes) -> None:
         """Like ``create``, but accept a file that has this very content, as it does when a task is retried."""
@@ -85,8 +124,57 @@ class Folder:
             if self.read(name) != content:
                 raise FileExistsError(f"{self._path}/{name} exists with other content and is not overwritten") from None
 
+    def noted_once(self, name: str, compute: Callable[[], int]) -> int:
+        """The number in a file, which the first call computes and writes."""
+        if not self.exists(name):
+            self.create(name, str(compute()).encode())
+        return int(self.read(name))
+
+    def rewrite(self, name: str, content: Iterable[bytes]) -> None:
+        """Give a file new content. A reader sees all of the old or all of the new."""
+        with self._draft(name, content) as draft:
+            self._files.move(draft, f"{self._path}/{name}")
+
+    def link_to(self, target: Self) -> None:
+        """Make this path a link to ``target`` in one step. Anything but an earlier link is refused."""
+        if os.path.exists(self._path) and not os.path.islink(self._path):
+            raise FileExistsError(f"{self._path} is not a link, and is not replaced by one")
+        if not target.has_links:
+            raise ValueError(f"{self._path} cannot link to a folder in another kind of store")
+        parent = os.path.realpath(posixpath.dirname(self._path))
+        os.makedirs(parent, exist_ok=True)
+        draft = f"{parent}/{_UNFINISHED}{uuid.uuid4().hex}"
+        os.symlink(os.path.relpath(os.path.realpath(target._path), parent), draft)
+        os.replace(draft, self._path)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a file to a name that is free."""
+        if self.exists(new_name):
+            raise FileExistsError(f"{self._path}/{new_name}")
+        self._files.move(f"{self._path}/{name}", f"{self._path}/{new_name}")
+
+    def remove(self, name: str) -> None:
+        """Delete a file or a subfolder. This is only for what the caller itself wrote in this run."""
+        info = self._files.get_file_info(f"{self._path}/{name}")
+        if info.type != fs.FileType.NotFound:
+            (self._files.delete_file if info.is_file else self._files.delete_dir)(info.path)
+
+    @contextmanager
+    def _draft(self, name: str, content: Iterable[bytes]) -> Iterator[str]:
+        """The path of a hidden file with the content, beside ``name``. It is gone after the block."""
+        parent = posixpath.dirname(f"{self._path}/{name}")
+        draft = f"{parent}/{_UNFINISHED}{uuid.uuid4().hex}"
+        self._files.create_dir(parent)
+        try:
+            with self._files.open_output_stream(draft, compression=None) as stream:
+                stream.writelines(content)
+            yield draft
+        finally:
+            if self._files.get_file_info(draft).is_file:
+                self._files.delete_file(draft)
+
     def _give_name(self, draft: str, path: str) -> None:
-        if isinstance(self._files, fs.LocalFileSystem):
+        if self.has_links:
             # Unlike a rename, a link fails if the name is taken, even when two writers race. Not every mount has links.
             with suppress(OSError):
                 os.link(draft, path)
@@ -94,3 +182,20 @@ class Folder:
         if self._files.get_file_info(path).type != fs.FileType.NotFound:
             raise FileExistsError(path)
         self._files.move(draft, path)
+
+
+def _refuse_ignored_settings(spark: SparkSession, scheme: str) -> None:
+    for key in spark.conf.getAll if scheme in _ACCESS_SETTINGS else ():
+        if re.search(_ACCESS_SETTINGS[scheme], key):
+            raise StoreSettingsError(f"{key} would not hold for single files; use the environment instead")
+
+
+def _walk(path: str, prefix: str, is_wanted: Callable[[str], bool]) -> Iterator[File]:
+    """Names stream past, and only the wanted ones are looked up."""
+    with os.scandir(path) as entries:
+        for entry in entries:
+            if entry.is_dir():
+                yield from _walk(entry.path, f"{prefix}{entry.name}/", is_wanted)
+            elif is_wanted(prefix + entry.name) and entry.is_file():
+                details = entry.stat()
+                yield File(prefix + entry.name, dt.datetime.fromtimestamp(details.st_mtime, dt.UTC), details.st_size)

@@ -6,17 +6,22 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 
 from spendloom.schema import CELLS, NUMERIC_FIELDS, PUBLISHED_SCHEMA, source_names
+from spendloom.session import session_with_defaults
 
 SCHEMAS = {
     "source_records": "row_offset bigint, " + ", ".join(f"{cell} string" for cell in CELLS),
     "landed_files": "object_key string, landed_at timestamp_ntz, size_bytes bigint, body string",
     "published_spending": PUBLISHED_SCHEMA,
+    "loaded_spending": PUBLISHED_SCHEMA,
     "manifest_versions": "version_id bigint, written_at timestamp_ntz, body string",
     "run_outputs": "run_id bigint, attempt int, ended_at timestamp_ntz, printed string",
     "documents": "text string",
 }
 
 _SMALL_ROW_GROUP_BYTES = 4 * 2**20
+# In these tables a row holds a whole file. Spark would read 4,096 at a time, which is 8 GB of full pages.
+_TABLES_OF_FILES = ("landed_files", "manifest_versions", "run_outputs")
+_FEW_ROWS_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
 _FIGURES = {name.lower() for name in source_names(NUMERIC_FIELDS)} | {field.published for field in NUMERIC_FIELDS}
 
 
@@ -25,9 +30,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def session_for_reading(spark: SparkSession, name: str) -> SparkSession:
+    """The session through which to open the table with this name. A scan keeps that session's batch size for good."""
+    return session_with_defaults(spark, _FEW_ROWS_AT_A_TIME) if name in _TABLES_OF_FILES else spark
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet data with the declared schema of the table ``name``, which saves the job that would infer it."""
+    rows = session_for_reading(spark, name).read.schema(SCHEMAS[name]).parquet(path)
+    if name not in _TABLES_OF_FILES:
+        return rows
+    # A union belongs to the session of its first side, so what is built on the scan has the caller's settings.
+    return spark.sql(f"SELECT {', '.join(f'NULL AS {column}' for column in rows.columns)} LIMIT 0").union(rows)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """A table of a tables folder."""
+    return read_as(spark, table_path(tables_dir, name), name)
 
 
 def parquet_options(rows: DataFrame, small_row_groups: bool = False) -> dict[str, Any]:

@@ -1,10 +1,12 @@
 """Parquet tables that are published whole or not at all.
 
 Each write goes to a new folder, and becomes visible when a small version file that names it appears. Nothing is
-overwritten or deleted, so a failed write harms no reader and every earlier version stays readable.
+overwritten, so a failed write harms no reader, and an earlier version stays readable until it is expired. Version files
+name a table's own folders relative to its root, so the table can be copied or moved.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -12,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spendloom.sources.storage import Folder, qualify
+from spendloom.sources.storage import Folder, qualify, resolve
 from spendloom.sources.tables import parquet_writer
 from spendloom.workspace import no_rows, unique_name
 
@@ -21,6 +23,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published first; the job has to run again on top of that version."""
 
 
+class ExpiredVersionError(LookupError):
+    """The version's data may be gone, in whole or in part."""
+
+
 @dataclass(frozen=True)
 class Version:
     """The Parquet folders that make up a table, and what its writer noted. Before any write it is number 0."""
@@ -42,34 +48,67 @@ class VersionedTable:
         self.spark = spark
         self.root = qualify(spark, root)
         self.schema = schema
-        self._log = Folder(f"{self.root}/versions")
+        self._folder = Folder(self.root, spark)
+        self._expiries = Folder(f"{self.root}/expired_below", spark)
+        self._latest_seen = 0
+        self._written: set[str] = set()
 
     def latest(self) -> Version:
         """The version that readers see now."""
-        names = self._log.names()
-        return self._load(names[-1]) if names else Version()
+        return self.version(self._latest_number())
 
     def version(self, number: int) -> Version:
         """The version with this number; it is an error if there is none."""
-        return self._load(self._name(number)) if number else Version()
+        if not number:
+            return Version()
+        stored = json.loads(self._folder.read(self._name(number)))
+        return Version(number, [resolve(self.root, part) for part in stored["parts"]], stored["notes"])
 
     def versions(self, after: int = 0) -> list[Version]:
-        """The versions with a number above ``after``, oldest first."""
-        return [self._load(name) for name in self._log.names() if name > self._name(after)]
+        """The versions with a number above ``after``, oldest first. Expired ones are among them, for their notes."""
+        return [self.version(number) for number in range(after + 1, self._latest_number() + 1)]
 
     def last_noted(self, note: str, default: Any = None) -> Any:
         """A note's value in the latest version that has it; other writers may have published since."""
-        versions = (self._load(name) for name in reversed(self._log.names()))
+        versions = map(self.version, range(self._latest_number(), 0, -1))
         return next((version.notes[note] for version in versions if note in version.notes), default)
 
+    def is_expired(self, version: Version) -> bool:
+        return 0 < version.number < self._oldest_retained()
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
+        if version and self.is_expired(version):
+            raise ExpiredVersionError(f"version {version.number} of {self.root} has expired")
         return read_parts(self.spark, self.schema, (version or self.latest()).parts)
 
     def adopt(self, path: str) -> Version:
         """Make existing Parquet data the first version, without copying or changing it. Doing so twice is harmless."""
         first = Version(1, [qualify(self.spark, path)])
-        return first if first in self.versions() else self.commit(first.parts, Version())
+        return first if self._latest_number() and self.version(1) == first else self.commit(first.parts, Version())
+
+    def adopted(self) -> DataFrame:
+        """The rows that came in by ``adopt``, which no expiry touches."""
+        first = self.version(min(self._latest_number(), 1))
+        return read_parts(self.spark, self.schema, [part for part in first.parts if not self._is_own(part)])
+
+    def expire(self, keep: int) -> list[str]:
+        """Make all but the newest ``keep`` versions unreadable, and free the folders that only those need.
+
+        Of these folders, the ones that this object wrote are deleted. Nothing from an earlier run ever is: those are
+        returned, for the store's own tools to remove. The expiry is recorded first, so a stop leaves no version half
+        readable, and running it again goes on from there.
+        """
+        if keep < 1:
+            raise ValueError("the current version cannot be expired")
+        versions = self.versions()
+        oldest = max(len(versions) - keep + 1, self._oldest_retained())
+        self._expiries.create_or_confirm(str(oldest), b"")
+        needed = {part for version in versions[oldest - 1 :] for part in version.parts}
+        unneeded = {part for version in versions[: oldest - 1] for part in version.parts if self._is_own(part)} - needed
+        for part in self._written & unneeded:
+            self._folder.remove(self._relative(part))
+        return sorted(part for part in unneeded if self._folder.exists(self._relative(part)))
 
     def replace(self, rows: DataFrame, after: Version, **notes: Any) -> Version:
         """Publish ``rows`` as the whole table."""
@@ -87,23 +126,43 @@ class VersionedTable:
         """Write ``rows`` to a ``new_part``, and return its path."""
         part = self.new_part()
         parquet_writer(rows).save(part)
+        self._written.add(part)
         return part
 
     def commit(self, parts: Sequence[str], after: Version, **notes: Any) -> Version:
         """Publish written ``parts`` as the version that follows ``after``."""
         version = Version(after.number + 1, list(parts), notes)
+        stored = vars(version) | {"parts": [self._relative(part) for part in parts]}
         try:
-            self._log.create(self._name(version.number), json.dumps(vars(version)).encode())
+            self._folder.create(self._name(version.number), json.dumps(stored).encode())
         except FileExistsError:
             raise ConcurrentWriteError(f"{self.root} already has a version {version.number}") from None
         return version
 
     @staticmethod
     def _name(number: int) -> str:
-        return f"{number:010d}.json"
+        return f"versions/{number:010d}.json"
+
+    def _is_own(self, part: str) -> bool:
+        return part.startswith(f"{self.root}/data/part-")
+
+    def _relative(self, part: str) -> str:
+        return part.removeprefix(f"{self.root}/") if self._is_own(part) else part
+
+    def _oldest_retained(self) -> int:
+        return max(map(int, self._expiries.names()), default=1)
+
+    def _latest_number(self) -> int:
+        """Versions have no gaps, so a few probes past the last one seen find it, however long the log is."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(self._name(number))
 
-    def _load(self, name: str) -> Version:
-        return Version(**json.loads(self._log.read(name)))
+        seen, step = self._latest_seen, 1
+        while not is_free(seen + step):
+            seen, step = seen + step, 2 * step
+        self._latest_seen = seen + bisect_left(range(seen + 1, seen + step), True, key=is_free)
+        return self._latest_seen
 
 
 def publish(rows: DataFrame, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 from spendloom.functions.object_keys import file_name, named_end, named_start
 from spendloom.jobs.extract import TABLES_RUN_DATE, find_resume_offset, land_span
-from spendloom.sources.landing import LandingArea
+from spendloom.sources.landing import ExtractJournal, LandingArea
 from spendloom.sources.paged import PAGE_SIZE, PagedSource, TableSource
 from spendloom.sources.pages import count_records
 from spendloom.sources.reports import output_folder
@@ -55,14 +55,6 @@ class _CursorReader(DataSourceStreamReader):
         yield partition.value
 
 
-def _first_offset(landing: LandingArea) -> int:
-    """Where the stream took over from earlier extracts. It is noted once, as Spark asks again to replay batch 0."""
-    note = Folder(f"{landing.uri}_stream/start")
-    if not note.names():
-        note.create("offset", str(find_resume_offset(landing)).encode())
-    return int(note.read("offset"))
-
-
 def follow_source(
     source: PagedSource,
     landing: LandingArea,
@@ -72,17 +64,23 @@ def follow_source(
 ) -> None:
     """Land the source's pages, batch by batch, from the committed offset up to ``until`` or its present end; then stop.
 
-    A replayed batch leaves out the pages that are there already.
+    Every start completes what was stopped, and then leaves out the offsets that are landed already, whether by a
+    batch that is now replayed or by an extract that ran in between.
     """
-    spark = landing.spark
+    spark, unfinished = landing.spark, ExtractJournal(landing).unfinished()
+    for start, stop in unfinished:
+        land_span(source, landing, start, stop, run_date)
+    landed = max([find_resume_offset(landing), *(stop for _, stop in unfinished)])
 
     def land_batch(span: DataFrame, _: int) -> None:
         start, stop = span.first()
-        land_span(source, landing, start, stop, run_date)
+        if stop > landed:
+            land_span(source, landing, max(start, landed), stop, run_date)
 
     spark.dataSource.register(OffsetCursor)
     cursor = spark.readStream.format(OffsetCursor.name()).options(
-        first=_first_offset(landing),
+        # Spark asks for the first offset again when it replays batch 0.
+        first=Folder(f"{landing.uri}_stream/start", spark).noted_once("offset", lambda: landed),
         step=pages_per_batch * PAGE_SIZE,
         until=source.end_offset() if until is None else until,
     )

@@ -9,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.functions.object_keys import file_name
 from spendloom.jobs.lake import Lake
-from spendloom.jobs.staging import FileReport, stage_pages, write_file_report
+from spendloom.jobs.load import notes_on
+from spendloom.jobs.staging import FileReport, as_unreadable, stage_pages, write_file_report
+from spendloom.plans.landing import unprocessed
 from spendloom.session import session_with_defaults
 from spendloom.sources.landing import LandingArea
 from spendloom.sources.pages import page_files, read_page_files
 from spendloom.sources.reports import output_folder
+from spendloom.sources.snapshot import is_deduplicated
 from spendloom.sources.tables import table_path
 from spendloom.sources.versioned import Version
 from spendloom.streaming.running import ANY_FILE_AGE, REPLAY_BATCHES, start_into
@@ -50,17 +53,17 @@ def start_ingest(lake: Lake, files_per_batch: int = FILES_PER_BATCH, every: str
     """Merge each batch of newly landed files into the snapshot. Unreadable ones are reported and stop nothing."""
 
     def merge_batch(pages: DataFrame, current: Version, **notes: Any) -> None:
-        rows, files = stage_pages(pages, lake.new_report_folder("ingest"))
-        lake.snapshot.merge(rows, files.long_rows, current, **notes)
+        rows, files = stage_pages(unprocessed(pages, lake.retracted.read()), lake.new_report_folder("ingest"))
+        lake.snapshot.merge(rows, files.long_rows, current, **notes_on(files, lake), **notes)
 
-    return start_into(page_stream(lake.landing, files_per_batch), lake.snapshot, merge_batch, every=every)
+    pages = page_stream(lake.landing, files_per_batch)
+    return start_into(pages, lake.snapshot, merge_batch, every=every, is_idempotent=True)
 
 
 def report_empty_pages(lake: Lake) -> FileReport:
     """Report the page files of no length, which are unreadable too but never show up in a file stream."""
     empty = page_files(lake.landing.listing(), lake.landing.folder).where("size_bytes = 0")
-    files = empty.selectExpr("object_key", "size_bytes", "'unreadable' AS status", "0L AS long_rows")
-    return write_file_report(files, lake.new_report_folder("ingest"))
+    return write_file_report(as_unreadable(empty), lake.new_report_folder("ingest"))
 
 
 def stream_file_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -71,4 +74,5 @@ def stream_file_ingest(spark: SparkSession, tables_dir: str, out: str | None = N
     if files:
         start_ingest(lake, math.ceil(files / REPLAY_BATCHES)).awaitTermination()
         report_empty_pages(lake)
-    return lake.snapshot.read(lake.snapshot.compact())
+    final = lake.snapshot.latest()
+    return lake.snapshot.read(final if is_deduplicated(final) else lake.snapshot.compact())

@@ -1,5 +1,6 @@
 """Starting streams that write each batch exactly once, and replaying a stored table as a stream."""
 
+import json
 import math
 from collections.abc import Callable, Sequence
 
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendloom.session import SHUFFLE_PARTITIONS, default_settings, fixed_partitions
-from spendloom.sources.tables import parquet_options, parquet_writer, read_table, table_path
+from spendloom.sources.storage import Folder
+from spendloom.sources.tables import SCHEMAS, parquet_options, parquet_writer, session_for_reading, table_path
 from spendloom.sources.versioned import Version, VersionedTable
 
 REPLAY_BATCHES = 3
@@ -24,6 +26,10 @@ _STATE_SETTINGS = {
 }
 
 
+class LostCheckpointError(RuntimeError):
+    """A table holds the results of batches that the stream's checkpoint knows nothing of."""
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts.
@@ -47,18 +53,27 @@ def start_into(
     publish: Callable[..., object],
     output_mode: str = "append",
     every: str | None = None,
+    is_idempotent: bool = False,
 ) -> StreamingQuery:
     """Like ``start_appending``, for a query that calls ``publish(batch, current_version, **notes)`` once per batch.
 
-    ``publish`` commits a version of ``table`` with those notes, which is how a replayed batch is recognised.
+    ``publish`` commits a version of ``table`` with those notes, which is how a replayed batch is recognised: by the
+    ids of both stream and batch, as a new checkpoint counts from 0 again. After a checkpoint was lost or set back, the
+    input comes again. That is an error, unless publishing a row twice is harmless, which ``is_idempotent`` declares.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.last_noted("batch_id", -1):
-            publish(batch, table.latest(), batch_id=batch_id)
-        else:
+        stream_id = json.loads(Folder(f"{table.root}/stream", table.spark).read("metadata"))["id"]
+        last_stream, last_batch = table.last_noted("stream_batch", (stream_id, -1))
+        if (last_stream, last_batch) == (stream_id, batch_id):
             # The batch still has to run, so that its state is stored.
             batch.write.format("noop").mode("append").save()
+        elif is_idempotent or (last_stream, last_batch) == (stream_id, batch_id - 1):
+            publish(batch, table.latest(), stream_batch=[stream_id, batch_id])
+        else:
+            raise LostCheckpointError(
+                f"{table.root} was written under another checkpoint; restore that, or start again in a new folder"
+            )
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return _start(stream.sparkSession, writer, table.root, every)
@@ -72,14 +87,15 @@ def replay_table(
     A batch takes whole files. A table with too few is copied into more, beside the query's checkpoint, so that a
     restart finds the same files again.
     """
-    table, path = read_table(spark, tables_dir, name).select(*columns), table_path(tables_dir, name)
-    if len(table.inputFiles()) < REPLAY_BATCHES:
+    spark, path = session_for_reading(spark, name), table_path(tables_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    files, table = table.select("_metadata.file_path").distinct().count(), table.select(*columns)
+    if files < REPLAY_BATCHES:
         copy = VersionedTable(spark, f"{folder}/replay/{name}", table.schema)
         [path] = copy.latest().parts or _write_in_several_files(table, copy).parts
-        table = copy.read()
-    files_per_batch = math.ceil(len(table.inputFiles()) / REPLAY_BATCHES)
+        files = sum(name.startswith("part-") for name in Folder(path, spark).names())
     reader = spark.readStream.schema(table.schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
+    return reader.options(maxFilesPerTrigger=math.ceil(files / REPLAY_BATCHES), maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
 def _write_in_several_files(rows: DataFrame, copy: VersionedTable) -> Version:

@@ -1,84 +1,122 @@
 """Live totals per manufacturer and year, in which a restated figure replaces the one before.
 
-A streaming aggregation emits a key's new maximum but not the one that it replaces, which has to come out of the
-total. So the figures are kept as a log of raises, and the totals move by each batch's raises alone. One commit
-publishes both.
+A streaming aggregation emits a key's new maximum but not the one that it replaces, which has to come out of the total.
+So the figures are kept in custom keyed state, which emits both, and the stored totals are a log of the movements that
+follow. A batch touches only the state of its own products, and writes only its own movements.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator
 from typing import Any
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spendloom.functions.numbers import magnitude_band
-from spendloom.operators.joins import key_hashes, split_by_hashes
-from spendloom.operators.reshape import for_each_year, wide_to_long, yearly
 from spendloom.plans.figures import manufacturer_rows, with_finite_spending
-from spendloom.schema import PRODUCT, PRODUCT_YEAR, YEARS
+from spendloom.schema import PRODUCT, PRODUCT_YEAR
 from spendloom.sources.reports import output_folder
-from spendloom.sources.versioned import Version, VersionedTable, read_parts
+from spendloom.sources.storage import Folder
+from spendloom.sources.tables import read_table
+from spendloom.sources.versioned import Version, VersionedTable
 from spendloom.streaming.running import MOST_LOG_PARTS, replay_table, start_into
 
 TOTALS_SCHEMA = "manufacturer_name string, year string, band int, product_count bigint, spending double"
 
+# Python is called once for each entry of state, so an entry holds the figures of some hundreds of products.
+FIGURES_PER_ENTRY = 1000
+
 _INPUT_COLUMNS = (*PRODUCT_YEAR, "total_spending")
-_FIGURES_SCHEMA = ", ".join([f"{name} string" for name in PRODUCT] + [f"{name} float" for name in yearly("figure")])
-_RAISES_SCHEMA = ", ".join([_FIGURES_SCHEMA] + [f"{name} float" for name in yearly("replaced")])
+_STATE_SCHEMA = "keys array<string>, figures array<float>"
+_RAISES_SCHEMA = "manufacturer_name string, year string, figure float, replaced float"
 
 
-def _raises(offers: DataFrame, totals: VersionedTable, log: Sequence[str]) -> DataFrame:
-    """The products for which an offer is a first or higher ``figure``, with the figures that are ``replaced``."""
-    standing = read_parts(totals.spark, _FIGURES_SCHEMA, log)
-    if log:
-        standing, _ = split_by_hashes(standing, key_hashes(offers, PRODUCT), PRODUCT)
-    figures = for_each_year(
-        figure="max(if(year = '{year}', total_spending, figure_{year}))", replaced="max(figure_{year})"
-    )
-    products = offers.unionByName(standing, allowMissingColumns=True).groupBy(*PRODUCT).agg(*figures)
-    return products.where(" OR ".join(f"NOT figure_{year} <=> replaced_{year}" for year in YEARS))
+def _highest_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shrinks a hot product before the shuffle, which custom state does not do by itself."""
+    for batch in batches:
+        *keys, figure = batch.schema.names
+        highest = pa.table(batch).group_by(keys, use_threads=False).aggregate([(figure, "max")])
+        yield from highest.select([*keys, f"{figure}_max"]).rename_columns(batch.schema.names).to_batches()
+
+
+def _raise_figures(_: tuple, offers: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Each offer that is a first or higher ``figure``, with the one that it ``replaced``."""
+    standing = dict(zip(*state.get)) if state.exists else {}
+    for batch in offers:
+        best = batch.sort_values("figure").drop_duplicates("key", keep="last")
+        best = best.assign(replaced=best["key"].map(standing.get).astype("float32"))
+        raises = best[~(best["figure"] <= best["replaced"])]
+        standing.update(zip(raises["key"], raises["figure"].tolist()))
+        yield raises[["manufacturer_name", "year", "figure", "replaced"]]
+    state.update((list(standing), list(standing.values())))
 
 
 def _movements(raises: DataFrame) -> DataFrame:
     """Rows of ``TOTALS_SCHEMA`` that put each new figure into the totals and take the replaced one out."""
-    changed = wide_to_long(raises, ["manufacturer_name"], ["figure", "replaced"]).where("NOT figure <=> replaced")
-    signed = changed.selectExpr("*", "stack(2, 1, figure, -1, replaced) AS (sign, amount)").where("amount IS NOT NULL")
+    signed = raises.selectExpr("*", "stack(2, 1L, figure, -1L, replaced) AS (product_count, amount)")
     amount = F.col("amount").cast("double")
-    return signed.select("manufacturer_name", "year", magnitude_band(amount), "sign", F.col("sign") * amount)
+    moved = {"band": magnitude_band(amount), "spending": F.col("product_count") * amount}
+    return signed.where(amount.isNotNull()).withColumns(moved).drop("figure", "replaced", "amount")
 
 
 def _summed(entries: DataFrame, *keys: str) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("product_count", "spending")]
-    return entries.groupBy("manufacturer_name", "year", *keys).agg(*sums).where("product_count > 0")
+    return entries.groupBy("manufacturer_name", "year", *keys).agg(*sums)
 
 
-def start_manufacturer_totals(
-    rows: DataFrame, totals: VersionedTable, every: str | None = None, most_log_parts: int = MOST_LOG_PARTS
-) -> StreamingQuery:
-    """Bring ``totals`` up to date after each batch of published rows; read them with ``current_totals``."""
+def _by_band(log: DataFrame) -> DataFrame:
+    """The totals of each ``magnitude_band``. One that has lost all its figures goes, with its rounding errors."""
+    return _summed(log, "band").where("product_count > 0")
 
-    def add_batch(offers: DataFrame, current: Version, **notes: Any) -> None:
-        log = current.notes.get("raises", [])
-        log = [*log, totals.write_part(_raises(offers, totals, log))]
-        movements = _movements(read_parts(totals.spark, _RAISES_SCHEMA, log[-1:]))
-        if len(log) > most_log_parts:
-            products = read_parts(totals.spark, _FIGURES_SCHEMA, log).groupBy(*PRODUCT)
-            log = [totals.write_part(products.agg(*for_each_year(figure="max(figure_{year})")))]
-        totals.replace(_summed(totals.read(current).union(movements), "band"), current, raises=log, **notes)
 
-    offers = with_finite_spending(manufacturer_rows(rows)).select(*_INPUT_COLUMNS)
-    return start_into(offers, totals, add_batch, every=every)
+def start_manufacturer_totals(
+    rows: DataFrame,
+    totals: VersionedTable,
+    every: str | None = None,
+    most_log_parts: int = MOST_LOG_PARTS,
+    expected_figures: int = 10**9,
+) -> StreamingQuery:
+    """Bring ``totals`` up to date after each batch of published rows; read them with ``current_totals``.
+
+    ``expected_figures``, about the number of products times years, sizes the state at the stream's first start.
+    """
+
+    def add_batch(raises: DataFrame, current: Version, **notes: Any) -> None:
+        if len(current.parts) < most_log_parts:
+            totals.append(_summed(_movements(raises), "band"), current, **notes)
+        else:
+            totals.replace(_by_band(_movements(raises).unionByName(totals.read(current))), current, **notes)
+
+    settings = Folder(f"{totals.root}/stream/settings", totals.spark)
+    entries = settings.noted_once("entries", lambda: max(math.ceil(expected_figures / FIGURES_PER_ENTRY), 1))
+    offers = with_finite_spending(manufacturer_rows(rows)).select(
+        F.pmod(F.xxhash64(*PRODUCT), F.lit(entries)).alias("entry"),
+        F.base64(F.unhex(F.sha2(F.to_json(F.array(*PRODUCT_YEAR)), 224))).alias("key"),
+        "manufacturer_name",
+        "year",
+        F.col("total_spending").alias("figure"),
+    )
+    raises = (
+        offers.mapInArrow(_highest_in_each_batch, offers.schema.toNullable())
+        .groupBy("entry")
+        .applyInPandasWithState(_raise_figures, _RAISES_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    )
+    return start_into(raises, totals, add_batch, every=every)
 
 
 def current_totals(totals: VersionedTable) -> DataFrame:
-    """One row per manufacturer and year. Stored totals are split by ``magnitude_band``, so that they do not drift."""
-    return _summed(totals.read())
+    """One row per manufacturer and year."""
+    return _summed(_by_band(totals.read()))
 
 
 def stream_manufacturer_totals(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream the published table into live totals per manufacturer and year, and return the final ones."""
     totals = VersionedTable(spark, output_folder(spark, out, "totals"), TOTALS_SCHEMA)
     rows = replay_table(spark, tables_dir, "published_spending", totals.root, _INPUT_COLUMNS)
-    start_manufacturer_totals(rows, totals).awaitTermination()
+    figures = read_table(spark, tables_dir, "published_spending").count()
+    start_manufacturer_totals(rows, totals, expected_figures=figures).awaitTermination()
     return current_totals(totals)

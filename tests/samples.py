@@ -179,6 +179,7 @@ def odd_tables() -> dict[str, list]:
         "source_records": pick.sample(list(records.values()), len(records)),
         "landed_files": files,
         "published_spending": _odd_published(pick),
+        "loaded_spending": _odd_published(pick),
         "manifest_versions": [
             (9, at(1), manifest(f"s3a://bucket/{keys[0]}", keys[0], None, 7, "deleted.json", "")),
             (3, at(2), manifest(f"s3://bucket/{keys[0]}", keys[3], keys[6], keys[4].upper(), [keys[5]])),

@@ -32,7 +32,8 @@ def test_switching_over_and_running_daily(spark, run, tmp_path):
     source = ("--source", table_path(tables, "source_records"), "--run-date", "2025-02-02")
 
     run("take-over", *lake, "--published", table_path(tables, "published_spending"), "--manifest", manifest)
-    assert json.loads(run("daily", *lake, *source)) == ["raw/spending_data_3_5_2025-02-02.json"]
+    printed = run("daily", *lake, *source, "--export", tmp_path / "current")
+    assert json.loads(printed) == [f"file:{pages}/spending_data_3_5_2025-02-02.json"]
     assert json.loads(run("extract", *lake, *source)) == {"new_offset": 5, "pages": 0}
 
     (pages / "by_hand.json").write_text(samples.page(samples.record()))
@@ -41,6 +42,8 @@ def test_switching_over_and_running_daily(spark, run, tmp_path):
     snapshot = spark.read.parquet(*json.loads(run("status", *lake))["parts"]).where("year = '2018'")
     expected = [("Old", 2.0), ("Brand 3", 3.0), ("Brand 4", 4.0)]
     assert_same_rows(snapshot.select("brand_name", "total_spending"), expected)
+    run("export", *lake, "--to", tmp_path / "current")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "current" / "spending")).where("year = '2018'"), snapshot)
 
     run("changes", *lake, "--since", 1, "--result", tmp_path / "changes")
     changes = spark.read.parquet(str(tmp_path / "changes")).where("year = '2018'")
@@ -53,6 +56,12 @@ def test_switching_over_and_running_daily(spark, run, tmp_path):
     models = json.loads(run("warehouse", *lake))["notes"]["models"]
     assert spark.read.parquet(f"{models}/dashboard_totals").where("grain = 'all'").first()["spending"] == 9.0
 
+    # The table that was taken over lacks the rows of the page that its manifest lists.
+    assert json.loads(run("repair", *lake)) == [f"file:{pages}/spending_data_0_3_2025-01-01.json"]
+    assert "removed" in run("retract", *lake, printed)
+    unneeded = json.loads(run("expire", *lake, "--keep", 1))
+    assert {path.split("/")[-3] for path in unneeded} == {"snapshot", "manifest", "exports"}
+
 
 def test_exported_pages_feed_reports_and_serve_as_an_archive(spark, run, tmp_path):
     download = samples.write_tables(tmp_path / "download", source_records=samples.source(range(5)))
@@ -84,6 +93,14 @@ def test_running_a_report_by_name(run, odd_tables):
     assert "1100" in run("run", "resume_offset", "--tables", odd_tables)
 
 
+def test_a_job_run_by_name_carries_on_in_its_folder(run, tmp_path):
+    tables = samples.write_tables(tmp_path / "tables", source_records=samples.source(range(5)))
+    arguments = ("--tables", tables, "--out", tmp_path / "out")
+    assert ["spending_data_0_5" in run("run", "land_new_pages", *arguments) for _ in range(2)] == [True, False]
+    with pytest.raises(SystemExit, match="takes no --out"):
+        run("run", "word_count", *arguments)
+
+
 @pytest.mark.parametrize("processed", ['["cut', '{"a": 1}', "[1]"])
 def test_a_damaged_list_of_processed_files_is_refused(run, tmp_path, processed):
     with pytest.raises(SystemExit):

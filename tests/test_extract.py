@@ -11,6 +11,7 @@ from pyspark import TaskContext
 
 from spendloom.jobs.extract import backfill_gaps, land_outstanding
 from spendloom.schema import CELLS
+from spendloom.sources.archive import Archive
 from spendloom.sources.landing import LandingArea
 from spendloom.sources.paged import Endpoint, HttpSource, PageRequestError, TableSource
 from spendloom.sources.pages import wide_records
@@ -162,3 +163,24 @@ def test_a_stream_takes_over_where_the_extracts_ended(spark, landing):
 
     expected = [(0, 1000), (1000, 1200), (1200, 2200), (2200, 2500)]
     assert_same_rows(read_back(landing).select("start_offset", "end_offset"), expected)
+
+
+def test_a_stream_leaves_out_what_an_extract_landed_between_its_runs(spark, landing):
+    for day, job in enumerate([follow_source, land_outstanding, follow_source], 1):
+        job(table_source(spark, samples.source(range(1000 * day))), landing, RUN_DATE + dt.timedelta(days=day))
+    assert_same_rows(read_back(landing).select("start_offset", "end_offset"), [(0, 1000), (1000, 2000), (2000, 3000)])
+
+
+@pytest.mark.parametrize("is_archived", [True, False])
+def test_a_key_is_never_landed_twice(spark, tmp_path, is_archived):
+    objects = frame(spark, "landed_files", [landed("spending_data_0_2_2025-09-01.json", "[{")])
+    landing = LandingArea(spark, str(tmp_path), archive=Archive(objects) if is_archived else None)
+    for _ in range(2):
+        assert landing.put(objects).count() == 1
+    source = table_source(spark, samples.source(range(2)))
+    with pytest.raises(Exception, match="is not overwritten"):
+        backfill_gaps(source, landing, RUN_DATE)
+
+    backfill_gaps(source, landing, NEXT_DAY)
+    names = sorted(Path(row["object_key"]).name for row in landing.listing().collect())
+    assert names == ["spending_data_0_2_2025-09-01.json", "spending_data_0_2_2025-09-02.json"]

@@ -1,8 +1,10 @@
 """The loads, above all what happens when they are stopped. The damaged pages are made up for the test."""
 
 import json
+from itertools import batched
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from spendloom.jobs.catchup import catch_up, monthly_versions
@@ -10,8 +12,12 @@ from spendloom.jobs.daily import daily_spending_run, run_daily
 from spendloom.jobs.lake import Lake
 from spendloom.jobs.load import load_new_files
 from spendloom.jobs.snapshot import upsert
+from spendloom.plans.landing import load_outlook
+from spendloom.sources.archive import Archive
+from spendloom.sources.landing import LandingArea
 from spendloom.sources.paged import TableSource
 from spendloom.sources.reports import read_json_array
+from spendloom.sources.tables import SCHEMAS, read_as
 from tests import samples
 from tests.comparing import assert_same_rows
 from tests.samples import RUN_DATE, frame, landed, page, published, record
@@ -150,3 +156,64 @@ def test_an_upsert_keeps_the_keys_outside_its_batch(spark, lake):
     assert_same_rows(first_year(lake), [("Kept", 2.0), ("Raised", 3.0), ("Lower", 9.0), ("New", 3.0)])
     outcomes = changes.where("year = '2018'").select("brand_name", "outcome")
     assert_same_rows(outcomes, [("Raised", "raised"), ("Lower", "lower_rejected"), ("New", "inserted")])
+
+
+def damage_bodies(path, row_groups):
+    """Overwrite these row groups' bodies, so that any scan that reads one fails."""
+    metadata = pq.read_metadata(path)
+    with path.open("r+b") as file:
+        for number in row_groups:
+            bodies = metadata.row_group(number).column(3)
+            file.seek(bodies.dictionary_page_offset)
+            file.write(b"\xff" * bodies.total_compressed_size)
+
+
+@pytest.mark.parametrize("order", ["object_key", "landed_at"])
+def test_only_the_row_groups_of_pending_files_are_read(spark, tmp_path, order):
+    objects = [
+        landed(f"spending_data_{start}_{start + 1}.json", "[{" if start in (3, 99) else page(record()), 24 * start)
+        for start in range(200)
+    ]
+    table, path = samples.arrow_table(SCHEMAS["landed_files"], objects).sort_by(order), tmp_path / "archive.parquet"
+    pq.write_table(table, path, row_group_size=5)
+    pending = [objects[start]["object_key"] for start in (3, 99, 198, 199)]
+    row_groups = enumerate(batched(table["object_key"].to_pylist(), 5))
+    needed = {number for number, keys in row_groups if any(min(keys) <= key <= max(keys) for key in pending)}
+    assert len(needed) <= 2 * len(pending)
+    damage_bodies(path, set(range(40)) - needed)
+    archive = Archive(read_as(spark, str(path), "landed_files"))
+    processed = frame(spark, "landed_files", [stored for stored in objects if stored["object_key"] not in pending])
+
+    outlook = load_outlook(archive.objects, processed).groupBy("status").count()
+    assert_same_rows(outlook, [("already_processed", 196), ("unreadable", 2), ("loaded", 2)])
+    lake = Lake.at(spark, str(tmp_path / "lake"), archive=archive)
+    first = load_new_files(lake, processed=processed)
+    assert (first.files.loaded, first.files.unreadable) == (2, 2)
+
+    damage_bodies(path, needed)
+    stored = set(tmp_path.rglob("*"))
+    again = load_new_files(lake, processed=processed)
+    assert (again.files.loaded, again.files.unreadable, processed_names(again)) == (0, 2, [])
+    assert set(tmp_path.rglob("*")) == stored
+
+
+def test_an_unreadable_file_is_opened_again_once_it_is_mended(lake):
+    land(lake, landed("cut.json", "[{"))
+    load_new_files(lake)
+    Path(lake.landing.uri.removeprefix("file:"), "cut.json").write_text(page(record()))
+    assert processed_names(load_new_files(lake)) == ["cut.json"]
+
+
+def test_a_daily_run_lists_once_and_with_an_inventory_never(spark, lake, monkeypatch):
+    land(lake, landed("spending_data_0_1.json", page(*samples.source([0]))))
+    inventory = spark.createDataFrame(lake.landing.listing().drop("stored_name").toArrow())
+    listings, scan = [], LandingArea._scan_folder
+    monkeypatch.setattr(LandingArea, "_scan_folder", lambda area: listings.append(area) or scan(area))
+
+    def run(size, **options):
+        source = TableSource(frame(spark, "source_records", samples.source(range(size))))
+        return sorted(processed_names(run_daily(source, Lake.at(spark, lake.landing.root, **options), RUN_DATE)[1]))
+
+    assert run(2) == ["spending_data_0_1.json", "spending_data_1_2_2025-09-01.json"]
+    assert run(3, inventory=inventory) == ["spending_data_2_3_2025-09-01.json"]
+    assert len(listings) == 1

@@ -9,11 +9,14 @@ from spendloom.catalog import QUERIES
 from spendloom.jobs.lake import Lake
 from spendloom.operators.groups import Groups, aggregates_by_window
 from spendloom.operators.joins import BROADCAST_BYTES, JoinSide, key_hashes, lookup, split_by_hashes
+from spendloom.plans.page_checks import revised_cells
 from spendloom.schema import PRODUCT
 from spendloom.sources.archive import Archive
 from spendloom.sources.paged import TableSource
 from spendloom.sources.tables import read_table
 from spendloom.workspace import cached
+from tests.conftest import session_settings
+from tests.samples import frame, landed, page, source
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -109,3 +112,15 @@ def test_rows_laid_out_by_group_are_not_shuffled_again(spark, plan_of):
         summed.collect()
         executed_above_cache = plan_of(summed).partition("InMemoryTableScan")[0]
     assert "Window" in executed_above_cache and not re.search("Exchange|Sort", executed_above_cache)
+
+
+def test_lists_of_files_are_never_broadcast(spark, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        plan = plan_of("manifest_regressions")
+    assert nodes(plan, "SortMergeJoin") == 2 and not re.search(r"BroadcastExchange\nInput.*files", plan)
+
+
+def test_hot_offsets_are_found_whatever_the_names_claim(spark, as_if_huge, plan_of):
+    copies = [landed(f"spending_data_7_0_2025-03-0{day}.json", page(*source([7]))) for day in range(1, 6)]
+    revised = revised_cells(frame(spark, "landed_files", copies), frame(spark, "source_records", source([7])))
+    assert nodes(plan_of(revised), "BroadcastHashJoin") == 1

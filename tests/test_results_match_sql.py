@@ -20,11 +20,13 @@ def _statements() -> dict[str, str]:
 STATEMENTS = _statements()
 # The queries that choose their plan by the size of a group or of a join side.
 SIZE_DEPENDENT = [
+    "bad_page_retraction",
     "brand_generic_savings",
     "drug_families",
     "duplicate_pages",
     "landing_gap_backfill",
     "lost_load_audit",
+    "lost_load_repair",
     "manufacturer_name_clusters",
     "manufacturer_overlap",
     "manufacturer_price_premium",

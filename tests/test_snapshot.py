@@ -24,9 +24,9 @@ def products(count, spending=5.0):
 
 
 def test_any_series_of_batches_ends_as_one_big_merge(spark, snapshot, either_size):
-    pick, everything = random.Random(2), []
+    pick, everything, history = random.Random(2), [], []
     brands = [None, *(f"Brand {number}" for number in range(150))]
-    for size in (200, 8, 0, 3, 600, 20):
+    for size in (200, 8, 0, 3, 2, 12, 600, 20):
         batch = [
             published(pick.choice(brands), pick.choice([None, NAN, 1.0, 2.0]), pick.choice(YEARS), total_claims=number)
             for number in range(size)
@@ -34,14 +34,28 @@ def test_any_series_of_batches_ends_as_one_big_merge(spark, snapshot, either_siz
         everything += batch
         version = merge(snapshot, batch)
         expected = best_rows(frame(spark, "published_spending", everything)).collect()
-        assert_same_rows(snapshot.read(), expected)
-        assert version.notes["rows"] == len(expected)
+        history.append((version, expected))
+    assert snapshot.compact().notes["rows"] == len(expected)
+    for version, rows in [*history, (snapshot.latest(), expected)]:
+        assert_same_rows(snapshot.read(version), rows)
+    assert [len(version.notes.get("delta_rows", ())) for version, _ in history] == [0, 1, 1, 2, 1, 0, 0, 1]
     assert snapshot.latest().notes["buckets"] > snapshot.version(1).notes["buckets"] > 1
 
 
-def test_a_small_batch_rewrites_only_the_bucket_of_its_product(snapshot):
+def test_a_page_writes_only_its_own_rows_however_many_buckets_it_touches(spark, tmp_path):
+    snapshot = Snapshot(spark, str(tmp_path), rows_per_bucket=1000)
+    first = merge(snapshot, products(20_000))
+    second = merge(snapshot, products(1000, spending=6.0))
+    assert len(first.parts) == 100 and set(first.parts) < set(second.parts)
+    assert spark.read.parquet(*set(second.parts) - set(first.parts)).count() == 5000
+    assert_same_rows(snapshot.read().groupBy("total_spending").count(), [(5.0, 95_000), (6.0, 5000)])
+    assert_same_rows(snapshot.read(first).groupBy("total_spending").count(), [(5.0, 100_000)])
+
+
+def test_folding_a_delta_rewrites_only_the_bucket_of_its_product(snapshot):
     first = merge(snapshot, products(40))
-    second = merge(snapshot, [published("Brand 7", 6.0)])
+    merge(snapshot, [published("Brand 7", 6.0)])
+    second = snapshot.compact()
     assert len(first.parts) == len(second.parts) == 4
     assert len(set(first.parts) & set(second.parts)) == 3
 

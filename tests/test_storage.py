@@ -43,6 +43,26 @@ def test_objects_with_any_name_come_back_from_inside_the_landing_area(spark, tmp
     assert {path.parent for path in tmp_path.rglob("*") if path.is_file()} == {tmp_path / landing.folder}
 
 
+def test_ranges_of_names_are_listed_by_different_tasks_and_miss_none(spark, tmp_path, monkeypatch):
+    landing = LandingArea(spark, str(tmp_path), "pages")
+    odd = ["!", "spending_data_", "spending_data_325", "spending_data_x", "sub/spending_data_5", "~é"]
+    names = [*odd, *(f"spending_data_{start}_0.json" for start in range(0, 1000, 10))]
+    for name in names:
+        Folder(landing.uri).create(name, b"")
+    assert sorted(row["stored_name"] for row in landing.listing().collect()) == sorted(names)
+
+    monkeypatch.setattr(type(landing.listing()), "repartition", lambda files, _: files)
+    by_task = landing.listing().selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(by_task) == 4 and max(row["count"] for row in by_task) < len(names) / 3
+
+
+def test_the_latest_of_many_versions_is_found_without_a_listing(spark, table, monkeypatch):
+    monkeypatch.delattr(Folder, "files")
+    for number in range(1, 40):
+        table.commit([], table.latest())
+        assert VersionedTable(spark, table.root, table.schema).latest().number == number
+
+
 def test_a_file_that_is_not_utf8_has_no_body(spark, tmp_path):
     landing = LandingArea(spark, str(tmp_path), "pages")
     Folder(landing.uri).create("latin.json", '[{"Brnd_Name": "é"}]'.encode("latin-1"))

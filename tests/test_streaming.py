@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 import time
 from pathlib import Path
 
@@ -119,7 +120,49 @@ def test_restated_figures_replace_earlier_ones_in_the_totals(feed, table, most_l
         query = totals.start_manufacturer_totals(rows.stream, stored, most_log_parts=most_log_parts)
         run_and_lose_last_commit(query, stored)
         assert_same_rows(totals.current_totals(stored), [("Acme", "2018", *expected)])
-        assert len(stored.latest().notes["raises"]) <= most_log_parts
+        assert len(stored.latest().parts) <= most_log_parts
+
+
+def test_a_small_batch_touches_little_of_the_state_and_the_totals(spark, feed, table):
+    rows, stored = feed("published_spending"), table(totals.TOTALS_SCHEMA)
+    many = [published(f"Brand {number}", 1.0, manufacturer_name=str(number % 50)) for number in range(20_000)]
+    for batch in (many, [many[7] | {"total_spending": 3.0}]):
+        rows.add(*batch)
+        query = totals.start_manufacturer_totals(rows.stream, stored, expected_figures=len(batch))
+        query.awaitTermination()
+
+    [state] = query.lastProgress["stateOperators"]
+    assert (state["numRowsTotal"], state["numRowsUpdated"]) == (20, 1)
+    assert_same_rows(read_parts(spark, stored.schema, stored.latest().parts[-1:]), [("7", "2018", 0, 0, 2.0)])
+    assert_same_rows(totals.current_totals(stored).where("spending != 400"), [("7", "2018", 400, 402.0)])
+
+
+def test_ingest_loses_no_file_with_its_checkpoint(spark, tmp_path):
+    lake = Lake.at(spark, str(tmp_path))
+    for name in "ABC":
+        lake.landing.put(frame(spark, "landed_files", [landed(f"{name}.json", page(record(name)))]))
+        ingest.start_ingest(lake).awaitTermination()
+        if name == "A":
+            shutil.rmtree(tmp_path / "snapshot" / "stream")
+    assert_same_rows(lake.snapshot.read().where("year = '2018'").select("brand_name"), ["A", "B", "C"])
+
+
+@pytest.mark.parametrize("stream", ["best_rows", "totals", "volume", "alerts"])
+def test_a_stream_with_state_stops_if_its_checkpoint_is_lost(feed, table, tmp_path, stream):
+    start, schema, inputs = {
+        "best_rows": (records.start_best_rows, records.UPDATES_SCHEMA, {"source_records": [record()]}),
+        "totals": (totals.start_manufacturer_totals, totals.TOTALS_SCHEMA, {"published_spending": [published("A", 1)]}),
+        "volume": (monitors.start_daily_volume, monitors.VOLUME_SCHEMA, {"landed_files": [landed("1.json", "[]")]}),
+        "alerts": (monitors.start_overdue_alerts, monitors.ALERTS_SCHEMA, {"landed_files": [], "run_outputs": []}),
+    }[stream]
+    feeds, stored = [feed(name) for name in inputs], table(schema)
+    for source in feeds:
+        source.add(*inputs[source.name])
+    start(*(source.stream for source in feeds), stored).awaitTermination()
+    shutil.rmtree(tmp_path / "table" / "stream")
+    with pytest.raises(Exception, match="was written under another checkpoint"):
+        start(*(source.stream for source in feeds), stored).awaitTermination()
+    assert stored.latest().number == 1
 
 
 def test_a_late_file_corrects_its_own_day(feed, table):
