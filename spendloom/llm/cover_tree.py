@@ -30,7 +30,7 @@ def distance(cosine: np.ndarray | float) -> np.ndarray:
 
 
 def cover(points: np.ndarray, radius: float) -> np.ndarray:
-    """For each unit vector, the number of a centre within ``radius``. The first is a centre; centres lie farther apart."""
+    """For each unit vector, the number of a centre within ``radius``. The first is one; all lie farther apart."""
     cosine = 1 - radius**2 / 2
     centre_of, uncovered = np.arange(len(points)), np.arange(len(points))
     while len(uncovered):

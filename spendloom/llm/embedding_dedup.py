@@ -53,7 +53,7 @@ class CosineJoin:
         vector_col: str = "embedding",
         group_col: str = "label",
     ) -> Self:
-        """Lay the vectors out. The pivots are a sample of at most ``max_cells``; they affect the cost, not the links."""
+        """Lay the vectors out. The pivots are a sample of at most ``max_cells``; they affect only the cost."""
         if not -1 < min_cosine < 1:
             raise ValueError("min_cosine must lie between -1 and 1")
         rows = vectors.select(F.col(id_col).cast("bigint"), group_col, vector_col).toDF("vec_id", "group", "vector")

@@ -32,7 +32,7 @@ class SortedSuffixes(NamedTuple):
 
 
 def sort_suffixes(text: np.ndarray, alphabet: int, limit: int, scratch: Scratch) -> SortedSuffixes:
-    """Sort the suffixes of symbols below ``alphabet`` that end in their only 0. Prefixes are measured up to ``limit``."""
+    """Sort the suffixes of symbols below ``alphabet`` that end in their only 0. Prefixes count up to ``limit``."""
     if alphabet == len(text) and _all_differ(text, scratch):
         return _invert(text, scratch)
     level = _Level(text, alphabet, scratch)
@@ -70,7 +70,7 @@ class _Level:
         self.upward_sizes[_FALLING::2] = self.bucket_sizes[_FALLING::2]
 
     def name_substrings(self) -> tuple[np.ndarray, int]:
-        """For each valley, the rank of its substring up to the next valley among the distinct ones; and their number."""
+        """For each valley, the rank of its substring up to the next valley; and how many substrings differ."""
         scratch, valleys, last = self.scratch, self.valleys, len(self.valleys) - 1
         positions, _ = self.induce(SortedSuffixes(valleys, scratch.zeros(len(valleys), np.int16)), 0)
         numbers = scratch.zeros(len(positions), self.index)
@@ -91,7 +91,8 @@ class _Level:
     def translate(self, reduced: SortedSuffixes, limit: int) -> SortedSuffixes:
         """The valleys in order, from the sorted suffixes of their names."""
         valleys, (order, equal_names) = self.valleys, reduced
-        positions = self.scratch.concatenate((valleys[order[part]] for part in self.scratch.slices(len(order))), self.index)
+        in_order = (valleys[order[part]] for part in self.scratch.slices(len(order)))
+        positions = self.scratch.concatenate(in_order, self.index)
         prefixes = self.scratch.zeros(len(order), np.int16)
         for part in self.scratch.slices(len(order), 1):
             known = valleys[order[part] + equal_names[part]] - positions[part]
@@ -99,7 +100,7 @@ class _Level:
         return SortedSuffixes(positions, prefixes)
 
     def induce(self, valleys: SortedSuffixes, limit: int) -> SortedSuffixes:
-        """All suffixes in order. If the valleys are in no order, suffixes are sorted only as far as their next valley."""
+        """All suffixes in order. If the valleys are in no order, suffixes are sorted only up to their next valley."""
         upward = self._scan(valleys, _FALLING, self.upward_sizes, limit)
         downward = self._scan(_mirrored(upward), _RISING, self.bucket_sizes, limit)
         return _mirrored(downward)

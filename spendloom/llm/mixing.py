@@ -51,7 +51,7 @@ class Mix:
     schedule: DataFrame
 
     def shares(self) -> DataFrame:
-        """For each input row: ``doc_id``, ``size``, its source's size and ``target``, and how much of it is ``taken``."""
+        """For each input row: ``doc_id``, ``size``, its source's size and ``target``, and how much is ``taken``."""
         served = self.schedule.groupBy("row").agg(F.count("*").alias("copies"))
         return self.sized.join(served, "row", "left").selectExpr(
             "identity.doc_id",
@@ -64,7 +64,7 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The input rows, as often and in the order that they are served, with ``epoch`` and ``mix_position`` from 0."""
+        """The input rows, as often and in the order that they are served, with ``epoch`` and ``mix_position``."""
         key, turn = private_name(), private_name()
         turns = self.schedule.select(F.col("identity").alias(key), F.struct("epoch", "mix_position").alias(turn))
         served = self.docs.withColumn(key, self.identity).dropDuplicates([key]).join(turns.hint("merge"), key)

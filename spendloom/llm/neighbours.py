@@ -142,9 +142,8 @@ class VectorIndex:
                 found.append(_results(asked["id"][part], scan))
             return pa.Table.from_batches(found)
 
-        routed = with_fields(queries, self._route(F.col("vector"), probes, k)).select(
-            F.explode("shards").alias("shard"), F.pmod(F.hash("id"), F.lit(groups)).alias("group"), "id", "vector", "reach"
-        )
+        routed = with_fields(queries, self._route(F.col("vector"), probes, k))
+        routed = routed.selectExpr("explode(shards) AS shard", f"pmod(hash(id), {groups}) AS group", "*").drop("shards")
         pieces = self.pieces.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         met = pieces.groupBy("shard", "group").cogroup(routed.groupBy("shard", "group"))
         return _best(met.applyInArrow(scan_shard, _FOUND), k)

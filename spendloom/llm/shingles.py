@@ -147,9 +147,8 @@ def _rank(messages: pa.Table, min_percent: int) -> pa.Table:
 def _messages(
     buckets: np.ndarray | int, blocks: np.ndarray | int, entries: pa.Array, docs: pa.Array | None = None
 ) -> pa.RecordBatch:
-    rows = len(entries)
-    columns = [np.full(rows, buckets, np.int32), np.full(rows, blocks, np.int64), entries, docs or pa.nulls(rows, _DOCS)]
-    return pa.record_batch(columns, ["bucket", "block", "entries", "docs"])
+    addresses = {"bucket": np.full(len(entries), buckets, np.int32), "block": np.full(len(entries), blocks, np.int64)}
+    return pa.record_batch(addresses | {"entries": entries, "docs": docs or pa.nulls(len(entries), _DOCS)})
 
 
 def _pack(shingles: np.ndarray, holders: np.ndarray, counts: np.ndarray | int, starts: np.ndarray | list) -> pa.Array:

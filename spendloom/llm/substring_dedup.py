@@ -148,7 +148,8 @@ class _Search:
             for piece, size in sizes.items():
                 windows = is_repeated[: size - self.length + 1] | (len(places[piece]) > 1)
                 is_repeated = is_repeated[size + 1 :]
-                for first, after in np.flatnonzero(np.diff(windows, prepend=False, append=False)).reshape(-1, 2).tolist():
+                edges = np.flatnonzero(np.diff(windows, prepend=False, append=False))
+                for first, after in batched(edges.tolist(), 2):
                     yield from ((key, start + first, start + after + self.length - 1) for key, start in places[piece])
 
         shard = self.scratch.concatenate(symbols(), np.int16)
@@ -169,8 +170,8 @@ def _cut(texts: DataFrame, routes: DataFrame, keys: DataFrame) -> DataFrame:
     by_text = routes.groupBy("id").agg(F.collect_list(F.struct("bin", "is_hot", "start", "size")).alias("routes"))
     return (
         lookup(texts, by_text.join(keys, "id").drop("id"), ["key"])
-        .selectExpr("key", "inline(transform(routes, route -> (route, substr(text, route.start + 1, route.size) AS text)))")
-        .select("key", "route.bin", "route.is_hot", "route.start", "text")
+        .selectExpr("key", "inline(transform(routes, way -> (way, substr(text, way.start + 1, way.size) AS text)))")
+        .select("key", "way.bin", "way.is_hot", "way.start", "text")
         .distinct()
         .withColumn("piece", digest(F.col("text")))
     )

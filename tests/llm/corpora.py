@@ -12,8 +12,8 @@ EMBEDDINGS = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float3
 
 # Names that operators use for columns of their own.
 INNER_NAMES = (
-    "id key size count digest shared root row identity line lines number leaf doc start end spans segments vector group "
-    "weight draw epoch score predicted lang_pred token_ids n_tokens decoded removed kept n_dropped"
+    "id key size count digest shared root row identity line lines number leaf doc start end spans segments vector "
+    "group weight draw epoch score predicted lang_pred token_ids n_tokens decoded removed kept n_dropped"
 ).split()
 
 
@@ -44,17 +44,12 @@ def numbered(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
     return documents(spark, list(enumerate(texts)))
 
 
-def component_numbers(size: int, links: Sequence[tuple[int, int]]) -> list[int]:
-    """A number for each of ``size`` nodes that is equal for just the connected ones."""
-    numbers = list(range(size))
-    for one, other in links:
-        old, new = numbers[one], numbers[other]
-        if old != new:
-            numbers = [new if number == old else number for number in numbers]
-    return numbers
-
-
 def lowest_ids(ids: Sequence[int | None], links: Sequence[tuple[int, int]]) -> list[int | None]:
     """For each row, the lowest id among the rows that the links between row numbers connect it with."""
-    numbers = component_numbers(len(ids), links)
-    return [min((id_ for id_, other in zip(ids, numbers) if other == own and id_ is not None), default=None) for own in numbers]
+    components = [{row} for row in range(len(ids))]
+    for one, other in links:
+        if other not in components[one]:
+            joined = components[one] | components[other]
+            for row in joined:
+                components[row] = joined
+    return [min({ids[row] for row in component} - {None}, default=None) for component in components]

@@ -65,7 +65,7 @@ def test_classes_and_pairs_match_brute_force(spark, as_if_huge):
 
     links = [(one, other) for one, other in brute_force(vectors, 0.98) if labels[one] == labels[other]]
     degrees = Counter(row for link in links for row in link)
-    expected = [(ids[row], degrees[row], lowest, ids[row] == lowest) for row, lowest in enumerate(lowest_ids(ids, links))]
+    expected = [(ids[row], degrees[row], low, ids[row] == low) for row, low in enumerate(lowest_ids(ids, links))]
     expected += [(id_, 0, id_, True) for id_, *_ in loners]
     join = CosineJoin.of(embeddings(spark, rows + loners), 0.98, points_per_part=25)
     assert Counter(map(tuple, join.classes().collect())) == Counter(expected)

@@ -10,8 +10,8 @@ def test_recurring_templates_go_and_all_other_lines_stay(spark, either_size):
     cases = []
     for number, name in enumerate(words(rng, 6)):
         # The second line shares a leaf with its like, but too little else.
-        own = [prose(rng, 12), f"It was {prose(rng, 6)}", "", f"{number} 2 3", "Seen four times only"][: 4 + (number < 4)]
-        boilerplate = [f"Posted by {name} on 2024-01-0{number} in the forum", f" All  rights{' ' * number}\treserved.\r"]
+        own = [prose(rng, 12), f"It was {prose(rng, 6)}", "", f"{number} 2 3", *["Seen four times"] * (number < 4)]
+        boilerplate = [f"Posted by {name} on 2024-0{number} in the forum", f" All  rights{' ' * number}\treserved.\r"]
         cases.append((number, [boilerplate[0], *own, boilerplate[1], boilerplate[1]], own))
     long, copied, refrain = [prose(rng, 3) for _ in range(20_000)], [prose(rng, 8)], ["la la la"] * 9
     cases += [(6, [*long, "All rights reserved."], long), (None, ["All rights reserved."], []), (7, refrain, refrain)]

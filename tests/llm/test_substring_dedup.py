@@ -26,7 +26,8 @@ def brute_force(texts, length):
         for start in range(len(text) - length + 1):
             if counts[text[start : start + length]] > 1:
                 marks[start : start + length] = b"x" * length
-        yield tuple(run.span() for run in re.finditer(b"x+", marks)), bytes(b for b, mark in zip(text, marks) if not mark)
+        kept = bytes(byte for byte, mark in zip(text, marks) if not mark)
+        yield tuple(run.span() for run in re.finditer(b"x+", marks)), kept
 
 
 def assert_matches_brute_force(spark, rows, length, **options):
