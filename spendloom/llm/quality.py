@@ -1,7 +1,8 @@
 """A quality classifier: logistic regression over hashed word n-grams, trained by FTRL-Proximal.
 
 See McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Case is kept, and a run of punctuation is a
-word of its own, since shouting and symbol noise are much of what marks a bad text.
+word of its own, since shouting and symbol noise are much of what marks a bad text. So is stuttering: a word that echoes
+one of the two before it is read as a ditto mark, which looks the same whichever word is repeated.
 """
 
 import string
@@ -19,6 +20,7 @@ from spendloom.llm.frames import WHITE_SPACE, map_chunks, utf8, with_fields
 _BYTE_CLASSES = np.ones(256, np.uint8)
 _BYTE_CLASSES[list(WHITE_SPACE)] = 0
 _BYTE_CLASSES[list(string.punctuation.encode())] = 2
+_ECHO_LAGS = (2, 1)
 
 
 class SparseRows(NamedTuple):
@@ -37,7 +39,8 @@ class HashedNgrams:
     def __call__(self, texts: pa.Array) -> SparseRows:
         """The square roots of each text's n-gram shares, which give every text with a word unit length."""
         words, offsets = hashed_words(*flat_bytes(texts), _BYTE_CLASSES)
-        owners, grams, cells = row_of_each(np.diff(offsets)), words, []
+        owners, cells = row_of_each(np.diff(offsets)), []
+        grams = words = _with_ditto_marks(words, owners)
         for extra in range(self.order):
             grams = scramble(scramble(grams[:-1]) + words[extra:]) if extra else words
             found = owners[extra:] << self.bits | (grams >> np.uint64(64 - self.bits)).view(np.int64)
@@ -158,5 +161,12 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     return with_fields(docs, map_chunks(utf8(text_col), "score double, predicted int", lambda: classify))
 
 
+def _with_ditto_marks(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    marked = words.copy()
+    for lag, mark in zip(_ECHO_LAGS, scramble(np.array(_ECHO_LAGS, np.uint64))):
+        marked[lag:][(words[lag:] == words[:-lag]) & (owners[lag:] == owners[:-lag])] = mark
+    return marked
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from spendloom.llm.quality import Ftrl, HashedNgrams, SparseRows, fit_quality_model, score_quality
-from tests.llm.corpora import documents, numbered
+from tests.llm.corpora import documents, numbered, prose
 
 
 def labelled(spark, rows):
@@ -24,10 +24,12 @@ def examples(rng, count):
 
 
 def test_features_are_the_root_shares_of_words_and_pairs():
-    texts = ["", "One", "a b, a b!!\n a", " \t", "é ü é", "One"]
+    texts = ["", "One", "a b, a b!!\n a", " \t", "é ü é é é", "One"]
     offsets, indices, values = HashedNgrams()(pa.array(texts).cast(pa.binary()))
     for text, start, end in zip(texts, offsets, offsets[1:]):
         words = re.findall(r"\w+|[^\w\s]+", text)
+        contexts = zip(words, ["", *words], ["", "", *words])
+        words = [1 if word == last else 2 if word == last_but_one else word for word, last, last_but_one in contexts]
         counts = Counter([*words, *zip(words, words[1:])])
         assert sorted(values[start:end] ** 2 * counts.total()) == pytest.approx(sorted(counts.values()))
     assert indices[0] == indices[-1]
@@ -75,3 +77,10 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_partitioning(spark, bo
 def test_without_examples_every_text_scores_a_half(spark):
     scored = score_quality(numbered(spark, ["some text"]), fit_quality_model(labelled(spark, []))).first()
     assert (scored.score, scored.predicted) == (0.5, 1)
+
+
+def test_stuttering_is_recognised_in_words_never_seen(spark):
+    rng = random.Random(1)
+    rows = [(row, prose(rng, 30), "1") if row % 4 else (row, f"{prose(rng, 1)}. " * 30, "0") for row in range(80)]
+    found = score_quality(labelled(spark, rows[40:]), fit_quality_model(labelled(spark, rows[:40]))).collect()
+    assert all(str(row.predicted) == row.quality for row in found)
