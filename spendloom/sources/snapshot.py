@@ -85,7 +85,7 @@ class Snapshot(VersionedTable):
         return self.commit(parts, current, **layout)
 
     def restate(self, keys: DataFrame, rows: DataFrame, after: Version) -> Version:
-        """Publish ``after`` with ``rows``, even if they are lower, in place of what it has for the distinct ``keys``."""
+        """Publish ``after`` with ``rows``, even lower ones, in place of what it has for the distinct ``keys``."""
         current = self.read(after) if is_deduplicated(after) else best_rows(self.read(after))
         contested, copied = split_by_hashes(current, key_hashes(keys, PRODUCT), PRODUCT)
         marked = lookup(contested, keys.select(*PRODUCT_YEAR, F.lit(True).alias("goes")), PRODUCT_YEAR)
