@@ -74,45 +74,48 @@ def load_new_files(
     unprocessed and are reported by every load, but opened again only if they change. With nothing new, no file is
     opened and nothing is written.
     """
-    recovered, version, marked = mark_published_files(lake), lake.snapshot.latest(), None
+    recovered, version, folder = mark_published_files(lake), lake.snapshot.latest(), lake.new_report_folder("load")
     pending = page_files(lake.landing.listing() if listing is None else listing, lake.landing.folder)
-    pending = pending.join(lake.manifest.read(), "object_key", "left_anti")
-    pending = pending.join(lake.retracted.read(), "object_key", "left_anti")
-    pending = pending if processed is None else unprocessed(pending, processed)
-    pending, counted = checkpoint_and_measure(
-        pending.join(lake.unreadable.read().withColumn("is_known", F.lit(True)), list(LISTING_COLUMNS), "left"),
-        new=F.count_if(F.isnull("is_known")),
-        known=F.count("is_known"),
-    )
-
-    folder, files = lake.new_report_folder("load"), FileReport(None, 0, counted["known"], 0)
-    if counted["new"]:
-        new = pending.where("is_known IS NULL")
-        rows, files = stage_pages(lake.landing.read(new), folder, unopened=pending.where("is_known"))
-        if files.unreadable > counted["known"]:
-            damaged = new.join(_reported(lake, files.path, "unreadable"), "object_key", "left_semi")
-            lake.unreadable.append(damaged.select(*LISTING_COLUMNS), lake.unreadable.latest())
-    elif files.unreadable:
-        log.warning("%d files are still unreadable; see %s", files.unreadable, lake.unreadable.root)
-
-    if files.loaded:
-        notes |= notes_on(files, lake)
-        if append:
-            version = lake.snapshot.append(rows, version, **notes)
-        else:
-            version = lake.snapshot.merge(rows, files.long_rows, version, **notes)
-        marked = mark_published_files(lake)
+    for settled in (lake.manifest, lake.retracted):
+        pending = pending.join(settled.read(), "object_key", "left_anti")
+    rows, files = _stage(lake, pending if processed is None else unprocessed(pending, processed), folder)
+
+    if files.loaded and append:
+        version = lake.snapshot.append(rows, version, **notes_on(files, lake), **notes)
+    elif files.loaded:
+        version = lake.snapshot.merge(rows, files.long_rows, version, **notes_on(files, lake), **notes)
     elif not append and not is_deduplicated(version):
         version = lake.snapshot.compact()
-
     log.info("loaded %d files with %d rows; the snapshot is version %d", files.loaded, files.long_rows, version.number)
-    newly_processed = [keys for keys in (recovered, marked) if keys is not None]
+
+    newly_processed = [keys for keys in (recovered, mark_published_files(lake)) if keys is not None]
     if not newly_processed:
         return LoadReport(version, files, None)
     write_json_array(lake.landing.paths(reduce(DataFrame.union, newly_processed)), f"{folder}/processed_paths")
     return LoadReport(version, files, f"{folder}/processed_paths")
 
 
+def _stage(lake: Lake, pending: DataFrame, folder: str) -> tuple[DataFrame, FileReport]:
+    """``stage_pages`` for the pending files, without opening those that were found unreadable as they are now."""
+    known = lake.unreadable.latest()
+    pending, counted = checkpoint_and_measure(
+        pending.join(lake.unreadable.read(known).withColumn("is_known", F.lit(True)), list(LISTING_COLUMNS), "left"),
+        new=F.count_if(F.isnull("is_known")),
+        known=F.count("is_known"),
+    )
+    if not counted["new"]:
+        if counted["known"]:
+            log.warning("%d files are still unreadable; see %s", counted["known"], lake.unreadable.root)
+        return lake.snapshot.read(Version()), FileReport(None, 0, counted["known"], 0)
+
+    new, unopened = pending.where("is_known IS NULL"), pending.where("is_known") if counted["known"] else None
+    rows, files = stage_pages(lake.landing.read(new), folder, unopened=unopened)
+    if files.unreadable > counted["known"]:
+        damaged = new.join(_reported(lake, files.path, "unreadable"), "object_key", "left_semi")
+        lake.unreadable.append(damaged.select(*LISTING_COLUMNS), known)
+    return rows, files
+
+
 def spending_incremental_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Merge the unprocessed landed files into the published table, keeping each product's highest yearly spending."""
     lake = Lake.over_tables(spark, tables_dir, out)

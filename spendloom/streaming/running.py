@@ -88,12 +88,12 @@ def replay_table(
     restart finds the same files again.
     """
     spark, path = session_for_reading(spark, name), table_path(tables_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    files, table = table.select("_metadata.file_path").distinct().count(), table.select(*columns)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path).select(*columns)
+    files = spark.read.format("binaryFile").load(path).count()
     if files < REPLAY_BATCHES:
         copy = VersionedTable(spark, f"{folder}/replay/{name}", table.schema)
         [path] = copy.latest().parts or _write_in_several_files(table, copy).parts
-        files = sum(name.startswith("part-") for name in Folder(path, spark).names())
+        files = sum(file.startswith("part-") for file in Folder(path, spark).names())
     reader = spark.readStream.schema(table.schema)
     return reader.options(maxFilesPerTrigger=math.ceil(files / REPLAY_BATCHES), maxFileAge=ANY_FILE_AGE).parquet(path)
 
