@@ -9,12 +9,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import flat_bytes, list_array, offsets_of, ranges, row_of_each, runs
 from spendloom.llm.frames import map_chunks, utf8, with_fields
 from spendloom.llm.gru import PADDING, BiGru
+from spendloom.operators.joins import lookup
 
 UNDETERMINED = "und"
 
@@ -22,6 +23,7 @@ UNDETERMINED = "und"
 _STATES_PER_PASS = 16_384
 _WINDOWS_PER_UPDATE = 64
 _LEARNING_RATE = 0.03
+_DRAWS = 2**53
 
 
 @dataclass(frozen=True)
@@ -58,18 +60,21 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on a bounded sample, which depends on the texts and the seed but not on their order or partitioning.
 
-    It holds an excerpt of up to ``excerpt_bytes``, from a random place, of up to ``docs_per_language`` documents of
-    each language and ``max_docs`` in all. Rows without a language or without a letter teach nothing; if no row is
-    left, the model calls every text ``und``. Many languages need more ``units`` and ``updates`` than a handful.
+    It holds an excerpt of up to ``excerpt_bytes``, from a random place, of about ``docs_per_language`` documents of
+    each language and at most ``max_docs`` in all; copies count once. Rows without a language or without a letter teach
+    nothing; if no row is left, the model calls every text ``und``. Many languages need more ``units`` and ``updates``
+    than a handful.
     """
-    text, draw = F.col("text"), F.xxhash64(F.lit(seed), "text")
-    place = F.pmod(draw, F.greatest(F.length(text) - excerpt_bytes + 1, F.lit(1))).cast("int")
+    rows = labelled.select(_if_lettered(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    text, draw = F.col("text"), F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_DRAWS))
+    place = (draw % F.greatest(F.length(text) - excerpt_bytes + 1, F.lit(1))).cast("int")
     sample = (
-        labelled.select(_if_lettered(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-        .where(F.col("lang").isNotNull() & (F.length(text) > 0))
-        .select("lang", draw.alias("draw"), text.substr(place + 1, F.lit(excerpt_bytes)).alias("excerpt"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("turn") <= docs_per_language)
+        lookup(rows, labelled.groupBy(F.col(lang_col).cast("string").alias("lang")).count(), ["lang"])
+        # About where the text would stand in a shuffle of its language, known without bringing that language together.
+        .withColumn("turn", draw / _DRAWS * F.col("count"))
+        .where(F.isnotnull("lang") & (F.col("turn") < docs_per_language) & (F.length(text) > 0))
+        .select("lang", "turn", text.substr(place + 1, F.lit(excerpt_bytes)).alias("excerpt"))
+        .distinct()
         .orderBy("turn", "lang")
         .limit(max_docs)
         .toArrow()
