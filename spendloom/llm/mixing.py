@@ -66,8 +66,10 @@ class Mix:
     def documents(self) -> DataFrame:
         """The input rows, as often and in the order that they are served, with ``epoch`` and ``mix_position``."""
         key, turn = private_name(), private_name()
-        turns = self.schedule.select(F.col("identity").alias(key), F.struct("epoch", "mix_position").alias(turn))
-        served = self.docs.withColumn(key, self.identity).dropDuplicates([key]).join(turns.hint("merge"), key)
+        # Structs would be cast to each other's type for the join, and the texts shuffled a second time for it.
+        turns = self.schedule.selectExpr(f"string(identity) AS {key}", f"(epoch, mix_position) AS {turn}")
+        distinct = self.docs.withColumn(key, self.identity.cast("string")).dropDuplicates([key])
+        served = distinct.join(turns.hint("merge"), key)
         served = served.withColumns({name: F.col(turn)[name] for name in ("epoch", "mix_position")})
         return served.drop(key, turn).orderBy("mix_position")
 
