@@ -69,9 +69,10 @@ class JaccardJoin:
         untried = self._pairs_across_families(postings).join(tried, ["left", "right"], "left_anti")
         roots = _components(tried.union(self._verified(untried))).toDF("id", "root")
 
-        linked = self.sets.select("id", "digest").join(roots, "id", "left").selectExpr("digest", "nvl(root, id) AS root")
-        firsts = stored(self._lowest_ids().join(linked, "digest"))
-        classes = with_group_aggregates(firsts, ["root"], lowest=F.min("first_id")).select("digest", "lowest")
+        rooted = self.sets.join(roots, "id", "left").selectExpr("digest", "nvl(root, id) AS root")
+        firsts = stored(self._lowest_ids().join(rooted, "digest"))
+        by_root = firsts.groupBy("root").agg(F.min("first_id").alias("lowest"))
+        classes = lookup(firsts, by_root, ["root"]).select("digest", "lowest")
         return lookup(self.members, classes, ["digest"]).selectExpr(
             "doc_id", "size AS n_shingles", "nvl(lowest, doc_id) AS component_id"
         )
@@ -182,7 +183,8 @@ def drop_near_duplicates(
     classes = JaccardJoin.of(keyed, width=width, min_percent=min_percent, id_col=key, text_col=text_col).classes()
     rows = classes.where("n_shingles > 0").groupBy(F.col("doc_id").alias("key"), "component_id").count()
     rows = stored(rows.join(keyed.select(key, id_col).toDF("key", "id").distinct(), "key"))
-    rows = with_group_aggregates(rows, ["component_id"], keeper=F.min_by("key", F.expr("(id IS NULL, id, key)")))
+    keepers = rows.groupBy("component_id").agg(F.expr("min_by(key, (id IS NULL, id, key)) AS keeper"))
+    rows = lookup(rows, keepers, ["component_id"])
     verdicts = rows.where("key != keeper OR count > 1").selectExpr("key", "id", "key = keeper").toDF(key, id_col, stays)
     judged = lookup(keyed, verdicts, [key, id_col])
     return judged.where(F.col(stays).isNull()).union(judged.where(F.col(stays)).dropDuplicates([key])).drop(key, stays)
