@@ -6,14 +6,16 @@ start. That parser then widens a leaf's templates line by line; to be independen
 the leaf's lines have each token in each position, and makes a field of every token with too little of that support.
 """
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.once import computed_once
-from spendloom.llm.frames import digest, private_name, stored, word_count
+from spendloom.llm.frames import digest, private_name, stored
 from spendloom.operators.joins import lookup
 
 FIELD = "<*>"
@@ -87,19 +89,27 @@ class LineTemplates:
         return docs.withColumns(added).drop(key, dropped, lines)
 
 
+def _spaced(line: Column) -> Column:
+    """The tokens joined by single spaces. Most lines are so already, and are spared the regular expression."""
+    is_irregular = reduce(operator.or_, map(line.contains, ["  ", *"\t\x0b\x0c\r"]))
+    return F.trim(F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+
+
 def _masked(line: Column) -> Column:
-    """The tokens joined by single spaces, with a field for each that holds a digit."""
-    return F.trim(F.regexp_replace(F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", FIELD), r"\s\s+|[^\S ]", " "))
+    """A field in place of each token that holds a digit."""
+    return F.when(line.rlike(r"\d"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)).otherwise(line)
 
 
 def _lines_in_busy_leaves(docs: DataFrame, depth: int, min_docs: int) -> DataFrame:
     """The lines of the leaves that hold enough for a recurring template. Leaves are counted before any text moves."""
-    leading = _masked(F.regexp_extract("line", rf"\A\s*+(?:\S++\s*+){{0,{depth}}}", 0))
+    token_count = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
+    leading_tokens = _masked(F.substring_index("line", " ", depth))
     lines = (
         docs.select("doc_id", digest(F.col("text")).alias("doc"), F.split("text", "\n").alias("lines"))
         .select("doc_id", "doc", F.posexplode("lines").alias("number", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .withColumn("leaf", computed_once(F.xxhash64(word_count("line"), leading)))
+        .withColumn("line", computed_once(_spaced(F.col("line"))))
+        .where("line != ''")
+        .withColumn("leaf", computed_once(F.xxhash64(token_count, leading_tokens)))
     )
     busy = lines.groupBy("leaf").count().where(F.col("count") >= min_docs)
     found = lookup(lines, busy, ["leaf"]).dropna(subset="count").withColumn("wording", _masked(F.col("line")))
