@@ -4,6 +4,7 @@ Lines are sorted into a tree of fixed depth, by their token count and then their
 "Drain: An Online Log Parsing Approach with Fixed Depth Tree" (2017). A token with a digit is a variable field from the
 start. That parser then widens a leaf's templates line by line; to be independent of order, this one counts how many of
 the leaf's lines have each token in each position, and makes a field of every token with too little of that support.
+A line that is left with a rare template then joins a frequent one of its leaf, if it is similar enough.
 """
 
 import operator
@@ -48,13 +49,14 @@ class LineTemplates:
 
         Lines end at line feeds, and tokens at ASCII white space. ``depth`` leading tokens lead to a line's leaf. A
         line's level is the support that ``min_percent`` of its tokens reach. If that is ``min_docs`` or more, its
-        template keeps the tokens with at least that much support and half the level. Blank lines have no template, nor
-        have lines that would be nothing but fields, such as rows of numbers.
+        template keeps the tokens with at least that much support and half the level. A rare template counts as a
+        frequent one that fits ``min_percent`` of its tokens. Blank lines have no template, nor have lines that would be
+        nothing but fields, such as rows of numbers.
         """
         if min_docs < 2 or depth < 1 or not 0 < min_percent <= 100:
             raise ValueError("min_docs must be at least 2, depth at least 1, and min_percent from 1 to 100")
         lines = _lines_in_busy_leaves(docs.select(id_col, text_col).toDF("doc_id", "text"), depth, min_docs)
-        generalised = stored(_generalise(lines, min_docs, min_percent))
+        generalised = stored(_absorb_rare(stored(_generalise(lines, min_docs, min_percent)), min_docs, min_percent))
         matches = lookup(lines.drop("wording"), generalised.drop("template"), ["leaf", "variant"])
         matches = stored(matches.dropna(subset="template_id").drop("variant"))
         recurring = (
@@ -116,12 +118,16 @@ def _lines_in_busy_leaves(docs: DataFrame, depth: int, min_docs: int) -> DataFra
     return stored(found.select("doc_id", "doc", "number", "leaf", F.xxhash64("wording").alias("variant"), "wording"))
 
 
+def _cells(rows: DataFrame, text: str, *kept: str) -> DataFrame:
+    """A row for each ``token`` of the text, whose ``cell`` stands for that token in that position of that leaf."""
+    tokens = rows.select("leaf", *kept, F.posexplode(F.split(text, " ")).alias("pos", "token"))
+    return tokens.withColumn("cell", F.xxhash64("leaf", "pos", "token"))
+
+
 def _generalise(lines: DataFrame, min_docs: int, min_percent: int) -> DataFrame:
-    """The ``template`` of each distinct wording that has one."""
+    """The ``template`` of each distinct wording that has one, and the ``cell`` of the rarest token that it keeps."""
     variants = stored(lines.groupBy("leaf", "variant", "wording").agg(F.count_distinct("doc").alias("texts")))
-    cells = variants.select("leaf", "variant", "texts", F.posexplode(F.split("wording", " "))).select(
-        "leaf", "variant", "texts", "pos", F.xxhash64("leaf", "pos", "col").alias("cell")
-    )
+    cells = _cells(variants, "wording", "variant", "texts").drop("token")
     frequent = cells.groupBy("cell").agg(F.sum("texts").alias("support")).where(F.col("support") >= min_docs)
     supports = (
         lookup(cells, frequent, ["cell"])
@@ -130,10 +136,29 @@ def _generalise(lines: DataFrame, min_docs: int, min_percent: int) -> DataFrame:
         .withColumn("level", F.expr(f"sort_array(supports, false)[int(({min_percent}L * size(supports) - 1) DIV 100)]"))
         .where("level > 0")
     )
-    tokens = f"zip_with(split(wording, ' '), supports, (token, support) -> if(2 * support >= level, token, '{FIELD}'))"
+    kept = f"""transform(split(wording, ' '), (token, pos) ->
+        if(2 * supports[pos] >= level AND token != '{FIELD}', (supports[pos] AS support, pos, token), NULL))"""
+    template = F.array_join("kept.token", " ", null_replacement=FIELD).alias("template")
     return (
         variants.join(supports.hint("merge"), ["variant", "leaf"])
-        .select("leaf", "variant", computed_once(F.array_join(F.expr(tokens), " ")).alias("template"))
-        .where(F.trim(F.replace("template", F.lit(FIELD))) != "")
-        .withColumn("template_id", F.xxhash64("template"))
+        .withColumn("kept", computed_once(F.expr(kept)))
+        .withColumn("rarest", F.array_min("kept"))
+        .where("rarest IS NOT NULL")
+        .select("leaf", "variant", "texts", template, F.xxhash64("leaf", "rarest.pos", "rarest.token").alias("cell"))
     )
+
+
+def _absorb_rare(generalised: DataFrame, min_docs: int, min_percent: int) -> DataFrame:
+    """Each wording's final ``template``. A rare one is held against the most frequent that has its rarest token."""
+    own = generalised.withColumn("template_id", F.xxhash64("template"))
+    totals = own.groupBy("leaf", "template_id", "template").agg(F.sum("texts").alias("total"))
+    frequent = stored(totals.where(F.col("total") >= min_docs))
+    by_cell = _cells(frequent, "template", "template_id", "total").groupBy("cell")
+    rivals = by_cell.agg(F.expr("max((total, template_id)).template_id AS rival_id"))
+
+    met = lookup(lookup(own, frequent.drop("template"), ["leaf", "template_id"]), rivals, ["cell"])
+    met = lookup(met, frequent.selectExpr("leaf", "template_id AS rival_id", "template AS rival"), ["leaf", "rival_id"])
+    fits = F.expr(f"zip_with(split(template, ' '), split(rival, ' '), (own, other) -> other IN (own, '{FIELD}'))")
+    is_similar = 100 * F.size(F.array_remove(fits, False)).cast("bigint") / F.size(fits) >= min_percent
+    final = F.when(F.isnull("total") & F.isnotnull("rival") & is_similar, F.col("rival")).otherwise(F.col("template"))
+    return met.select("leaf", "variant", final.alias("template")).withColumn("template_id", F.xxhash64("template"))

@@ -15,11 +15,14 @@ def test_recurring_templates_go_and_all_other_lines_stay(spark, either_size):
         cases.append((number, [boilerplate[0], *own, boilerplate[1], boilerplate[1]], own))
     long, copied, refrain = [prose(rng, 3) for _ in range(20_000)], [prose(rng, 8)], ["la la la"] * 9
     cases += [(6, [*long, "All rights reserved."], long), (None, ["All rights reserved."], []), (7, refrain, refrain)]
+    cases += [(id_, [word, "Sign up for our daily letter"], [word]) for id_, word in enumerate(words(rng, 5), 20)]
+    cases += [(25, ["Sign up for our weekly letter"], []), (26, *[["Sign up for the evening class"]] * 2)]
     cases += [(8, [""], [""]), cases[0], *((id_, copied, copied) for id_ in range(10, 20))]
     rows = [(id_, "\n".join(lines)) for id_, lines, _ in cases] + [(9, None)]
 
     found = LineTemplates.of(documents(spark, rows))
-    assert dict(found.templates.collect()) == {"Posted by <*> on <*> in the forum": 6, "All rights reserved.": 8}
+    templates = {"Posted by <*> on <*> in the forum": 6, "All rights reserved.": 8, "Sign up for our daily letter": 6}
+    assert dict(found.templates.collect()) == templates
     cleaned = found.drop_lines().collect()
     expected = [(id_, "\n".join(kept), len(lines), len(lines) - len(kept)) for id_, lines, kept in cases]
     assert Counter((row.doc_id, row.text, row.n_lines, row.n_dropped) for row in cleaned) == Counter(
