@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -59,3 +59,9 @@ def session_with_defaults(spark: SparkSession, defaults: dict[str, str]) -> Spar
         if session.conf.isModifiable(key):
             session.conf.set(key, value)
     return session
+
+
+def move_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` as a DataFrame of another session of the application. A union belongs to that of its first side."""
+    nothing = spark.sql(f"SELECT {', '.join(['NULL'] * len(rows.columns))} LIMIT 0")
+    return nothing.toDF(*rows.columns).union(rows)

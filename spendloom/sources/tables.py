@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 
 from spendloom.schema import CELLS, NUMERIC_FIELDS, PUBLISHED_SCHEMA, source_names
-from spendloom.session import session_with_defaults
+from spendloom.session import move_to, session_with_defaults
 
 SCHEMAS = {
     "source_records": "row_offset bigint, " + ", ".join(f"{cell} string" for cell in CELLS),
@@ -38,10 +38,7 @@ def session_for_reading(spark: SparkSession, name: str) -> SparkSession:
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet data with the declared schema of the table ``name``, which saves the job that would infer it."""
     rows = session_for_reading(spark, name).read.schema(SCHEMAS[name]).parquet(path)
-    if name not in _TABLES_OF_FILES:
-        return rows
-    # A union belongs to the session of its first side, so what is built on the scan has the caller's settings.
-    return spark.sql(f"SELECT {', '.join(f'NULL AS {column}' for column in rows.columns)} LIMIT 0").union(rows)
+    return rows if rows.sparkSession is spark else move_to(spark, rows)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
