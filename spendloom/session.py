@@ -55,8 +55,8 @@ def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[
 def session_with_defaults(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
     """A new session with the settings of ``spark``, and ``defaults`` for those that it leaves open."""
     session = spark.newSession()
-    for key, value in (defaults | spark.conf.getAll).items():
-        if session.conf.isModifiable(key):
+    for key, value in (defaults | spark.conf.getAll).items() - session.conf.getAll.items():
+        if key.startswith(("fs.", "spark.hadoop.")) or session.conf.isModifiable(key):
             session.conf.set(key, value)
     return session
 

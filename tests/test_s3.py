@@ -11,6 +11,7 @@ import pytest
 from spendloom.session import default_settings
 from spendloom.sources.s3 import Bucket, StoreSettingsError
 from spendloom.sources.storage import Folder
+from spendloom.sources.tables import session_for_reading
 
 SETTINGS = {
     "spark.hadoop.fs.s3a.endpoint": "http://store.invalid:9000",
@@ -32,6 +33,11 @@ def test_single_files_go_where_the_session_says(spark):
     assert "made-up" not in repr(other)
 
 
+def test_the_session_that_reads_pages_reaches_the_same_store(spark):
+    with default_settings(spark, SETTINGS):
+        assert Bucket.of(session_for_reading(spark, "landed_files"), "other") == Bucket.of(spark, "other")
+
+
 @pytest.mark.parametrize(
     "uri, setting",
     [
