@@ -30,7 +30,7 @@ _UNKNOWN_PIECE = 2
 _BPE_MODEL = 2
 
 # Pre-tokens whose ids a task remembers, at about 150 bytes each.
-_MOST_REMEMBERED = 500_000
+_MOST_REMEMBERED = 150_000
 
 
 @dataclass(frozen=True)

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from spendloom.llm.arrays import bounded_slices
-from spendloom.session import default_settings
+from spendloom.session import default_settings, move_to, session_with_defaults
 from spendloom.workspace import new_folder
 
 # The bytes that separate words, and a regular expression for a word.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_CHUNK_BYTES = 2 * 2**20
+_CHUNK_BYTES = 2**19
 _ROW_GROUP_BYTES = 16 * 2**20
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch for Python exists several times over outside the heap, and is worked on in small chunks anyway.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 ChunkFunction = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
@@ -53,7 +55,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def map_chunks(values: Column, schema: str, start_task: Callable[[], ChunkFunction]) -> Column:
-    """A struct of the given schema, computed from binary values or lists a few megabytes at a time.
+    """A struct of the given schema, computed from binary values or lists a small chunk at a time.
 
     ``start_task`` is called once in each task and returns the function from a chunk of values to the fields. Only
     ``values`` cross into Python, and they do so once, however often the result is used.
@@ -67,10 +69,17 @@ def map_chunks(values: Column, schema: str, start_task: Callable[[], ChunkFuncti
             length_of = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
             for chunk in bounded_slices(length_of(batch).fill_null(0).to_numpy(), _CHUNK_BYTES):
                 yield pa.StructArray.from_arrays(fields_of(batch[chunk]), names)
+        # The worker lives on, and would keep this memory through stages that do not use Python at all.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(compute, result_type).asNondeterministic()(values)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows`` in a session of their own, which sends Python small batches whenever and by whomever they are run."""
+    return move_to(session_with_defaults(rows.sparkSession, _SMALL_BATCHES), rows)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and return them as read from there.
 
@@ -78,6 +87,6 @@ def stored(rows: DataFrame) -> DataFrame:
     released at once, so that the disk of a long job is that of its largest step and not the sum of all.
     """
     spark, path = rows.sparkSession, new_folder(rows.sparkSession, "corpus")
-    with default_settings(spark, _RELEASE_SHUFFLES):
+    with default_settings(spark, _RELEASE_SHUFFLES | _SMALL_BATCHES):
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

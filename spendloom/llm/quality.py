@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import flat_bytes, flat_values, hashed_words, list_array, row_of_each, runs, scramble
+from spendloom.llm.arrays import flat_bytes, hashed_words, list_array, row_of_each, runs, scramble
 from spendloom.llm.frames import WHITE_SPACE, map_chunks, utf8, with_fields
 
 _BYTE_CLASSES = np.ones(256, np.uint8)
@@ -67,14 +67,14 @@ class Ftrl:
     epochs: int = 3
     min_updates: int = 4000
 
-    def fit(self, rows: SparseRows, labels: np.ndarray, width: int, seed: int) -> np.ndarray:
-        """The ``width`` weights followed by the intercept."""
+    def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, width: int, seed: int) -> np.ndarray:
+        """From each example's indices and values, the ``width`` weights followed by the intercept."""
         adjusted, squares = np.zeros((2, width + 1))
         rng = np.random.default_rng(seed)
         for _ in range(max(self.epochs, self.min_updates // max(len(labels), 1))):
             for row in rng.permutation(len(labels)):
-                part = slice(rows.offsets[row], rows.offsets[row + 1])
-                active, values = np.append(rows.indices[part], width), np.append(rows.values[part], 1.0)
+                indices, values = rows[row]
+                active, values = np.append(indices, width), np.append(values, 1.0)
                 sums, before = adjusted[active], squares[active]
                 weights = self._leader(sums, before)
                 gradient = (_sigmoid(weights @ values) - labels[row]) * values
@@ -140,9 +140,10 @@ def fit_quality_model(
 
     sample = examples.where(F.col("draw") <= int(fitting[-1])).distinct()
     vectors = map_chunks(F.col("text"), "indices array<int>, values array<float>", lambda: featurise)
-    table = with_fields(sample, vectors).drop("text").toArrow().sort_by("draw")
-    (indices, offsets), (values, _) = flat_values(table["indices"]), flat_values(table["values"])
-    weights = optimiser.fit(SparseRows(offsets, indices, values), table["label"].to_numpy(), 2**features.bits, seed)
+    table = with_fields(sample, vectors).drop("text").toArrow()
+    order = np.argsort(table["draw"].to_numpy()).tolist()
+    rows = [(table["indices"][row].values.to_numpy(), table["values"][row].values.to_numpy()) for row in order]
+    weights = optimiser.fit(rows, table["label"].to_numpy()[order], 2**features.bits, seed)
     buckets = np.flatnonzero(weights[:-1]).astype(np.int32)
     return QualityModel(features, buckets, weights[buckets].astype(np.float32), float(weights[-1]))
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spendloom.llm.quality import Ftrl, HashedNgrams, SparseRows, fit_quality_model, score_quality
+from spendloom.llm.quality import Ftrl, HashedNgrams, fit_quality_model, score_quality
 from tests.llm.corpora import documents, numbered, prose
 
 
@@ -49,7 +49,7 @@ def test_updates_follow_the_published_rule():
             gradient = error * value
             z[place] += gradient - ((n[place] + gradient**2) ** 0.5 - n[place] ** 0.5) / 0.5 * before[place]
             n[place] += gradient**2
-    fitted = optimiser.fit(SparseRows(np.array([0, 2]), np.arange(2), np.array(values[:2])), np.ones(1), 2, seed=0)
+    fitted = optimiser.fit([(np.arange(2), np.array(values[:2]))], np.ones(1), 2, seed=0)
     assert fitted.tolist() == pytest.approx(weights()) and fitted[1] == 0
 
 
