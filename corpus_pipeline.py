@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm import bpe
-from spendloom.llm.frames import private_name, stored
+from spendloom.llm.frames import in_small_batches, private_name, stored
 from spendloom.llm.jaccard import drop_near_duplicates
 from spendloom.llm.line_templates import LineTemplates
 from spendloom.llm.quality import score_quality
@@ -19,7 +19,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep the documents that a classifier trained on ``labels`` accepts; all of them if none has a label."""
     model = corpus_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     wrapped, row = _wrapped(docs)
-    return score_quality(wrapped, model).where("predicted = 1").select(f"{row}.*")
+    return score_quality(in_small_batches(wrapped), model).where("predicted = 1").select(f"{row}.*")
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, packed as little-endian 32-bit integers, and whether they decode to its text again."""
-    return bpe.round_trip(docs, corpus_tokenizer()).selectExpr(
+    return bpe.round_trip(in_small_batches(docs), corpus_tokenizer()).selectExpr(
         "doc_id",
         "source",
         "length(packed_ids) DIV 4 AS n_tokens",
