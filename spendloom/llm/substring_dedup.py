@@ -12,9 +12,9 @@ corpus of their own, in which copies count as one text and fingerprints are fine
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.once import computed_once
 from spendloom.llm.anchors import SECTION, SEGMENTS, segments
+from spendloom.llm.arrays import flat_bytes, runs
 from spendloom.llm.frames import digest, map_chunks, private_name, stored, utf8, with_fields
 from spendloom.llm.induced_sort import MAX_LIMIT, sort_suffixes
 from spendloom.llm.scratch import Scratch
@@ -91,24 +92,21 @@ class _Search:
         )
         spans = distinct.where("copies > 1").selectExpr("key", "0 AS start", "size AS end")
 
-        routes, measured = checkpoint_and_measure(
+        routes, found = checkpoint_and_measure(
             self._routes(distinct, may_split=bool(finer_grams)),
-            to_sort=F.sum(F.when(~F.col("is_hot"), F.col("size"))),
-            any_hot=F.bool_or("is_hot"),
+            hot=F.bool_or("is_hot"),
+            cold=F.bool_or(~F.col("is_hot")),
         )
-        if not any(measured.values()):
+        if not any(found.values()):
             return spans
-        stretches = stored(_cut(texts, routes, distinct.select("id", "key")))
-        if measured["to_sort"]:
-            shards = stretches.where("NOT is_hot").repartition(math.ceil(measured["to_sort"] / self.shard_bytes), "bin")
-            shards = shards.select("key", "start", "piece", "text")
-            spans = spans.union(shards.mapInArrow(self._search_shard, "key binary, start int, end int"))
-        if measured["any_hot"]:
-            hot = stretches.where("is_hot")
-            by_piece = _maximal(self.repeats(hot.select("text"), finer_grams)).toDF("piece", "spans")
-            inner = lookup(hot.drop("text"), by_piece, ["piece"]).selectExpr("key", "start AS base", "inline(spans)")
-            spans = spans.union(inner.selectExpr("key", "base + start", "base + end"))
-        return spans
+        stretches, inner = stored(_cut(texts, routes, distinct.select("id", "key"))), []
+        if found["cold"]:
+            inner.append(self._sort_in_shards(stretches.where("NOT is_hot")))
+        if found["hot"]:
+            inner.append(self.repeats(stretches.where("is_hot").select("text"), finer_grams))
+        by_piece = _maximal(reduce(DataFrame.union, inner)).toDF("piece", "spans")
+        placed = lookup(stretches.selectExpr("piece", "key", "start AS base"), by_piece, ["piece"])
+        return spans.union(placed.selectExpr("*", "inline(spans)").selectExpr("key", "base + start", "base + end"))
 
     def _routes(self, distinct: DataFrame, may_split: bool) -> DataFrame:
         """The stretches to search. Windows with the same fingerprint are all in one ``bin``, or all hot."""
@@ -130,27 +128,34 @@ class _Search:
             .drop("section", "skipped")
         )
 
+    def _sort_in_shards(self, stretches: DataFrame) -> DataFrame:
+        """The ``repeats`` among stretches. Equal ones go to their shard as one."""
+        pieces = stored(stretches.groupBy("bin", "piece", "text").agg((F.count("*") > 1).alias("has_copies")))
+        total = pieces.agg(F.sum(F.length("text"))).first()[0]
+        # A small corpus is cut finer, down to an eighth of a shard, rather than leave cores idle.
+        cores = min(stretches.sparkSession.sparkContext.defaultParallelism, 8 * total // self.shard_bytes)
+        shards = pieces.repartition(max(math.ceil(total / self.shard_bytes), cores), "bin")
+        return shards.mapInArrow(self._search_shard, "key binary, start int, end int")
+
     def _search_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sort the suffixes of a shard's distinct stretches, and report the repeats at every place that each has."""
-        places, sizes = defaultdict(list), {}
+        """The text streams into the scratch space. Only the digest and size of each stretch stay in memory."""
+        catalogue = []
 
         def symbols() -> Iterator[np.ndarray]:
             for batch in batches:
-                for key, start, piece, text in zip(*batch.to_pydict().values()):
-                    places[piece].append((key, start))
-                    if piece not in sizes:
-                        sizes[piece] = len(text)
-                        yield np.frombuffer(text, np.uint8) + np.int16(_FIRST_BYTE)
-                        yield np.array([_SEPARATOR])
+                data, offsets = flat_bytes(batch["text"])
+                facts = batch.select(["piece", "has_copies"]).append_column("size", pa.array(np.diff(offsets)))
+                # A copy, as the columns of a batch share one buffer with its text.
+                catalogue.append(facts.take(np.arange(len(facts))))
+                yield np.insert(data + np.int16(_FIRST_BYTE), offsets[1:], _SEPARATOR)
             yield np.array([_SEPARATOR, _END])
 
         def spans(is_repeated: np.ndarray) -> Iterator[tuple[bytes, int, int]]:
-            for piece, size in sizes.items():
-                windows = is_repeated[: size - self.length + 1] | (len(places[piece]) > 1)
-                is_repeated = is_repeated[size + 1 :]
-                edges = np.flatnonzero(np.diff(windows, prepend=False, append=False))
-                for first, after in batched(edges.tolist(), 2):
-                    yield from ((key, start + first, start + after + self.length - 1) for key, start in places[piece])
+            for piece, has_copies, size in (row.values() for facts in catalogue for row in facts.to_pylist()):
+                windows, is_repeated = is_repeated[: size - self.length + 1] | has_copies, is_repeated[size + 1 :]
+                for first, count in zip(*runs(windows)):
+                    if windows[first]:
+                        yield piece, first, first + count + self.length - 1
 
         shard = self.scratch.concatenate(symbols(), np.int16)
         for rows in batched(spans(self._starts_repeat(shard)), _SPANS_PER_BATCH):
