@@ -1,10 +1,10 @@
 """Arrays and a priority queue for a task whose data may not fit in memory.
 
-Like Spark's own spill files, the files here hold nothing that outlives the task: they have no name, vanish when the
-task ends or its process dies, and are made anew by a retry.
+The files here hold nothing that outlives the task: they have no name, vanish when the task ends or its process dies,
+and are made anew by a retry.
 """
 
-import os
+import sys
 import tempfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -14,25 +14,28 @@ from numpy.typing import DTypeLike
 
 from spendloom.llm.arrays import ranges, runs
 
+MEMORY_ITEMS = 2**23
+
 _ITEMS_PER_SLICE = 2**17
 
 
 @dataclass(frozen=True)
 class Scratch:
-    """Keeps arrays of up to ``memory_items`` in memory, and maps longer ones from files where the executor spills."""
+    """Keeps arrays of up to ``memory_items`` in memory, and maps longer ones from files in ``folder``, if given."""
 
-    memory_items: int = 2**23
+    folder: str | None = None
+    memory_items: int = MEMORY_ITEMS
 
     def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:
-        if length <= self.memory_items:
+        if self.folder is None or length <= self.memory_items:
             return np.zeros(length, dtype)
-        with tempfile.TemporaryFile(dir=_spill_folder()) as file:
+        with tempfile.TemporaryFile(dir=self.folder) as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=length))
 
     def concatenate(self, parts: Iterable[np.ndarray], dtype: DTypeLike) -> np.ndarray:
         """The parts, which are produced one at a time, as one array for reading."""
-        memory_bytes = self.memory_items * np.dtype(dtype).itemsize
-        with tempfile.SpooledTemporaryFile(memory_bytes, dir=_spill_folder()) as file:
+        memory_bytes = sys.maxsize if self.folder is None else self.memory_items * np.dtype(dtype).itemsize
+        with tempfile.SpooledTemporaryFile(memory_bytes, dir=self.folder) as file:
             written = sum(file.write(part.astype(dtype, copy=False).tobytes()) for part in parts)
             file.seek(0)
             if written <= memory_bytes:
@@ -99,8 +102,3 @@ class SuffixQueue:
         self._is_present = np.zeros(self._end - start, bool)
         waiting = slice(start, self._region_ends[start // self._page])
         self.push(self._waiting_ranks[waiting], self.positions[waiting].copy(), self.prefixes[waiting].copy())
-
-
-def _spill_folder() -> str | None:
-    """Where Spark tells its Python workers to spill."""
-    return os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None

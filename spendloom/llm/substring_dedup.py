@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ from spendloom.llm.anchors import SECTION, SEGMENTS, segments
 from spendloom.llm.arrays import flat_bytes, runs
 from spendloom.llm.frames import digest, map_chunks, private_name, stored, utf8, with_fields
 from spendloom.llm.induced_sort import MAX_LIMIT, sort_suffixes
-from spendloom.llm.scratch import Scratch
+from spendloom.llm.scratch import MEMORY_ITEMS, Scratch
 from spendloom.operators.joins import lookup
-from spendloom.workspace import checkpoint_and_measure
+from spendloom.workspace import checkpoint_and_measure, shared_folder
 
 # Fingerprints with up to this many segments follow the first of them, so near copies reach a shard in whole stretches.
 _MOST_FOLLOWERS = 256
@@ -45,7 +46,8 @@ def remove_repeats(
     length: int = 400,
     *,
     shard_bytes: int = 4 * 2**20,
-    scratch: Scratch = Scratch(),
+    memory_items: int = MEMORY_ITEMS,
+    spill_folder: str | None = None,
     text_col: str = "text",
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which also starts elsewhere, in any text or its own.
@@ -54,11 +56,15 @@ def remove_repeats(
     which need not be valid UTF-8. All occurrences go, overlapping ones too, and no match crosses texts. A null text is
     empty, a shorter text loses nothing, and repeated rows are repeats of each other. Ids play no part.
 
-    Shards hold about ``shard_bytes``. That may be far more than the ``scratch`` allows in memory.
+    Shards hold about ``shard_bytes``. That may be far more than ``memory_items``, the longest array kept in memory;
+    longer ones go to ``spill_folder``, by default the shared folder. If that is in a store that is not mounted, shards
+    stay in memory unless a folder is given.
     """
     if not 1 <= length <= MAX_LIMIT:
         raise ValueError(f"length must be from 1 to {MAX_LIMIT}")
     grams = [-(-length // 2), length - length // 16, length, length]
+    shared = urlsplit(shared_folder(docs.sparkSession))
+    scratch = Scratch(spill_folder or (shared.path if shared.scheme == "file" else None), memory_items)
     spans = _Search(length, shard_bytes, scratch).repeats(docs.select(utf8(text_col).alias("text")), grams)
 
     key, found, data = private_name(), private_name(), private_name()

@@ -1,4 +1,4 @@
-import os.path
+import os
 import random
 import re
 import tracemalloc
@@ -39,6 +39,11 @@ def assert_matches_brute_force(spark, rows, length, **options):
     assert all(row.key == row.start == "clash" for row in found)
 
 
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("scratch"))
+
+
 @settings(max_examples=150, deadline=None)
 @given(
     st.lists(st.integers(1, 3), min_size=1, max_size=40),
@@ -46,24 +51,24 @@ def assert_matches_brute_force(spark, rows, length, **options):
     st.sampled_from([1, 3, 200]),
     st.sampled_from([5, 1000]),
 )
-def test_suffixes_and_common_prefixes_match_a_plain_sort(symbols, repeats, limit, memory_items):
+def test_suffixes_and_common_prefixes_match_a_plain_sort(folder, symbols, repeats, limit, memory_items):
     text = symbols * repeats + [0]
-    positions, prefixes = sort_suffixes(np.array(text), 4, limit, Scratch(memory_items))
+    positions, prefixes = sort_suffixes(np.array(text), 4, limit, Scratch(folder, memory_items))
     in_order = sorted(range(len(text)), key=lambda start: text[start:])
     shared = [len(os.path.commonprefix([text[one:], text[other:]])) for one, other in zip(in_order, in_order[1:])]
     assert positions.tolist() == in_order
     assert prefixes.tolist() == [0, *(min(length, limit) for length in shared), 0]
 
 
-def test_a_shard_far_larger_than_its_memory_is_sorted_on_disk():
+def test_a_shard_far_larger_than_its_memory_is_sorted_on_disk(folder):
     text = np.append(np.random.default_rng(0).integers(1, 5, 300_000), 0).astype(np.int16)
     in_memory = sort_suffixes(text, 5, 400, Scratch())
     tracemalloc.start()
-    on_disk = sort_suffixes(text, 5, 400, Scratch(memory_items=2048))
+    on_disk = sort_suffixes(text, 5, 400, Scratch(folder, memory_items=2048))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert all(map(np.array_equal, on_disk, in_memory))
-    assert peak < text.nbytes
+    assert peak < text.nbytes and os.listdir(folder) == []
 
 
 @pytest.mark.parametrize("gram", [1, 7, 20, 40])
@@ -117,7 +122,7 @@ def test_hot_passages_are_split_and_still_exact(spark, as_if_huge):
     rng = random.Random(2)
     licence, motto = prose(rng, 15, "ab"), prose(rng, 9)[:25]
     texts = [prose(rng, 6, "cd") + rng.choice([licence, motto]) + prose(rng, 6, "cd") for _ in range(60)]
-    assert_matches_brute_force(spark, list(enumerate(texts)), 32, shard_bytes=600, scratch=Scratch(memory_items=256))
+    assert_matches_brute_force(spark, list(enumerate(texts)), 32, shard_bytes=600, memory_items=256)
 
 
 def test_an_empty_table_gives_no_rows(spark):
