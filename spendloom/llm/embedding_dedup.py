@@ -4,6 +4,10 @@ Equal vectors of a group become one weighted point. A large group is divided int
 visits each later cell whose border is within the threshold's reach, so that every link lies in exactly one cell. A
 crowded cell is cut into parts, and one task traverses the trees of two parts. Tasks report link counts and a spanning
 forest, so a tight cluster is never expanded into its pairs.
+
+The bounds that prune within a tree also hold above the trees. A pivot's core, the points within half the reach of it,
+all link with each other and can link only with points close by. It is a cell of its own whose parts never meet, so a
+crowd of near copies costs no more than its size.
 """
 
 import math
@@ -21,10 +25,10 @@ from spendloom.llm.cover_tree import SLACK, CoverTree, cover, distance, linked_n
 from spendloom.llm.frames import stored
 from spendloom.llm.vectors import as_matrix, is_usable, sample_vectors, unit_rows
 from spendloom.operators.components import connected_components, merge_roots
-from spendloom.operators.groups import with_group_aggregates
 from spendloom.operators.joins import lookup
 
 _VALUES_PER_STEP = 2**20
+_LEAST_SAMPLE = 1024
 
 
 @dataclass(frozen=True)
@@ -37,9 +41,10 @@ class CosineJoin:
 
     members: DataFrame
     points: DataFrame
-    tiles: GroupedData
+    placed: DataFrame
     min_cosine: float
     dimensions: int
+    points_per_part: int
 
     @classmethod
     def of(
@@ -67,16 +72,14 @@ class CosineJoin:
         )
         by_group = points.groupBy("group").agg(F.count("*").alias("points"), F.max(F.size("vector")).alias("size"))
         largest, dimensions = (value or 1 for value in by_group.agg(F.max("points"), F.max("size")).first())
-        cells = min(math.ceil(largest / points_per_part), max_cells)
-        pivots = unit_rows(sample_vectors(points.select("vector"), cells, dimensions, seed=0))
-        reach = float(distance(min_cosine)) + SLACK
-        # Pivots within one cluster would make all of it visit all their cells.
-        pivots = pivots[np.unique(cover(pivots, 2 * reach))]
+        cells, reach = math.ceil(largest / points_per_part), float(distance(min_cosine))
+        sample = sample_vectors(points.select("vector"), min(max(cells, _LEAST_SAMPLE), max_cells), dimensions, seed=0)
+        pivots = _pivots(unit_rows(sample), cells, reach)
 
-        sized = with_group_aggregates(points, ["group"], points=F.count("*"))
-        sized = sized.selectExpr("group", "point", "weight", "vector", f"ceil(points / {points_per_part}) AS cells")
-        tiles = _tiles(stored(_place(sized, pivots, reach)), points_per_part)
-        return cls(rows.select("vec_id", "key"), points.drop("group", "vector"), tiles, min_cosine, dimensions)
+        cells_by_group = by_group.select("group", F.ceil(F.col("points") / points_per_part).alias("cells"))
+        placed = stored(_place(lookup(points.drop("key", "first_id"), cells_by_group, ["group"]), pivots, reach))
+        members, points = rows.select("vec_id", "key"), points.drop("group", "vector")
+        return cls(members, points, placed, min_cosine, dimensions, points_per_part)
 
     def classes(self) -> DataFrame:
         """For each row its ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -86,14 +89,17 @@ class CosineJoin:
         """
         min_cosine, dimensions = self.min_cosine, self.dimensions
         schema = "point bigint, linked bigint, root bigint"
-        found = stored(self.tiles.applyInArrow(lambda rows: _Tile(rows, dimensions).summary(min_cosine), schema))
+        tiles = _tiles(self.placed, self.points_per_part, within_cores=False)
+        found = tiles.applyInArrow(lambda rows: _Tile(rows, dimensions).summary(min_cosine), schema)
+        found = stored(found.union(_summary_of_cores(self.placed)))
         roots = connected_components(found.select("point", "root")).toDF("point", "root")
         points = stored(
             self.points.join(found.groupBy("point").agg(F.sum("linked").alias("linked")), "point", "left")
             .join(roots, "point", "left")
             .selectExpr("key", "first_id", "weight - 1 + zeroifnull(linked) AS n_links", "nvl(root, point) AS root")
         )
-        points = with_group_aggregates(points, ["root"], lowest=F.min("first_id")).select("key", "n_links", "lowest")
+        by_root = points.groupBy("root").agg(F.min("first_id").alias("lowest"))
+        points = lookup(points, by_root, ["root"]).select("key", "n_links", "lowest")
         return (
             lookup(self.members, points, ["key"])
             .selectExpr("vec_id", "zeroifnull(n_links) AS n_links", "nvl(lowest, vec_id) AS component_id")
@@ -109,7 +115,8 @@ class CosineJoin:
 
         ids = self.points.select("point", "first_id")
         return (
-            self.tiles.applyInArrow(list_pairs, "left bigint, right bigint")
+            _tiles(self.placed, self.points_per_part, within_cores=True)
+            .applyInArrow(list_pairs, "left bigint, right bigint")
             .join(ids.toDF("left", "one"), "left")
             .join(ids.toDF("right", "other"), "right")
             .selectExpr("sort_array(array(one, other)) AS ids")
@@ -117,37 +124,62 @@ class CosineJoin:
         )
 
 
+def _pivots(sample: np.ndarray, count: int, reach: float) -> np.ndarray:
+    """Up to ``count`` points, each moved to the middle of those near it, and so far apart that no two cores link."""
+    pivots = sample[:count]
+    is_near = pivots @ sample.T >= max(1 - reach**2 / 2, 0) - SLACK
+    pivots = unit_rows(is_near @ sample)
+    return pivots[np.unique(cover(pivots, 2 * reach + SLACK))]
+
+
 def _place(points: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
-    """A row for each point in the ``cell`` of its nearest pivot, and one in each cell that it ``visits``."""
+    """A row for each point in its own ``cell``, and one in each cell that it ``visits``. Cores are negative."""
+    numbers = np.arange(len(pivots))
+
+    def cells_of(rows: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+        products = unit_rows(as_matrix(rows["vector"], pivots.shape[1])) @ pivots.T
+        products[numbers >= rows["cells"].to_numpy()[:, None]] = -np.inf
+        nearest, highest = products.argmax(1), products.max(1, keepdims=True)
+        # The difference of two products, over the pivots' distance, is how far away their bisector is.
+        is_near = highest - products <= (reach + SLACK) * distance(pivots[nearest] @ pivots.T)
+        is_near &= numbers >= nearest[:, None]
+        in_core = distance(highest) <= reach / 2 - SLACK
+        is_near_core = np.where(in_core, numbers == nearest[:, None], distance(products) <= 1.5 * reach + SLACK)
+        is_in = np.hstack([is_near_core, is_near & ~in_core])
+        homes = nearest - len(pivots) * in_core[:, 0]
+        return pa.array(homes), list_array(np.nonzero(is_in)[1] - len(pivots), offsets_of(is_in.sum(1)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = np.arange(len(pivots))
         for batch in batches:
             for part in bounded_slices(np.full(len(batch), len(pivots)), _VALUES_PER_STEP):
-                rows = batch[part]
-                products = unit_rows(as_matrix(rows["vector"], pivots.shape[1])) @ pivots.T
-                products[numbers >= rows["cells"].to_numpy()[:, None]] = -np.inf
-                homes = products.argmax(1)
-                # The difference of two products, over the pivots' distance, is how far away their bisector is.
-                is_near = products.max(1, keepdims=True) - products <= reach * distance(pivots[homes] @ pivots.T)
-                is_near &= numbers >= homes[:, None]
-                near = list_array(np.nonzero(is_near)[1].astype(np.int32), offsets_of(is_near.sum(1)))
-                yield rows.append_column("near", near)
-
-    placed = points.mapInArrow(place, points.withColumn("near", F.lit(None).cast("array<int>")).schema)
-    placed = placed.select("group", "point", "weight", "vector", F.posexplode("near").alias("turn", "cell"))
-    return placed.withColumn("visits", F.col("turn") > 0).drop("turn")
-
-
-def _tiles(placed: DataFrame, points_per_part: int) -> GroupedData:
+                homes, near = cells_of(batch[part])
+                yield batch[part].append_column("home", homes).append_column("near", near)
+
+    placed = points.mapInArrow(place, points.selectExpr("*", "0L AS home", "array(0L) AS near").schema.toNullable())
+    placed = placed.withColumn("cell", F.explode("near"))
+    return placed.selectExpr("group", "cell", "cell != home AS visits", "point", "weight", "vector")
+
+
+def _summary_of_cores(placed: DataFrame) -> DataFrame:
+    """Like ``_Tile.summary``, for the links within cores."""
+    members = placed.where("cell < 0 AND NOT visits").drop("vector")
+    cores = members.groupBy("group", "cell").agg(F.sum("weight").alias("total"), F.min("point").alias("root"))
+    return lookup(members, cores, ["group", "cell"]).selectExpr("point", "total - weight AS linked", "root")
+
+
+def _tiles(placed: DataFrame, points_per_part: int, within_cores: bool) -> GroupedData:
     """The rows for each pair of a cell's parts. Those of residents come first, and visitors do not meet each other."""
-    counts = {"residents": F.count_if(~F.col("visits")), "visitors": F.count_if("visits")}
+    parts = placed.groupBy("group", "cell").agg(
+        F.ceil(F.count_if(~F.col("visits")) / points_per_part).alias("residents"),
+        F.ceil(F.count_if("visits") / points_per_part).alias("visitors"),
+    )
     return (
-        with_group_aggregates(placed, ["group", "cell"], **counts)
-        .where("residents > 0")
-        .withColumns({name: F.ceil(F.col(name) / points_per_part) for name in counts})
+        lookup(placed, parts.where("residents > 0"), ["group", "cell"])
         .withColumn("part", F.expr("if(visits, residents + pmod(hash(point), visitors), pmod(hash(point), residents))"))
-        .withColumn("other", F.expr("explode(sequence(0, residents + if(visits, 0, visitors) - 1))"))
+        .withColumn("first_met", F.expr(f"if(visits OR cell >= 0 OR {within_cores}, 0, residents)"))
+        .withColumn("last_met", F.expr("residents + if(visits, 0, visitors) - 1"))
+        .where("first_met <= last_met")
+        .withColumn("other", F.explode(F.sequence("first_met", "last_met")))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .select("group", "cell", "low", "high", "part", "point", "weight", "vector")
         .groupBy("group", "cell", "low", "high")

@@ -75,5 +75,15 @@ def test_classes_and_pairs_match_brute_force(spark, as_if_huge):
     assert set(map(frozenset, join.pairs().collect())) == different
 
 
+def test_a_crowd_of_near_copies_is_linked_without_its_parts_meeting(spark):
+    rng = np.random.default_rng(11)
+    vectors = np.vstack([1 + 0.05 * rng.normal(size=(1000, 32)), rng.normal(size=(1000, 32))])
+    table = embeddings(spark, [(id_, vector, 0) for id_, vector in enumerate(vectors.tolist())])
+    join = CosineJoin.of(table, 0.98, points_per_part=200)
+    assert join.placed.where("cell < 0 AND NOT visits").count() >= 1000
+    expected = [(id_, 999, 0, id_ == 0) for id_ in range(1000)] + [(id_, 0, id_, True) for id_ in range(1000, 2000)]
+    assert sorted(map(tuple, join.classes().collect())) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert CosineJoin.of(embeddings(spark, []), 0.98).classes().collect() == []
