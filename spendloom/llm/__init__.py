@@ -1,5 +1,6 @@
 """Operators that turn a corpus into training data: labelling, filtering, deduplication, mixing and tokenising.
 
 Nothing else in the library depends on this subpackage. Unless an operator says otherwise, it returns every input row
-with all its columns, and a column that it adds replaces an input column of the same name.
+with all its columns, and a column that it adds replaces an input column of the same name. No other name clashes, texts
+are read whole however long they are, and an empty table gives an empty result.
 """

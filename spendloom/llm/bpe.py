@@ -60,7 +60,8 @@ class Tokenizer:
 def encode(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
     """Add ``token_ids``, the encoding of the whole text without special tokens. There is no shuffle.
 
-    A null or empty text has no ids. Bytes that are not UTF-8 are read as U+FFFD. Repeated rows are each encoded.
+    A null or empty text has no ids. Bytes that are not UTF-8 are read as U+FFFD. Repeated rows are each encoded, no
+    rows give no rows, and an earlier ``token_ids`` column is replaced.
     """
 
     def start_task() -> ChunkFunction:

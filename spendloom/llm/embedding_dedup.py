@@ -36,7 +36,8 @@ class CosineJoin:
     """Vectors link if their groups are equal and not null and their cosine in double precision is high enough.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing. Shorter vectors
-    are filled up with zeros. Each row is a vector of its own, even if its id is null or repeated.
+    are filled up with zeros. Each row is a vector of its own, even if its id is null or repeated. A pair exactly at the
+    threshold links. Other columns are ignored, and no rows give no rows.
     """
 
     members: DataFrame

@@ -6,7 +6,8 @@ verified once. See Xiao et al., "Efficient Similarity Joins for Near Duplicate D
 
 Words are the runs between ASCII white space, with A to Z in lower case. A document's set holds its distinct shingles,
 as 64-bit hashes; with fewer words than a shingle, the whole sequence; and nothing if the text is null or has no word.
-Documents with equal sets are joined as one.
+Documents with equal sets are joined as one. A pair exactly at the threshold links. Only the id and the text are read,
+and no rows give no rows.
 """
 
 import math

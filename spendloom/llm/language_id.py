@@ -94,7 +94,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """Add ``lang_pred``, its pooled probability ``score``, and ``lang_scores`` in the order of ``model.languages``.
 
     Every byte of a text counts, however long it is. Of tied languages the first wins. A text that is null or has no
-    letter is ``und`` with scores of 0. Repeated rows are each labelled, and there is no shuffle.
+    letter is ``und`` with scores of 0. Repeated rows are each labelled, no rows give no rows, and earlier columns of
+    these three names are replaced. There is no shuffle.
     """
 
     def pool(texts: pa.Array) -> list[pa.Array | np.ndarray]:

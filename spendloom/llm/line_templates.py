@@ -74,7 +74,8 @@ class LineTemplates:
         """The documents without the lines of recurring templates, with ``n_lines`` before and ``n_dropped``.
 
         With ``keep_first``, a template stays in the text with the lowest id that has it. Every row is returned, and
-        equal texts fare alike. A null text stays null and has no lines; a text that loses all its lines is empty.
+        equal texts fare alike. A null text stays null and has no lines; a text that loses all its lines is empty. An
+        empty text is one blank line, and lines of any length count. Earlier columns of the two names are replaced.
         """
         key, dropped, lines = private_name(), private_name(), private_name()
         matches = self.matches.where("doc != first_doc") if keep_first else self.matches

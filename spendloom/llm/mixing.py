@@ -91,7 +91,9 @@ def mix_sources(
     The sources share the budget by weight. No target exceeds ``max_epochs`` times its source's size; the excess is
     shared among the others in the same way. Null is a source like any other, and a null or negative weight or size
     counts as 0. Documents of size 0 are never served. Repeated rows queue separately, and a null id is allowed. The
-    plan depends on the rows and the seed alone; ties in finish time go to the source that sorts first.
+    plan depends on the rows and the seed alone; ties in finish time go to the source that sorts first. A document is
+    never cut, so a source can fall short of its target by its next one. No rows give an empty mix, and other columns
+    play no part.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share cannot be negative, and max_epochs must be at least 1")

@@ -4,7 +4,8 @@ Rows are filed under their nearest centroid. Lists are cut into pieces and packe
 crowded list spreads over many tasks. A query goes once to each shard that holds a list it probes.
 
 Vectors that are null, empty or zero, or hold a null or non-finite component, take no part, nor do rows without an id.
-Shorter vectors are filled up with zeros. Of several vectors under one id, the greatest in sort order is taken.
+Shorter vectors are filled up with zeros. Of several vectors under one id, the greatest in sort order is taken. Other
+columns are ignored, and an empty index or no queries give no rows.
 """
 
 import math

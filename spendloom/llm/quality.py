@@ -151,8 +151,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability that the whole text has label 1, and ``predicted``: 1 from a score of 0.5 up.
 
-    A text that is null or has no word gets the score of the intercept alone. Repeated rows are each scored, and there
-    is no shuffle.
+    A text that is null or has no word gets the score of the intercept alone. Repeated rows are each scored, no rows
+    give no rows, and earlier columns of these two names are replaced. There is no shuffle.
     """
 
     def classify(texts: pa.Array) -> list[np.ndarray]:

@@ -54,7 +54,8 @@ def remove_repeats(
 
     Adds ``removed``, the maximal spans of UTF-8 bytes from ``start`` to before ``end``, and ``kept``, the other bytes,
     which need not be valid UTF-8. All occurrences go, overlapping ones too, and no match crosses texts. A null text is
-    empty, a shorter text loses nothing, and repeated rows are repeats of each other. Ids play no part.
+    empty, a shorter text loses nothing, and repeated rows are repeats of each other. Ids play no part, no rows give no
+    rows, and earlier columns of these two names are replaced.
 
     Shards hold about ``shard_bytes``. That may be far more than ``memory_items``, the longest array kept in memory;
     longer ones go to ``spill_folder``, by default the shared folder. If that is in a store that is not mounted, shards

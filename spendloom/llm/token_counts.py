@@ -26,7 +26,9 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text")
 
 
 def length_histogram(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
-    """One row for each encoded length ``n_tokens`` that occurs. Repeated rows each count; no rows give no rows.
+    """One row for each encoded length ``n_tokens`` that occurs among the whole texts.
+
+    Null and empty texts have length 0, repeated rows each count, other columns are ignored, and no rows give no rows.
 
     - ``n_docs``: the documents of that length.
     - ``docs_at_least``, ``tokens_at_least``: the suffix sums, over the documents that are at least as long.
