@@ -155,15 +155,28 @@ def _pack(shingles: np.ndarray, holders: np.ndarray, counts: np.ndarray | int, s
     """The entries from each start on, a byte of all of them at a time: a layout that shuffle compression can shrink."""
     entries = np.empty(len(shingles), _ENTRY)
     entries["shingle"], entries["holder"], entries["count"] = shingles, holders, counts
-    parts = np.split(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize), starts)[1:]
-    return pa.array([part.T.tobytes() for part in parts], pa.binary())
+    offsets, data = np.append(starts, len(entries)), np.empty(entries.nbytes, np.uint8)
+    for plane, places in _byte_planes(entries, np.diff(offsets)):
+        data[places] = plane
+    return binary_array(data, _ENTRY.itemsize * offsets)
 
 
 def _unpack(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All the entries, and the number of the message that each was in."""
-    parts = [np.frombuffer(part, np.uint8).reshape(_ENTRY.itemsize, -1).T for part in packed.to_pylist()]
-    lengths = np.fromiter(map(len, parts), np.int64)
+    data, offsets = flat_bytes(packed.combine_chunks())
+    lengths = np.diff(offsets) // _ENTRY.itemsize
     entries = np.empty(lengths.sum(), _ENTRY)
-    if parts:
-        np.concatenate(parts, out=entries.view(np.uint8).reshape(-1, _ENTRY.itemsize))
+    for plane, places in _byte_planes(entries, lengths):
+        plane[:] = data.take(places)
     return entries, row_of_each(lengths)
+
+
+def _byte_planes(entries: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each byte of an entry: a view of it in all ``entries``, and its places in messages of these ``lengths``.
+
+    Nothing is done message by message, since a large corpus has so many buckets that most messages hold one entry.
+    """
+    places, steps = ranges(_ENTRY.itemsize * offsets_of(lengths)[:-1], lengths), np.repeat(lengths, lengths)
+    for plane in entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T:
+        yield plane, places
+        places += steps

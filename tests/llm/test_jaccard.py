@@ -73,6 +73,17 @@ def test_a_large_family_keeps_one_row_without_being_compared_pair_by_pair(spark,
     assert sum(pairs.count() for pairs in verified) < 2 * len(family)
 
 
+def test_sets_are_ranked_alike_when_buckets_outnumber_the_shingles_of_a_block(spark, monkeypatch):
+    rng = random.Random(5)
+    original = words(rng, 30)
+    texts = [None, "", *(edited(rng, original, 1) for _ in range(60)), *(prose(rng, 30) for _ in range(20))]
+    docs = numbered(spark, texts).selectExpr("doc_id", "binary(nvl(text, '')) AS text")
+    in_one_bucket = sorted(shingles.ranked_sets(docs, 5, 75).collect())
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 100)
+    assert sorted(shingles.ranked_sets(docs, 5, 75).collect()) == in_one_bucket
+    assert sum(bool(row.shared) for row in in_one_bucket) == 60
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert JaccardJoin.of(numbered(spark, [])).classes().collect() == []
 
