@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from itertools import batched, groupby
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -30,6 +30,7 @@ from spendloom.llm.frames import digest, map_chunks, private_name, stored, utf8,
 from spendloom.llm.induced_sort import MAX_LIMIT, sort_suffixes
 from spendloom.llm.scratch import MEMORY_ITEMS, Scratch
 from spendloom.operators.joins import lookup
+from spendloom.session import fixed_partitions
 from spendloom.workspace import checkpoint_and_measure, shared_folder
 
 # Fingerprints with up to this many segments follow the first of them, so near copies reach a shard in whole stretches.
@@ -136,13 +137,24 @@ class _Search:
         )
 
     def _sort_in_shards(self, stretches: DataFrame) -> DataFrame:
-        """The ``repeats`` among stretches. Equal ones go to their shard as one."""
+        """The ``repeats`` among stretches. Equal ones go to their shard as one.
+
+        A large corpus has far more shards than a shuffle can have partitions, so a task searches several in turn.
+        """
         pieces = stored(stretches.groupBy("bin", "piece", "text").agg((F.count("*") > 1).alias("has_copies")))
-        total = pieces.agg(F.sum(F.length("text"))).first()[0]
+        spark, total = pieces.sparkSession, pieces.agg(F.sum(F.length("text"))).first()[0]
+        shards = math.ceil(total / self.shard_bytes)
         # A small corpus is cut finer, down to an eighth of a shard, rather than leave cores idle.
-        cores = min(stretches.sparkSession.sparkContext.defaultParallelism, 8 * total // self.shard_bytes)
-        shards = pieces.repartition(max(math.ceil(total / self.shard_bytes), cores), "bin")
-        return shards.mapInArrow(self._search_shard, "key binary, start int, end int")
+        cores = min(spark.sparkContext.defaultParallelism, 8 * total // self.shard_bytes)
+        tasks = max(min(shards, fixed_partitions(spark)), cores)
+        shard = F.pmod(F.xxhash64("bin"), F.lit(math.ceil(shards / tasks)))
+        placed = pieces.repartition(tasks, "bin").withColumn("shard", shard).sortWithinPartitions("shard")
+        return placed.mapInArrow(self._search_shards, "key binary, start int, end int")
+
+    def _search_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["shard"].to_numpy())))
+        for _, shard in groupby(parts, lambda part: part["shard"][0].as_py()):
+            yield from self._search_shard(shard)
 
     def _search_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The text streams into the scratch space. Only the digest and size of each stretch stay in memory."""

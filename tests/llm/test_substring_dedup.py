@@ -14,6 +14,7 @@ from spendloom.llm.anchors import segments
 from spendloom.llm.induced_sort import sort_suffixes
 from spendloom.llm.scratch import Scratch
 from spendloom.llm.substring_dedup import remove_repeats
+from tests.conftest import session_settings
 from tests.llm.corpora import documents, numbered, prose
 
 
@@ -125,5 +126,20 @@ def test_hot_passages_are_split_and_still_exact(spark, as_if_huge):
     assert_matches_brute_force(spark, list(enumerate(texts)), 32, shard_bytes=600, memory_items=256)
 
 
+def test_many_shards_share_few_tasks_and_are_still_exact(spark):
+    rng = random.Random(3)
+    passages = [prose(rng, 10) for _ in range(200)]
+    texts = [f"{prose(rng, 8)} {passage} {prose(rng, 8)}" for passage in passages * 2]
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "many shards")
+    # Batches of three rows make shards begin and end inside batches as well as between them.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_matches_brute_force(spark, list(enumerate(texts)), 32, shard_bytes=400)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many shards"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < sum(map(len, passages)) / 400
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(numbered(spark, [])).collect() == []
