@@ -1,5 +1,8 @@
 """Exact similarity searches that never compare every item with every other."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +53,8 @@ def overlapping_sets(members: DataFrame, least_shared: int, owners_per_block: in
     prefixes = prefixes.where(F.struct("owners", "item") <= F.col("prefix_end")).drop("prefix_end")
     met = _meetings(checkpoint(prefixes), owners_per_block)
     for side in "ab":
-        met = met.join(owners.hinted().toDF(*(f"{name}_{side}" for name in owners.rows.columns)), f"owner_{side}")
+        renamed = owners.rows.toDF(*(f"{name}_{side}" for name in owners.rows.columns))
+        met = _lookup_for_pairs(met, replace(owners, rows=renamed), [f"owner_{side}"])
 
     # Up to the earlier prefix end the meetings count every shared item. Past it, its owner has only what it held back.
     pair = ["owner_a", "owner_b", "size_a", "size_b"]
@@ -61,12 +65,17 @@ def overlapping_sets(members: DataFrame, least_shared: int, owners_per_block: in
         "posexplode_outer(if(prefix_end_a <= prefix_end_b, held_back_a, held_back_b)) AS (probe, item)",
     )
     # A probe that misses matters only if it has to stand for a pair that its meetings alone qualify.
-    probed = probes.join(members.hinted(), ["owner", "item"], "left")
+    probed = _lookup_for_pairs(probes, members, ["owner", "item"])
     telling = probed.where(f"owners IS NOT NULL OR (zeroifnull(probe) = 0 AND meetings >= {least_shared})")
     counted = telling.groupBy(*pair).agg((F.max("meetings") + F.count("owners")).alias("shared"))
     return counted.where(F.col("shared") >= least_shared)
 
 
+def _lookup_for_pairs(pairs: DataFrame, side: JoinSide, keys: Sequence[str]) -> DataFrame:
+    """A big owner is in a pair with nearly everyone. Finding such hot keys takes more passes, hence the checkpoint."""
+    return side.lookup(pairs if side.is_small else checkpoint(pairs), keys)
+
+
 def _owner_summaries(members: DataFrame, least_shared: int) -> DataFrame:
     """For each owner with enough items: its ``size``, the items ``held_back`` and the place of its ``prefix_end``."""
     # Spark applies a limit on a rank within each task before it shuffles, so a huge owner stays spread out.

@@ -198,7 +198,7 @@ def test_no_single_edit_is_missed_or_invented(spark, pick):
 
 
 @pytest.mark.parametrize("least_shared", [1, 3])
-def test_overlapping_sets_equal_all_pairs(spark, pick, least_shared):
+def test_overlapping_sets_equal_all_pairs(spark, pick, either_size, least_shared):
     owned = defaultdict(set)
     for owner in range(60):
         owned[owner] = {0, *(int(pick.paretovariate(0.7)) for _ in range(pick.choice([0, 2, 5, 40])))}
